@@ -1,0 +1,87 @@
+"""Listing, moving and small metadata files, on any file system that Spark can reach."""
+
+import json
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Hadoop's file system API with the session's configuration and credentials."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _locate(self, path: str) -> tuple[Any, Any]:
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths under a folder that match a glob pattern, relative to that folder."""
+        system, location = self._locate(f"{folder}/{pattern}")
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in system.globStatus(location) or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents unless they are there."""
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. An existing target is an error and is never replaced."""
+        system, location = self._locate(target)
+        if system.exists(location):
+            raise FileExistsError(target)
+        system.mkdirs(location.getParent())
+        if not system.rename(self._path(source), location):
+            raise OSError(f"could not move {source} to {target}")
+
+    def read_json(self, path: str) -> Any:
+        """The content of a small JSON file."""
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Create a small JSON file, which appears whole or not at all."""
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid4().hex}"
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(bytearray(json.dumps(content).encode()))
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new random name, which goes away when the application ends."""
+        folder = f"{parent}/{uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return folder
+
+    @contextmanager
+    def marker(self, folder: str, label: str) -> Iterator[str]:
+        """Keep an empty file with a new random name for the length of a block; yield the name."""
+        name = f"{label}-{uuid4().hex}"
+        system, location = self._locate(f"{folder}/{name}")
+        system.create(location, False).close()
+        try:
+            yield name
+        finally:
+            system.delete(location, False)

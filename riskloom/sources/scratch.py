@@ -1,0 +1,37 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.sources.files import Files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new path for the lasting output of a job that was given no location of its own."""
+    return f"{shared_folder(spark)}/riskloom-output/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a shared Parquet table that lasts as long as the application.
+
+    This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
+    table has a known size and can be read by column, which later joins profit from.
+    """
+    spark = rows.sparkSession
+    folder = Files(spark).temporary_folder(f"{shared_folder(spark)}/riskloom-scratch")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,151 @@
+"""Parquet tables that stay readable while they are rewritten.
+
+Spark can't overwrite a folder that it is reading, and an overwrite that stops halfway loses the
+table. So each write goes to a new subfolder, and afterwards a small JSON file names the subfolders
+that make up the table. Nothing is deleted; ``superseded_folders`` tells what may be expired.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskloom.sources.cleaned_zone import rebalance
+from riskloom.sources.files import Files
+
+Partition = tuple[int, ...]
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. ``batch_id`` is the last stream batch that it contains."""
+
+    schema: dict
+    partition_by: list[str]
+    folders: list[str]
+    batch_id: int | None
+
+
+def partition_of(folder: str) -> Partition:
+    """The partition values in a path such as ``write=ab12/year=2025/month=3``."""
+    return tuple(int(step.partition("=")[2]) for step in folder.split("/")[1:])
+
+
+class StoredTable:
+    """A table with one writer at a time, optionally partitioned by non-null integer columns.
+
+    A write that is given a stream's ``batch_id`` does nothing if the table already holds that
+    batch, so a batch that is replayed after a failure counts once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self.path = path
+        self.partition_by = list(partition_by)
+        self._files = Files(spark)
+        self._holding = False
+        self._held: Version | None = None
+
+    def version(self) -> Version | None:
+        """The current state, or None before the first write."""
+        if self._held:
+            return self._held
+        names = self._version_files()
+        return Version(**self._files.read_json(f"{self.path}/{names[-1]}")) if names else None
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self.version() is not None
+
+    def holds_batch(self, batch_id: int | None) -> bool:
+        """Whether this stream batch, or a later one, has been written."""
+        version = None if batch_id is None else self.version()
+        return version is not None and version.batch_id is not None and version.batch_id >= batch_id
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes don't affect the result."""
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        schema = StructType.fromJson(version.schema)
+        folders = [
+            f"{self.path}/{folder}"
+            for folder in version.folders
+            if partitions is None or partition_of(folder) in partitions
+        ]
+        if not folders:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*columns)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make these rows the whole table."""
+        self._write(rows, [], batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, creating the table if need be."""
+        self._write(rows, self._folders_matching(rows), batch_id)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None = None
+    ) -> None:
+        """Swap some partitions for these rows; one left without rows disappears."""
+        kept = [path for path in self._folders_matching(rows) if partition_of(path) not in partitions]
+        self._write(rows, kept, batch_id)
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders of earlier versions and of stopped writes."""
+        version = self.version()
+        current = set(version.folders if version else [])
+        return [f"{self.path}/{path}" for path in self._written("write=*") if path not in current]
+
+    def _folders_matching(self, rows: DataFrame) -> list[str]:
+        version = self.version()
+        if version is None:
+            return []
+        stored = (StructType.fromJson(version.schema).simpleString(), version.partition_by)
+        given = (rows.schema.simpleString(), self.partition_by)
+        if given != stored:
+            raise ValueError(f"{self.path} has the layout {stored}, not {given}")
+        return version.folders
+
+    def _version_files(self) -> list[str]:
+        return self._files.find(self.path, "_versions/*.json")
+
+    def _written(self, folder: str) -> list[str]:
+        levels = [f"{column}=*" for column in self.partition_by]
+        return self._files.find(self.path, "/".join([folder, *levels]))
+
+    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> None:
+        if self.holds_batch(batch_id):
+            return
+        folder = f"write=w{uuid4().hex}"
+        writer = rebalance(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/{folder}")
+        folders = kept + self._written(folder)
+        version = Version(rows.schema.jsonValue(), self.partition_by, folders, batch_id)
+        if self._holding:
+            self._held = version
+        else:
+            self._publish(version)
+
+    def _publish(self, version: Version) -> None:
+        names = self._version_files()
+        number = int(names[-1].removeprefix("_versions/").removesuffix(".json")) if names else 0
+        self._files.write_json(f"{self.path}/_versions/{number + 1:012d}.json", asdict(version))
+
+    @contextmanager
+    def held_back(self) -> Iterator[None]:
+        """Show writes through this object only, and publish them if the block ends well."""
+        self._holding = True
+        try:
+            yield
+            if self._held:
+                self._publish(self._held)
+        finally:
+            self._holding, self._held = False, None

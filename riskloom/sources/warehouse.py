@@ -1,0 +1,68 @@
+"""The warehouse: stored tables in layers, with one catalog schema per layer."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from riskloom.sources.stored_table import StoredTable, partition_of
+
+# The layers: loaded sources with their views, conformed tables, marts, and findings about the data.
+STAGING, CORE, MART, AUDIT = "STG", "CORE", "MART", "AUDIT"
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """Tables under ``<root>/<layer>/<name>``.
+
+    ``prefix`` goes before all schema and view names, so that warehouses can share a catalog.
+    """
+
+    spark: SparkSession
+    root: str
+    prefix: str = ""
+
+    def folder(self, layer: str) -> str:
+        """Where a layer's tables lie."""
+        return f"{self.root}/{layer}"
+
+    def table(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> StoredTable:
+        """A table of this warehouse, written or not."""
+        return StoredTable(self.spark, f"{self.folder(layer)}/{name}", partition_by)
+
+    def register(self, layer: str, name: str) -> None:
+        """Point the external catalog table ``<layer>.<name>`` at the table's current files."""
+        table = self.table(layer, name)
+        version = table.version()
+        schema_name = _identifier(f"{self.prefix}{layer}".lower())
+        full_name = f"{schema_name}.{_identifier(name.lower())}"
+        sql, catalog = self.spark.sql, self.spark.catalog
+
+        sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {_text(self.folder(layer))}")
+        if catalog.tableExists(full_name):
+            if catalog.getTable(full_name).tableType != "EXTERNAL":
+                raise ValueError(f"{full_name} exists and is not an external table")
+            sql(f"DROP TABLE {full_name}")
+
+        columns = StructType.fromJson(version.schema).toNullable().toDDL()
+        create = f"CREATE TABLE {full_name} ({columns}) USING parquet"
+        if not version.partition_by:
+            (folder,) = version.folders
+            sql(f"{create} LOCATION {_text(f'{table.path}/{folder}')}")
+            return
+        partition_by = ", ".join(version.partition_by)
+        sql(f"{create} PARTITIONED BY ({partition_by}) LOCATION {_text(table.path)}")
+        clauses = []
+        for folder in version.folders:
+            values = ", ".join(map("{}={}".format, version.partition_by, partition_of(folder)))
+            clauses.append(f"PARTITION ({values}) LOCATION {_text(f'{table.path}/{folder}')}")
+        if clauses:
+            sql(f"ALTER TABLE {full_name} ADD {' '.join(clauses)}")
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
