@@ -10,7 +10,7 @@ from riskloom.functions.money import from_cents, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ranking import quantile, value_distribution, with_running_totals
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 TREATMENT = ("member_id", "visit_date", "provider", "diagnosis", "billed_amt")
 
@@ -51,6 +51,7 @@ def billing_outliers(claims: DataFrame, min_claims: int = 20, spreads: int = 3)
             "visit_id", "member_id", "provider", "diagnosis", "billed_amt"
         )
     )
+    reach = spreads * (to_cents("q3") - to_cents("q1"))
     fences = materialize(
         value_distribution(billed, ["diagnosis"], "billed_amt")
         .where(F.col("rows_total") >= min_claims)
@@ -59,7 +60,7 @@ def billing_outliers(claims: DataFrame, min_claims: int = 20, spreads: int = 3)
             quantile("billed_amt", Fraction(1, 4)).alias("q1"),
             quantile("billed_amt", Fraction(3, 4)).alias("q3"),
         )
-        .withColumn("fence", from_cents(to_cents("q3") + spreads * (to_cents("q3") - to_cents("q1"))))
+        .withColumn("fence", from_cents(to_cents("q3") + reach))
     )
     return lookup_join(billed, fences, ["diagnosis"]).where(F.col("billed_amt") > F.col("fence"))
 
@@ -84,7 +85,8 @@ def audit_sample(
         lots, ["provider", "is_high_cost"], [F.asc("lot"), F.asc("visit_id")], {"claims": F.lit(1)}
     )
     size = F.col("claims_total")
-    quota = F.ceil(size / F.when(F.col("is_high_cost") == 1, high_cost_one_in).otherwise(other_one_in))
+    one_in = F.when(F.col("is_high_cost") == 1, high_cost_one_in).otherwise(other_one_in)
+    quota = F.ceil(size / one_in)
     return ranked.where(F.col("claims_so_far") <= quota).select(
         *strata.columns, size.alias("stratum_size"), (size / quota).alias("weight")
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.basic import flag
 from riskloom.functions.dates import day_of, month_number, month_start
 from riskloom.functions.money import from_cents, rounded_total, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules, is_emergency
 from riskloom.operators.graph import alternate
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ranking import with_running_totals
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 # The statuses of a claim.
 PAID, PENDING, DENIED = "Paid", "Pending", "Denied"
@@ -171,36 +172,54 @@ def claim_settlement(visits: DataFrame) -> DataFrame:
 def diagnosis_pairs(visits: DataFrame, min_members: int = 5) -> DataFrame:
     """The pairs of diagnoses that enough members share, and how far above chance that is.
 
-    Diagnoses too rare for any pair are dropped first, and members with the same diagnoses become
-    one weighted profile. Counting then grows with the distinct profiles rather than the members,
-    and a profile is no longer than the list of common diagnoses.
+    Three exact reductions keep the counting small. Diagnoses too rare for any pair are dropped.
+    Members with the same diagnoses become one weighted profile. And the members with the most
+    diagnoses, such as pooled accounts, are never paired up: they are too few to support a pair on
+    their own, so each is a bit on its diagnoses and only adds to the pairs that others have.
     """
     diagnosed = materialize(
         visits.where(F.col("diagnosis").isNotNull()).select("member_id", "diagnosis").distinct()
     )
+    breadth = diagnosed.groupBy("member_id").count()
+    widest = breadth.orderBy(F.desc("count"), "member_id").head(min(min_members - 1, 30))
+    is_wide = [F.col("member_id") == member.member_id for member in widest]
+    wide_bit = sum((flag(match) * 2**place for place, match in enumerate(is_wide)), F.lit(0))
+    common = materialize(
+        diagnosed.groupBy("diagnosis")
+        .agg(F.count("*").alias("members"), F.bit_or(wide_bit).alias("wide"))
+        .where(F.col("members") >= min_members)
+    )
+    others = lookup_join(diagnosed.where(wide_bit == 0), common, ["diagnosis"], "left_semi")
+
+    shared_wide = F.bit_count(F.col("wide_a").bitwiseAND(F.col("wide_b")))
     population = diagnosed.agg(F.count_distinct("member_id")).scalar()
-    common = materialize(diagnosed.groupBy("diagnosis").count().where(F.col("count") >= min_members))
+    lift = (F.col("members_both") / F.col("members_a")) * (population / F.col("members_b"))
+    return (
+        _count_together(others)
+        .join(common.toDF("diagnosis_a", "members_a", "wide_a"), "diagnosis_a")
+        .join(common.toDF("diagnosis_b", "members_b", "wide_b"), "diagnosis_b")
+        .withColumn("members_both", F.col("together") + shared_wide)
+        .where(F.col("members_both") >= min_members)
+        .select("diagnosis_a", "diagnosis_b", "members_both", "members_a", "members_b")
+        .withColumn("lift", lift)
+    )
+
+
+def _count_together(diagnosed: DataFrame) -> DataFrame:
+    """For each two diagnoses that some member has, the number of members that have both."""
     profiles = (
-        lookup_join(diagnosed, common.select("diagnosis"), ["diagnosis"], "left_semi")
-        .groupBy("member_id")
+        diagnosed.groupBy("member_id")
         .agg(F.sort_array(F.collect_list("diagnosis")).alias("profile"))
         .where(F.size("profile") > 1)
         .groupBy("profile")
-        .agg(F.count("*").alias("members"))
+        .count()
     )
     later_ones = F.slice("profile", F.col("index") + 2, F.size("profile"))
-    pairs = (
+    return (
         profiles.select("*", F.posexplode("profile").alias("index", "diagnosis_a"))
-        .select("diagnosis_a", F.explode(later_ones).alias("diagnosis_b"), "members")
+        .select("diagnosis_a", F.explode(later_ones).alias("diagnosis_b"), "count")
         .groupBy("diagnosis_a", "diagnosis_b")
-        .agg(F.sum("members").alias("members_both"))
-        .where(F.col("members_both") >= min_members)
-    )
-    lift = (F.col("members_both") / F.col("members_a")) * (population / F.col("members_b"))
-    return (
-        pairs.join(common.toDF("diagnosis_a", "members_a"), "diagnosis_a")
-        .join(common.toDF("diagnosis_b", "members_b"), "diagnosis_b")
-        .select(*pairs.columns, "members_a", "members_b", lift.alias("lift"))
+        .agg(F.sum("count").alias("together"))
     )
 
 
@@ -216,7 +235,8 @@ def provider_cost_index(visits: DataFrame, iterations: int = 10) -> DataFrame:
         .agg(F.count("*").alias("visits"), F.sum("billed_amt").alias("billed"))
     )
     factor = F.sum("billed") / F.sum(F.col("visits") * F.col("value"))
-    indexes = alternate(cells, F.lit(1.0), [("diagnosis", factor), ("provider", factor)], iterations)
+    steps = [("diagnosis", factor), ("provider", factor)]
+    indexes = alternate(cells, F.lit(1.0), steps, iterations)
     totals = cells.groupBy("provider").agg(
         F.sum("visits").alias("visits"), F.sum("billed").alias("total_billed")
     )

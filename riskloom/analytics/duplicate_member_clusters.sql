@@ -6,11 +6,14 @@ WITH RECURSIVE named AS (
     FROM members
     WHERE replace(name, ' ', '') <> ''
 ), candidates (one, two, longer, shorter) AS (
-    SELECT a.member_id, b.member_id, a.name, b.name FROM named a JOIN named b USING (age, city)
+    SELECT a.member_id, b.member_id, a.name, b.name
+    FROM named AS a JOIN named AS b USING (age, city)
     UNION ALL
-    SELECT a.member_id, b.member_id, a.name, b.name FROM named a JOIN named b USING (age, join_date)
+    SELECT a.member_id, b.member_id, a.name, b.name
+    FROM named AS a JOIN named AS b USING (age, join_date)
     UNION ALL
-    SELECT a.member_id, b.member_id, a.name, b.name FROM named a JOIN named b USING (city, join_date)
+    SELECT a.member_id, b.member_id, a.name, b.name
+    FROM named AS a JOIN named AS b USING (city, join_date)
 ), matches AS (
     SELECT unnest([one, two]) AS here, unnest([two, one]) AS there
     FROM candidates

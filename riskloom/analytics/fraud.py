@@ -8,7 +8,7 @@ from riskloom.functions.money import from_cents, rounded_sum, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules, is_international
 from riskloom.operators.graph import alternate, connected_components, link_within_groups
 from riskloom.operators.joins import lookup_join
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 def merchant_key() -> Column:
@@ -192,13 +192,13 @@ def fraud_exposure(transactions: DataFrame, reviews: DataFrame, iterations: int
     In each iteration a merchant takes the mean exposure of its members, and a member becomes half
     its own record and half the mean of its merchants.
     """
-    fraud = reviews.where(F.col("is_fraud") == 1).select("txn_id", F.lit(1).alias("fraud")).distinct()
-    dealings = (
-        lookup_join(transactions.select("txn_id", "member_id", "merchant"), fraud, ["txn_id"], "left")
+    verdicts = reviews.where(F.col("is_fraud") == 1).select("txn_id", F.lit(1).alias("fraud"))
+    parties = transactions.select("txn_id", "member_id", "merchant")
+    dealings = materialize(
+        lookup_join(parties, verdicts.distinct(), ["txn_id"], "left")
         .groupBy("member_id", "merchant")
         .agg(F.max("fraud").alias("fraud"))
     )
-    dealings = materialize(dealings)
     members = materialize(
         dealings.groupBy("member_id").agg(
             or_zero(F.max("fraud")).alias("confirmed"), F.count("merchant").alias("merchants")

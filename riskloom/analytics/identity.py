@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.graph import connected_components, link_within_groups
 from riskloom.operators.joins import lookup_join
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 MATCH_ATTRIBUTES = ("age", "city", "join_date")
 
@@ -42,9 +42,10 @@ def match_links(members: DataFrame) -> DataFrame:
 
 
 def _block_entries(members: DataFrame) -> DataFrame:
+    texts = [F.col(name).cast("string") for name in MATCH_ATTRIBUTES]
     blocks = [
-        F.concat(F.lit(f"{number}:"), F.col(one).cast("string"), F.lit(":"), F.col(two).cast("string"))
-        for number, (one, two) in enumerate(combinations(MATCH_ATTRIBUTES, 2))
+        F.concat(F.lit(f"{number}:"), one, F.lit(":"), two)
+        for number, (one, two) in enumerate(combinations(texts, 2))
     ]
     return members.select(
         F.col("member_id").alias("node"),

@@ -38,7 +38,8 @@ def activity_outside_membership(member_loads: DataFrame, events: DataFrame) -> D
         F.count("*").alias("rows"), F.sum(to_cents("amount")).alias("cents")
     )
     statuses = _closing_versions(member_loads, "day", day_of("load_time"), "member_status")
-    joined = member_loads.groupBy("member_id").agg(F.max_by("join_date", "load_time").alias("joined"))
+    latest_join_date = F.max_by("join_date", "load_time").alias("joined")
+    joined = member_loads.groupBy("member_id").agg(latest_join_date)
     reason = F.when(F.col("day") < F.col("joined"), "before_join")
     return (
         carry_forward(daily, statuses, "member_id", "day")

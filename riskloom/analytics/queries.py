@@ -98,12 +98,12 @@ def category_spend_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare providers on volume, patients, billed against paid money, denials and emergencies."""
-    return care.provider_scorecard(DataFolder(spark, data_dir).claims)
+    return care.provider_scorecard(DataFolder(spark, data_dir).claims())
 
 
 def diagnosis_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each diagnosis's monthly cost, with its growth over a month and over a year."""
-    return care.diagnosis_cost_trend(DataFolder(spark, data_dir).claims)
+    return care.diagnosis_cost_trend(DataFolder(spark, data_dir).claims(through="billed_amt"))
 
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def emergency_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group a member's claims for one diagnosis into episodes of care, with length and cost."""
-    return care.care_episodes(DataFolder(spark, data_dir).claims)
+    return care.care_episodes(DataFolder(spark, data_dir).claims(through="is_emergency"))
 
 
 def claim_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +138,17 @@ def provider_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find treatments billed under several visit ids, and the money paid for the copies."""
-    return billing.double_billing(DataFolder(spark, data_dir).claims)
+    return billing.double_billing(DataFolder(spark, data_dir).claims(through="provider"))
 
 
 def billing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag claims billed far above the usual range for their diagnosis."""
-    return billing.billing_outliers(DataFolder(spark, data_dir).claims)
+    return billing.billing_outliers(DataFolder(spark, data_dir).claims(through="provider"))
 
 
 def claim_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable audit sample that covers every provider and favors high-cost claims."""
-    return billing.audit_sample(DataFolder(spark, data_dir).claims)
+    return billing.audit_sample(DataFolder(spark, data_dir).claims(through="provider"))
 
 
 def merchant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,18 +163,18 @@ def spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a member pays far more often than it lately did."""
-    return fraud.payment_bursts(DataFolder(spark, data_dir).payments)
+    return fraud.payment_bursts(DataFolder(spark, data_dir).payments(through="amount"))
 
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find purchases split into payments that each stay below the large-payment threshold."""
-    return fraud.split_payments(DataFolder(spark, data_dir).payments)
+    return fraud.split_payments(DataFolder(spark, data_dir).payments(through="merchant"))
 
 
 def flag_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each fraud flag agrees with the verdicts of fraud reviews."""
     data = DataFolder(spark, data_dir)
-    return fraud.flag_precision(data.payments, data.fraud_reviews)
+    return fraud.flag_precision(data.payments(), data.fraud_reviews)
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from riskloom.operators.dedupe import top_per_key
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ranking import cumulate_counts, median, value_distribution
 from riskloom.sources.events import is_visit, member_events
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 # The lowest score of each band in a backtest.
 SCORE_BANDS = (0, 1, 5, 10, 20, 50)
@@ -70,7 +70,7 @@ def level_transitions(
         F.map_from_entries(F.collect_list(year_and_level)).alias("levels")
     )
     years = events.select(F.year("day").alias("year")).distinct()
-    from_years = years.agg(F.array_intersect(F.collect_set("year"), F.collect_set(F.col("year") - 1)))
+    have_successor = F.array_intersect(F.collect_set("year"), F.collect_set(F.col("year") - 1))
 
     idle_level = rules.level(F.lit(0), F.lit(0))
     from_level = F.coalesce(F.try_element_at("levels", "from_year"), idle_level)
@@ -78,7 +78,7 @@ def level_transitions(
     starters = F.sum("members").over(Window.partitionBy("from_year", "from_level"))
     return (
         member_ids.join(levels, "member_id", "left")
-        .withColumn("from_years", from_years.scalar())
+        .withColumn("from_years", years.agg(have_successor).scalar())
         .withColumn("from_year", F.explode("from_years"))
         .groupBy("from_year", from_level.alias("from_level"), to_level.alias("to_level"))
         .agg(F.count("*").alias("members"))
@@ -131,7 +131,9 @@ def cohort_cube(members: DataFrame, events: DataFrame) -> DataFrame:
         for size in range(len(attributes) + 1)
         for subset in combinations(attributes, size)
     ]
-    cohorts = counts.groupingSets(subsets, *attributes, "risk_score").agg(F.sum("count").alias("rows"))
+    cohorts = counts.groupingSets(subsets, *attributes, "risk_score").agg(
+        F.sum("count").alias("rows")
+    )
     return (
         cumulate_counts(cohorts, attributes, "risk_score")
         .groupBy(*attributes)
@@ -155,7 +157,8 @@ def backtest(
     """Band members by their score as it was known at ``cut``, and show their cost afterwards."""
     known_then = F.col("load_time") < time_literal(cut)
     members = member_loads.where(known_then & F.col("member_id").isNotNull()).select("member_id")
-    past = member_events(visits, transactions, rules).where(known_then & (F.col("day") < cut.date()))
+    events = member_events(visits, transactions, rules)
+    past = events.where(known_then & (F.col("day") < cut.date()))
     outcomes = (
         visits.where(F.col("visit_date").between(cut.date(), last_day))
         .groupBy("member_id")

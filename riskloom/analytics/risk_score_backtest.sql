@@ -10,7 +10,8 @@ WITH past AS (
     WHERE visit_date BETWEEN '2025-07-01' AND '2025-12-31'
     GROUP BY member_id
 )
-SELECT list_max(list_filter([0, 1, 5, 10, 20, 50], lambda b: b <= coalesce(score, 0))) AS band_start,
+SELECT
+    list_max(list_filter([0, 1, 5, 10, 20, 50], lambda b: b <= coalesce(score, 0))) AS band_start,
     count(*) AS members, coalesce(fsum(paid), 0) AS later_paid,
     later_paid / count(*) AS paid_per_member,
     count(*) FILTER (largest_bill >= 20000) / count(*) AS high_cost_rate

@@ -13,6 +13,7 @@ DISTINCT_SKETCH_BITS = 15
 QUANTILE_ACCURACY = 5000
 # A frequent item's count is off by at most 3.5 parts in this many of all rows.
 FREQUENT_ITEMS_TRACKED = 4000
+MERGE_GROUPS = 512
 
 
 def active_members(transactions: DataFrame) -> DataFrame:
@@ -56,17 +57,23 @@ def heavy_hitters(transactions: DataFrame, min_share: float = 0.0075) -> DataFra
     Estimates are within a thousandth of the row count, so with the default every item with one
     percent of the rows is listed, and none with less than half a percent.
     """
-    at_most = F.lit(int(1 / min_share) + 2)
+    at_most, tracked = F.lit(int(1 / min_share) + 2), F.lit(FREQUENT_ITEMS_TRACKED)
+    columns = {"member": "member_id", "merchant": "merchant"}
 
-    def frequent(column: str) -> Column:
-        found = F.call_function("approx_top_k", F.col(column), at_most, F.lit(FREQUENT_ITEMS_TRACKED))
-        return found.cast("array<struct<item: string, estimated_rows: bigint>>")
+    def frequent(kind: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(kind), tracked)
+        found = F.call_function("approx_top_k_estimate", merged, at_most)
+        return found.cast("array<struct<item: string, estimated_rows: bigint>>").alias(kind)
 
-    summary = transactions.agg(
-        F.count("*").alias("total_rows"),
-        frequent("member_id").alias("member"),
-        frequent("merchant").alias("merchant"),
+    # Sketches are merged in two steps, so that no task receives one from every other task.
+    sketches = transactions.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("rows"),
+        *[
+            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(kind)
+            for kind, column in columns.items()
+        ],
     )
+    summary = sketches.agg(F.sum("rows").alias("total_rows"), *map(frequent, columns))
     return (
         summary.unpivot("total_rows", None, "kind", "items")
         .select("kind", F.inline("items"), "total_rows")

@@ -11,10 +11,12 @@ from riskloom.functions.money import from_cents, rounded_sum, to_cents
 from riskloom.functions.rules import is_emergency
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ranking import quantile, value_distribution
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
-def spend_around_emergencies(visits: DataFrame, transactions: DataFrame, days: int = 30) -> DataFrame:
+def spend_around_emergencies(
+    visits: DataFrame, transactions: DataFrame, days: int = 30
+) -> DataFrame:
     """For each member's emergency day, its payments in the days before and the days after.
 
     Both tables are reduced to one row per member and day, and range frames replace a range join.
@@ -70,7 +72,8 @@ def rfm_segments(transactions: DataFrame, reporting_day: date) -> DataFrame:
     }
     values = measured.select(*[merit.cast("double").alias(name) for name, merit in merits.items()])
     fifths = [quantile("merit", Fraction(part, 5)) for part in range(1, 5)]
-    distribution = value_distribution(values.unpivot([], None, "score", "merit"), ["score"], "merit")
+    stacked = values.unpivot([], None, "score", "merit")
+    distribution = value_distribution(stacked, ["score"], "merit")
     cuts = dict(distribution.groupBy("score").agg(F.array(*fifths)).collect())
 
     def score(name: str) -> Column:

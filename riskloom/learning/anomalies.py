@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.basic import or_zero
 from riskloom.learning.activity import ACTIVITY_FEATURES
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 # The 99.9th percentile of the chi-squared distribution with six degrees of freedom.
 ANOMALY_THRESHOLD = 22.46

@@ -18,7 +18,7 @@ from riskloom.functions.basic import or_zero
 from riskloom.functions.rules import is_emergency
 from riskloom.operators.dedupe import first_per_key
 from riskloom.operators.joins import lookup_join
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 RECENT_DAYS = 7
 # A change of pace must be this many times the usual pace, however significant it is.
@@ -67,7 +67,7 @@ def behavior_alerts(
 
 def _steps(members: DataFrame, claims: DataFrame, payments: DataFrame) -> DataFrame:
     visit_kind = F.when(is_emergency(), "emergency visit").otherwise("planned visit")
-    payment_kind = F.concat_ws(" ", F.coalesce(F.lower("category"), F.lit("other")), F.lit("payment"))
+    payment_kind = F.concat(F.coalesce(F.lower("category"), F.lit("other")), F.lit(" payment"))
     events = (
         claims.select("member_id", F.unix_date("visit_date"), visit_kind, "billed_amt")
         .union(payments.select("member_id", F.unix_date("txn_date"), payment_kind, "amount"))
@@ -95,9 +95,13 @@ def _peer_habits(steps: DataFrame) -> DataFrame:
 
 
 def _judge(steps: DataFrame) -> DataFrame:
+    """Add to each step what its member's earlier steps let one expect, and the three surprises."""
+
+    def in_order(*alike: str) -> WindowSpec:
+        return Window.partitionBy("member_id", *alike).orderBy("day", "kind")
+
     def earlier(*alike: str) -> WindowSpec:
-        in_order = Window.partitionBy("member_id", *alike).orderBy("day", "kind")
-        return in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return in_order(*alike).rowsBetween(Window.unboundedPreceding, -1)
 
     def blend(own_total: Column, own_count: Column, fallback: Column) -> Column:
         return (or_zero(own_total) + PEER_WEIGHT * fallback) / (own_count + PEER_WEIGHT)
@@ -110,7 +114,7 @@ def _judge(steps: DataFrame) -> DataFrame:
     past_events = or_zero(F.sum("events").over(before_recent))
     timeline = steps.withColumns(
         {
-            "previous_kind": F.lag("kind").over(Window.partitionBy("member_id").orderBy("day", "kind")),
+            "previous_kind": F.lag("kind").over(in_order()),
             "earlier_steps": count(),
             "past_events": past_events,
             "recent_events": F.sum("events").over(by_day) - past_events,
@@ -150,14 +154,11 @@ def _pace_surprise() -> Column:
 
 
 def _explanations() -> list[Column]:
+    """One sentence per signal, in the order of ``SIGNALS``."""
+    events, days, percent = F.col("recent_events"), F.lit(RECENT_DAYS), 100 * F.col("chance")
+    amount, usual = F.exp("log_amount"), F.exp("usual_log_amount")
     return [
-        F.format_string(
-            f"%d events in {RECENT_DAYS} days, where %.1f are usual", "recent_events", "usual_events"
-        ),
-        F.format_string(
-            "%s after %s, which had a chance of %.2f%%", "kind", "previous_kind", 100 * F.col("chance")
-        ),
-        F.format_string(
-            "%s of about %.0f, where %.0f is usual", "kind", F.exp("log_amount"), F.exp("usual_log_amount")
-        ),
+        F.format_string("%d events in %d days, usually %.1f", events, days, "usual_events"),
+        F.format_string("%s after %s, a chance of %.2f%%", "kind", "previous_kind", percent),
+        F.format_string("%s of about %.0f, usually %.0f", "kind", amount, usual),
     ]

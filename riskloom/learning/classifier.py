@@ -1,26 +1,44 @@
-"""Training, storing and evaluating the yes-or-no models."""
+"""Training, storing and evaluating the yes-or-no models.
+
+A model is a logistic regression on a few numbers, corrected by one effect per value of each
+category. The regression takes a handful of Newton passes and converges fully, so reruns agree
+however the rows are partitioned. The effects are tables, so there may be millions of merchants.
+"""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.basic import or_zero
 from riskloom.operators.columns import constant_rows
-from riskloom.sources.files import Files
-from riskloom.sources.scratch import materialize
+from riskloom.operators.joins import lookup_join
+from riskloom.storage.files import Files
+from riskloom.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
-# Before any evidence, a weight is expected within about this much of 0. It keeps a merchant or a
-# provider with a handful of labels from getting an extreme weight.
-PRIOR_DEVIATION = 0.5
+# Each value's effect is judged as if this many more rows of each label had gone just as expected.
+# That keeps a merchant or a provider with a handful of labels from getting an extreme effect.
+PRIOR_ROWS = 4
+
+
+@dataclass(frozen=True)
+class Features:
+    """The input columns: numbers, where null counts as 0, and text categories, coarsest first."""
+
+    numbers: tuple[str, ...]
+    categories: tuple[str, ...]
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All of them."""
+        return (*self.numbers, *self.categories)
 
 
 @dataclass(frozen=True)
@@ -35,51 +53,73 @@ class Quality:
 
 @dataclass(frozen=True)
 class Classifier:
-    """Logistic regression over hashed features.
-
-    Numbers enter as they are and text as categories. Hashing fixes the model's size however many
-    merchants there are, and a null or unseen value simply adds nothing.
-    """
+    """Log odds as an intercept, weighted numbers and effects. An unseen value has no effect."""
 
-    model: PipelineModel
+    intercept: float
+    weights: Mapping[str, float]
+    effects: Mapping[str, DataFrame]
 
     @classmethod
-    def train(
-        cls, examples: DataFrame, features: Sequence[str], folder: str, hash_bits: int = 16
-    ) -> "Classifier":
-        """Fit to rows with a 0 or 1 ``label``, store the model, and return it as stored.
-
-        One featureless row of each label is added (Laplace smoothing), which keeps the fit defined
-        when there are no examples or only one label.
-        """
+    def train(cls, examples: DataFrame, features: Features, folder: str) -> "Classifier":
+        """Fit to rows with a 0 or 1 ``label``, and store the model in a new folder."""
         spark = examples.sparkSession
-        smoothing = constant_rows(spark, [(0,), (1,)], "label int")
-        rows = materialize(
-            examples.select("label", *features).unionByName(smoothing, allowMissingColumns=True)
-        )
-        hasher = FeatureHasher(
-            inputCols=list(features), outputCol="_features", numFeatures=2**hash_bits
-        )
-        regression = LogisticRegression(
-            featuresCol="_features",
-            probabilityCol="_probability",
-            regParam=1 / (rows.count() * PRIOR_DEVIATION**2),
-            standardization=False,
-            maxIter=60,
-            tol=1e-5,
-        )
-        Pipeline(stages=[hasher, regression]).fit(rows).save(f"{folder}/model")
-        return cls.load(spark, folder)
+        with materialized(examples.select("label", *features.columns)) as rows:
+            model = cls(*_regression(rows, features.numbers), effects={})
+            for category in features.categories:
+                path = f"{folder}/effects/{category}"
+                _effects(model.score(rows, "expected"), category).write.parquet(path)
+                effects = _read_effects(spark, folder, category)
+                model = replace(model, effects={**model.effects, category: effects})
+        stored = {"intercept": model.intercept, "weights": model.weights}
+        Files(spark).write_json(f"{folder}/model.json", {**stored, "effects": list(model.effects)})
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         """Read a stored model, to score later loads with it."""
-        return cls(PipelineModel.read().session(spark).load(f"{folder}/model"))
+        stored = Files(spark).read_json(f"{folder}/model.json")
+        effects = {name: _read_effects(spark, folder, name) for name in stored["effects"]}
+        return cls(stored["intercept"], stored["weights"], effects)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 under the given name."""
-        probability = vector_to_array(F.col("_probability"))[1]
-        return self.model.transform(rows).select(*rows.columns, probability.alias(name))
+        terms = [or_zero(number) * weight for number, weight in self.weights.items()]
+        scored = rows.withColumn("_log_odds", sum(terms, F.lit(self.intercept)))
+        for category, effects in self.effects.items():
+            scored = lookup_join(scored, effects, [category], "left", null_safe=True)
+            scored = scored.withColumn("_log_odds", F.col("_log_odds") + or_zero("_effect"))
+            scored = scored.drop("_effect")
+        return scored.withColumn(name, 1 / (1 + F.exp(-F.col("_log_odds")))).drop("_log_odds")
+
+
+def _regression(rows: DataFrame, numbers: tuple[str, ...]) -> tuple[float, dict[str, float]]:
+    """The intercept and the weights.
+
+    A made-up row of each label is added at the origin and on each axis. This weak prior keeps the
+    fit defined and finite even with no examples, a single label or a constant column.
+    """
+    axes = [[float(name == axis) for name in numbers] for axis in (None, *numbers)]
+    prior = [(label, point) for point in axes for label in (0.0, 1.0)]
+    values = F.array(*[or_zero(name).cast("double") for name in numbers])
+    points = rows.select(F.col("label").cast("double"), values.alias("point")).unionByName(
+        constant_rows(rows.sparkSession, prior, "label double, point array<double>")
+    )
+    vectors = points.select("label", array_to_vector(F.col("point")).alias("features"))
+    fit = GeneralizedLinearRegression(family="binomial", maxIter=50, tol=1e-7).fit(vectors)
+    return fit.intercept, dict(zip(numbers, fit.coefficients.toArray().tolist()))
+
+
+def _effects(scored: DataFrame, category: str) -> DataFrame:
+    """Per value, the log of its observed odds over those ``expected``, shrunk towards 0."""
+    rows, observed, expected = F.count("*"), F.sum("label"), F.sum("expected")
+    observed_odds = (observed + PRIOR_ROWS) / (rows - observed + PRIOR_ROWS)
+    expected_odds = (expected + PRIOR_ROWS) / (rows - expected + PRIOR_ROWS)
+    return scored.groupBy(category).agg(F.ln(observed_odds / expected_odds).alias("_effect"))
+
+
+def _read_effects(spark: SparkSession, folder: str, category: str) -> DataFrame:
+    schema = f"`{category}` string, _effect double"
+    return spark.read.schema(schema).parquet(f"{folder}/effects/{category}")
 
 
 def evaluate(scored: DataFrame, probability: str) -> Quality:
@@ -97,14 +137,15 @@ def evaluate(scored: DataFrame, probability: str) -> Quality:
 def train_and_score(
     training: DataFrame,
     held_out: DataFrame,
-    features: Sequence[str],
+    features: Features,
     key: str,
     probability: str,
     folder: str,
 ) -> DataFrame:
     """Score held-out rows with a new model; store it with its ``quality.json`` in the folder."""
     classifier = Classifier.train(training, features, folder)
-    scored = materialize(classifier.score(held_out, probability).select(key, "label", probability))
+    inputs = held_out.select(key, "label", *features.columns)
+    scored = materialize(classifier.score(inputs, probability).select(key, "label", probability))
     quality = evaluate(scored, probability)
     log.info("held-out quality of %s: %s", probability, quality)
     Files(scored.sparkSession).write_json(f"{folder}/quality.json", asdict(quality))

@@ -13,33 +13,34 @@ from riskloom.analytics.care import DENIED, PAID
 from riskloom.analytics.fraud import fraud_labels, merchant_key
 from riskloom.functions.basic import flag, or_zero
 from riskloom.functions.dates import time_literal
-from riskloom.functions.rules import DEFAULT_RULES, RiskRules, has_status, is_emergency
-from riskloom.learning.classifier import train_and_score
-from riskloom.operators.dedupe import latest_per_key
-from riskloom.sources.scratch import materialize
-
-FRAUD_FEATURES = (
-    "category",
-    "payment_method",
-    "merchant_key",
-    "is_international",
-    "size",
-    "is_refund",
-    "suspicious_name",
-    "suspicious_word",
+from riskloom.functions.rules import (
+    DEFAULT_RULES,
+    RiskRules,
+    has_status,
+    is_emergency,
+    is_international,
 )
-DENIAL_FEATURES = ("provider", "diagnosis", "is_emergency", "size")
-HIGH_COST_FEATURES = (
-    "age_decades",
-    "gender",
-    "income_bracket",
-    "is_active",
-    "visits",
-    "emergencies",
-    "high_cost_visits",
-    "billed",
-    "largest_bill",
-    "payments",
+from riskloom.learning.classifier import Features, train_and_score
+from riskloom.operators.dedupe import latest_member_rows
+from riskloom.storage.scratch import materialize
+
+FRAUD_FEATURES = Features(
+    numbers=("size", "refund", "large", "international", "suspicious_name", "suspicious_word"),
+    categories=("payment_method", "category", "merchant_key"),
+)
+DENIAL_FEATURES = Features(numbers=("size", "emergency"), categories=("diagnosis", "provider"))
+HIGH_COST_FEATURES = Features(
+    numbers=(
+        "age_decades",
+        "is_active",
+        "visits",
+        "emergencies",
+        "high_cost_visits",
+        "billed",
+        "largest_bill",
+        "payments",
+    ),
+    categories=("gender", "income_bracket"),
 )
 
 
@@ -54,33 +55,51 @@ def fraud_features(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Dat
         {
             "merchant_key": merchant_key(),
             "size": _size("amount"),
-            "is_refund": flag(F.col("amount") < 0),
+            "refund": flag(F.col("amount") < 0),
+            "large": flag(rules.is_large_payment()),
+            "international": flag(is_international()),
             "suspicious_name": flag(rules.is_suspicious_merchant()),
             "suspicious_word": flag(rules.has_suspicious_word()),
         }
     )
 
 
-def fraud_probabilities(payments: DataFrame, reviews: DataFrame, cut: date, folder: str) -> DataFrame:
+def fraud_probabilities(
+    payments: DataFrame, reviews: DataFrame, cut: date, folder: str
+) -> DataFrame:
     """Learn from the reviewed payments dated before the cut, and score all from that day on."""
-    rows = materialize(fraud_features(payments.join(fraud_labels(reviews), "txn_id", "left")))
-    is_earlier = F.col("txn_date") < cut
-    training, held_out = rows.where(is_earlier & F.col("label").isNotNull()), rows.where(~is_earlier)
-    return train_and_score(training, held_out, FRAUD_FEATURES, "txn_id", "fraud_probability", folder)
+    is_example = (F.col("txn_date") < cut) & F.col("label").isNotNull()
+    labelled = fraud_features(payments).join(fraud_labels(reviews), "txn_id", "left")
+    rows = materialize(
+        labelled.where(is_example | (F.col("txn_date") >= cut)).select(
+            "txn_id", "label", is_example.alias("is_example"), *FRAUD_FEATURES.columns
+        )
+    )
+    training, held_out = rows.where("is_example"), rows.where("NOT is_example")
+    return train_and_score(
+        training, held_out, FRAUD_FEATURES, "txn_id", "fraud_probability", folder
+    )
 
 
 def denial_features(claims: DataFrame) -> DataFrame:
     """Claims with the columns ``DENIAL_FEATURES``. The paid amount would give the answer away."""
-    return claims.withColumn("size", _size("billed_amt"))
+    return claims.withColumns({"size": _size("billed_amt"), "emergency": flag(is_emergency())})
 
 
 def denial_probabilities(claims: DataFrame, cut: date, folder: str) -> DataFrame:
     """Learn from the settled claims dated before the cut, and score all other claims."""
     status = F.col("claim_status")
     label = F.when(status == DENIED, 1).when(status == PAID, 0)
-    rows = materialize(denial_features(claims).withColumn("label", label))
-    is_example = (F.col("visit_date") < cut) & F.col("label").isNotNull()
-    training, held_out = rows.where(is_example), rows.where(~is_example)
+    is_example = (F.col("visit_date") < cut) & label.isNotNull()
+    rows = materialize(
+        denial_features(claims).select(
+            "visit_id",
+            label.alias("label"),
+            is_example.alias("is_example"),
+            *DENIAL_FEATURES.columns,
+        )
+    )
+    training, held_out = rows.where("is_example"), rows.where("NOT is_example")
     return train_and_score(
         training, held_out, DENIAL_FEATURES, "visit_id", "denial_probability", folder
     )
@@ -93,7 +112,7 @@ def high_cost_features(
     moment: datetime,
     rules: RiskRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The members known at a moment, with ``HIGH_COST_FEATURES`` from the year of loads before it."""
+    """The members known at a moment, with ``HIGH_COST_FEATURES`` from the year before it."""
     loaded = F.col("load_time")
     known = loaded < time_literal(moment)
     recent = known & (loaded >= time_literal(moment - timedelta(days=365)))
@@ -112,7 +131,7 @@ def high_cost_features(
     spending = transactions.where(recent).groupBy("member_id").agg(F.count("*").alias("payments"))
     age = F.col("age")
     return (
-        latest_per_key(member_loads.where(known), "member_id")
+        latest_member_rows(member_loads.where(known))
         .join(care, "member_id", "left")
         .join(spending, "member_id", "left")
         .select(
@@ -151,6 +170,7 @@ def high_cost_probabilities(
         return features.join(labels, "member_id", "left").withColumn("label", or_zero("label"))
 
     training = examples(cut - horizon, visits.where(F.col("load_time") < time_literal(cut)))
+    held_out = materialize(examples(cut, visits))
     return train_and_score(
-        training, examples(cut, visits), HIGH_COST_FEATURES, "member_id", "probability", folder
+        training, held_out, HIGH_COST_FEATURES, "member_id", "probability", folder
     )

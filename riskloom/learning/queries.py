@@ -9,7 +9,7 @@ from riskloom.learning.anomalies import anomaly_scores
 from riskloom.learning.behavior import behavior_alerts
 from riskloom.learning.segments import fit_segments
 from riskloom.sources.data_folder import DataFolder
-from riskloom.sources.scratch import materialize, output_folder
+from riskloom.storage.scratch import materialize, output_folder
 
 
 def behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +31,13 @@ def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from reviewed payments to estimate the probability of fraud for newer ones."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, "fraud_model")
     return predictions.fraud_probabilities(
-        data.payments, data.fraud_reviews, HOLDOUT_START.date(), folder
+        data.payments(), data.fraud_reviews, HOLDOUT_START.date(), folder
     )
 
 
 def claim_denial_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from settled claims to estimate how likely newer and pending ones are to be denied."""
-    claims, folder = DataFolder(spark, data_dir).claims, output_folder(spark, "denial_model")
+    claims, folder = DataFolder(spark, data_dir).claims(), output_folder(spark, "denial_model")
     return predictions.denial_probabilities(claims, HOLDOUT_START.date(), folder)
 
 
@@ -52,4 +52,6 @@ def high_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def behavior_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise explained alerts where a member departs from its own pace, sequence or amounts."""
     data = DataFolder(spark, data_dir)
-    return behavior_alerts(data.members, data.claims, data.payments)
+    return behavior_alerts(
+        data.members, data.claims(through="is_emergency"), data.payments(through="amount")
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.basic import or_zero
 from riskloom.learning.activity import ACTIVITY_FEATURES
 from riskloom.session import in_parallel
-from riskloom.sources.files import Files
-from riskloom.sources.scratch import materialize
+from riskloom.storage.files import Files
+from riskloom.storage.scratch import materialize
 
 # K-means ends in a local optimum, so it is started from several fixed seeds and the best is kept.
 SEEDS = (1, 2, 3, 4)
@@ -84,7 +84,8 @@ def fit_segments(
     few = points.orderBy(*columns).select(F.array(*columns)).head(segments + 1)
     if len(few) <= segments:
         return replace(model, centers=[point for (point,) in few])
-    return _settle(replace(model, centers=_best_kmeans(points, columns, segments)), points, segments)
+    started = replace(model, centers=_best_kmeans(points, columns, segments))
+    return _settle(started, points, segments)
 
 
 def _best_kmeans(points: DataFrame, columns: Sequence[str], segments: int) -> list[list[float]]:

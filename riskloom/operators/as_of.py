@@ -15,7 +15,8 @@ def carry_forward(daily: DataFrame, versions: DataFrame, key: str, day: str) ->
     attributes = [column for column in versions.columns if column not in (key, day)]
     packed = versions.select(key, day, F.struct(*attributes).alias("_version"))
     is_probe = F.col("_version").isNull()
-    so_far = Window.partitionBy(key).orderBy(day, is_probe).rowsBetween(Window.unboundedPreceding, 0)
+    timeline = Window.partitionBy(key).orderBy(day, is_probe)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     return (
         daily.unionByName(packed, allowMissingColumns=True)
         .withColumn("_known", F.last("_version", ignorenulls=True).over(so_far))

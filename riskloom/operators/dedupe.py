@@ -18,9 +18,7 @@ def top_per_key(
     return rows.withColumn(position, numbered).where(F.col(position) <= limit)
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
     """One whole row per key, null counting as a key.
 
     Where ``order`` leaves a tie the smallest row wins, column by column with nulls last, so the
@@ -30,6 +28,25 @@ def first_per_key(
     return top_per_key(rows, keys, [*order, *smallest], 1, "_position").drop("_position")
 
 
-def latest_per_key(rows: DataFrame, key: str, time: str = "load_time") -> DataFrame:
-    """The newest version of each non-null key."""
+def latest_per_key(
+    rows: DataFrame, key: str, time: str = "load_time", through: str | None = None
+) -> DataFrame:
+    """The newest version of each non-null key; of several at one time, the smallest row.
+
+    With ``through``, the columns after that one (but for the time) are neither read nor shuffled.
+    They only part rows that agree in all earlier columns, so no returned value changes.
+    """
+    if through is not None:
+        wanted = rows.columns[: rows.columns.index(through) + 1]
+        rows = rows.select(*[name for name in rows.columns if name in (*wanted, key, time)])
     return first_per_key(rows.where(F.col(key).isNotNull()), [key], [F.desc(time)])
+
+
+def latest_member_rows(member_loads: DataFrame) -> DataFrame:
+    """The newest row of each member id, in a history where no load holds a member twice.
+
+    There are no ties to break, so Spark reads only the attributes that are used afterwards.
+    """
+    known = member_loads.where(F.col("member_id").isNotNull())
+    newest = top_per_key(known, ["member_id"], [F.desc("load_time")], 1, "_position")
+    return newest.drop("_position")

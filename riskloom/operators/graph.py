@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import find_hot_keys, lookup_join, salted_join
-from riskloom.sources.scratch import materialize
+from riskloom.operators.joins import lookup_join, salted_join, salts_per_key
+from riskloom.storage.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -59,8 +59,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(lower_end.alias("offer"), F.explode(F.array("node", "other")).alias("end"))
+    lower = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
+    offers = edges.select(lower.alias("offer"), F.explode(F.array("node", "other")).alias("end"))
     chosen = F.min_by("offer", priority("offer")).alias("leader")
     return materialize(offers.groupBy(F.col("end").alias("node")).agg(chosen))
 
@@ -85,12 +85,12 @@ def alternate(
 
     Hubs are salted, and between checkpoints Spark shuffles the edges once per side and reuses that.
     """
-    hubs = {side: find_hot_keys(edges, [side]) for side, _ in steps}
+    salts = {side: salts_per_key(edges, [side]) for side, _ in steps}
     carrying = edges.withColumn("value", start)
     schedule = list(steps) * iterations
     for done, (side, aggregate) in enumerate(schedule, start=1):
         values = carrying.groupBy(side).agg(aggregate.alias("value"))
         if done % (ITERATIONS_PER_CHECKPOINT * len(steps)) == 0:
             values = materialize(values)
-        carrying = salted_join(edges, values, [side], hubs[side])
+        carrying = salted_join(edges, values, [side], salts[side])
     return values

@@ -1,12 +1,17 @@
 """Many-to-one joins that neither broadcast blindly nor send a hot key to one task."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds both the number of keys that are salted and the number of salts of each.
-MAX_SPREAD = 4096
+# The rows are judged in this many even shares at most; a key that exceeds one share is hot.
+MAX_SHARES = 4096
+# Keys are counted in hash buckets, so many per share. All keys of a hot bucket are salted, which
+# adds at most 4 / BUCKETS_PER_SHARE to the size of the lookup table.
+BUCKETS_PER_SHARE = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -15,20 +20,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _spread(rows: DataFrame) -> int:
-    """Into how many parts a hot key is cut: several per shuffle partition, so that they even out."""
-    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of parts to cut each key's rows into; None if no key is hot.
 
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would overload a shuffle partition; at most ``MAX_SPREAD``.
-
-    This takes one pass over the key columns with a fixed-size sketch, and shuffles no rows.
+    This takes one pass over the key columns. Tasks exchange only a fixed number of counters, and
+    these are exact, so no hot key is missed.
     """
-    spread = _spread(rows)
-    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(spread), F.lit(16 * spread))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    return [key_hash for key_hash, count in candidates if count * spread > total]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(4 * partitions, MAX_SHARES)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SHARE * shares))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    share = sum(counts.values()) / shares
+    hot_buckets = defaultdict(list)
+    for number, count in sorted(counts.items()):
+        if count > share:
+            hot_buckets[2 ** math.ceil(math.log2(count / share))].append(number)
+    if not hot_buckets:
+        return None
+    cases = [F.when(bucket.isin(numbers), salts) for salts, numbers in hot_buckets.items()]
+    return F.coalesce(*cases, F.lit(1))
 
 
 def equi_join(
@@ -43,24 +53,33 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def row_salt(rows: DataFrame, salts: Column) -> Column:
+    """A number from 0 to ``salts - 1`` for each row.
+
+    It mixes the row's values with its input partition. Identical copies are therefore spread too,
+    and a task that is run again after a failure sends every row where it went before.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+
+
+def every_salt(salts: Column) -> Column:
+    """Generator: one copy of the row for each value that ``row_salt`` can take."""
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    hot_keys: Sequence[int],
+    salts: Column | None,
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join with the rows of hot keys spread over many tasks and only their lookup rows copied.
-
-    The salt mixes a row's values with its input partition. Identical copies are therefore spread
-    too, and a task that is run again after a failure sends every row where it went before.
-    """
-    if not hot_keys:
+    """Join with the rows of hot keys spread over many tasks and only their lookup rows copied."""
+    if salts is None:
         return equi_join(rows, lookup, keys, how, null_safe)
-    salts = F.when(F.xxhash64(*keys).isin(*hot_keys), _spread(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", row_salt(rows, salts))
+    copied = lookup.withColumn("_salt", every_salt(salts))
     return equi_join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
@@ -74,8 +93,8 @@ def lookup_join(
     """Join rows to a lookup table that has at most one row per key, with keys of equal types.
 
     ``how`` is inner, left, left_semi or left_anti. The lookup is broadcast if its size allows it.
-    Otherwise ``rows`` is scanned once more to find hot keys, and those are salted.
+    Otherwise the keys of ``rows`` are scanned once more to find the hot ones, and those are salted.
     """
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), keys, how, null_safe)
-    return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how, null_safe)
+    return salted_join(rows, lookup, keys, salts_per_key(rows, keys), how, null_safe)

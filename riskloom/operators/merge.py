@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import time_literal
 from riskloom.operators.joins import lookup_join
-from riskloom.sources.scratch import materialize
-from riskloom.sources.stored_table import Partition, StoredTable
+from riskloom.storage.scratch import materialized
+from riskloom.storage.table import Partition, StoredTable
 
 # The high-water mark of a table without rows.
 EMPTY_MARK = datetime(1900, 1, 1)
@@ -34,9 +34,9 @@ def require_merge_keys(changes: DataFrame, key: str) -> None:
         raise ValueError(f"can't merge {offender['count']} row(s) with {key} {offender[key]}")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Replace stored rows whole by the changes with their key, and add the other changes."""
-    return lookup_join(stored, changes.select(key), [key], "left_anti").unionByName(changes)
+def without_keys(stored: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key doesn't occur in ``keyed``."""
+    return lookup_join(stored, keyed.select(key), [key], "left_anti")
 
 
 def partitions_of(rows: DataFrame, table: StoredTable) -> set[Partition]:
@@ -52,10 +52,11 @@ def merge_into(
     check_keys: bool = True,
     batch_id: int | None = None,
 ) -> set[Partition]:
-    """Upsert changes into a table, creating it if need be. Nothing is ever deleted.
+    """Replace stored rows whole by the changes with their key, and insert the other changes.
 
-    Of a partitioned table only those partitions are rewritten that a changed key leaves or enters,
-    and they are returned. ``check_keys=False`` saves a pass where keys are unique by construction.
+    The first merge creates the table, and no merge deletes a key. Of a partitioned table only those
+    partitions are rewritten that a changed key leaves or enters, and they are returned.
+    ``check_keys=False`` saves a pass where the keys are unique by construction.
     """
     if check_keys:
         require_merge_keys(changes, key)
@@ -63,15 +64,27 @@ def merge_into(
         table.replace(changes, batch_id)
         return set()
 
-    changes = materialize(changes)
-    if not table.partition_by:
-        if not changes.isEmpty():
-            table.replace(upsert(table.read(), changes, key), batch_id)
+    with materialized(changes) as batch:
+        if table.partition_by:
+            return _merge_partitions(table, batch, key, batch_id)
+        if not batch.isEmpty():
+            table.replace(without_keys(table.read(), batch, key).unionByName(batch), batch_id)
         return set()
 
-    located = [key, *table.partition_by]
-    outdated = lookup_join(table.read().select(*located), changes.select(key), [key], "left_semi")
-    touched = partitions_of(outdated.unionByName(changes.select(*located)), table)
-    if touched:
-        table.replace_partitions(upsert(table.read(touched), changes, key), touched, batch_id)
+
+def _merge_partitions(
+    table: StoredTable, batch: DataFrame, key: str, batch_id: int | None
+) -> set[Partition]:
+    """Find the outdated rows by the key column alone, then rewrite the partitions concerned.
+
+    A batch is mostly new keys, so the outdated ones are few. They often fit a broadcast where the
+    batch doesn't, which spares the whole stored rows a shuffle by key.
+    """
+    place = [key, *table.partition_by]
+    found = lookup_join(table.read().select(*place), batch.select(key), [key], "left_semi")
+    with materialized(found.distinct()) as outdated:
+        touched = partitions_of(outdated.unionByName(batch.select(*place)), table)
+        if touched:
+            kept = without_keys(table.read(touched), outdated, key)
+            table.replace_partitions(kept.unionByName(batch), touched, batch_id)
     return touched

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.basic import or_zero
 from riskloom.operators.joins import equi_join
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 def with_running_totals(
@@ -58,13 +58,21 @@ def with_running_totals(
 
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values with ``rows``, ``rows_so_far`` (ascending) and ``rows_total``."""
-    return cumulate_counts(rows.groupBy(*keys, value).agg(F.count("*").alias("rows")), keys, value)
+    """Each group's distinct values with ``rows``, ascending ``rows_so_far`` and ``rows_total``."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
+    return with_running_totals(counts, keys, [F.asc(value)], {"rows": F.col("rows")})
 
 
 def cumulate_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``value_distribution`` of values whose ``rows`` have been counted already."""
-    return with_running_totals(counts, keys, [F.asc(value)], {"rows": F.col("rows")})
+    """The ``value_distribution`` of counted ``rows``, where a group has few distinct values.
+
+    That holds for whole numbers of days or points, and then a plain window is the cheaper way.
+    """
+    group = Window.partitionBy(*keys)
+    rows = F.sum("rows")
+    return counts.withColumns(
+        {"rows_so_far": rows.over(group.orderBy(value)), "rows_total": rows.over(group)}
+    )
 
 
 def value_at(value: str, position: Column) -> Column:

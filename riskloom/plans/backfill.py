@@ -9,7 +9,7 @@ from riskloom.operators.columns import stack
 from riskloom.operators.dedupe import latest_per_key
 from riskloom.operators.merge import merge_into
 from riskloom.sources.schemas import MONTH_COLUMNS, TRANSACTIONS
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.table import StoredTable
 
 
 def monthly_payments(transactions: DataFrame) -> DataFrame:

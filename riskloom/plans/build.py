@@ -17,8 +17,8 @@ from riskloom.plans import dimensions, marts, staging
 from riskloom.quality.source_tests import run_source_tests
 from riskloom.session import in_parallel
 from riskloom.sources.schemas import DATASETS, MEMBERS, MONTH_COLUMNS, TRANSACTIONS, VISITS, Dataset
-from riskloom.sources.stored_table import StoredTable
-from riskloom.sources.warehouse import AUDIT, CORE, MART, STAGING, Warehouse
+from riskloom.storage.table import StoredTable
+from riskloom.storage.warehouse import AUDIT, CORE, MART, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -1,7 +1,6 @@
 """The cleaning job: from a delivery's text cells to typed, standardized and flagged datasets."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,86 +10,28 @@ from pyspark.sql import functions as F
 from riskloom.functions.basic import flag, or_zero
 from riskloom.functions.dates import time_literal, utc_now, year_and_month
 from riskloom.functions.money import money_sum
-from riskloom.functions.parsing import (
-    parse_amount,
-    parse_date,
-    parse_flag,
-    parse_gender,
-    parse_id,
-    parse_text,
-    parse_title,
-)
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.columns import stack
 from riskloom.operators.dedupe import first_per_key
 from riskloom.operators.joins import lookup_join
 from riskloom.session import in_parallel
 from riskloom.sources.cleaned_zone import CleanedZone
+from riskloom.sources.delivery import (
+    Delivery,
+    is_usable,
+    parse_members,
+    parse_transactions,
+    parse_visits,
+)
 from riskloom.sources.raw_zone import RawZone
 from riskloom.sources.schemas import MEMBERS, MONTH_COLUMNS, TRANSACTIONS, VISITS, Dataset
 
 log = logging.getLogger(__name__)
 
-# Gives a dataset's raw cells. It is called only when they are needed, and may fail then.
-Delivery = Callable[[Dataset], DataFrame]
-
-# What a member without a status or an income bracket gets.
-DEFAULT_STATUS = "Active"
-DEFAULT_BRACKET = "Unknown"
-
 # The member attributes that each cleaned visit carries.
 VISIT_ENRICHMENT = ("age", "gender", "income_bracket")
 
 
-def parse_members(raw: DataFrame) -> DataFrame:
-    """Every delivered member row, typed and standardized."""
-    return raw.select(
-        parse_id("member_id").alias("member_id"),
-        F.trim(parse_text("name")).alias("name"),
-        "age",
-        parse_gender("gender").alias("gender"),
-        parse_title("city").alias("city"),
-        parse_date("join_date").alias("join_date"),
-        F.coalesce(parse_text("member_status"), F.lit(DEFAULT_STATUS)).alias("member_status"),
-        F.coalesce(parse_text("income_bracket"), F.lit(DEFAULT_BRACKET)).alias("income_bracket"),
-    )
-
-
-def parse_visits(raw: DataFrame) -> DataFrame:
-    """Every delivered visit row, typed and standardized; ``date`` also stays as text."""
-    return raw.select(
-        parse_id("member_id").alias("member_id"),
-        parse_id("visit_id").alias("visit_id"),
-        parse_text("date").alias("date"),
-        parse_title("diagnosis").alias("diagnosis"),
-        parse_amount("billed_amt").alias("billed_amt"),
-        parse_amount("paid_amt").alias("paid_amt"),
-        parse_title("provider").alias("provider"),
-        parse_flag("is_emergency").alias("is_emergency"),
-        parse_title("claim_status").alias("claim_status"),
-        parse_date("date").alias("visit_date"),
-    )
-
-
-def parse_transactions(raw: DataFrame) -> DataFrame:
-    """Every delivered transaction row, typed and standardized."""
-    return raw.select(
-        parse_id("txn_id").alias("txn_id"),
-        parse_id("member_id").alias("member_id"),
-        parse_date("txn_date").alias("txn_date"),
-        parse_title("category").alias("category"),
-        parse_amount("amount").alias("amount"),
-        parse_title("payment_method").alias("payment_method"),
-        parse_title("merchant").alias("merchant"),
-        parse_flag("is_international").alias("is_international"),
-    )
-
-
-def is_usable(day: str) -> Column:
-    """Whether a parsed event has what every later step needs: a member and a day."""
-    return F.col("member_id").isNotNull() & F.col(day).isNotNull()
-
-
 def cost_columns(rules: RiskRules) -> list[Column]:
     """``bill_gap`` and ``is_high_cost`` of a visit row."""
     return [

@@ -11,14 +11,15 @@ from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.columns import lower_case_columns
 from riskloom.operators.merge import high_water_mark
 from riskloom.plans.build import DIMENSIONS, RISK_FACT, ModelBuild
-from riskloom.plans.cleaning import CleaningJob, Delivery
+from riskloom.plans.cleaning import CleaningJob
 from riskloom.plans.dimensions import SOURCE_TIME
-from riskloom.plans.loading import load_datasets
+from riskloom.plans.loading import WAREHOUSE_FORMAT, load_datasets
 from riskloom.plans.run_log import LOCK_LIFETIME, RunLog, StageRecord, run_lock
 from riskloom.sources.cleaned_zone import CleanedZone
+from riskloom.sources.delivery import Delivery
 from riskloom.sources.raw_zone import RawZone
 from riskloom.sources.schemas import DATASETS, Dataset
-from riskloom.sources.warehouse import STAGING, Warehouse
+from riskloom.storage.warehouse import STAGING, Warehouse
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,12 @@ class DailyChain:
         """Make one attempt at a run, on the raw zone's files unless a delivery is given.
 
         A failed stage ends the attempt with its error. Calling this again with the same ``run_id``
-        resumes at that stage and leaves the output of the finished ones as it is.
+        resumes at that stage and leaves the output of the finished ones as it is. That is refused
+        once a later run has started, because that run replaces this one's cleaned datasets.
         """
         with run_lock(self.spark, self.root, self.lock_lifetime):
             run_log = RunLog(self.spark, self.root, run_id)
-            run_time = run_log.run_time(self._next_load_time)
+            run_time = run_log.run_time() or run_log.start(self._next_load_time())
             zone = CleanedZone(self.spark, self.root)
             delivery = delivery or RawZone(self.spark, self.root).read
             cleaning = CleaningJob(delivery, zone, run_time, self.rules)
@@ -80,7 +82,7 @@ class DailyChain:
     def _load(self, zone: CleanedZone) -> int:
         datasets = [(zone.folder(dataset), dataset.table) for dataset in DATASETS]
         target = {"path": self.warehouse.folder(STAGING)}
-        load_datasets(self.spark, datasets, "parquet", target, strict=True)
+        load_datasets(self.spark, datasets, WAREHOUSE_FORMAT, target, strict=True)
         for dataset in DATASETS:
             self.warehouse.register(STAGING, dataset.table)
         return sum(rows.count() for rows in self._sources().values())

@@ -12,7 +12,7 @@ from riskloom.operators.dedupe import latest_per_key
 from riskloom.operators.merge import above_mark, merge_into
 from riskloom.plans.staging import member_rows, stg_transactions, visit_rows
 from riskloom.session import in_parallel
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.table import StoredTable
 
 SOURCE_TIME = "source_load_time"
 

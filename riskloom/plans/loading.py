@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from riskloom.operators.columns import constant_rows, normalize_columns, stack
 from riskloom.quality.profiles import describe_columns
 from riskloom.session import in_parallel
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
+WAREHOUSE_FORMAT = "warehouse"
+
 REPORT_SCHEMA = (
     "column_name string, status string, position int, data_type string, "
     "row_count bigint, filled_rows bigint"
@@ -52,15 +54,16 @@ def load_datasets(
 ) -> list[LoadResult]:
     """Overwrite a table from each ``(folder, table)`` pair, going on past those that fail.
 
-    With the format ``parquet`` the targets are stored tables under the option ``path``, and a
-    failure at any point leaves the old table. Any other format names a Spark connector, which gets
-    the options and the table's name as ``dbtable``.
+    With the format ``warehouse`` the targets are stored tables under the option ``path``, and a
+    failure at any point leaves the old table. Any other format names a Spark data source. It gets
+    the options, and the table's name as a subfolder of ``path`` or, without a path, as ``dbtable``.
 
     A strict load raises ``LoadFailed`` at the end, and then changes none of the stored tables.
     """
     stored = {}
-    if target_format == "parquet":
-        stored = {name: StoredTable(spark, f"{target_options['path']}/{name}") for _, name in datasets}
+    if target_format == WAREHOUSE_FORMAT:
+        root = target_options["path"]
+        stored = {table: StoredTable(spark, f"{root}/{table}") for _, table in datasets}
 
     def load(folder: str, table: str) -> LoadResult:
         try:
@@ -68,8 +71,8 @@ def load_datasets(
             if stored:
                 stored[table].replace(rows)
             else:
-                writer = rows.write.format(target_format).options(**target_options)
-                writer.option("dbtable", table).mode("overwrite").save()
+                options = _table_options(target_options, table)
+                rows.write.format(target_format).options(**options).mode("overwrite").save()
         except Exception as error:
             log.error("could not load %s into %s: %s", folder, table, error)
             return LoadResult(table, error)
@@ -86,6 +89,12 @@ def load_datasets(
     return results
 
 
+def _table_options(options: Mapping[str, str], table: str) -> dict[str, str]:
+    if "path" in options:
+        return {**options, "path": f"{options['path']}/{table}"}
+    return {**options, "dbtable": table}
+
+
 def describe_load(spark: SparkSession, path: str, results: Sequence[LoadResult]) -> DataFrame:
     """The columns of each table loaded under ``path``, and one bare row per failed table."""
 

@@ -57,7 +57,7 @@ def risk_fact(
     run_time: datetime,
     rules: RiskRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each member's visit totals, payment totals and weighted risk score; missing measures are 0."""
+    """Each member's visit totals, payment totals and weighted risk score, 0 where it has none."""
     care = visits.groupBy("member_id").agg(
         F.count("*").alias("total_visits"),
         money_sum("billed_amt").alias("total_billed"),

@@ -4,7 +4,7 @@ A job writes to a new folder in the shared checkpoint folder and returns what it
 To choose the location, use the classes that these functions call, or the command line.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,8 @@ from riskloom.sources.schemas import (
     VISITS,
     Dataset,
 )
-from riskloom.sources.scratch import output_folder
-from riskloom.sources.warehouse import CORE, Warehouse
+from riskloom.storage.scratch import output_folder
+from riskloom.storage.warehouse import CORE, Warehouse, private_prefix
 
 # The incremental jobs catch up on a load history in three runs, which end at these times and now.
 RUN_CUTS = (datetime(2025, 1, 1), datetime(2025, 12, 1))
@@ -55,8 +55,8 @@ def _as_seen_by_each_run(loads: DataFrame) -> Iterator[DataFrame]:
     yield loads
 
 
-def _new_warehouse(spark: SparkSession, prefix: str = "") -> Warehouse:
-    return Warehouse(spark, output_folder(spark, "warehouse"), prefix)
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, output_folder(spark, "warehouse"), private_prefix())
 
 
 def _cleaning_job(spark: SparkSession, data_dir: str) -> cleaning.CleaningJob:
@@ -85,10 +85,8 @@ def _merge_run_by_run(
     return table.read()
 
 
-def _refresh_scores_run_by_run(data: DataFolder, warehouse: Warehouse) -> DataFrame:
-    loads = data.loads
-    for seen in zip(*map(_as_seen_by_each_run, loads.values())):
-        ModelBuild(warehouse, dict(zip(loads, seen)), utc_now(), incremental=True).build_scores()
+def _refresh_scores(warehouse: Warehouse, sources: Mapping[Dataset, DataFrame]) -> DataFrame:
+    ModelBuild(warehouse, sources, utc_now(), incremental=True).build_scores()
     return RISK_FACT.read(warehouse)
 
 
@@ -134,7 +132,8 @@ def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily chain on an empty warehouse, from CSV files to each member's risk score."""
-    chain = DailyChain(spark, _restored_raw_zone(spark, data_dir).root)
+    root = _restored_raw_zone(spark, data_dir).root
+    chain = DailyChain(spark, root, schema_prefix=private_prefix())
     chain.run(utc_now().date().isoformat())
     return RISK_FACT.read(chain.warehouse)
 
@@ -142,8 +141,8 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new delivery into a filled warehouse and show each score beside the previous one."""
     data = DataFolder(spark, data_dir)
-    chain = DailyChain(spark, output_folder(spark, "zones"))
-    before = _refresh_scores_run_by_run(data, chain.warehouse)
+    chain = DailyChain(spark, output_folder(spark, "zones"), schema_prefix=private_prefix())
+    before = _refresh_scores(chain.warehouse, data.loads)
     chain.run(utc_now().date().isoformat(), data.raw)
     previous = before.select("member_id", F.col("risk_score").alias("previous_score"))
     return RISK_FACT.read(chain.warehouse).join(previous, "member_id", "left")
@@ -200,7 +199,11 @@ def risk_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the main mart run after run: update the dimensions, then merge fresh scores."""
-    return _refresh_scores_run_by_run(DataFolder(spark, data_dir), _new_warehouse(spark))
+    loads, warehouse = DataFolder(spark, data_dir).loads, _new_warehouse(spark)
+    for cut in RUN_CUTS:
+        seen = {dataset: _loaded_before(rows, cut) for dataset, rows in loads.items()}
+        _refresh_scores(warehouse, seen)
+    return _refresh_scores(warehouse, loads)
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +211,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = DataFolder(spark, data_dir).loads
 
     def build(mode: str) -> DataFrame:
-        job = ModelBuild(_new_warehouse(spark, f"{mode}_"), sources, utc_now())
+        job = ModelBuild(_new_warehouse(spark), sources, utc_now())
         try:
             return job.run(strict=mode == "strict").describe()
         except SourceTestsFailed as failure:
@@ -225,7 +228,7 @@ def utilization_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each member's payments: volume, money, and large, foreign and suspicious ones."""
-    return marts.spending_metrics(DataFolder(spark, data_dir).payments)
+    return marts.spending_metrics(DataFolder(spark, data_dir).payments())
 
 
 def late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

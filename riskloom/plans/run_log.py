@@ -1,6 +1,8 @@
 """The record of a run's stages, kept in files so that another process can resume the run."""
 
 import logging
+import posixpath
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,12 +11,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import Files
+from riskloom.storage.files import Files
 
 log = logging.getLogger(__name__)
 
 DONE, REUSED, FAILED, NOT_RUN = "done", "reused", "failed", "not_run"
 
+START_FILE = "started-%Y%m%dT%H%M%S.%f.json"
+
 # A lock older than this is taken for the leftover of a killed process.
 LOCK_LIFETIME = timedelta(hours=24)
 
@@ -23,6 +27,10 @@ class RunInProgress(RuntimeError):
     """Another run holds the lock."""
 
 
+class RunSuperseded(RuntimeError):
+    """An unfinished run can't be resumed, because a later run has started."""
+
+
 @contextmanager
 def run_lock(spark: SparkSession, root: str, lifetime: timedelta = LOCK_LIFETIME) -> Iterator[None]:
     """Allow one run at a time under a storage root.
@@ -53,16 +61,27 @@ class RunLog:
     """One small JSON file per attempt and stage under ``<root>/runs/<run_id>``."""
 
     def __init__(self, spark: SparkSession, root: str, run_id: str) -> None:
+        if not re.fullmatch(r"\w[\w.-]*", run_id):
+            raise ValueError(f"a run id is made of letters, digits, dots and dashes: {run_id!r}")
         self._spark = spark
         self._files = Files(spark)
+        self._all_runs = f"{root}/runs"
         self._folder = f"{root}/runs/{run_id}"
 
-    def run_time(self, choose: Callable[[], datetime]) -> datetime:
-        """The run's time: chosen in the first attempt, and the same in all later ones."""
-        path = f"{self._folder}/run.json"
-        if not self._files.exists(path):
-            self._files.write_json(path, {"run_time": choose().isoformat()})
-        return datetime.fromisoformat(self._files.read_json(path)["run_time"])
+    def run_time(self) -> datetime | None:
+        """The time that the run's first attempt chose, or None before that."""
+        return self._latest_start(self._folder, "started-*")
+
+    def start(self, earliest: datetime) -> datetime:
+        """Fix the run's time for all attempts. It is later than that of every other run."""
+        previous = self._latest_start(self._all_runs, "*/started-*") or datetime.min
+        run_time = max(earliest, previous + timedelta(microseconds=1))
+        self._files.write_json(f"{self._folder}/{run_time:{START_FILE}}", run_time.isoformat())
+        return run_time
+
+    def _latest_start(self, folder: str, pattern: str) -> datetime | None:
+        names = [posixpath.basename(path) for path in self._files.find(folder, pattern)]
+        return datetime.strptime(max(names), START_FILE) if names else None
 
     def records(self) -> list[StageRecord]:
         """All records so far, by attempt and in stage order."""
@@ -82,6 +101,10 @@ class RunLog:
         earlier = self.records()
         number = 1 + max((record.attempt for record in earlier), default=0)
         finished = {record.stage: record.row_count for record in earlier if record.status == DONE}
+        is_latest = self.run_time() == self._latest_start(self._all_runs, "*/started-*")
+        if not is_latest and not finished.keys() >= stages.keys():
+            raise RunSuperseded(f"a later run has started since {self._folder} stopped")
+
         records, failure = [], None
         for position, (stage, run) in enumerate(stages.items(), start=1):
             if failure:

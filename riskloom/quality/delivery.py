@@ -7,16 +7,16 @@ from riskloom.functions.basic import or_zero
 from riskloom.functions.money import to_cents
 from riskloom.functions.parsing import parse_date, parse_id, parse_text
 from riskloom.operators.columns import stack
-from riskloom.plans.cleaning import (
+from riskloom.sources.delivery import (
     Delivery,
     is_usable,
     parse_members,
     parse_transactions,
     parse_visits,
 )
-from riskloom.sources.cleaned_zone import overwrite_folder
 from riskloom.sources.raw_zone import is_blank_line
 from riskloom.sources.schemas import DATASETS, MEMBERS, TRANSACTIONS, VISITS
+from riskloom.storage.folders import overwrite_folder
 
 RAW_DAY_COLUMNS = {VISITS: "date", TRANSACTIONS: "txn_date"}
 QUOTED_TEXT = '"[^"]*+"'
@@ -141,7 +141,8 @@ def reconcile(delivery: Delivery) -> DataFrame:
             )
         )
 
-    visits, transactions = parse_visits(delivery(VISITS)), parse_transactions(delivery(TRANSACTIONS))
+    visits = parse_visits(delivery(VISITS))
+    transactions = parse_transactions(delivery(TRANSACTIONS))
     return stack(
         {
             MEMBERS.name: member_fates.where(F.col("row_count") > 0),

@@ -13,7 +13,7 @@ from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.columns import stack
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.merge import EMPTY_MARK
-from riskloom.operators.ranking import quantile, value_distribution
+from riskloom.operators.ranking import cumulate_counts, quantile
 from riskloom.sources.schemas import Dataset
 
 # Where the bands of payment sizes are cut; an amount on a cut belongs to the band above.
@@ -68,7 +68,10 @@ def audit_merges(loads: Mapping[Dataset, DataFrame]) -> DataFrame:
     The loads aren't replayed: a key is inserted by its first load and replaced by all its others.
     Both windows see at most one row per load.
     """
-    keys = {d.name: rows.select(F.col(d.key).alias("key"), "load_time") for d, rows in loads.items()}
+    keys = {
+        dataset.name: rows.select(F.col(dataset.key).alias("key"), "load_time")
+        for dataset, rows in loads.items()
+    }
     has_key = F.col("key").isNotNull()
     first_load = F.min("load_time").over(Window.partitionBy("dataset", "key"))
     per_load = (
@@ -102,14 +105,14 @@ def audit_merges(loads: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 def arrival_lags(events: DataFrame) -> DataFrame:
     """How many days events take to be loaded, per dataset and event month, with exact quantiles."""
-    lags = events.select(
+    counts = events.groupBy(
         "dataset",
         month_start("day").alias("month_start"),
         F.datediff(day_of("load_time"), "day").alias("lag"),
-    )
+    ).agg(F.count("*").alias("rows"))
     lag, months = F.col("lag"), ["dataset", "month_start"]
     return (
-        value_distribution(lags, months, "lag")
+        cumulate_counts(counts, months, "lag")
         .groupBy(*months)
         .agg(
             F.sum("rows").alias("row_count"),

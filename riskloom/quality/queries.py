@@ -9,25 +9,27 @@ from riskloom.quality import delivery, loads
 from riskloom.quality.profiles import profile_raw_columns
 from riskloom.quality.source_tests import run_source_tests
 from riskloom.sources.data_folder import DataFolder
+from riskloom.sources.delivery import is_usable, parse_members, parse_transactions, parse_visits
 from riskloom.sources.schemas import DATASETS, MEMBERS, TRANSACTIONS, VISITS
-from riskloom.sources.scratch import output_folder
+from riskloom.storage.scratch import output_folder
 
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared not-null and uniqueness tests on a delivery, before and after cleaning."""
     raw, run_time = DataFolder(spark, data_dir).raw, utc_now()
     parsed = {
-        MEMBERS: cleaning.parse_members(raw(MEMBERS)),
-        VISITS: cleaning.parse_visits(raw(VISITS)),
-        TRANSACTIONS: cleaning.parse_transactions(raw(TRANSACTIONS)),
+        MEMBERS: parse_members(raw(MEMBERS)),
+        VISITS: parse_visits(raw(VISITS)),
+        TRANSACTIONS: parse_transactions(raw(TRANSACTIONS)),
     }
     # Enrichment changes no tested column, so the events are tested without that join.
     cleaned = {
         MEMBERS: cleaning.clean_members(raw(MEMBERS), run_time),
-        VISITS: parsed[VISITS].where(cleaning.is_usable("visit_date")),
+        VISITS: parsed[VISITS].where(is_usable("visit_date")),
         TRANSACTIONS: cleaning.clean_transactions(raw(TRANSACTIONS), run_time),
     }
-    return stack({"parsed": run_source_tests(parsed), "cleaned": run_source_tests(cleaned)}, "layer")
+    layers = {"parsed": run_source_tests(parsed), "cleaned": run_source_tests(cleaned)}
+    return stack(layers, "layer")
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

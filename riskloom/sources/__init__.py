@@ -1 +1 @@
-"""Reading and writing: input tables, the raw and cleaned zones, stored tables, the warehouse."""
+"""The inputs: fixed schemas, the raw and cleaned zones, and the tables of a data folder."""

@@ -1,36 +1,16 @@
 """The cleaned zone: plain Parquet folders under ``<root>/cleaned/<Dataset>/``."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.schemas import Dataset
+from riskloom.storage.folders import overwrite_folder
 
 log = logging.getLogger(__name__)
 
 
-def rebalance(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Group rows by output partition before a write.
-
-    A plain repartition would give a whole month to one task. With this hint adaptive execution
-    splits large months and combines small ones, so files stay near the advisory size.
-    """
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace a Parquet folder whole and return its row count, taken from the files' footers."""
-    writer = rebalance(rows, partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-    row_count = rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
-    if partition_by and row_count == 0:
-        # An empty partitioned write leaves no file from which readers could learn the schema.
-        rows.limit(0).write.mode("append").parquet(folder)
-    return row_count
-
-
 @dataclass(frozen=True)
 class CleanedZone:
     """Holds the latest cleaned delivery: members flat, events partitioned by year and month."""

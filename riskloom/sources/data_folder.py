@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.dedupe import latest_per_key
+from riskloom.operators.dedupe import latest_member_rows, latest_per_key
 from riskloom.sources.events import member_events
 from riskloom.sources.schemas import MEMBERS, TABLE_SCHEMAS, TRANSACTIONS, VISITS, Dataset
 
@@ -62,19 +62,17 @@ class DataFolder:
     @property
     def members(self) -> DataFrame:
         """The latest version of each member."""
-        return latest_per_key(self.member_loads, MEMBERS.key)
+        return latest_member_rows(self.member_loads)
 
     @property
     def member_ids(self) -> DataFrame:
         """The id of each member; cheaper than ``members`` where no attribute is needed."""
         return self.member_loads.select("member_id").where("member_id IS NOT NULL").distinct()
 
-    @property
-    def claims(self) -> DataFrame:
-        """The latest version of each visit."""
-        return latest_per_key(self.visit_loads, VISITS.key)
+    def claims(self, through: str | None = None) -> DataFrame:
+        """The latest version of each visit: whole, or its columns up to ``through``."""
+        return latest_per_key(self.visit_loads, VISITS.key, through=through)
 
-    @property
-    def payments(self) -> DataFrame:
-        """The latest version of each transaction."""
-        return latest_per_key(self.txn_loads, TRANSACTIONS.key)
+    def payments(self, through: str | None = None) -> DataFrame:
+        """The latest version of each transaction: whole, or its columns up to ``through``."""
+        return latest_per_key(self.txn_loads, TRANSACTIONS.key, through=through)

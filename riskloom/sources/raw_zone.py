@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import stack
-from riskloom.sources.files import Files
 from riskloom.sources.schemas import DATASETS, Dataset
+from riskloom.storage.files import Files
 
 CSV_OPTIONS = {
     "header": "true",
@@ -92,11 +92,13 @@ class RawZone:
         files = Files(self.spark)
         for dataset in DATASETS:
             files.make_folder(self.folder(dataset))
+        targets = {}
         for written in files.find(staging, "file_path=*/piece=*/part-*"):
             path, piece, _ = (unquote(step.partition("=")[2]) for step in written.split("/"))
             folder, name = posixpath.split(path)
             mark = "" if piece == "0" else f"piece-{piece}~"
-            files.move(f"{staging}/{written}", posixpath.join(self.root, folder, mark + name))
+            targets[f"{staging}/{written}"] = posixpath.join(self.root, folder, mark + name)
+        files.move_all(targets)
 
 
 def _directly_in_folder(dataset: Dataset) -> Column:

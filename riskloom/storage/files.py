@@ -2,13 +2,16 @@
 
 import json
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+PARALLEL_MOVES = 16
+
 
 class Files:
     """Hadoop's file system API with the session's configuration and credentials."""
@@ -47,6 +50,11 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """``move`` many paths, several at a time, since each move is a call to remote storage."""
+        with ThreadPoolExecutor(max_workers=PARALLEL_MOVES) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))
+
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, location = self._locate(path)
@@ -67,7 +75,7 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    def temporary_folder(self, parent: str) -> str:
+    def folder_until_exit(self, parent: str) -> str:
         """Make a folder with a new random name, which goes away when the application ends."""
         folder = f"{parent}/{uuid4().hex}"
         system, location = self._locate(folder)
@@ -75,6 +83,17 @@ class Files:
         system.deleteOnExit(location)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Keep a folder with a new random name for the length of a block; yield its path."""
+        folder = f"{parent}/{uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     @contextmanager
     def marker(self, folder: str, label: str) -> Iterator[str]:
         """Keep an empty file with a new random name for the length of a block; yield the name."""

@@ -1,20 +1,22 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import Files
+from riskloom.storage.files import Files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()
@@ -32,6 +34,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     table has a known size and can be read by column, which later joins profit from.
     """
     spark = rows.sparkSession
-    folder = Files(spark).temporary_folder(f"{shared_folder(spark)}/riskloom-scratch")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, Files(spark).folder_until_exit(_scratch_folder(spark)))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that long-running streams leave no litter."""
+    spark = rows.sparkSession
+    with Files(spark).temporary_folder(_scratch_folder(spark)) as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/riskloom-scratch"
+
+
+def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

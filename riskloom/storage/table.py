@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources.cleaned_zone import rebalance
-from riskloom.sources.files import Files
+from riskloom.storage.files import Files
+from riskloom.storage.folders import partitioned_writer
 
 Partition = tuple[int, ...]
 
@@ -47,6 +47,7 @@ class StoredTable:
         self.path = path
         self.partition_by = list(partition_by)
         self._files = Files(spark)
+        self._last_seen = 0
         self._holding = False
         self._held: Version | None = None
 
@@ -54,17 +55,19 @@ class StoredTable:
         """The current state, or None before the first write."""
         if self._held:
             return self._held
-        names = self._version_files()
-        return Version(**self._files.read_json(f"{self.path}/{names[-1]}")) if names else None
+        number = self._current_number()
+        return Version(**self._files.read_json(self._version_path(number))) if number else None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.version() is not None
+        return self._held is not None or self._current_number() > 0
 
     def holds_batch(self, batch_id: int | None) -> bool:
         """Whether this stream batch, or a later one, has been written."""
-        version = None if batch_id is None else self.version()
-        return version is not None and version.batch_id is not None and version.batch_id >= batch_id
+        if batch_id is None:
+            return False
+        last = self._last_batch()
+        return last is not None and last >= batch_id
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes don't affect the result."""
@@ -95,15 +98,49 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None = None
     ) -> None:
         """Swap some partitions for these rows; one left without rows disappears."""
-        kept = [path for path in self._folders_matching(rows) if partition_of(path) not in partitions]
+        folders = self._folders_matching(rows)
+        kept = [folder for folder in folders if partition_of(folder) not in partitions]
         self._write(rows, kept, batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the table into one folder per partition, after many appends."""
+        self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """The data folders of earlier versions and of stopped writes."""
         version = self.version()
         current = set(version.folders if version else [])
         return [f"{self.path}/{path}" for path in self._written("write=*") if path not in current]
 
+    @contextmanager
+    def held_back(self) -> Iterator[None]:
+        """Show writes through this object only, and publish them if the block ends well."""
+        self._holding = True
+        try:
+            yield
+            if self._held:
+                self._publish(self._held)
+        finally:
+            self._holding, self._held = False, None
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _current_number(self) -> int:
+        """The number of the newest version, or 0. Only the first look lists all of them."""
+        number = self._last_seen
+        if not number:
+            names = self._files.find(f"{self.path}/_versions", "[0-9]*.json")
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while self._files.exists(self._version_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
+    def _last_batch(self) -> int | None:
+        version = self.version()
+        return version.batch_id if version else None
+
     def _folders_matching(self, rows: DataFrame) -> list[str]:
         version = self.version()
         if version is None:
@@ -114,9 +151,6 @@ class StoredTable:
             raise ValueError(f"{self.path} has the layout {stored}, not {given}")
         return version.folders
 
-    def _version_files(self) -> list[str]:
-        return self._files.find(self.path, "_versions/*.json")
-
     def _written(self, folder: str) -> list[str]:
         levels = [f"{column}=*" for column in self.partition_by]
         return self._files.find(self.path, "/".join([folder, *levels]))
@@ -125,27 +159,17 @@ class StoredTable:
         if self.holds_batch(batch_id):
             return
         folder = f"write=w{uuid4().hex}"
-        writer = rebalance(rows, self.partition_by).write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{folder}")
-        folders = kept + self._written(folder)
-        version = Version(rows.schema.jsonValue(), self.partition_by, folders, batch_id)
+        partitioned_writer(rows, self.partition_by).parquet(f"{self.path}/{folder}")
+        version = Version(
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=kept + self._written(folder),
+            batch_id=self._last_batch() if batch_id is None else batch_id,
+        )
         if self._holding:
             self._held = version
         else:
             self._publish(version)
 
     def _publish(self, version: Version) -> None:
-        names = self._version_files()
-        number = int(names[-1].removeprefix("_versions/").removesuffix(".json")) if names else 0
-        self._files.write_json(f"{self.path}/_versions/{number + 1:012d}.json", asdict(version))
-
-    @contextmanager
-    def held_back(self) -> Iterator[None]:
-        """Show writes through this object only, and publish them if the block ends well."""
-        self._holding = True
-        try:
-            yield
-            if self._held:
-                self._publish(self._held)
-        finally:
-            self._holding, self._held = False, None
+        self._files.write_json(self._version_path(self._current_number() + 1), asdict(version))

@@ -1,11 +1,12 @@
 """The warehouse: stored tables in layers, with one catalog schema per layer."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.sources.stored_table import StoredTable, partition_of
+from riskloom.storage.table import StoredTable, partition_of
 
 # The layers: loaded sources with their views, conformed tables, marts, and findings about the data.
 STAGING, CORE, MART, AUDIT = "STG", "CORE", "MART", "AUDIT"
@@ -60,6 +61,11 @@ class Warehouse:
             sql(f"ALTER TABLE {full_name} ADD {' '.join(clauses)}")
 
 
+def private_prefix() -> str:
+    """A prefix that no other warehouse has, so that a trial leaves the shared schemas alone."""
+    return f"trial_{uuid4().hex[:12]}_"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

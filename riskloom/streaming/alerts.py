@@ -9,8 +9,9 @@ from riskloom.functions.dates import as_utc_instant
 from riskloom.functions.money import from_cents, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.dedupe import top_per_key
+from riskloom.operators.joins import every_salt, row_salt
 from riskloom.sources.events import is_visit
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.table import StoredTable
 from riskloom.streaming.sinks import append_to_folder, update_table
 
 
@@ -74,7 +75,8 @@ def _advance(state: DataFrame | None, events: DataFrame, rules: RiskRules) -> Da
     so_far = Window.partitionBy("member_id").orderBy(F.asc_nulls_first("load_time"))
     overspent, overused = F.col("spent") > rules.high_spending, F.col("visits") > rules.high_visits
     reason = F.when(overspent & overused, "both").when(overspent, "spending").otherwise("visits")
-    breach = F.struct(F.col("load_time").alias("alert_time"), reason.alias("reason"), "spent", "visits")
+    alert_time = F.col("load_time").alias("alert_time")
+    breach = F.struct(alert_time, reason.alias("reason"), "spent", "visits")
     first_breach = F.min(F.when(overspent | overused, breach))
     members = (
         per_load.withColumn("spent", from_cents(F.sum("cents").over(so_far)))
@@ -109,7 +111,7 @@ def confirmed_fraud(
     state is dropped by the slower one's watermark. Transactions are spread over ``salts`` keys per
     id, and the far fewer fraud verdicts are copied to each of them.
     """
-    salt = F.pmod(F.hash(F.spark_partition_id(), *transactions.columns), F.lit(salts))
+    salt = row_salt(transactions, F.lit(salts))
     payments = (
         transactions.where(F.col("txn_id").isNotNull())
         .select("txn_id", "member_id", "merchant", "amount", "load_time", salt.alias("salt"))
@@ -121,7 +123,7 @@ def confirmed_fraud(
         .select(
             F.col("txn_id").alias("reviewed_id"),
             "reviewed_at",
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("reviewed_salt"),
+            every_salt(F.lit(salts)).alias("reviewed_salt"),
         )
         .withColumn("reviewed", as_utc_instant("reviewed_at"))
         .withWatermark("reviewed", disorder)

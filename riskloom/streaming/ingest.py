@@ -13,7 +13,7 @@ from riskloom.plans.cleaning import clean_transactions
 from riskloom.plans.dimensions import SOURCE_TIME, conform_members, null_key_table
 from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.schemas import MEMBERS, TRANSACTIONS
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.table import StoredTable
 from riskloom.streaming.sinks import append_to_folder, update_table
 
 

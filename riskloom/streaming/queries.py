@@ -8,13 +8,13 @@ from riskloom.plans.cleaning import clean_transactions
 from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.data_folder import DataFolder
 from riskloom.sources.events import member_events
-from riskloom.sources.files import Files
 from riskloom.sources.raw_zone import RawZone
 from riskloom.sources.schemas import MONTH_COLUMNS, TRANSACTIONS
-from riskloom.sources.scratch import materialize, output_folder
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.files import Files
+from riskloom.storage.scratch import materialize, output_folder
+from riskloom.storage.table import StoredTable
 from riskloom.streaming import alerts, ingest, totals
-from riskloom.streaming.replay import DELIVERIES, Replay, run_available
+from riskloom.streaming.replay import Replay, replay_files
 
 
 def _replay_loads(*loads: DataFrame) -> Replay:
@@ -28,20 +28,15 @@ def _new_table(spark: SparkSession, name: str, partition_by: tuple[str, ...] = (
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transaction files as they land in the raw zone, instead of rereading all each day."""
-    root, files = output_folder(spark, "zones"), Files(spark)
-    waiting, raw, cleaned = RawZone(spark, f"{root}/waiting"), RawZone(spark, root), CleanedZone(spark, root)
-    lines = DataFolder(spark, data_dir).raw_lines
+    root, lines = output_folder(spark, "zones"), DataFolder(spark, data_dir).raw_lines
+    waiting, raw = RawZone(spark, f"{root}/waiting"), RawZone(spark, root)
     waiting.restore(lines.where(F.col("file_path").startswith(f"raw/{TRANSACTIONS.folder}/")))
+    Files(spark).make_folder(raw.folder(TRANSACTIONS))
 
-    source, target = waiting.folder(TRANSACTIONS), raw.folder(TRANSACTIONS)
-    files.make_folder(target)
-    job = ingest.ingest_transactions(raw.stream(TRANSACTIONS), cleaned)
-    names = files.find(source, "*")
-    for delivery in range(DELIVERIES):
-        for name in names[delivery::DELIVERIES]:
-            files.move(f"{source}/{name}", f"{target}/{name}")
-        run_available(spark, job)
-    schema = clean_transactions(raw.stream(TRANSACTIONS), utc_now()).schema
+    cells, cleaned = raw.stream(TRANSACTIONS), CleanedZone(spark, root)
+    job = ingest.ingest_transactions(cells, cleaned)
+    replay_files(spark, waiting.folder(TRANSACTIONS), raw.folder(TRANSACTIONS), job)
+    schema = clean_transactions(cells, utc_now()).schema
     return spark.read.schema(schema).parquet(cleaned.folder(TRANSACTIONS))
 
 

@@ -11,16 +11,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.functions.basic import flag
 from riskloom.functions.dates import day_of
 from riskloom.session import in_parallel, session_settings
-from riskloom.sources.files import Files
+from riskloom.storage.files import Files
 
 DELIVERIES = 3
 
-# State grows with the members and with a month of payments, so it belongs on disk, not the heap.
-STATE_STORE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State grows with the members and with a month of payments, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows, which only feeds a metric, costs a lookup per written row.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No job waits for a watermark to emit, and the next batch with data drops the old state.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -28,7 +34,7 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Start jobs from their checkpoints, let them take all that has arrived, and stop them."""
     queries = []
     try:
-        with session_settings(spark, STATE_STORE_SETTINGS):
+        with session_settings(spark, STREAM_SETTINGS):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
@@ -38,6 +44,18 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def replay_files(
+    spark: SparkSession, waiting: str, landing: str, *writers: DataStreamWriter
+) -> None:
+    """Move a folder's entries to a landing folder in several parts, running the jobs on each."""
+    files = Files(spark)
+    names = files.find(waiting, "*")
+    for number in range(DELIVERIES):
+        part = names[number::DELIVERIES]
+        files.move_all({f"{waiting}/{name}": f"{landing}/{name}" for name in part})
+        run_available(spark, *writers)
+
+
 class Replay:
     """Delivers tables to landing folders in time order, in parts of about equal size.
 
@@ -50,26 +68,29 @@ class Replay:
     ) -> None:
         self._spark = tables[0][0].sparkSession
         self._files = Files(self._spark)
-        self._folders = [f"{folder}/feed-{number}" for number in range(len(tables))]
+        self._feeds = [f"{folder}/feed-{number}" for number in range(len(tables))]
         self._deliveries = deliveries
         cuts = _even_cuts(tables, deliveries)
-        jobs = [partial(self._prepare, *table, cuts, to) for table, to in zip(tables, self._folders)]
+        jobs = [
+            partial(self._prepare, rows, time, cuts, feed)
+            for (rows, time), feed in zip(tables, self._feeds)
+        ]
         self.streams: list[DataFrame] = in_parallel(self._spark, *jobs)
 
-    def _prepare(self, rows: DataFrame, time: str, cuts: Sequence[date], folder: str) -> DataFrame:
+    def _prepare(self, rows: DataFrame, time: str, cuts: Sequence[date], feed: str) -> DataFrame:
         delivery = sum((flag(day_of(time) > cut) for cut in cuts), F.lit(0))
         parts = rows.withColumn("delivery", delivery)
-        parts.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        self._files.make_folder(f"{folder}/landed")
+        parts.write.partitionBy("delivery").parquet(f"{feed}/waiting")
+        self._files.make_folder(f"{feed}/landed")
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{folder}/landed")
+        return reader.parquet(f"{feed}/landed")
 
     def deliver(self, number: int) -> None:
         """Let one part of every table land."""
-        for folder in self._folders:
-            part = f"{folder}/waiting/delivery={number}"
+        for feed in self._feeds:
+            part = f"{feed}/waiting/delivery={number}"
             if self._files.exists(part):
-                self._files.move(part, f"{folder}/landed/{number}")
+                self._files.move(part, f"{feed}/landed/{number}")
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Deliver all parts in turn; the jobs are restarted for each."""
@@ -79,6 +100,12 @@ class Replay:
 
 
 def _even_cuts(tables: Sequence[tuple[DataFrame, str]], parts: int) -> list[date]:
-    days = reduce(DataFrame.union, (rows.select(day_of(time).alias("day")) for rows, time in tables))
-    shares = F.lit([part / parts for part in range(1, parts)]).cast("array<double>")
-    return days.agg(F.percentile_approx("day", shares, 100)).first()[0] or []
+    """The last day of each part but the final one. The calendar bounds the counts that are read."""
+    days = reduce(DataFrame.union, (rows.select(day_of(time)) for rows, time in tables))
+    counts = sorted(days.toDF("day").dropna().groupBy("day").count().collect())
+    total, so_far, cuts = sum(count for _, count in counts), 0, []
+    for day, count in counts:
+        so_far += count
+        if len(cuts) < parts - 1 and so_far * parts >= total * (len(cuts) + 1):
+            cuts.append(day)
+    return cuts

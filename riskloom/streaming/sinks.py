@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.table import StoredTable
 
 
 def append_to_folder(

@@ -10,7 +10,7 @@ from riskloom.functions.money import from_cents, rounded_total, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules, is_emergency
 from riskloom.operators.merge import merge_into
 from riskloom.sources.events import is_visit
-from riskloom.sources.stored_table import StoredTable
+from riskloom.storage.table import StoredTable
 from riskloom.streaming.sinks import append_to_folder, update_table
 
 # A week's totals close seven days after its end.
