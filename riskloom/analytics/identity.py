@@ -5,11 +5,13 @@ join date. No two members are ever compared directly, and yet no match is missed
 
 1. Each member enters one block per pair of attributes. Equal names in a block are linked and go on
    as one entry, so a placeholder name costs nothing however common it is.
-2. One edit leaves one half of a name intact. Entries that share no half with another are done.
-3. The rest list their name with one character blanked out or one blank put in. Names share such a
-   pattern exactly if they are one edit apart, so each shared pattern is linked without a check.
+2. Two names are one edit apart exactly if they share a pattern: the same characters before and
+   after one gap, which holds a single character or none. Each shared pattern is a link.
+3. Patterns aren't listed one by one. An entry first offers a few ranges for the gap, each with the
+   characters outside it. Only ranges that another entry offers too are cut into smaller ones.
 """
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,9 @@ from riskloom.storage.scratch import materialize
 
 MATCH_ATTRIBUTES = ("age", "city", "join_date")
 
+# Into how many parts a range is cut: few at first, when all entries take part, and then more.
+FIRST_PARTS, LATER_PARTS = 3, 16
+
 
 def person_clusters(members: DataFrame) -> DataFrame:
     """Each member with the smallest member id of its person and that person's number of records."""
@@ -34,10 +39,16 @@ def person_clusters(members: DataFrame) -> DataFrame:
 
 def match_links(members: DataFrame) -> DataFrame:
     """Edges (``node``, ``other``) that connect exactly the members that matches connect."""
-    entries = materialize(_block_entries(members))
-    same_name = link_within_groups(entries, ["block", "name"])
-    names = entries.groupBy("block", "name").agg(F.min("node").alias("node"))
-    close_name = link_within_groups(_blank_patterns(_sharing_a_half(names)), ["pattern"])
+    entries = _block_entries(materialize(members.select("member_id", "name", *MATCH_ATTRIBUTES)))
+    names = materialize(
+        entries.groupBy("block", "name").agg(F.min("node").alias("node"), F.count("*").alias("ids"))
+    )
+    repeated = names.where(F.col("ids") > 1).select("block", "name", F.col("node").alias("other"))
+    same_name = lookup_join(entries, materialize(repeated), ["block", "name"])
+
+    before, after = _outside_the_range()
+    patterns = _shared_gaps(names.drop("ids")).select("node", "block", before, after)
+    close_name = link_within_groups(patterns, ["block", "before", "after"])
     return same_name.select("node", "other").unionByName(close_name.select("node", "other"))
 
 
@@ -54,26 +65,39 @@ def _block_entries(members: DataFrame) -> DataFrame:
     ).where((F.col("name") != "") & F.col("block").isNotNull())
 
 
-def _sharing_a_half(names: DataFrame) -> DataFrame:
-    """The entries that may have a match. Halves are cut by the length of the shorter name."""
-
-    def halves(shorter: Column) -> list[Column]:
-        front = F.shiftright(shorter, 1)
-        return [
-            F.xxhash64("block", shorter, F.lit("front"), F.left("name", front)),
-            F.xxhash64("block", shorter, F.lit("back"), F.right("name", shorter - front)),
-        ]
+def _shared_gaps(names: DataFrame) -> DataFrame:
+    """The entries with each gap position (``first`` = ``last``) that they may share with another.
 
+    ``kept`` is the number of characters outside the gap: all of the name's, or all but one.
+    """
     length = F.length("name")
-    keyed = names.withColumn("half", F.explode(F.array(*halves(length), *halves(length - 1))))
-    shared = keyed.groupBy("half").count().where(F.col("count") > 1).select("half")
-    return materialize(lookup_join(keyed, shared, ["half"], "left_semi").drop("half").distinct())
+    ranges = names.withColumn("kept", F.explode(F.array(length, length - 1))).withColumns(
+        {"first": F.lit(0), "last": F.col("kept")}
+    )
+    gaps: list[DataFrame] = []
+    while not gaps or not ranges.isEmpty():
+        shared = materialize(_offered_twice(_cut(ranges, LATER_PARTS if gaps else FIRST_PARTS)))
+        gaps.append(shared.where(F.col("first") == F.col("last")))
+        ranges = shared.where(F.col("first") < F.col("last"))
+    return reduce(DataFrame.unionByName, gaps)
+
+
+def _cut(ranges: DataFrame, parts: int) -> DataFrame:
+    return (
+        ranges.withColumn("width", F.expr(f"int((last - first) div {parts:d}) + 1"))
+        .withColumn("first", F.explode(F.sequence("first", "last", "width")))
+        .withColumn("last", F.least("last", F.col("first") + F.col("width") - 1))
+        .drop("width")
+    )
 
 
-def _blank_patterns(names: DataFrame) -> DataFrame:
-    """A digest per blank, which takes the place of ``width`` characters (0 or 1) after ``at``."""
-    length = F.length("name")
-    at, width = F.shiftright("slot", 1), F.col("slot").bitwiseAND(1)
-    around = F.struct("block", F.left("name", at), F.right("name", length - at - width))
-    slots = names.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * length)))
-    return slots.select("node", F.unhex(F.sha2(F.to_json(around), 256)).alias("pattern"))
+def _offered_twice(ranges: DataFrame) -> DataFrame:
+    """The ranges that several entries offer. A hash collision only lets a few more through."""
+    offers = ranges.withColumn("offer", F.xxhash64("block", "kept", "first", *_outside_the_range()))
+    shared = offers.groupBy("offer").count().where(F.col("count") > 1).select("offer")
+    return lookup_join(offers, materialize(shared), ["offer"], "left_semi").drop("offer")
+
+
+def _outside_the_range() -> tuple[Column, Column]:
+    before, after = F.left("name", "first"), F.right("name", F.col("kept") - F.col("last"))
+    return before.alias("before"), after.alias("after")

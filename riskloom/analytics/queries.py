@@ -4,7 +4,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.analytics import billing, care, fraud, identity, membership, risk, sketches, spending
+from riskloom.analytics import (
+    billing,
+    care,
+    fraud,
+    identity,
+    membership,
+    reserves,
+    risk,
+    sketches,
+    spending,
+    tuning,
+)
 from riskloom.sources.data_folder import DataFolder
 
 # The day on which reports are dated, and the half year that backtests and models hold out.
@@ -45,11 +56,25 @@ def risk_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the score of a past day separated members by their later cost of care."""
     data = DataFolder(spark, data_dir)
-    return risk.backtest(
+    return tuning.backtest(
         data.member_loads, data.visit_loads, data.txn_loads, HOLDOUT_START, HOLDOUT_LAST_DAY
     )
 
 
+def risk_rule_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which of the five scoring rules foretold high-cost visits, to judge their weights."""
+    data = DataFolder(spark, data_dir)
+    return tuning.rule_lift(
+        data.member_loads, data.visit_loads, data.txn_loads, HOLDOUT_START, HOLDOUT_LAST_DAY
+    )
+
+
+def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows, members and points other high-cost and large-payment limits move."""
+    data = DataFolder(spark, data_dir)
+    return tuning.threshold_what_if(data.visit_loads, data.txn_loads)
+
+
 def visits_as_of_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each visit with the member attributes known on its day rather than today's."""
     data = DataFolder(spark, data_dir)
@@ -79,6 +104,12 @@ def duplicate_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.person_clusters(DataFolder(spark, data_dir).members)
 
 
+def person_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each person over all of its member ids, to show the risk that duplicates hide."""
+    data = DataFolder(spark, data_dir)
+    return risk.person_scores(identity.person_clusters(data.members), data.events)
+
+
 def spend_after_emergency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a member's spending in the 30 days before and after each emergency visit."""
     data = DataFolder(spark, data_dir)
@@ -126,6 +157,11 @@ def claim_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return care.claim_settlement(DataFolder(spark, data_dir).visit_loads)
 
 
+def unreported_claim_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each month's bills that are still to arrive, so recent months don't look cheap."""
+    return reserves.unreported_costs(DataFolder(spark, data_dir).visit_loads, REPORTING_DAY)
+
+
 def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find diagnoses that occur in the same members more often than chance."""
     return care.diagnosis_pairs(DataFolder(spark, data_dir).visit_loads)

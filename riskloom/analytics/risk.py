@@ -1,24 +1,20 @@
-"""The risk score over time, across the population, and against later cost."""
+"""The risk score over time and across the population."""
 
-from datetime import date, datetime
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.basic import or_zero
-from riskloom.functions.dates import month_number, month_start, time_literal
-from riskloom.functions.money import rounded_total, to_cents
+from riskloom.functions.dates import month_number, month_start
+from riskloom.functions.money import rounded_total
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.dedupe import top_per_key
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ranking import cumulate_counts, median, value_distribution
-from riskloom.sources.events import is_visit, member_events
+from riskloom.sources.events import is_visit
 from riskloom.storage.scratch import materialize
 
-# The lowest score of each band in a backtest.
-SCORE_BANDS = (0, 1, 5, 10, 20, 50)
-
 
 def with_scores(members: DataFrame, events: DataFrame) -> DataFrame:
     """Add each member's ``risk_score`` and its ``visit_points`` and ``payment_points``."""
@@ -146,37 +142,18 @@ def cohort_cube(members: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def backtest(
-    member_loads: DataFrame,
-    visits: DataFrame,
-    transactions: DataFrame,
-    cut: datetime,
-    last_day: date,
-    rules: RiskRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Band members by their score as it was known at ``cut``, and show their cost afterwards."""
-    known_then = F.col("load_time") < time_literal(cut)
-    members = member_loads.where(known_then & F.col("member_id").isNotNull()).select("member_id")
-    events = member_events(visits, transactions, rules)
-    past = events.where(known_then & (F.col("day") < cut.date()))
-    outcomes = (
-        visits.where(F.col("visit_date").between(cut.date(), last_day))
-        .groupBy("member_id")
-        .agg(
-            F.sum(to_cents("paid_amt")).alias("paid_cents"),
-            F.bool_or(rules.is_high_cost()).alias("had_high_cost"),
-        )
-    )
-    band = F.greatest(*[F.when(F.col("risk_score") >= start, start) for start in SCORE_BANDS])
-    later_paid = or_zero(F.sum("paid_cents") / 100)
+def person_scores(people: DataFrame, events: DataFrame) -> DataFrame:
+    """The risk score of each ``person_id``, over all of its member ids.
+
+    ``hidden_points`` is how far that lies above the highest score that any one of them shows.
+    """
     return (
-        with_scores(members.distinct(), past)
-        .join(outcomes, "member_id", "left")
-        .groupBy(band.alias("band_start"))
+        with_scores(people, events)
+        .groupBy("person_id")
         .agg(
-            F.count("*").alias("members"),
-            later_paid.alias("later_paid"),
-            (later_paid / F.count("*")).alias("paid_per_member"),
-            (F.count_if("had_high_cost") / F.count("*")).alias("high_cost_rate"),
+            F.count("*").alias("records"),
+            F.sum("risk_score").alias("risk_score"),
+            F.max("risk_score").alias("highest_record_score"),
         )
+        .withColumn("hidden_points", F.col("risk_score") - F.col("highest_record_score"))
     )

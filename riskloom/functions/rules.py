@@ -1,8 +1,10 @@
 """The business rules of risk scoring, as values and as column expressions."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +35,14 @@ class RiskRules:
     high_visits: int = 10
     medium_spending: tuple[float, float] = (10000.0, 50000.0)
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> "RiskRules":
+        """The default rules with some values replaced, as read from a JSON file."""
+        unknown = settings.keys() - {field.name for field in fields(cls)}
+        if unknown:
+            raise ValueError(f"unknown rules: {', '.join(sorted(unknown))}")
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})
+
     def is_high_cost(self) -> Column:
         """Whether ``billed_amt`` reaches the high-cost threshold."""
         return F.col("billed_amt") >= self.high_cost_bill

@@ -83,7 +83,8 @@ def alternate(
     of that side the aggregate over its edges, and hands that value on to those edges. The result
     holds the nodes of the last step's side with their ``value`` after all iterations.
 
-    Hubs are salted, and between checkpoints Spark shuffles the edges once per side and reuses that.
+    Hubs are salted. Between checkpoints Spark shuffles the edges once per side and reuses that,
+    and since a task's nodes are far fewer than its edges, a hash join spares sorting the edges.
     """
     salts = {side: salts_per_key(edges, [side]) for side, _ in steps}
     carrying = edges.withColumn("value", start)
@@ -92,5 +93,5 @@ def alternate(
         values = carrying.groupBy(side).agg(aggregate.alias("value"))
         if done % (ITERATIONS_PER_CHECKPOINT * len(steps)) == 0:
             values = materialize(values)
-        carrying = salted_join(edges, values, [side], salts[side])
+        carrying = salted_join(edges, values.hint("shuffle_hash"), [side], salts[side])
     return values

@@ -66,6 +66,11 @@ class DailyChain:
                 }
             )
 
+    def rebuild(self) -> int:
+        """Only test and build, from the source tables as loaded; return the fact's row count."""
+        with run_lock(self.spark, self.root, self.lock_lifetime):
+            return self._build(utc_now())
+
     def _next_load_time(self) -> datetime:
         """Now, or just after the newest stored row if the clock is behind it.
 

@@ -103,6 +103,40 @@ def audit_merges(loads: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
+def load_volumes(loads: Mapping[Dataset, DataFrame], days: int = 28, ratio: int = 3) -> DataFrame:
+    """Each dataset's rows on every day from its first load to its last, against the usual number.
+
+    ``usual_rows`` is the median of the loads in the days before. A day is ``missing``, ``low`` or
+    ``high`` by more than the ratio, or ``ok``. The windows see one row per calendar day.
+    """
+    times = {dataset.name: rows.select("load_time") for dataset, rows in loads.items()}
+    in_time = Window.partitionBy("dataset").orderBy("day")
+    day, rows, usual = F.col("day"), F.col("row_count"), F.col("usual_rows")
+    loaded = (
+        stack(times, "dataset")
+        .groupBy("dataset", F.unix_date(day_of("load_time")).alias("day"))
+        .count()
+        .withColumn("until", F.coalesce(F.lead("day").over(in_time) - 1, day))
+    )
+    calendar = loaded.withColumn("each_day", F.explode(F.sequence(day, "until"))).select(
+        "dataset",
+        F.col("each_day").alias("day"),
+        F.when(F.col("each_day") == day, F.col("count")).alias("count"),
+    )
+    status = (
+        F.when(rows == 0, "missing")
+        .when(rows * ratio < usual, "low")
+        .when(rows > usual * ratio, "high")
+        .otherwise("ok")
+    )
+    return calendar.select(
+        "dataset",
+        F.date_from_unix_date("day").alias("load_date"),
+        or_zero("count").alias("row_count"),
+        F.percentile("count", 0.5).over(in_time.rangeBetween(-days, -1)).alias("usual_rows"),
+    ).withColumn("status", status)
+
+
 def arrival_lags(events: DataFrame) -> DataFrame:
     """How many days events take to be loaded, per dataset and event month, with exact quantiles."""
     counts = events.groupBy(

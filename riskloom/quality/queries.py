@@ -71,6 +71,11 @@ def incremental_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.audit_merges(DataFolder(spark, data_dir).loads)
 
 
+def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a load is missing, or far smaller or larger than the recent ones."""
+    return loads.load_volumes(DataFolder(spark, data_dir).loads)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long events take to be loaded, to know when a month is complete."""
     return loads.arrival_lags(DataFolder(spark, data_dir).events)

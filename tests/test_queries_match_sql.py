@@ -1,0 +1,70 @@
+"""Every named query that has plain SQL returns what that SQL returns."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
+import pytest
+
+from riskloom.jobs import named_queries, purpose
+from riskloom.plain_sql import plain_sql, sql_path
+from tests.comparing import assert_same_rows, run_sql
+
+QUERIES = named_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if sql_path(query).exists()]
+
+# The awkward tables get no broadcast joins, and a time zone that changes its clocks.
+SETTINGS = {
+    "sample_tables": {},
+    "awkward_tables": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/St_Johns",
+    },
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run side by side: one small query alone leaves most cores idle."""
+
+    def run(name: str, tables: str, folder: str) -> pa.Table:
+        session = spark.newSession()
+        for setting, value in SETTINGS[tables].items():
+            session.conf.set(setting, value)
+        return QUERIES[name](session, folder).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if getattr(item, "function", None) is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = run_sql(plain_sql(QUERIES[name]), request.getfixturevalue(tables))
+    assert expected.num_rows > 0, "the tables should give the query something to find"
+    assert_same_rows(results[name, tables].result(), expected)
+
+
+def test_only_estimates_samples_and_models_lack_sql():
+    assert set(QUERIES) - set(WITH_SQL) == {
+        "approx_active_members",
+        "approx_cost_quantiles",
+        "approx_heavy_hitters",
+        "behavior_change_alerts",
+        "behavior_segments",
+        "claim_audit_sample",
+        "claim_denial_model",
+        "fraud_model",
+        "high_cost_forecast",
+        "member_anomaly_scores",
+    }
+
+
+def test_every_query_states_its_purpose_in_one_sentence():
+    assert all(purpose(query).endswith(".") for query in QUERIES.values())
