@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import time_literal
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import equi_join, fits_broadcast, lookup_join
 from riskloom.storage.scratch import materialized
 from riskloom.storage.table import Partition, StoredTable
 
@@ -39,6 +39,19 @@ def without_keys(stored: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
     return lookup_join(stored, keyed.select(key), [key], "left_anti")
 
 
+def split_affected(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a batch may affect, and the others, which then need no shuffle.
+
+    A batch whose keys fit a broadcast picks out its own rows. For a larger one, telling them apart
+    would take the very shuffle that it is meant to spare, so all rows count as affected.
+    """
+    keys = batch.select(key)
+    if not fits_broadcast(keys):
+        return stored, stored.limit(0)
+    keys = F.broadcast(keys)
+    return equi_join(stored, keys, [key], "left_semi"), equi_join(stored, keys, [key], "left_anti")
+
+
 def partitions_of(rows: DataFrame, table: StoredTable) -> set[Partition]:
     """The table partitions that the rows fall in; for months, the calendar bounds their number."""
     return {tuple(row) for row in rows.select(*table.partition_by).distinct().collect()}

@@ -10,6 +10,7 @@ from riskloom.functions.money import from_cents, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.dedupe import top_per_key
 from riskloom.operators.joins import every_salt, row_salt
+from riskloom.operators.merge import split_affected
 from riskloom.sources.events import is_visit
 from riskloom.storage.table import StoredTable
 from riskloom.streaming.sinks import append_to_folder, update_table
@@ -26,13 +27,18 @@ def risk_alerts(
     state = StoredTable(alerts.spark, f"{alerts.path}_state")
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        if state.exists():
+            affected, others = split_affected(state.read().drop("alert"), batch, "member_id")
+            members = _advance(affected, batch, rules).unionByName(others, allowMissingColumns=True)
+        else:
+            members = _advance(None, batch, rules)
         with state.held_back():
-            earlier = state.read() if state.exists() else None
-            state.replace(_advance(earlier, batch, rules), batch_id)
+            state.replace(members, batch_id)
             raised = state.read().where(F.col("alert").isNotNull())
             alerts.append(raised.select("member_id", "alert.*"), batch_id)
 
-    return update_table(events, state, step)
+    used = events.select("dataset", "event_id", "member_id", "amount", "load_time")
+    return update_table(used, state, step)
 
 
 def _advance(state: DataFrame | None, events: DataFrame, rules: RiskRules) -> DataFrame:

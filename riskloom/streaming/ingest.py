@@ -8,7 +8,7 @@ from riskloom.functions.dates import year_and_month
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.dedupe import latest_per_key
 from riskloom.operators.joins import equi_join
-from riskloom.operators.merge import partitions_of
+from riskloom.operators.merge import partitions_of, split_affected
 from riskloom.plans.cleaning import clean_transactions
 from riskloom.plans.dimensions import SOURCE_TIME, conform_members, null_key_table
 from riskloom.sources.cleaned_zone import CleanedZone
@@ -31,8 +31,10 @@ def upsert_members(member_rows: DataFrame, dimension: StoredTable) -> DataStream
 
     def step(batch: DataFrame, batch_id: int) -> None:
         null_key_table(dimension).append(batch.where(F.col(MEMBERS.key).isNull()), batch_id)
-        known = dimension.read().unionByName(batch) if dimension.exists() else batch
-        dimension.replace(latest_per_key(known, MEMBERS.key, SOURCE_TIME), batch_id)
+        stored = dimension.read() if dimension.exists() else batch.limit(0)
+        affected, others = split_affected(stored, batch, MEMBERS.key)
+        newest = latest_per_key(affected.unionByName(batch), MEMBERS.key, SOURCE_TIME)
+        dimension.replace(newest.unionByName(others), batch_id)
 
     return update_table(conform_members(member_rows), dimension, step)
 
@@ -50,7 +52,8 @@ def drop_resent_payments(transactions: DataFrame, passed: StoredTable) -> DataSt
     def step(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(has_key).distinct()
         if passed.exists():
-            seen = passed.read(partitions_of(batch, passed)).where(has_key).select(*values)
+            months = passed.read(partitions_of(batch, passed)).where(has_key).select(*values)
+            seen, _ = split_affected(months, batch, TRANSACTIONS.key)
             fresh = equi_join(fresh, seen, values, "left_anti", null_safe=True)
         passed.append(fresh.unionByName(batch.where(~has_key)), batch_id)
 

@@ -21,7 +21,8 @@ def update_table(
 ) -> DataStreamWriter:
     """Call ``step(batch, batch_id)`` for each batch that the table doesn't hold yet.
 
-    The step must write this table last, and give every write the batch id.
+    The step must write this table last, and give every write the batch id. Spark doesn't prune
+    columns through a batch, so the stream should hold only those that the step uses.
     """
 
     def take(batch: DataFrame, batch_id: int) -> None:

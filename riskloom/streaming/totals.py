@@ -45,7 +45,8 @@ def visit_costs(
         summed = parts.groupBy(*groups).agg(*[F.sum(name).alias(name) for name in measures])
         totals.replace(summed.withColumn("total_billed", from_cents("billed_cents")), batch_id)
 
-    return update_table(visits, totals, step)
+    used = visits.select("member_id", "visit_date", "billed_amt", "is_emergency")
+    return update_table(used, totals, step)
 
 
 def risk_scores(events: DataFrame, scores: StoredTable) -> DataStreamWriter:

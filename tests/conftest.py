@@ -14,6 +14,13 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The tests run thousands of tiny jobs and writes, so a quick start counts for more than top speed.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,12 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "riskloom tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, for which the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.checkpoint.dir": str(scratch / "shared"),

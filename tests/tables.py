@@ -1,14 +1,18 @@
 """Building small tables for tests, and reading results back as plain values."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.sources.schemas import TABLE_SCHEMAS
+from riskloom.storage.files import Files
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -22,6 +26,8 @@ ARROW_TYPES = {
 DAY = date(2025, 3, 10)
 LOADED = datetime(2025, 3, 11, 6)
 
+OUTAGE = "an outage made up for the test"
+
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows as tuples in schema order, or as dictionaries in which missing columns are null."""
@@ -70,6 +76,25 @@ def payment(txn_id: int | None, member_id: int, load_time: datetime = LOADED, **
     return {"txn_id": txn_id, "member_id": member_id, "load_time": load_time, **usual, **values}
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows in a plan whose tasks fail."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, OUTAGE).isNull())
+
+
+@contextmanager
+def failing_writes(table_path: str) -> Iterator[None]:
+    """Stop every write to one stored table at the last moment: after its data, before it counts."""
+    write_json = Files.write_json
+
+    def write_or_fail(files: Files, path: str, content: object) -> None:
+        if path.startswith(f"{table_path}/"):
+            raise OSError(OUTAGE)
+        write_json(files, path, content)
+
+    with patch.object(Files, "write_json", write_or_fail):
+        yield
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls last."""
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
