@@ -24,6 +24,12 @@ HOLDOUT_START = datetime(2025, 7, 1)
 HOLDOUT_LAST_DAY = date(2025, 12, 31)
 
 
+def risk_score_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each member's points come from re-sent rows and replaced versions."""
+    data = DataFolder(spark, data_dir)
+    return risk.exact_scores(data.member_ids, data.visit_loads, data.txn_loads)
+
+
 def risk_score_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each member's risk score month by month over a trailing year, to see risk rising."""
     return risk.trailing_scores(DataFolder(spark, data_dir).events)
@@ -207,6 +213,11 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.split_payments(DataFolder(spark, data_dir).payments(through="merchant"))
 
 
+def uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find refunds that exceed all that the member has paid to the same merchant."""
+    return fraud.uncovered_refunds(DataFolder(spark, data_dir).payments(through="merchant"))
+
+
 def flag_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each fraud flag agrees with the verdicts of fraud reviews."""
     data = DataFolder(spark, data_dir)

@@ -9,10 +9,10 @@ from riskloom.functions.basic import or_zero
 from riskloom.functions.dates import month_number, month_start
 from riskloom.functions.money import rounded_total
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
-from riskloom.operators.dedupe import top_per_key
+from riskloom.operators.dedupe import latest_per_key, top_per_key
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ranking import cumulate_counts, median, value_distribution
-from riskloom.sources.events import is_visit
+from riskloom.sources.events import is_visit, member_events
 from riskloom.storage.scratch import materialize
 
 
@@ -35,6 +35,31 @@ def with_scores(members: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def exact_scores(
+    member_ids: DataFrame,
+    visits: DataFrame,
+    transactions: DataFrame,
+    rules: RiskRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each member's established score beside one that counts every visit and payment once.
+
+    The established score counts re-sent rows and replaced versions again. Rows without an id can't
+    be told from separate events, so they count in both.
+    """
+
+    def once(rows: DataFrame, key: str) -> DataFrame:
+        return latest_per_key(rows, key).unionByName(rows.where(F.col(key).isNull()))
+
+    current = member_events(once(visits, "visit_id"), once(transactions, "txn_id"), rules)
+    points = current.groupBy("member_id").agg(F.sum("points").alias("points"))
+    return (
+        with_scores(member_ids, member_events(visits, transactions, rules))
+        .join(points, "member_id", "left")
+        .select("member_id", "risk_score", or_zero("points").alias("exact_score"))
+        .withColumn("surplus_points", F.col("risk_score") - F.col("exact_score"))
+    )
+
+
 def trailing_scores(events: DataFrame, months: int = 12) -> DataFrame:
     """Each member's points per active month, over the trailing calendar months, and in all."""
     monthly = events.groupBy("member_id", month_start("day").alias("month_start")).agg(

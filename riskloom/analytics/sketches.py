@@ -73,9 +73,11 @@ def heavy_hitters(transactions: DataFrame, min_share: float = 0.0075) -> DataFra
             for kind, column in columns.items()
         ],
     )
-    summary = sketches.agg(F.sum("rows").alias("total_rows"), *map(frequent, columns))
+    # Merging no sketches is an error; a constant group has no row in that case.
+    whole_table = sketches.groupBy(F.lit("all"))
+    summary = whole_table.agg(F.sum("rows").alias("total_rows"), *map(frequent, columns))
     return (
-        summary.unpivot("total_rows", None, "kind", "items")
+        summary.unpivot("total_rows", list(columns), "kind", "items")
         .select("kind", F.inline("items"), "total_rows")
         .where(F.col("item").isNotNull())
         .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))

@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ from riskloom.plans.build import SourceTestsFailed
 from riskloom.plans.cleaning import clean_raw_zone
 from riskloom.plans.daily import DailyChain
 from riskloom.plans.loading import WAREHOUSE_FORMAT, LoadFailed, load_datasets
-from riskloom.plans.run_log import RunInProgress, RunSuperseded
+from riskloom.plans.run_log import LOCK_LIFETIME, RunInProgress, RunSuperseded, run_lock
 from riskloom.session import build_session
 from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.raw_zone import RawZone
@@ -79,6 +80,15 @@ def _ingest(options: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(options: argparse.Namespace) -> int:
+    """List the warehouse folders that hold only earlier versions of tables and may be expired."""
+    spark = _session(options)
+    with run_lock(spark, options.root):
+        for folder in DailyChain(spark, options.root).warehouse.superseded_folders():
+            print(folder)
+    return 0
+
+
 def _query(options: argparse.Namespace) -> int:
     """Run a named query over a data folder, and store its result or show the first rows."""
     result = named_queries()[options.name](_session(options), options.data)
@@ -107,10 +117,15 @@ def _chain(options: argparse.Namespace) -> DailyChain:
         strict=options.strict,
         full_refresh=options.full_refresh,
         schema_prefix=options.schema_prefix,
+        lock_lifetime=options.lock_hours,
         rules=options.rules,
     )
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _json_file(path: str) -> dict:
     try:
         return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -144,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     daily, clean = command("daily", _daily), command("clean", _clean)
     load, build = command("load", _load), command("build", _build)
     ingest, query = command("ingest", _ingest), command("query", _query)
+    command("superseded", _superseded).add_argument("root", metavar="ROOT", help="the storage root")
     command("list", _list)
 
     for job in (daily, clean, build, ingest):
@@ -155,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--strict", action="store_true", help="fail on a failed source test")
         job.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
         job.add_argument("--schema-prefix", default="", help="goes before each schema's name")
+        job.add_argument(
+            "--lock-hours", type=_hours, default=LOCK_LIFETIME, help="ignore locks older than this"
+        )
     daily.add_argument("--run-id", default=utc_now().date().isoformat(), help="default: today")
     clean.add_argument("--environment", default="dev", help="the name to log this run under")
     ingest.add_argument("--to", required=True, help="the root of the stream's own cleaned zone")

@@ -18,12 +18,6 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def as_utc_instant(moment: ColumnOrName) -> Column:
-    """A ``timestamp_ntz`` read as UTC, for watermarks, which need a zoned timestamp."""
-    since_epoch = as_column(moment) - time_literal(datetime(1970, 1, 1))
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
-
-
 def day_of(moment: ColumnOrName) -> Column:
     """The calendar day of a timestamp."""
     return as_column(moment).cast("date")
@@ -47,3 +41,9 @@ def month_number(day: ColumnOrName) -> Column:
 def year_and_month(day: ColumnOrName) -> list[Column]:
     """The ``year`` and ``month`` columns by which event tables are partitioned."""
     return [F.year(day).alias("year"), F.month(day).alias("month")]
+
+
+def months_spanned(first: datetime, last: datetime) -> set[tuple[int, int]]:
+    """The year and month of every moment from one time to another."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return {(number // 12, number % 12 + 1) for number in numbers}

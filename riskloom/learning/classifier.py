@@ -105,7 +105,9 @@ def _regression(rows: DataFrame, numbers: tuple[str, ...]) -> tuple[float, dict[
         constant_rows(rows.sparkSession, prior, "label double, point array<double>")
     )
     vectors = points.select("label", array_to_vector(F.col("point")).alias("features"))
-    fit = GeneralizedLinearRegression(family="binomial", maxIter=50, tol=1e-7).fit(vectors)
+    # Each pass reads the vectors anew, and building them costs more than the pass itself.
+    with materialized(vectors) as stored:
+        fit = GeneralizedLinearRegression(family="binomial", maxIter=50, tol=1e-7).fit(stored)
     return fit.intercept, dict(zip(numbers, fit.coefficients.toArray().tolist()))
 
 

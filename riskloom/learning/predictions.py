@@ -69,9 +69,9 @@ def fraud_probabilities(
 ) -> DataFrame:
     """Learn from the reviewed payments dated before the cut, and score all from that day on."""
     is_example = (F.col("txn_date") < cut) & F.col("label").isNotNull()
-    labelled = fraud_features(payments).join(fraud_labels(reviews), "txn_id", "left")
+    labelled = payments.join(fraud_labels(reviews), "txn_id", "left")
     rows = materialize(
-        labelled.where(is_example | (F.col("txn_date") >= cut)).select(
+        fraud_features(labelled.where(is_example | (F.col("txn_date") >= cut))).select(
             "txn_id", "label", is_example.alias("is_example"), *FRAUD_FEATURES.columns
         )
     )

@@ -72,7 +72,8 @@ def fit_segments(
     """Learn non-empty segments, fewer than asked for only if there are fewer distinct members.
 
     The features are small counts, so many members are alike. K-means therefore runs on the distinct
-    points, weighted by their members, and these grow far more slowly than the population.
+    points, weighted by their members, and these grow far more slowly than the population. Segments
+    are numbered from the least active to the most active.
     """
     means, deviations = features.agg(
         F.array(*[or_zero(F.avg(name)) for name in columns]),
@@ -82,10 +83,11 @@ def fit_segments(
     points = materialize(model.standardize(features.groupBy(*columns).count()))
 
     few = points.orderBy(*columns).select(F.array(*columns)).head(segments + 1)
-    if len(few) <= segments:
-        return replace(model, centers=[point for (point,) in few])
-    started = replace(model, centers=_best_kmeans(points, columns, segments))
-    return _settle(started, points, segments)
+    centers = [point for (point,) in few]
+    if len(centers) > segments:
+        started = replace(model, centers=_best_kmeans(points, columns, segments))
+        centers = _settle(started, points, segments).centers
+    return replace(model, centers=sorted(centers, key=lambda center: round(sum(center), 6)))
 
 
 def _best_kmeans(points: DataFrame, columns: Sequence[str], segments: int) -> list[list[float]]:

@@ -1,7 +1,10 @@
 """Graph algorithms as joins and aggregations."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from riskloom.storage.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
+# A task flattens its edges in chunks of this many Arrow batches: a million edges by default.
+BATCHES_PER_CHUNK = 100
+
 
 def link_within_groups(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add to each distinct (``node``, group) row the group's smallest node as ``other``.
@@ -32,14 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the bigint columns ``node`` and ``other``; loops are ignored. The method is
     randomized contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020): every node merges into the neighbor with the lowest hash, which shrinks the graph by a
-    constant factor per pass, however long its chains are.
+    constant factor per pass, however long its chains are. Each task first flattens the chains that
+    lie within its own edges, which saves the many last passes over an ever smaller graph.
     """
     edges = _simplify(edges)
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(passes))
+        stars = materialize(_flatten_locally(edges, seed=len(passes)))
+        leaders = _choose_leaders(stars, seed=len(passes))
         passes.append(leaders)
-        edges = _simplify(_follow(_follow(edges, "node", leaders), "other", leaders))
+        edges = materialize(_simplify(_follow(_follow(stars, "node", leaders), "other", leaders)))
 
     labels = passes.pop()
     for leaders in reversed(passes):
@@ -52,17 +60,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ends = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
+
+
+def _priority(node: str, seed: int) -> Column:
+    """A random order of the nodes. On a single bigint this hash has no collisions."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _flatten_locally(edges: DataFrame, seed: int) -> DataFrame:
+    """Edges that connect the same nodes, each pointing to the first node that its chunk reaches."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ends, priorities = np.vstack(pa.Table.from_batches(chunk).columns).reshape(2, -1)
+            _, places, ranks = np.unique(priorities, return_index=True, return_inverse=True)
+            nodes, roots, links = ends[places], np.arange(len(places)), ranks.reshape(2, -1)
+            while (links[0] != links[1]).any():
+                np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                links = roots[links]
+            yield pa.record_batch({"node": nodes, "other": nodes[roots]})
 
+    ranked = edges.select("node", "other", _priority("node", seed), _priority("other", seed))
+    return ranked.mapInArrow(flatten, "node bigint, other bigint")
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
 
-    lower = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(lower.alias("offer"), F.explode(F.array("node", "other")).alias("end"))
-    chosen = F.min_by("offer", priority("offer")).alias("leader")
-    return materialize(offers.groupBy(F.col("end").alias("node")).agg(chosen))
+def _choose_leaders(stars: DataFrame, seed: int) -> DataFrame:
+    first = F.min_by("other", _priority("other", seed))
+    return materialize(stars.groupBy("node").agg(first.alias("leader")))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

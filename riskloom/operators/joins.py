@@ -53,20 +53,6 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def row_salt(rows: DataFrame, salts: Column) -> Column:
-    """A number from 0 to ``salts - 1`` for each row.
-
-    It mixes the row's values with its input partition. Identical copies are therefore spread too,
-    and a task that is run again after a failure sends every row where it went before.
-    """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-
-
-def every_salt(salts: Column) -> Column:
-    """Generator: one copy of the row for each value that ``row_salt`` can take."""
-    return F.explode(F.sequence(F.lit(0), salts - 1))
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -75,11 +61,15 @@ def salted_join(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join with the rows of hot keys spread over many tasks and only their lookup rows copied."""
+    """Join with the rows of hot keys spread over many tasks and only their lookup rows copied.
+
+    A row's salt mixes its values with its input partition. Identical copies are therefore spread
+    too, and a task that is run again after a failure sends every row where it went before.
+    """
     if salts is None:
         return equi_join(rows, lookup, keys, how, null_safe)
-    salted = rows.withColumn("_salt", row_salt(rows, salts))
-    copied = lookup.withColumn("_salt", every_salt(salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
@@ -90,7 +80,7 @@ def lookup_join(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join rows to a lookup table that has at most one row per key, with keys of equal types.
+    """Join rows to a lookup table that has one or a few rows per key, with keys of equal types.
 
     ``how`` is inner, left, left_semi or left_anti. The lookup is broadcast if its size allows it.
     Otherwise the keys of ``rows`` are scanned once more to find the hot ones, and those are salted.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import time_literal
 from riskloom.operators.joins import equi_join, fits_broadcast, lookup_join
+from riskloom.storage.folders import balanced
 from riskloom.storage.scratch import materialized
 from riskloom.storage.table import Partition, StoredTable
 
@@ -91,7 +92,7 @@ def _merge_partitions(
     """Find the outdated rows by the key column alone, then rewrite the partitions concerned.
 
     A batch is mostly new keys, so the outdated ones are few. They often fit a broadcast where the
-    batch doesn't, which spares the whole stored rows a shuffle by key.
+    batch doesn't, and then the stored rows go from their old files to their new ones unshuffled.
     """
     place = [key, *table.partition_by]
     found = lookup_join(table.read().select(*place), batch.select(key), [key], "left_semi")
@@ -99,5 +100,9 @@ def _merge_partitions(
         touched = partitions_of(outdated.unionByName(batch.select(*place)), table)
         if touched:
             kept = without_keys(table.read(touched), outdated, key)
-            table.replace_partitions(kept.unionByName(batch), touched, batch_id)
+            if fits_broadcast(outdated.select(key)):
+                rows = kept.unionByName(balanced(batch, table.partition_by))
+            else:
+                rows = balanced(kept.unionByName(batch), table.partition_by)
+            table.replace_partitions(rows, touched, batch_id)
     return touched

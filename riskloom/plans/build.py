@@ -146,17 +146,13 @@ class ModelBuild:
 
     def build_levels(self, models: Collection[Model] = MODELS) -> None:
         """The chain from the staging views over the profile to the risk levels."""
-        views = {
-            STG_MEMBERS: staging.stg_members(self.sources[MEMBERS]),
-            STG_VISITS: staging.stg_visits(self.sources[VISITS], self.rules),
-            STG_TRANSACTIONS: staging.stg_transactions(self.sources[TRANSACTIONS], self.rules),
-        }
-        for model, rows in views.items():
+        views = staging.staging_views(self.sources, self.rules)
+        for model in VIEWS:
             if model in models:
-                rows.createOrReplaceTempView(self.warehouse.prefix + model.name)
+                views[model.name].createOrReplaceTempView(self.warehouse.prefix + model.name)
         profile = self._tables[MEMBER_PROFILE]
         if MEMBER_PROFILE in models:
-            profile.replace(marts.member_profile(*views.values()))
+            profile.replace(marts.member_profile(*[views[model.name] for model in VIEWS]))
         if RISK_LEVEL in models:
             self._tables[RISK_LEVEL].replace(marts.risk_level(profile.read(), self.rules))
 

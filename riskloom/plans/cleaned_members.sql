@@ -1,18 +1,7 @@
--- uses: parsed_rows
+-- uses: parsed_members
 -- The cleaned members of each delivery.
-WITH standardized AS (
-    SELECT delivery, member_id, name, age,
-        CASE gender
-            WHEN 'Male' THEN 'M' WHEN 'Female' THEN 'F' WHEN 'Other' THEN 'O'
-            ELSE coalesce(gender, 'U')
-        END AS gender,
-        city, join_date, coalesce(member_status, 'Active') AS member_status,
-        coalesce(income_bracket, 'Unknown') AS income_bracket, year(join_date)::INT AS join_year
-    FROM parsed_rows
-    WHERE dataset = 'members'
-)
-SELECT *
-FROM standardized
+SELECT *, year(join_date)::INT AS join_year
+FROM parsed_members
 QUALIFY row_number() OVER (
     PARTITION BY delivery, member_id
     ORDER BY name, age, gender, city, join_date, member_status, income_bracket

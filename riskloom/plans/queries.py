@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import time_literal, utc_now
 from riskloom.operators.columns import stack
 from riskloom.operators.history import change_feed, extend_history
-from riskloom.plans import cleaning, dimensions, marts
+from riskloom.plans import cleaning, dimensions, marts, staging
 from riskloom.plans.backfill import backfill, monthly_payments
 from riskloom.plans.build import (
     DIM_VISITS,
@@ -25,7 +25,6 @@ from riskloom.plans.build import (
     SourceTestsFailed,
 )
 from riskloom.plans.daily import DailyChain
-from riskloom.plans.staging import register_staging_views
 from riskloom.quality.profiles import describe_columns
 from riskloom.session import in_parallel
 from riskloom.sources.cleaned_zone import CleanedZone
@@ -124,10 +123,27 @@ def clean_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.describe_cleaned_zone(CleanedZone(spark, root))
 
 
+def stg_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the member staging view: each member's latest row."""
+    return staging.stg_members(DataFolder(spark, data_dir).member_loads)
+
+
+def stg_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the visit staging view: every loaded row with its bill gap and high-cost flag."""
+    return staging.stg_visits(DataFolder(spark, data_dir).visit_loads)
+
+
+def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the transaction staging view: every loaded row with its large-payment flag."""
+    return staging.stg_transactions(DataFolder(spark, data_dir).txn_loads)
+
+
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the three staging views and describe what each of their columns holds."""
-    names = register_staging_views(DataFolder(spark, data_dir).loads)
-    return stack({name: describe_columns(spark.table(name)) for name in names}, "view_name")
+    views = staging.staging_views(DataFolder(spark, data_dir).loads)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return stack({name: describe_columns(spark.table(name)) for name in views}, "view_name")
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,15 +50,12 @@ def stg_transactions(source: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Dat
     return source.select(*TRANSACTIONS.raw_columns, is_large, "load_time")
 
 
-def register_staging_views(
+def staging_views(
     sources: Mapping[Dataset, DataFrame], rules: RiskRules = DEFAULT_RULES
-) -> list[str]:
-    """Make the three views available to SQL in the sources' session, and return their names."""
-    views = {
+) -> dict[str, DataFrame]:
+    """The three views by name."""
+    return {
         "stg_members": stg_members(sources[MEMBERS]),
         "stg_visits": stg_visits(sources[VISITS], rules),
         "stg_transactions": stg_transactions(sources[TRANSACTIONS], rules),
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)

@@ -1,11 +1,5 @@
--- uses: members
-WITH stg_transactions AS (
-    SELECT * EXCLUDE (load_time), if(amount >= 5000, 1, 0) AS is_large_txn, load_time FROM txn_loads
-), stg_visits AS (
-    SELECT * EXCLUDE (load_time) REPLACE (visit_date::TEXT AS visit_date),
-        billed_amt - paid_amt AS bill_gap, if(billed_amt >= 20000, 1, 0) AS is_high_cost, load_time
-    FROM visit_loads
-), layouts (view_name, layout) AS (
+-- uses: stg_members, stg_visits, stg_transactions
+WITH layouts (view_name, layout) AS (
     VALUES
         ('stg_members', [
             'member_id bigint', 'name string', 'age int', 'gender string', 'city string',
@@ -29,7 +23,7 @@ WITH stg_transactions AS (
     FROM layouts
 ), cells AS (
     FROM (
-        SELECT 'stg_members' AS view_name, COLUMNS(*)::TEXT FROM members
+        SELECT 'stg_members' AS view_name, COLUMNS(*)::TEXT FROM stg_members
         UNION ALL BY NAME SELECT 'stg_visits' AS view_name, COLUMNS(*)::TEXT FROM stg_visits
         UNION ALL BY NAME
         SELECT 'stg_transactions' AS view_name, COLUMNS(*)::TEXT FROM stg_transactions

@@ -1,12 +1,20 @@
-"""Checks of a raw delivery: file layouts, rejected rows, and where every row ends up."""
+"""Checks of a raw delivery: file layouts, what cleaning drops or loses, and where rows end up."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.basic import or_zero
 from riskloom.functions.money import to_cents
-from riskloom.functions.parsing import parse_date, parse_id, parse_text
+from riskloom.functions.parsing import (
+    TRUE_SPELLINGS,
+    parse_amount,
+    parse_date,
+    parse_id,
+    parse_text,
+)
 from riskloom.operators.columns import stack
+from riskloom.operators.dedupe import first_per_key
+from riskloom.operators.joins import lookup_join
 from riskloom.sources.delivery import (
     Delivery,
     is_usable,
@@ -15,13 +23,17 @@ from riskloom.sources.delivery import (
     parse_visits,
 )
 from riskloom.sources.raw_zone import is_blank_line
-from riskloom.sources.schemas import DATASETS, MEMBERS, TRANSACTIONS, VISITS
+from riskloom.sources.schemas import DATASETS, MEMBER_ATTRIBUTES, MEMBERS, TRANSACTIONS, VISITS
 from riskloom.storage.folders import overwrite_folder
+from riskloom.storage.scratch import materialize
 
 RAW_DAY_COLUMNS = {VISITS: "date", TRANSACTIONS: "txn_date"}
 QUOTED_TEXT = '"[^"]*+"'
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# The spellings of a flag that plainly mean off.
+FALSE_SPELLINGS = ("0", "false", "False", "FALSE")
+
 
 def check_file_layouts(lines: DataFrame) -> DataFrame:
     """Compare each file's header and line widths with the layout that it will be read under.
@@ -114,6 +126,56 @@ def quarantine(delivery: Delivery, root: str) -> DataFrame:
     return stack(listed, "dataset")
 
 
+def unparsed_cells(raw: DataFrame) -> DataFrame:
+    """Count the filled cells that cleaning silently makes null, or 0 if they are flags.
+
+    Cells are grouped by ``shape``, their text with each run of digits written as 9, so that a
+    sender can be told which format to change.
+    """
+
+    def is_understood(name: str) -> Column | None:
+        if name.startswith("is_"):
+            return F.col(name).isin(*TRUE_SPELLINGS, *FALSE_SPELLINGS)
+        parsers = {"_id": parse_id, "date": parse_date, ("_amt", "amount"): parse_amount}
+        parsed = [parse(name) for ending, parse in parsers.items() if name.endswith(ending)]
+        return parsed[0].isNotNull() if parsed else None
+
+    checks = {name: check for name in raw.columns if (check := is_understood(name)) is not None}
+    return (
+        raw.select(*[F.when(~check, F.col(name)).alias(name) for name, check in checks.items()])
+        .unpivot([], None, "column_name", "cell")
+        .where(F.col("cell") != "")
+        .groupBy("column_name", "cell")
+        .count()
+        .groupBy("column_name", F.regexp_replace("cell", r"\d+", "9").alias("shape"))
+        .agg(F.sum("count").alias("row_count"), F.min("cell").alias("example"))
+    )
+
+
+def member_conflicts(raw: DataFrame) -> DataFrame:
+    """Each delivered attribute value that loses against another row of the same member id."""
+    members = parse_members(raw).where(F.col("member_id").isNotNull())
+    repeated = members.groupBy("member_id").count().where(F.col("count") > 1).select("member_id")
+    contested = materialize(lookup_join(members, materialize(repeated), ["member_id"], "left_semi"))
+    winners = first_per_key(contested, ["member_id"])
+    kept = winners.select("member_id", F.struct(*MEMBER_ATTRIBUTES).alias("kept"))
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("attribute"),
+            F.col("kept")[name].cast("string").alias("kept_value"),
+            F.col(name).cast("string").alias("dropped_value"),
+        )
+        for name in MEMBER_ATTRIBUTES
+    ]
+    return (
+        lookup_join(contested, kept, ["member_id"])
+        .select("member_id", F.inline(F.array(*comparisons)))
+        .where(~F.col("kept_value").eqNullSafe(F.col("dropped_value")))
+        .groupBy("member_id", "attribute", "kept_value", "dropped_value")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def reconcile(delivery: Delivery) -> DataFrame:
     """Account for every delivered row and its money: rejected, duplicate, orphan or scored.
 

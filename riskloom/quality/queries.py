@@ -37,6 +37,17 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.quarantine(DataFolder(spark, data_dir).raw, output_folder(spark, "zones"))
 
 
+def unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, by format, the delivered ids, dates, amounts and flags that cleaning can't read."""
+    raw = DataFolder(spark, data_dir).raw
+    return stack({d.name: delivery.unparsed_cells(raw(d)) for d in DATASETS}, "dataset")
+
+
+def member_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the member attributes that cleaning discards where one id has conflicting rows."""
+    return delivery.member_conflicts(DataFolder(spark, data_dir).raw(MEMBERS))
+
+
 def csv_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's header and line widths against its dataset's layout."""
     return delivery.check_file_layouts(DataFolder(spark, data_dir).raw_lines)

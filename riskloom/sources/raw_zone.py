@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import stack
+from riskloom.operators.joins import lookup_join
 from riskloom.sources.schemas import DATASETS, Dataset
 from riskloom.storage.files import Files
+from riskloom.storage.scratch import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -107,8 +109,10 @@ def _directly_in_folder(dataset: Dataset) -> Column:
 
 def _repeated_headers(lines: DataFrame) -> DataFrame:
     """A copy of each file's header for every piece after the one that holds it."""
+    long_files = materialize(lines.where(F.col("piece") != 0).select("file_path").distinct())
     openings = (
-        lines.where(~is_blank_line())
+        lookup_join(lines, long_files, ["file_path"], "left_semi")
+        .where(~is_blank_line())
         .groupBy("file_path", "piece")
         .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
     )

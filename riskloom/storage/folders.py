@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that leaves few, evenly sized files in each partition.
+def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows, arranged so that writing them leaves few, evenly sized files in each partition.
 
     A plain repartition would give a whole month to one task. With the rebalance hint, adaptive
     execution splits large months and combines small ones.
     """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    return balanced.write.partitionBy(*partition_by)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
     """Replace a Parquet folder whole and return its row count, taken from the files' footers."""
-    writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(folder)
+    writer = balanced(rows, partition_by).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
     row_count = rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
     if partition_by and row_count == 0:
         # An empty partitioned write leaves no file from which readers could learn the schema.

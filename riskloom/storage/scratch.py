@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.storage.files import Files
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may leave it unset."""
@@ -24,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, label: str) -> str:
     """A new path for the lasting output of a job that was given no location of its own."""
-    return f"{shared_folder(spark)}/riskloom-output/{label}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/riskloom-output/{label}-{uuid4().hex}"
+    log.info("storing %s in %s", label, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.storage.files import Files
-from riskloom.storage.folders import partitioned_writer
+from riskloom.storage.folders import balanced
 
 Partition = tuple[int, ...]
 
@@ -88,16 +88,19 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(rows, [], batch_id)
+        self._write(balanced(rows, self.partition_by), [], batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, creating the table if need be."""
-        self._write(rows, self._folders_matching(rows), batch_id)
+        self._write(balanced(rows, self.partition_by), self._folders_matching(rows), batch_id)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None = None
     ) -> None:
-        """Swap some partitions for these rows; one left without rows disappears."""
+        """Swap some partitions for these rows; one left without rows disappears.
+
+        The rows aren't shuffled, since those that come from this table already lie by partition.
+        """
         folders = self._folders_matching(rows)
         kept = [folder for folder in folders if partition_of(folder) not in partitions]
         self._write(rows, kept, batch_id)
@@ -159,7 +162,7 @@ class StoredTable:
         if self.holds_batch(batch_id):
             return
         folder = f"write=w{uuid4().hex}"
-        partitioned_writer(rows, self.partition_by).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         version = Version(
             schema=rows.schema.jsonValue(),
             partition_by=self.partition_by,

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.storage.files import Files
 from riskloom.storage.table import StoredTable, partition_of
 
 # The layers: loaded sources with their views, conformed tables, marts, and findings about the data.
@@ -31,32 +32,49 @@ class Warehouse:
         """A table of this warehouse, written or not."""
         return StoredTable(self.spark, f"{self.folder(layer)}/{name}", partition_by)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table's current version uses."""
+        folders = []
+        for path in Files(self.spark).find(self.root, "*/*"):
+            layer, name = path.split("/")
+            if version := self.table(layer, name).version():
+                folders += self.table(layer, name, tuple(version.partition_by)).superseded_folders()
+        return folders
+
     def register(self, layer: str, name: str) -> None:
-        """Point the external catalog table ``<layer>.<name>`` at the table's current files."""
+        """Point the external catalog table ``<layer>.<name>`` at the table's current files.
+
+        An unpartitioned table that keeps its columns, like the marts, is switched in one step.
+        """
         table = self.table(layer, name)
         version = table.version()
         schema_name = _identifier(f"{self.prefix}{layer}".lower())
         full_name = f"{schema_name}.{_identifier(name.lower())}"
+        schema = StructType.fromJson(version.schema).toNullable()
+        locations = [_text(f"{table.path}/{folder}") for folder in version.folders]
+        if not version.partition_by and len(locations) != 1:
+            raise ValueError(f"{table.path} must be compacted before it can be registered")
         sql, catalog = self.spark.sql, self.spark.catalog
 
         sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {_text(self.folder(layer))}")
         if catalog.tableExists(full_name):
             if catalog.getTable(full_name).tableType != "EXTERNAL":
                 raise ValueError(f"{full_name} exists and is not an external table")
+            if not version.partition_by and self.spark.table(full_name).schema == schema:
+                sql(f"ALTER TABLE {full_name} SET LOCATION {locations[0]}")
+                return
             sql(f"DROP TABLE {full_name}")
 
-        columns = StructType.fromJson(version.schema).toNullable().toDDL()
-        create = f"CREATE TABLE {full_name} ({columns}) USING parquet"
+        create = f"CREATE TABLE {full_name} ({schema.toDDL()}) USING parquet"
         if not version.partition_by:
-            (folder,) = version.folders
-            sql(f"{create} LOCATION {_text(f'{table.path}/{folder}')}")
+            sql(f"{create} LOCATION {locations[0]}")
             return
         partition_by = ", ".join(version.partition_by)
         sql(f"{create} PARTITIONED BY ({partition_by}) LOCATION {_text(table.path)}")
         clauses = []
-        for folder in version.folders:
+        for folder, location in zip(version.folders, locations):
             values = ", ".join(map("{}={}".format, version.partition_by, partition_of(folder)))
-            clauses.append(f"PARTITION ({values}) LOCATION {_text(f'{table.path}/{folder}')}")
+            clauses.append(f"PARTITION ({values}) LOCATION {location}")
         if clauses:
             sql(f"ALTER TABLE {full_name} ADD {' '.join(clauses)}")
 

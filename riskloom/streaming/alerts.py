@@ -1,23 +1,24 @@
-"""Streams that raise alerts: members who reach high risk, and payments confirmed as fraud."""
+"""The stream that alerts on members who reach high risk."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.basic import or_zero
-from riskloom.functions.dates import as_utc_instant
 from riskloom.functions.money import from_cents, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.dedupe import top_per_key
-from riskloom.operators.joins import every_salt, row_salt
 from riskloom.operators.merge import split_affected
-from riskloom.sources.events import is_visit
 from riskloom.storage.table import StoredTable
-from riskloom.streaming.sinks import append_to_folder, update_table
+from riskloom.streaming.sinks import update_table
+
+# The columns that the alerts need of each stream.
+VISIT_COLUMNS = ("member_id", "load_time", "visit_id")
+PAYMENT_COLUMNS = ("member_id", "load_time", "amount")
 
 
 def risk_alerts(
-    events: DataFrame, alerts: StoredTable, rules: RiskRules = DEFAULT_RULES
+    visits: DataFrame, payments: DataFrame, alerts: StoredTable, rules: RiskRules = DEFAULT_RULES
 ) -> DataStreamWriter:
     """Alert once per member, at the first load after which it meets the high-risk rule.
 
@@ -37,8 +38,8 @@ def risk_alerts(
             raised = state.read().where(F.col("alert").isNotNull())
             alerts.append(raised.select("member_id", "alert.*"), batch_id)
 
-    used = events.select("dataset", "event_id", "member_id", "amount", "load_time")
-    return update_table(used, state, step)
+    visits, payments = visits.select(*VISIT_COLUMNS), payments.select(*PAYMENT_COLUMNS)
+    return update_table(visits.unionByName(payments, allowMissingColumns=True), state, step)
 
 
 def _advance(state: DataFrame | None, events: DataFrame, rules: RiskRules) -> DataFrame:
@@ -48,13 +49,9 @@ def _advance(state: DataFrame | None, events: DataFrame, rules: RiskRules) -> Da
     The earlier state takes part as entries without a load time, which sort before all loads.
     """
     entries = events.select(
-        "member_id",
-        "load_time",
-        F.when(is_visit(), F.col("event_id")).alias("visit_id"),
-        F.when(~is_visit(), to_cents("amount")).alias("cents"),
-        F.lit(False).alias("alerted"),
+        "member_id", "load_time", to_cents("amount").alias("cents"), F.lit(False).alias("alerted")
     )
-    visits = entries.select("member_id", "visit_id", "load_time")
+    visits = events.select(*VISIT_COLUMNS)
     if state is not None:
         seen = state.select("member_id", F.explode("visit_ids").alias("visit_id"))
         visits = visits.unionByName(seen, allowMissingColumns=True)
@@ -68,8 +65,7 @@ def _advance(state: DataFrame | None, events: DataFrame, rules: RiskRules) -> Da
         .agg(F.when(~was_seen, F.min("load_time")).alias("load_time"))
     )
     per_load = (
-        entries.drop("visit_id")
-        .unionByName(first_sightings, allowMissingColumns=True)
+        entries.unionByName(first_sightings, allowMissingColumns=True)
         .groupBy("member_id", "load_time")
         .agg(
             or_zero(F.sum("cents")).alias("cents"),
@@ -101,48 +97,3 @@ def _advance(state: DataFrame | None, events: DataFrame, rules: RiskRules) -> Da
     )
     visit_ids = within_limit.groupBy("member_id").agg(F.collect_list("visit_id").alias("visit_ids"))
     return members.join(visit_ids, "member_id", "left")
-
-
-def confirmed_fraud(
-    transactions: DataFrame,
-    reviews: DataFrame,
-    folder: str,
-    within_hours: int = 720,
-    disorder: str = "1 day",
-    salts: int = 16,
-) -> DataStreamWriter:
-    """Append each pairing of a transaction row with a fraud verdict given soon after its load.
-
-    Each stream must be in time order up to ``disorder``. Either may run ahead of the other, since
-    state is dropped by the slower one's watermark. Transactions are spread over ``salts`` keys per
-    id, and the far fewer fraud verdicts are copied to each of them.
-    """
-    salt = row_salt(transactions, F.lit(salts))
-    payments = (
-        transactions.where(F.col("txn_id").isNotNull())
-        .select("txn_id", "member_id", "merchant", "amount", "load_time", salt.alias("salt"))
-        .withColumn("loaded", as_utc_instant("load_time"))
-        .withWatermark("loaded", disorder)
-    )
-    verdicts = (
-        reviews.where(F.col("is_fraud") == 1)
-        .select(
-            F.col("txn_id").alias("reviewed_id"),
-            "reviewed_at",
-            every_salt(F.lit(salts)).alias("reviewed_salt"),
-        )
-        .withColumn("reviewed", as_utc_instant("reviewed_at"))
-        .withWatermark("reviewed", disorder)
-    )
-    # Adding days to a zoned time is an hour off across a clock change, so the join takes two hours
-    # more than needed and the exact limit is applied to the unzoned times afterwards.
-    matches = F.expr(
-        "txn_id = reviewed_id AND salt = reviewed_salt AND reviewed >= loaded "
-        f"AND reviewed <= loaded + INTERVAL {within_hours + 2:d} HOURS"
-    )
-    confirmed = (
-        payments.join(verdicts, matches)
-        .where(f"reviewed_at <= load_time + INTERVAL {within_hours:d} HOURS")
-        .select("txn_id", "member_id", "merchant", "amount", "load_time", "reviewed_at")
-    )
-    return append_to_folder(confirmed, folder)

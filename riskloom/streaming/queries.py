@@ -7,13 +7,12 @@ from riskloom.functions.dates import utc_now
 from riskloom.plans.cleaning import clean_transactions
 from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.data_folder import DataFolder
-from riskloom.sources.events import member_events
 from riskloom.sources.raw_zone import RawZone
 from riskloom.sources.schemas import MONTH_COLUMNS, TRANSACTIONS
 from riskloom.storage.files import Files
 from riskloom.storage.scratch import materialize, output_folder
 from riskloom.storage.table import StoredTable
-from riskloom.streaming import alerts, ingest, totals
+from riskloom.streaming import alerts, confirmations, ingest, totals
 from riskloom.streaming.replay import Replay, replay_files
 
 
@@ -44,7 +43,7 @@ def stream_visit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly visit costs by gender and income bracket current as visits arrive."""
     data, table = DataFolder(spark, data_dir), _new_table(spark, "visit_costs")
     members = materialize(data.members.select("member_id", "gender", "income_bracket"))
-    replay = _replay_loads(data.visit_loads)
+    replay = _replay_loads(data.visit_loads.select(*totals.COST_COLUMNS, "load_time"))
     replay.run(totals.visit_costs(*replay.streams, members, table))
     return table.read().drop("billed_cents")
 
@@ -68,16 +67,22 @@ def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every member's risk score current from the visit and transaction streams together."""
     data, table = DataFolder(spark, data_dir), _new_table(spark, "risk_scores")
-    replay = _replay_loads(data.visit_loads, data.txn_loads)
-    replay.run(totals.risk_scores(member_events(*replay.streams), table))
+    replay = _replay_loads(
+        data.visit_loads.select(*totals.SCORED_VISIT_COLUMNS),
+        data.txn_loads.select(*totals.SCORED_PAYMENT_COLUMNS),
+    )
+    replay.run(totals.risk_scores(*replay.streams, table))
     return table.read()
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once per member, at the load in which it first meets the high-risk rule."""
     data, table = DataFolder(spark, data_dir), _new_table(spark, "risk_alerts")
-    replay = _replay_loads(data.visit_loads, data.txn_loads)
-    replay.run(alerts.risk_alerts(member_events(*replay.streams), table))
+    replay = _replay_loads(
+        data.visit_loads.select(*alerts.VISIT_COLUMNS),
+        data.txn_loads.select(*alerts.PAYMENT_COLUMNS),
+    )
+    replay.run(alerts.risk_alerts(*replay.streams, table))
     return table.read()
 
 
@@ -91,7 +96,10 @@ def stream_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_confirmed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match payments with reviews as both arrive, to report fraud confirmed within 30 days."""
-    data, root = DataFolder(spark, data_dir), output_folder(spark, "confirmed_fraud")
-    replay = Replay(root, (data.txn_loads, "load_time"), (data.fraud_reviews, "reviewed_at"))
-    replay.run(alerts.confirmed_fraud(*replay.streams, f"{root}/matches"))
-    return spark.read.parquet(f"{root}/matches")
+    data, table = DataFolder(spark, data_dir), _new_table(spark, "confirmed_fraud")
+    payments = data.txn_loads.select(*confirmations.PAYMENT_COLUMNS)
+    replay = Replay(
+        output_folder(spark, "replay"), (payments, "load_time"), (data.fraud_reviews, "reviewed_at")
+    )
+    replay.run(confirmations.confirmed_fraud(*replay.streams, table))
+    return table.read()

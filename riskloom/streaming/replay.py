@@ -81,7 +81,8 @@ class Replay:
         delivery = sum((flag(day_of(time) > cut) for cut in cuts), F.lit(0))
         parts = rows.withColumn("delivery", delivery)
         parts.write.partitionBy("delivery").parquet(f"{feed}/waiting")
-        self._files.make_folder(f"{feed}/landed")
+        # An empty file makes a first batch, so that jobs create their tables even with no history.
+        rows.limit(0).write.parquet(f"{feed}/landed/start")
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{feed}/landed")
 

@@ -8,14 +8,21 @@ from riskloom.functions.basic import or_zero
 from riskloom.functions.dates import day_of, month_start, week_start
 from riskloom.functions.money import from_cents, rounded_total, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules, is_emergency
+from riskloom.operators.columns import stack
 from riskloom.operators.merge import merge_into
 from riskloom.sources.events import is_visit
+from riskloom.sources.schemas import TRANSACTIONS, VISITS
 from riskloom.storage.table import StoredTable
 from riskloom.streaming.sinks import append_to_folder, update_table
 
 # A week's totals close seven days after its end.
 DAYS_UNTIL_WEEK_CLOSES = 14
 
+# The columns that the cost totals and the scores need of their streams.
+COST_COLUMNS = ("member_id", "visit_date", "billed_amt", "is_emergency")
+SCORED_VISIT_COLUMNS = ("member_id", "load_time", "billed_amt", "is_emergency")
+SCORED_PAYMENT_COLUMNS = ("member_id", "load_time", "amount", "merchant", "is_international")
+
 
 def visit_costs(
     visits: DataFrame, members: DataFrame, totals: StoredTable, rules: RiskRules = DEFAULT_RULES
@@ -45,13 +52,19 @@ def visit_costs(
         summed = parts.groupBy(*groups).agg(*[F.sum(name).alias(name) for name in measures])
         totals.replace(summed.withColumn("total_billed", from_cents("billed_cents")), batch_id)
 
-    used = visits.select("member_id", "visit_date", "billed_amt", "is_emergency")
-    return update_table(used, totals, step)
+    return update_table(visits.select(*COST_COLUMNS), totals, step)
 
 
-def risk_scores(events: DataFrame, scores: StoredTable) -> DataStreamWriter:
+def risk_scores(
+    visits: DataFrame, payments: DataFrame, scores: StoredTable, rules: RiskRules = DEFAULT_RULES
+) -> DataStreamWriter:
     """Keep each member's running score; a batch merges only the members that it changes."""
-    running = events.groupBy("member_id").agg(
+    scored = {
+        VISITS.name: visits.withColumn("points", rules.visit_points()),
+        TRANSACTIONS.name: payments.withColumn("points", rules.payment_points()),
+    }
+    members = stack(scored, "dataset").groupBy("member_id")
+    running = members.agg(
         F.count_if(is_visit()).alias("total_visits"),
         F.count_if(~is_visit()).alias("total_transactions"),
         F.sum("points").alias("risk_score"),

@@ -47,6 +47,8 @@ def write_awkward_tables(folder: Path) -> None:
     for dataset in DATASETS:
         tables[f"raw_{dataset.name}"] = _with_repeats(random, _cells(random, dataset, 200))
     tables["raw_lines"] = [line for dataset in DATASETS for line in _lines(random, dataset)]
+    billed_again = random.choices(tables["visit_loads"][:40], k=30)
+    tables["visit_loads"] += [(5000 + n, *row[1:]) for n, row in enumerate(billed_again)]
     write_data_folder(folder, tables)
 
 

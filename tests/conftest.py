@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
+from tests.tables import write_data_folder
 
 # With these, small tables take the paths of large ones: shuffled joins and many partitions.
 LIKE_A_CLUSTER = {
@@ -60,3 +61,9 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})

@@ -1,8 +1,9 @@
 """Building small tables for tests, and reading results back as plain values."""
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -107,4 +108,6 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -133,7 +133,11 @@ def test_sums_of_nothing_and_of_half_cents(spark):
 def test_times_do_not_depend_on_the_session_zone(spark, zone):
     skipped_in_new_york = dates.time_literal(datetime(2025, 3, 9, 2, 30))
     day = dates.day_of(skipped_in_new_york)
-    seconds = F.unix_seconds(dates.as_utc_instant(skipped_in_new_york))
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
-        row = spark.range(1).select(day, dates.week_start(day), seconds).first()
-    assert tuple(row) == (date(2025, 3, 9), date(2025, 3, 3), 1741487400)
+        row = spark.range(1).select(day, dates.week_start(day), skipped_in_new_york).first()
+    assert tuple(row) == (date(2025, 3, 9), date(2025, 3, 3), datetime(2025, 3, 9, 2, 30))
+
+
+def test_a_span_of_months_includes_both_ends_across_a_new_year():
+    spanned = dates.months_spanned(datetime(2024, 11, 30, 23), datetime(2025, 1, 1))
+    assert spanned == {(2024, 11), (2024, 12), (2025, 1)}

@@ -106,7 +106,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_registered_table_follows_its_latest_version(spark, tmp_path):
+def test_a_registered_table_follows_new_rows_and_new_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), private_prefix())
+    for rows in (spark.range(1), spark.range(2), frame(spark, SCHEMA, [(1, 2024)])):
+        warehouse.table(CORE, "flat").replace(rows)
+        warehouse.register(CORE, "flat")
+        assert rows_of(spark.table(f"{warehouse.prefix}core.flat")) == rows_of(rows)
+
+
+def test_a_registered_table_follows_its_rewritten_partitions(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), private_prefix())
     table = warehouse.table(CORE, "years", ("year",))
     table.replace(frame(spark, SCHEMA, [(1, 2024), (2, 2025)]))

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom import RiskRules
 from riskloom.plans.dimensions import null_key_table
-from riskloom.sources.events import member_events
 from riskloom.sources.schemas import MONTH_COLUMNS, TABLE_SCHEMAS
 from riskloom.storage.table import StoredTable
-from riskloom.streaming import alerts, ingest, totals
+from riskloom.streaming import alerts, confirmations, ingest, totals
 from riskloom.streaming.replay import run_available
 from tests.tables import (
     LOADED,
@@ -114,7 +113,7 @@ def test_scores_go_on_after_a_stop_between_the_table_and_the_checkpoint(
         write(*arguments)
         raise OSError(OUTAGE)
 
-    job = totals.risk_scores(member_events(visits.stream, payments.stream), table)
+    job = totals.risk_scores(visits.stream, payments.stream, table)
     visits.send(visit(1, 1, is_emergency=1), visit(2, 2))
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match=OUTAGE):
         outage.setattr(table, "replace", write_then_stop)
@@ -128,7 +127,7 @@ def test_scores_go_on_after_a_stop_between_the_table_and_the_checkpoint(
 
 def test_each_member_is_alerted_once_at_its_first_breach(spark, visits, payments, table):
     rules = RiskRules(high_spending=100.0, high_visits=2)
-    job = alerts.risk_alerts(member_events(visits.stream, payments.stream), table, rules)
+    job = alerts.risk_alerts(visits.stream, payments.stream, table, rules)
     payments.send(payment(1, 1, amount=100.0), payment(2, 3, amount=101.0))
     payments.send(payment(3, 4, amount=101.0))
     visits.send(visit(1, 2), visit(2, 2), visit(None, 2))
@@ -166,18 +165,20 @@ def test_a_week_closes_by_load_time_and_not_by_a_future_date(spark, tmp_path, pa
     assert rows_of(spark.read.parquet(str(tmp_path / "late")), "txn_id") == [(3,)]
 
 
-def test_fraud_is_confirmed_although_one_stream_runs_far_ahead(spark, tmp_path, payments):
-    reviews, folder = Feed(spark, tmp_path, "fraud_reviews"), str(tmp_path / "confirmed")
-    job = alerts.confirmed_fraud(payments.stream, reviews.stream, folder)
-    verdicts = [(1, 0, 1), (2, 30, 1), (3, 30.001, 1), (4, -0.001, 1), (5, 1, 0), (9, 400, 1)]
-    reviews.send(
-        *[
-            {"txn_id": txn_id, "reviewed_at": days_later(days), "is_fraud": is_fraud}
-            for txn_id, days, is_fraud in verdicts
-        ]
-    )
-    run_available(spark, job)
-    payments.send(*[payment(txn_id, 7) for txn_id in (1, 1, 2, 3, 4, 5, None)])
+def test_fraud_is_confirmed_once_whichever_stream_runs_ahead(spark, tmp_path, payments, table):
+    def verdict(txn_id: int, days: float, is_fraud: int = 1) -> dict:
+        return {"txn_id": txn_id, "reviewed_at": days_later(days), "is_fraud": is_fraud}
+
+    reviews = Feed(spark, tmp_path, "fraud_reviews")
+    job = confirmations.confirmed_fraud(payments.stream, reviews.stream, table)
+    reviews.send(verdict(1, 0), verdict(2, 30), verdict(3, 30.001), verdict(4, -0.001))
+    reviews.send(verdict(5, 1, is_fraud=0), verdict(9, 400))
     run_available(spark, job)
+    payments.send(*[payment(txn_id, 7) for txn_id in (1, 1, 2, 3, 4, 5, 6, None)])
+    reviews.send(verdict(6, 1))
+    stop_and_resume(spark, job, table.path)
+    assert rows_of(table.read(), "txn_id") == [(1,), (1,), (2,), (6,)]
 
-    assert rows_of(spark.read.parquet(folder), "txn_id") == [(1,), (1,), (2,)]
+    reviews.send(verdict(5, 29))
+    run_available(spark, job)
+    assert rows_of(table.read(), "txn_id") == [(1,), (1,), (2,), (5,), (6,)]
