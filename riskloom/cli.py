@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.dates import utc_now
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.jobs import named_queries, purpose
+from riskloom.learning.scoring import SCORERS
 from riskloom.plans.build import SourceTestsFailed
 from riskloom.plans.cleaning import clean_raw_zone
 from riskloom.plans.daily import DailyChain
@@ -20,9 +21,13 @@ from riskloom.plans.loading import WAREHOUSE_FORMAT, LoadFailed, load_datasets
 from riskloom.plans.run_log import LOCK_LIFETIME, RunInProgress, RunSuperseded, run_lock
 from riskloom.session import build_session
 from riskloom.sources.cleaned_zone import CleanedZone
+from riskloom.sources.data_folder import DataFolder
 from riskloom.sources.raw_zone import RawZone
 from riskloom.sources.schemas import TRANSACTIONS
+from riskloom.storage.folders import superseded_in
+from riskloom.storage.warehouse import Warehouse
 from riskloom.streaming.ingest import ingest_transactions
+from riskloom.streaming.live import LIVE_TABLES, LiveTables
 from riskloom.streaming.replay import run_available
 
 # Outcomes that an operator can act on without a stack trace.
@@ -80,18 +85,37 @@ def _ingest(options: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(options: argparse.Namespace) -> int:
+    """Update live tables under ROOT from the files that have arrived in a data folder."""
+    spark = _session(options)
+    data, warehouse = DataFolder(spark, options.data), Warehouse.under(spark, options.root)
+    live = LiveTables(data, warehouse, options.rules)
+    run_available(spark, *[job for name in set(options.tables) for job in live.jobs(name)])
+    return 0
+
+
 def _superseded(options: argparse.Namespace) -> int:
-    """List the warehouse folders that hold only earlier versions of tables and may be expired."""
+    """List the folders under ROOT that hold only earlier versions and may be expired."""
     spark = _session(options)
     with run_lock(spark, options.root):
-        for folder in DailyChain(spark, options.root).warehouse.superseded_folders():
+        cleaned = superseded_in(spark, f"{options.root}/cleaned")
+        for folder in cleaned + Warehouse.under(spark, options.root).superseded_folders():
             print(folder)
     return 0
 
 
 def _query(options: argparse.Namespace) -> int:
     """Run a named query over a data folder, and store its result or show the first rows."""
-    result = named_queries()[options.name](_session(options), options.data)
+    return _deliver(named_queries()[options.name](_session(options), options.data), options)
+
+
+def _score(options: argparse.Namespace) -> int:
+    """Apply a model, stored by the named query that learned it, to a data folder."""
+    data = DataFolder(_session(options), options.data)
+    return _deliver(SCORERS[options.name](data, options.model), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -158,11 +182,12 @@ def _parser() -> argparse.ArgumentParser:
 
     daily, clean = command("daily", _daily), command("clean", _clean)
     load, build = command("load", _load), command("build", _build)
-    ingest, query = command("ingest", _ingest), command("query", _query)
+    ingest, stream = command("ingest", _ingest), command("stream", _stream)
+    query, score = command("query", _query), command("score", _score)
     command("superseded", _superseded).add_argument("root", metavar="ROOT", help="the storage root")
     command("list", _list)
 
-    for job in (daily, clean, build, ingest):
+    for job in (daily, clean, build, ingest, stream):
         job.add_argument("root", metavar="ROOT", help="the storage root")
         job.add_argument(
             "--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file of other rules"
@@ -177,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--run-id", default=utc_now().date().isoformat(), help="default: today")
     clean.add_argument("--environment", default="dev", help="the name to log this run under")
     ingest.add_argument("--to", required=True, help="the root of the stream's own cleaned zone")
+    stream.add_argument("--tables", nargs="+", choices=LIVE_TABLES, default=LIVE_TABLES)
 
     load.add_argument("datasets", nargs="+", type=_folder_and_table, metavar="TABLE=FOLDER")
     load.add_argument("--format", default=WAREHOUSE_FORMAT, help="or any Spark data source")
@@ -186,6 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="change no stored table if one fails")
 
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see `list`")
-    query.add_argument("data", metavar="DATA", help="the folder of input tables")
-    query.add_argument("--output", help="a new Parquet folder for the result")
+    score.add_argument("name", choices=SCORERS)
+    score.add_argument("--model", required=True, help="the folder of the stored model")
+    for job in (stream, query, score):
+        job.add_argument("data", metavar="DATA", help="the folder of input tables")
+    for job in (query, score):
+        job.add_argument("--output", help="a new Parquet folder for the result")
     return parser

@@ -17,7 +17,7 @@ def behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     features = materialize(activity_features(data.member_ids, data.visit_loads, data.txn_loads))
     segmentation = fit_segments(features)
-    segmentation.save(spark, f"{output_folder(spark, 'segments')}/segmentation.json")
+    segmentation.save(spark, output_folder(spark, "segments"))
     return segmentation.assign(features)
 
 

@@ -29,14 +29,14 @@ class Segmentation:
     deviations: list[float]
     centers: list[list[float]]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the segmentation as a new JSON file."""
-        Files(spark).write_json(path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the segmentation in a new folder."""
+        Files(spark).write_json(f"{folder}/segmentation.json", asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Segmentation":
+    def load(cls, spark: SparkSession, folder: str) -> "Segmentation":
         """Read a stored segmentation."""
-        return cls(**Files(spark).read_json(path))
+        return cls(**Files(spark).read_json(f"{folder}/segmentation.json"))
 
     def standardize(self, features: DataFrame) -> DataFrame:
         """The features in standard deviations from their mean; a constant feature becomes 0."""

@@ -41,7 +41,7 @@ class DailyChain:
     @property
     def warehouse(self) -> Warehouse:
         """The warehouse under the root."""
-        return Warehouse(self.spark, f"{self.root}/warehouse", self.schema_prefix)
+        return Warehouse.under(self.spark, self.root, self.schema_prefix)
 
     def run(self, run_id: str, delivery: Delivery | None = None) -> list[StageRecord]:
         """Make one attempt at a run, on the raw zone's files unless a delivery is given.

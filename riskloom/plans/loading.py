@@ -1,22 +1,23 @@
 """The load job: copy Parquet datasets into warehouse tables under normalized column names."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import constant_rows, normalize_columns, stack
 from riskloom.quality.profiles import describe_columns
-from riskloom.session import in_parallel
+from riskloom.storage.folders import replacement
 from riskloom.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
 WAREHOUSE_FORMAT = "warehouse"
+FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json", "xml")
 
 REPORT_SCHEMA = (
     "column_name string, status string, position int, data_type string, "
@@ -52,14 +53,18 @@ def load_datasets(
     target_options: Mapping[str, str],
     strict: bool = False,
 ) -> list[LoadResult]:
-    """Overwrite a table from each ``(folder, table)`` pair, going on past those that fail.
+    """Overwrite a table from each ``(folder, table)`` pair in turn, going on past those that fail.
 
-    With the format ``warehouse`` the targets are stored tables under the option ``path``, and a
-    failure at any point leaves the old table. Any other format names a Spark data source. It gets
-    the options, and the table's name as a subfolder of ``path`` or, without a path, as ``dbtable``.
+    With the format ``warehouse`` the targets are stored tables under the option ``path``, and with
+    a file format they are plain folders there. A failed write leaves the old table in both cases.
+    Any other format names a Spark data source, which does its own overwriting. It gets the options,
+    and the table's name as a subfolder of ``path`` or, without a path, as ``dbtable``.
 
     A strict load raises ``LoadFailed`` at the end, and then changes none of the stored tables.
     """
+    for _, table in datasets:
+        if not re.fullmatch(r"\w[\w.]*", table):
+            raise ValueError(f"a table name is made of letters, digits and dots: {table!r}")
     stored = {}
     if target_format == WAREHOUSE_FORMAT:
         root = target_options["path"]
@@ -71,8 +76,7 @@ def load_datasets(
             if stored:
                 stored[table].replace(rows)
             else:
-                options = _table_options(target_options, table)
-                rows.write.format(target_format).options(**options).mode("overwrite").save()
+                _export(rows, table, target_format, target_options)
         except Exception as error:
             log.error("could not load %s into %s: %s", folder, table, error)
             return LoadResult(table, error)
@@ -83,16 +87,21 @@ def load_datasets(
         if strict:
             for table in stored.values():
                 publication.enter_context(table.held_back())
-        results = in_parallel(spark, *[partial(load, *dataset) for dataset in datasets])
+        results = [load(folder, table) for folder, table in datasets]
         if strict and any(result.error for result in results):
             raise LoadFailed(results)
     return results
 
 
-def _table_options(options: Mapping[str, str], table: str) -> dict[str, str]:
-    if "path" in options:
-        return {**options, "path": f"{options['path']}/{table}"}
-    return {**options, "dbtable": table}
+def _export(rows: DataFrame, table: str, target_format: str, options: Mapping[str, str]) -> None:
+    writer = rows.write.format(target_format).options(**options)
+    if "path" not in options:
+        writer.option("dbtable", table).mode("overwrite").save()
+    elif target_format.lower() in FILE_FORMATS:
+        with replacement(rows.sparkSession, f"{options['path']}/{table}") as draft:
+            writer.option("path", draft).save()
+    else:
+        writer.option("path", f"{options['path']}/{table}").mode("overwrite").save()
 
 
 def describe_load(spark: SparkSession, path: str, results: Sequence[LoadResult]) -> DataFrame:

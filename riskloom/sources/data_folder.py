@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.dedupe import latest_member_rows, latest_per_key
 from riskloom.sources.events import member_events
+from riskloom.sources.raw_zone import MAX_FILE_AGE
 from riskloom.sources.schemas import MEMBERS, TABLE_SCHEMAS, TRANSACTIONS, VISITS, Dataset
 
 
@@ -20,6 +21,11 @@ class DataFolder:
         """A table under its fixed schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
 
+    def stream(self, table: str) -> DataFrame:
+        """The files that arrive in a table's directory, as a stream."""
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        return reader.option("maxFileAge", MAX_FILE_AGE).parquet(f"{self.path}/{table}.parquet")
+
     def raw(self, dataset: Dataset) -> DataFrame:
         """The uncleaned cells of one dataset of a delivery."""
         return self.read(f"raw_{dataset.name}")

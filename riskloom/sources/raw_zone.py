@@ -26,6 +26,9 @@ CSV_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+# By default a stream skips, without notice, files that are a week older than the newest it saw.
+MAX_FILE_AGE = "36500d"
+
 LINES_PER_PIECE = 1_000_000
 PIECE_MARK = r"^piece-\d+~"
 LEAVES_THE_ROOT = r"^/|/$|^$|(^|/)\.\.?(/|$)"
@@ -69,8 +72,8 @@ class RawZone:
     def stream(self, dataset: Dataset, files_per_batch: int = 10_000) -> DataFrame:
         """A dataset's cells as a stream of arriving files."""
         reader = self.spark.readStream.schema(dataset.raw_schema).options(**CSV_OPTIONS)
-        cells = reader.option("maxFilesPerTrigger", files_per_batch).csv(self.folder(dataset))
-        return cells.where(_directly_in_folder(dataset))
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+        return reader.csv(self.folder(dataset)).where(_directly_in_folder(dataset))
 
     def restore(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
         """Write an archive of lines (``file_path``, ``line_no``, ``line_text``) back as files.

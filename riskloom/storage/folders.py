@@ -1,8 +1,15 @@
-"""Writing plain Parquet folders."""
+"""Writing plain folders of files, which any tool can read."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.storage.files import Files
+
+SUPERSEDED = "_superseded"
 
 
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -14,12 +21,33 @@ def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+@contextmanager
+def replacement(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the folder's place if the block ends well.
+
+    Spark's overwrite mode empties a folder before it writes, so a failure would lose the dataset.
+    Here the earlier content is kept, in a ``_superseded`` folder next to it.
+    """
+    parent, name = posixpath.split(folder)
+    aside = f"{parent}/{SUPERSEDED}/{name}-{uuid4().hex}"
+    yield f"{aside}-draft"
+    files = Files(spark)
+    if files.exists(folder):
+        files.move(folder, aside)
+    files.move(f"{aside}-draft", folder)
+
+
+def superseded_in(spark: SparkSession, parent: str) -> list[str]:
+    """The earlier contents and stopped writes of a parent's folders."""
+    return [f"{parent}/{path}" for path in Files(spark).find(parent, f"{SUPERSEDED}/*")]
+
+
 def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
     """Replace a Parquet folder whole and return its row count, taken from the files' footers."""
-    writer = balanced(rows, partition_by).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
-    row_count = rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
-    if partition_by and row_count == 0:
-        # An empty partitioned write leaves no file from which readers could learn the schema.
-        rows.limit(0).write.mode("append").parquet(folder)
+    with replacement(rows.sparkSession, folder) as draft:
+        balanced(rows, partition_by).write.partitionBy(*partition_by).parquet(draft)
+        row_count = rows.sparkSession.read.schema(rows.schema).parquet(draft).count()
+        if partition_by and row_count == 0:
+            # An empty partitioned write leaves no file from which readers could learn the schema.
+            rows.limit(0).write.mode("append").parquet(draft)
     return row_count

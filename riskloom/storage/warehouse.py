@@ -11,6 +11,8 @@ from riskloom.storage.table import StoredTable, partition_of
 
 # The layers: loaded sources with their views, conformed tables, marts, and findings about the data.
 STAGING, CORE, MART, AUDIT = "STG", "CORE", "MART", "AUDIT"
+# The tables that streams keep current.
+LIVE = "LIVE"
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,11 @@ class Warehouse:
     root: str
     prefix: str = ""
 
+    @classmethod
+    def under(cls, spark: SparkSession, storage_root: str, prefix: str = "") -> "Warehouse":
+        """The warehouse beside the raw and the cleaned zone of a storage root."""
+        return cls(spark, f"{storage_root}/warehouse", prefix)
+
     def folder(self, layer: str) -> str:
         """Where a layer's tables lie."""
         return f"{self.root}/{layer}"

@@ -13,7 +13,8 @@ from random import Random
 from riskloom.sources.schemas import DATASETS, Dataset
 from tests.tables import write_data_folder
 
-NAMES = ["Ann Lee", "ann  lee", "Anne Lee", "Ann Lea", "Zoë Ray", "Zoe Ray", "李 明", "李 朋", " ", None]
+SIMILAR_NAMES = ["Ann Lee", "ann  lee", "Anne Lee", "Ann Lea", "Zoë Ray", "Zoe Ray"]
+NAMES = [*SIMILAR_NAMES, "李 明", "李 朋", " ", None]
 CITIES = ["Alden", "alden", "Émeril", "", None]
 DIAGNOSES = ["Flu", "flu", "Asthma", "Migraine", "Ödem", "Strain, Acute", "𝔘lcer", "", None]
 PROVIDERS = ["North Clinic", "North Clinic ", "Apex", "Öst", None]

@@ -1,10 +1,13 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs import named_queries
 from riskloom.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
 from tests.tables import write_data_folder
@@ -15,6 +18,12 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Named queries on the awkward tables get no broadcasts, and a time zone that changes its clocks.
+AWKWARD_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 # The tests run thousands of tiny jobs and writes, so a quick start counts for more than top speed.
 JAVA_OPTIONS = (
     "-XX:TieredStopAtLevel=1",
@@ -67,3 +76,26 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """For each selected test with a query ``name`` and ``tables``, that query's plan and rows.
+
+    They are computed while the other tests run, since one small job leaves most cores idle.
+    """
+
+    def run(name: str, tables: str, folder: str) -> tuple[DataFrame, pa.Table]:
+        session = spark.newSession()
+        with session_settings(session, AWKWARD_SETTINGS if tables == "awkward_tables" else {}):
+            result = named_queries()[name](session, folder)
+            return result, result.toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if hasattr(test, "callspec")]
+    cases = [(case["name"], case["tables"]) for case in selected if set(case) == {"name", "tables"}]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(run, name, tables, request.getfixturevalue(tables))
+        for name, tables in dict.fromkeys(cases)
+    }
+    pool.shutdown(cancel_futures=True)

@@ -13,7 +13,10 @@ def delivery(members: list[str], visits: list[str], transactions: list[str]) ->
 
 # Member 1 earns 5 + 4 points for a visit and 3 + 2 for a payment; member 2 earns 3 for a merchant.
 MONDAY = delivery(
-    members=["1, Ann Lee ,40,female,alden,2020-05-01,,", "2,Bo Ray,70,M,Brill,2021-06-01,Active,Low"],
+    members=[
+        "1, Ann Lee ,40,female,alden,2020-05-01,,",
+        "2,Bo Ray,70,M,Brill,2021-06-01,Active,Low",
+    ],
     visits=["10,1,2025-03-01,flu,20000,15000,north clinic,true,paid", "11,2,someday,,99999,,,1,"],
     transactions=["100,1,2025-02-27,rent,5000,card,Landlord,1", "101,2,2025-03-02,,9.5,,unknown,0"],
 )

@@ -1,15 +1,22 @@
 """The command line: what each subcommand prints, writes and returns."""
 
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from riskloom import DataFolder
 from riskloom.cli import main
 from riskloom.jobs import named_queries
+from riskloom.learning.activity import ACTIVITY_FEATURES
+from riskloom.learning.segments import Segmentation
 from riskloom.plans.run_log import run_lock
+from riskloom.sources.schemas import TABLE_SCHEMAS
 from riskloom.storage.warehouse import CORE, Warehouse, private_prefix
+from riskloom.streaming.live import LIVE_TABLES, LiveTables
 from tests.deliveries import MONDAY, TUESDAY
-from tests.tables import rows_of, write_files
+from tests.tables import LOADED, arrow_table, member, payment, rows_of, visit, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -20,7 +27,7 @@ def test_daily_scores_a_delivery_under_other_rules(spark, tmp_path, capsys):
     assert main(["daily", root, "--rules", f"{root}/rules.json", "--schema-prefix", prefix]) == 0
     assert "build: done, 2 rows" in capsys.readouterr().out
     fact = spark.table(f"{prefix}mart.risk_fact")
-    assert rows_of(fact, "member_id", "name", "risk_score") == [(1, "Ann Lee", 14), (2, "Bo Ray", 30)]
+    assert rows_of(fact, "name", "risk_score") == [("Ann Lee", 14), ("Bo Ray", 30)]
 
 
 def test_a_locked_root_fails_with_a_message(spark, tmp_path, capsys):
@@ -43,15 +50,45 @@ def test_clean_and_load_report_each_dataset(tmp_path, capsys):
     ]
 
 
-def test_ingest_takes_each_file_once(spark, tmp_path):
+def test_ingest_takes_each_file_once_however_old_it_is(spark, tmp_path):
     command = ["ingest", write_files(tmp_path, MONDAY), "--to", f"{tmp_path}/live"]
     assert main(command) == 0
     write_files(tmp_path, {"raw/Transactions/next.csv": TUESDAY["raw/Transactions/daily.csv"]})
+    os.utime(tmp_path / "raw/Transactions/next.csv", (86400, 86400))
     assert main(command) == main(command) == 0
     cleaned = spark.read.parquet(f"{tmp_path}/live/cleaned/Transactions")
     assert rows_of(cleaned, "txn_id", "month") == [(100, 2), (100, 3), (101, 3)]
 
 
+def test_stream_fills_every_live_table_once(spark, tmp_path):
+    arrivals = {
+        "member_loads": member(7),
+        "visit_loads": visit(1, 7),
+        "txn_loads": payment(1, 7, amount=90000.0),
+        "fraud_reviews": (1, LOADED, 1),
+    }
+    for name, row in arrivals.items():
+        pq.write_to_dataset(arrow_table(TABLE_SCHEMAS[name], [row]), tmp_path / f"{name}.parquet")
+    command = ["stream", f"{tmp_path}/root", str(tmp_path)]
+    assert main(command) == main(command) == 0
+
+    live = LiveTables(DataFolder(spark, str(tmp_path)), Warehouse.under(spark, f"{tmp_path}/root"))
+    assert {live.table(name).read().count() for name in LIVE_TABLES} == {1}
+    assert rows_of(live.table("risk_scores").read()) == [(7, 1, 1, 3, LOADED)]
+
+
+@pytest.mark.parametrize(
+    ("model", "column", "value"),
+    [("behavior_segments", "segment", 0), ("claim_denial_model", "denial_probability", 0.5)],
+)
+def test_score_applies_a_stored_model(spark, awkward_tables, tmp_path, model, column, value):
+    undecided = {"intercept": 0.0, "weights": {"size": 0.0}, "effects": []}
+    folder = write_files(tmp_path, {"model.json": json.dumps(undecided)})
+    Segmentation([*ACTIVITY_FEATURES], [0.0] * 6, [1.0] * 6, [[0.0] * 6]).save(spark, folder)
+    assert main(["score", model, awkward_tables, "--model", folder, "--output", f"{folder}/o"]) == 0
+    assert set(rows_of(spark.read.parquet(f"{folder}/o"), column)) == {(value,)}
+
+
 def test_superseded_lists_only_what_no_table_uses(spark, tmp_path, capsys):
     table = Warehouse(spark, f"{tmp_path}/warehouse").table(CORE, "numbers")
     table.replace(spark.range(1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import DataFolder
 from riskloom.functions.dates import time_literal
-from riskloom.learning import predictions, queries
+from riskloom.learning import predictions, queries, scoring
 from riskloom.learning.anomalies import anomaly_scores
 from riskloom.learning.behavior import behavior_alerts
 from riskloom.learning.classifier import Classifier, Features
@@ -73,7 +73,7 @@ def test_members_lie_nearest_to_the_mean_of_their_own_segment(request, spark, ta
 
 
 def test_few_distinct_members_give_few_segments_which_a_stored_model_assigns(spark, tmp_path):
-    schema, path = "member_id int, x double, constant double", str(tmp_path / "segments.json")
+    schema, path = "member_id int, x double, constant double", str(tmp_path)
     known = frame(spark, schema, [(1, 0.0, 0.3), (2, 0.0, 0.3), (3, 4.0, 0.3), (4, 4.0, 0.3)])
     fit_segments(known, columns=["x", "constant"]).save(spark, path)
     newcomers = frame(spark, schema, [(5, 1.0, 9.0), (6, 4.0, 0.3)])
@@ -110,10 +110,10 @@ def assert_same_probabilities(one, two) -> None:
 def test_verdicts_on_scored_payments_have_no_influence(data, tmp_path):
     payments, reviews = data.payments(), data.fraud_reviews
     earlier = reviews.join(payments.where(F.col("txn_date") < CUT.date()), "txn_id", "left_semi")
-    assert_same_probabilities(
-        predictions.fraud_probabilities(payments, reviews, CUT.date(), f"{tmp_path}/all"),
-        predictions.fraud_probabilities(payments, earlier, CUT.date(), f"{tmp_path}/earlier"),
-    )
+    scored = predictions.fraud_probabilities(payments, reviews, CUT.date(), f"{tmp_path}/all")
+    predictions.fraud_probabilities(payments, earlier, CUT.date(), f"{tmp_path}/earlier")
+    blind = scoring.score_payments(data, f"{tmp_path}/earlier")
+    assert_same_probabilities(scored, blind.join(scored, "txn_id", "left_semi"))
 
 
 def test_a_stored_model_scores_claims_without_their_status_and_paid_amount(spark, data, tmp_path):
@@ -134,6 +134,8 @@ def test_rows_loaded_after_the_cut_have_no_influence_on_the_forecast(data, tmp_p
         predictions.high_cost_probabilities(*loads, CUT, LAST_DAY, f"{tmp_path}/all"),
         predictions.high_cost_probabilities(*earlier, CUT, LAST_DAY, f"{tmp_path}/earlier"),
     )
+    next_period = scoring.forecast_members(data, f"{tmp_path}/all").where("probability > 0")
+    assert rows_of(next_period, "member_id") == rows_of(data.member_ids)
 
 
 @pytest.mark.parametrize("positives", [0, 40])

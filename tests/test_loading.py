@@ -41,6 +41,11 @@ def test_a_strict_load_changes_no_table_if_one_fails(spark, tmp_path, datasets,
     assert [rows_of(table.read()) for table in tables] == [OLD, OLD]
 
 
+def test_a_table_name_cannot_point_outside_the_target(spark, tmp_path):
+    with pytest.raises(ValueError, match="table name"):
+        load_datasets(spark, [(str(tmp_path), "..")], "parquet", {"path": f"{tmp_path}/export"})
+
+
 def test_any_spark_format_can_be_the_target_and_is_overwritten(spark, tmp_path, datasets):
     for _ in range(2):
         load_datasets(spark, datasets, "csv", {"path": f"{tmp_path}/export", "header": "true"})

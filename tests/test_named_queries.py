@@ -1,11 +1,6 @@
 """All named queries from end to end: their results against plain SQL, their plans, empty input."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from riskloom.jobs import named_queries, purpose
 from riskloom.plain_sql import plain_sql, sql_path
@@ -15,41 +10,10 @@ from tests.tables import plan_of
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_path(query).exists()]
 
-# The awkward tables get no broadcast joins, and a time zone that changes its clocks.
-SETTINGS = {
-    "sample_tables": {},
-    "empty_tables": {},
-    "awkward_tables": {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    },
-}
-
 # Cross joins, broadcasts that ignore the size limit, and row-by-row Python.
 UNSCALABLE = ("CartesianProduct", "Broadcast", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, run side by side: one small query alone leaves most cores idle."""
-
-    def run(name: str, tables: str, folder: str) -> tuple[DataFrame, pa.Table]:
-        session = spark.newSession()
-        for setting, value in SETTINGS[tables].items():
-            session.conf.set(setting, value)
-        result = QUERIES[name](session, folder)
-        return result, result.toArrow()
-
-    cases = dict.fromkeys(
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.path == request.path and "results" in item.fixturenames
-    )
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_query_matches_its_sql(request, results, name, tables):

@@ -55,6 +55,7 @@ def test_a_long_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path):
 
 def test_an_archive_cannot_write_outside_the_root(spark, tmp_path):
     paths = ["../out.csv", f"{tmp_path}/out.csv", "raw/../../out.csv", "raw/Members/in.csv"]
-    RawZone(spark, f"{tmp_path}/root").restore(frame(spark, "raw_lines", [(p, 1, "x") for p in paths]))
+    lines = frame(spark, "raw_lines", [(path, 1, "x") for path in paths])
+    RawZone(spark, f"{tmp_path}/root").restore(lines)
     assert list(tmp_path.rglob("out.csv")) == []
     assert (tmp_path / "root/raw/Members/in.csv").read_text() == "x\n"

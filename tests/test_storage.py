@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.storage.files import Files
-from riskloom.storage.folders import overwrite_folder
+from riskloom.storage.folders import overwrite_folder, superseded_in
 from riskloom.storage.scratch import materialize, materialized, shared_folder
 from riskloom.storage.table import StoredTable
 from riskloom.storage.warehouse import CORE, Warehouse, private_prefix
@@ -84,6 +84,16 @@ def test_an_overwritten_folder_keeps_no_stale_partition(spark, tmp_path):
     assert spark.read.parquet(folder).columns == ["id", "year"]
 
 
+def test_a_stopped_overwrite_leaves_the_folder_and_a_finished_one_sets_it_aside(spark, tmp_path):
+    folder = str(tmp_path / "folder")
+    overwrite_folder(spark.range(1), folder)
+    overwrite_folder(spark.range(2), folder)
+    (earlier,) = superseded_in(spark, str(tmp_path))
+    with pytest.raises(Exception, match=OUTAGE):
+        overwrite_folder(failing(spark.range(3)), folder)
+    assert [spark.read.parquet(path).count() for path in (earlier, folder)] == [1, 2]
+
+
 def test_a_move_never_replaces_its_target(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "note.json")
     files.write_json(path, {"kept": True})
