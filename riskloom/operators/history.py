@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.basic import or_zero
+from riskloom.operators.merge import split_affected
 
 
 def extend_history(
@@ -18,7 +19,7 @@ def extend_history(
 
     A row opens a version if it differs from the one before it. Rows that aren't newer than their
     key's current version are ignored, so applying a load twice changes nothing. Closed versions
-    pass through without a shuffle.
+    pass through without a shuffle, and so do the keys that a small load doesn't mention.
     """
     per_key = Window.partitionBy(key)
     in_time = per_key.orderBy("valid_from")
@@ -29,10 +30,12 @@ def extend_history(
         F.col("load_time").alias("valid_from"),
     )
     if history is not None:
+        current, unmentioned = split_affected(history.where("is_current"), loads, key)
+        untouched = history.where("NOT is_current").unionByName(unmentioned)
         is_stored = F.col("version").isNotNull()
         current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(per_key)
         timeline = (
-            timeline.unionByName(history.where("is_current").select(*timeline.columns))
+            timeline.unionByName(current.select(*timeline.columns))
             .withColumn("_since", current_since)
             .where(is_stored | F.col("_since").isNull() | (F.col("valid_from") > F.col("_since")))
         )
@@ -52,7 +55,7 @@ def extend_history(
         )
         .withColumn("is_current", F.col("valid_to").isNull())
     )
-    return versions if history is None else history.where("NOT is_current").unionByName(versions)
+    return versions if history is None else untouched.unionByName(versions)
 
 
 def change_feed(loads: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

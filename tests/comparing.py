@@ -1,9 +1,9 @@
 """Comparing a query's result with that of its plain SQL on DuckDB."""
 
-import math
-
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.sources.schemas import TABLE_SCHEMAS
 
@@ -28,20 +28,25 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [name for name in actual.column_names if name not in unstated] == columns
     assert actual.num_rows == expected.num_rows
 
-    inexact = [name for name in columns if pa.types.is_floating(actual.schema.field(name).type)]
-    order = [name for name in columns if name not in inexact] + inexact
-    for got, wanted in zip(_sorted(actual.select(order)), _sorted(expected.select(order))):
-        assert all(_equal(got[name], wanted[name]) for name in columns), f"{got} != {wanted}"
-
+    actual = actual.select(columns)
+    nullable = pa.schema([field.with_nullable(True) for field in actual.schema])
+    got, wanted = _sorted(actual.cast(nullable)), _sorted(expected.cast(nullable))
+    for name in columns:
+        differing = np.flatnonzero(~_equal(got[name], wanted[name]))[:3]
+        assert got.take(differing).to_pylist() == wanted.take(differing).to_pylist() == []
 
-def _sorted(table: pa.Table) -> list[dict]:
-    def place(row: dict) -> list[tuple]:
-        return [(v is None, round(v, 5) if isinstance(v, float) else v) for v in row.values()]
 
-    return sorted(table.to_pylist(), key=place)
+def _sorted(table: pa.Table) -> pa.Table:
+    """By the exact columns first, so that the last digits of a double never decide the order."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 5) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table(exact + rounded, names=table.column_names)
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
-def _equal(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and wanted is not None:
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
-    return got == wanted
+def _equal(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(got.is_null(), wanted.is_null()).to_numpy()
+    if pa.types.is_floating(got.type):
+        got, wanted = got.to_numpy(), wanted.to_numpy()
+        return both_null | (abs(got - wanted) <= np.maximum(1e-9 * abs(wanted), 1e-7))
+    return both_null | pc.equal(got, wanted).fill_null(False).to_numpy()
