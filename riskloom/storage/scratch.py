@@ -32,25 +32,29 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    return Files(spark).folder_until_exit(_scratch_root(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared Parquet table that lasts as long as the application.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
     table has a known size and can be read by column, which later joins profit from.
     """
-    spark = rows.sparkSession
-    return _write_and_read(rows, Files(spark).folder_until_exit(_scratch_folder(spark)))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that long-running streams leave no litter."""
     spark = rows.sparkSession
-    with Files(spark).temporary_folder(_scratch_folder(spark)) as folder:
+    with Files(spark).temporary_folder(_scratch_root(spark)) as folder:
         yield _write_and_read(rows, folder)
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/riskloom-scratch"
 
 
