@@ -26,8 +26,11 @@ from riskloom.storage.scratch import materialize, scratch_folder
 
 MIN_KEY_LENGTH = 10
 HASH = ("high", "low")
-# Spark trusts the order within bucket files only when it is told to.
-SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# Spark must be told to always read runs bucket by bucket, and to trust the order within them.
+SORTED_SCANS = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 def dedup_lines(
@@ -103,7 +106,9 @@ class LineIndex:
         firsts = lines.groupBy(*HASH).agg(F.min("doc_order").alias("doc_order"))
         firsts = firsts.repartition(self._buckets, *HASH)
         for run in (run for level in levels for run in level):
-            firsts = firsts.join(self._read(run).hint("merge"), list(HASH), "left_anti")
+            # As an outer join, the anti-join is not pushed below the reduction of hot lines.
+            known = self._read(run).toDF(*HASH, "holder").hint("merge")
+            firsts = firsts.join(known, list(HASH), "left").where("holder IS NULL").drop("holder")
         return firsts
 
     def _manifest(self, name: str) -> dict:
