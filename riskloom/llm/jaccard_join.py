@@ -88,8 +88,8 @@ def drop_near_duplicates(
     *keys, copy = private_names(*ROW_KEY, "copy")
     firsts = near_duplicate_groups(docs, threshold, shingle_words).where("is_first")
     firsts = firsts.select(*ROW_KEY).distinct().toDF(*keys)
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
-    copies = Window.partitionBy(*keys).orderBy(F.to_json(F.struct(*others)))
+    others = ["`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text"]
+    copies = Window.partitionBy(*keys).orderBy(F.struct(*others).cast("string"))
     return (
         docs.withColumns(dict(zip(keys, row_key())))
         .withColumn(copy, F.row_number().over(copies))
