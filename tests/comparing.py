@@ -29,6 +29,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
     actual = actual.select(columns)
+    assert [*map(_kind, actual.schema)] == [*map(_kind, expected.schema)]
     nullable = pa.schema([field.with_nullable(True) for field in actual.schema])
     got, wanted = _sorted(actual.cast(nullable)), _sorted(expected.cast(nullable))
     for name in columns:
@@ -36,6 +37,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got.take(differing).to_pylist() == wanted.take(differing).to_pylist() == []
 
 
+def _kind(field: pa.Field) -> tuple[str, str]:
+    """A column's name and type, where the widths of whole numbers are left to each engine."""
+    is_whole = pa.types.is_integer(field.type) or field.type == pa.decimal128(38, 0)
+    return field.name, "whole number" if is_whole else str(field.type)
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """By the exact columns first, so that the last digits of a double never decide the order."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]

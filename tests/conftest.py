@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs import named_queries
 from riskloom.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
+from tests.event_log import LABEL, EventLog, event_log_settings
 from tests.tables import write_data_folder
 
 # With these, small tables take the paths of large ones: shuffled joins and many partitions.
@@ -45,6 +46,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.ui.showConsoleProgress": "false",
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -52,6 +54,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def event_log(spark: SparkSession) -> EventLog:
+    return EventLog(spark)
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, LIKE_A_CLUSTER):
@@ -61,6 +68,8 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """A data folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -79,23 +88,25 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def results(request, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request) -> Iterator[dict[tuple[str, str], Future]]:
     """For each selected test with a query ``name`` and ``tables``, that query's plan and rows.
 
     They are computed while the other tests run, since one small job leaves most cores idle.
     """
 
-    def run(name: str, tables: str, folder: str) -> tuple[DataFrame, pa.Table]:
+    def run(name: str, tables: str, spark: SparkSession, folder: str) -> tuple[DataFrame, pa.Table]:
         session = spark.newSession()
+        session.conf.set(LABEL, f"{name} on {tables}")
         with session_settings(session, AWKWARD_SETTINGS if tables == "awkward_tables" else {}):
             result = named_queries()[name](session, folder)
             return result, result.toArrow()
 
     selected = [test.callspec.params for test in request.session.items if hasattr(test, "callspec")]
     cases = [(case["name"], case["tables"]) for case in selected if set(case) == {"name", "tables"}]
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool, fixture = ThreadPoolExecutor(max_workers=5), request.getfixturevalue
     yield {
-        (name, tables): pool.submit(run, name, tables, request.getfixturevalue(tables))
+        (name, tables): pool.submit(run, name, tables, fixture("spark"), fixture(tables))
         for name, tables in dict.fromkeys(cases)
+        if tables != "sample_tables" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)

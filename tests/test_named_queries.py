@@ -1,15 +1,20 @@
 """All named queries from end to end: their results against plain SQL, their plans, empty input."""
 
+from pathlib import Path
+
 import pytest
 
 from riskloom.jobs import named_queries, purpose
 from riskloom.plain_sql import plain_sql, sql_path
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import plan_of
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_path(query).exists()]
 
+# Each query's columns and their types, which its readers rely on.
+COLUMN_LIST = Path(__file__).with_name("query_columns.txt")
+COLUMNS = dict(line.split(": ") for line in COLUMN_LIST.read_text().splitlines())
+
 # Cross joins, broadcasts that ignore the size limit, and row-by-row Python.
 UNSCALABLE = ("CartesianProduct", "Broadcast", "BatchEvalPython")
 
@@ -25,10 +30,18 @@ def test_query_matches_its_sql(request, results, name, tables):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["awkward_tables"])
-def test_the_final_plan_has_no_step_that_fails_at_scale(results, name, tables):
+def test_nothing_that_a_query_runs_has_a_step_that_fails_at_scale(event_log, results, name, tables):
+    results[name, tables].result()
+    plans = event_log.plans(f"{name} on {tables}")
+    assert any("FileScan" in plan for plan in plans)
+    assert [step for step in UNSCALABLE if any(step in plan for plan in plans)] == []
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["awkward_tables"])
+def test_columns_keep_their_names_and_types(results, name, tables):
     result, _ = results[name, tables].result()
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE if step in plan] == []
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
 
 
 @pytest.mark.parametrize("name", QUERIES)
