@@ -1,37 +1,39 @@
-"""The raw zone: delivered CSV files under ``<root>/raw/<Dataset>/``."""
+"""The raw zone: delivered CSV files under ``<root>/raw/<Dataset>/``, and restored archives.
 
-import posixpath
+Files are read as text and split here, because Spark's CSV reader fails on very wide lines and
+drops those that hold only tabs.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegerType, StructType
 
 from riskloom.operators.columns import stack
-from riskloom.operators.joins import lookup_join
 from riskloom.sources.schemas import DATASETS, Dataset
 from riskloom.storage.files import Files
-from riskloom.storage.scratch import materialize
-
-CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "true",
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    # A line with more cells than this fails the whole read, even in permissive mode.
-    "maxColumns": "250000",
-    "pathGlobFilter": "*.csv",
-    # Keeps Spark from taking subfolders for partitions; their files are pruned by path instead.
-    "recursiveFileLookup": "true",
-}
 
 # By default a stream skips, without notice, files that are a week older than the newest it saw.
 MAX_FILE_AGE = "36500d"
 
+# Spark passes over names that begin with an underscore or a dot, and can't open those with a colon.
+UNREADABLE_NAMES = "{_*,.*,*:*,}.csv"
+
 LINES_PER_PIECE = 1_000_000
-PIECE_MARK = r"^piece-\d+~"
-LEAVES_THE_ROOT = r"^/|/$|^$|(^|/)\.\.?(/|$)"
+RESTORED_LINES = "value string, lot int, name string, piece bigint"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# A cell and the comma after it. Within double quotes it may hold commas and doubled quotes.
+CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+
+class UnreadableFiles(RuntimeError):
+    """Delivered files have names under which they would be lost."""
 
 
 def is_blank_line() -> Column:
@@ -41,7 +43,7 @@ def is_blank_line() -> Column:
 
 @dataclass(frozen=True)
 class RawZone:
-    """Reads the files named ``*.csv`` directly in a dataset's folder.
+    """Reads the files named ``*.csv`` directly in a dataset's folder, and those restored for it.
 
     Cells are taken by position and each file's header is skipped, whatever it says. Short lines
     are filled with nulls, surplus cells are dropped and no malformed line fails the read.
@@ -54,73 +56,135 @@ class RawZone:
         """Where a dataset's files are delivered."""
         return f"{self.root}/raw/{dataset.folder}"
 
+    def restored_folder(self, dataset: Dataset) -> str:
+        """Where ``restore`` puts a dataset's files."""
+        return f"{self.root}/raw/restored/dataset={dataset.folder}"
+
     def read(self, dataset: Dataset) -> DataFrame:
         """A dataset's cells, and in ``file_path`` the delivered file that each row came from.
 
-        A folder without CSV files is an empty delivery; a missing folder is an error.
+        A folder without CSV files is an empty delivery. A missing folder is an error, and so is a
+        delivered file with one of the ``UNREADABLE_NAMES``.
         """
-        reader = self.spark.read.schema(dataset.raw_schema).options(**CSV_OPTIONS)
-        cells = reader.csv(self.folder(dataset)).where(_directly_in_folder(dataset))
-        stored_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        name = F.regexp_replace(stored_name, PIECE_MARK, "")
-        return cells.select(F.concat(F.lit(f"raw/{dataset.folder}/"), name).alias("file_path"), "*")
+        return self._cells(dataset, self.spark.read, self.spark.read)
 
     def read_all(self) -> DataFrame:
         """The rows of all three datasets, with nulls in the columns of the other two."""
         return stack({dataset.name: self.read(dataset) for dataset in DATASETS}, "dataset")
 
     def stream(self, dataset: Dataset, files_per_batch: int = 10_000) -> DataFrame:
-        """A dataset's cells as a stream of arriving files."""
-        reader = self.spark.readStream.schema(dataset.raw_schema).options(**CSV_OPTIONS)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
-        return reader.csv(self.folder(dataset)).where(_directly_in_folder(dataset))
-
-    def restore(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
+        """A dataset's cells as a stream of arriving files. No file is split between batches."""
+        delivered = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        readers = [r.option("maxFileAge", MAX_FILE_AGE) for r in (delivered, self.spark.readStream)]
+        return self._cells(dataset, *readers).drop("file_path")
+
+    def restore(
+        self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE, lots: int = 1
+    ) -> None:
         """Write an archive of lines (``file_path``, ``line_no``, ``line_text``) back as files.
 
-        No task writes more than ``lines_per_piece`` lines of a file. A longer file continues in
-        siblings called ``piece-<n>~<name>``, which repeat its header and read back under its name.
-        Paths that don't name a file below the root are left out.
+        The tasks write the final layout. Each file becomes a folder ``name=<its escaped name>``, so
+        any name survives and none leads out of the root. Piece 0 there ends with the header, and
+        each later one holds at most ``lines_per_piece`` lines. The files are dealt into ``lots``
+        folders, which can be delivered one by one. A root takes one archive.
         """
-        lines = lines.where(~F.col("file_path").rlike(LEAVES_THE_ROOT))
-        lines = lines.withColumn("piece", F.expr(f"(line_no - 1) div {lines_per_piece:d}"))
-        staging = f"{self.root}/_restoring/{uuid4().hex}"
+        piece = F.expr(f"greatest(line_no, 0) div {lines_per_piece:d} + 1")
+        lines = lines.withColumn("piece", piece)
+        first_filled = F.min(F.min(F.when(~is_blank_line(), F.col("line_no"))))
+        headers = lines.groupBy("file_path", "piece").agg(
+            first_filled.over(Window.partitionBy("file_path")).alias("header_no")
+        )
+        in_dataset = f"^raw/({'|'.join(dataset.folder for dataset in DATASETS)})/"
+        # Readers drop a byte-order mark at the start of a file, but not after a blank line.
+        padding = F.when(F.col("line_text").startswith(BYTE_ORDER_MARK), "\n").otherwise("")
+        layout = ["dataset", "lot", "name", "piece"]
         (
-            lines.unionByName(_repeated_headers(lines))
+            lines.join(headers, ["file_path", "piece"])
             .repartition("file_path", "piece")
-            .sortWithinPartitions("file_path", "piece", "line_no")
+            .select(
+                F.nullif(F.regexp_extract("file_path", in_dataset, 1), F.lit("")).alias("dataset"),
+                F.pmod(F.hash("file_path"), F.lit(lots)).alias("lot"),
+                F.regexp_replace("file_path", in_dataset, "").alias("name"),
+                F.expr("if(line_no > header_no, piece, 0)").alias("piece"),
+                "line_no",
+                F.concat(padding, "line_text").alias("value"),
+            )
+            .fillna("other", "dataset")
+            .sortWithinPartitions(*layout, "line_no")
             .drop("line_no")
-            .write.partitionBy("file_path", "piece")
-            .options(maxRecordsPerFile=0, compression="none")
-            .text(staging)
+            .write.partitionBy(*layout)
+            .text(f"{self.root}/raw/restored")
         )
+        self.make_folders()
+
+    def make_folders(self) -> None:
+        """Create the folders for delivered and for restored files, unless they are there."""
         files = Files(self.spark)
         for dataset in DATASETS:
             files.make_folder(self.folder(dataset))
-        targets = {}
-        for written in files.find(staging, "file_path=*/piece=*/part-*"):
-            path, piece, _ = (unquote(step.partition("=")[2]) for step in written.split("/"))
-            folder, name = posixpath.split(path)
-            mark = "" if piece == "0" else f"piece-{piece}~"
-            targets[f"{staging}/{written}"] = posixpath.join(self.root, folder, mark + name)
-        files.move_all(targets)
-
-
-def _directly_in_folder(dataset: Dataset) -> Column:
-    return F.col("_metadata.file_path").rlike(rf"/raw/{dataset.folder}/[^/]+\z")
-
-
-def _repeated_headers(lines: DataFrame) -> DataFrame:
-    """A copy of each file's header for every piece after the one that holds it."""
-    long_files = materialize(lines.where(F.col("piece") != 0).select("file_path").distinct())
-    openings = (
-        lookup_join(lines, long_files, ["file_path"], "left_semi")
-        .where(~is_blank_line())
-        .groupBy("file_path", "piece")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
-    )
-    return (
-        openings.withColumn("header", F.min("opening").over(Window.partitionBy("file_path")))
-        .where(F.col("opening") != F.col("header"))
-        .select("file_path", "piece", "header.*")
+            files.make_folder(self.restored_folder(dataset))
+
+    def _cells(
+        self,
+        dataset: Dataset,
+        delivered: DataFrameReader | DataStreamReader,
+        restored: DataFrameReader | DataStreamReader,
+    ) -> DataFrame:
+        files, folder = Files(self.spark), self.folder(dataset)
+        # A recursive lookup keeps Spark from taking subfolders for partitions.
+        texts = delivered.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        if unreadable := files.modification_times(folder, UNREADABLE_NAMES):
+            raise UnreadableFiles(f"rename {', '.join(sorted(unreadable))} in {folder}")
+        lines = _data_lines(texts, dataset)
+        if files.exists(archive := self.restored_folder(dataset)):
+            pieces = restored.schema(RESTORED_LINES).text(archive, lineSep="\n")
+            pieces = pieces.where((F.col("piece") > 0) & F.col("name").rlike(r"\A[^/]*\.csv\z"))
+            pieces = pieces.select("name", F.col("value").alias("line_text"))
+            lines = lines.union(pieces.where(~is_blank_line()))
+        return _split(lines, dataset)
+
+
+def _data_lines(texts: DataFrame, dataset: Dataset) -> DataFrame:
+    """The file's ``name`` and the ``line_text`` of each filled line after a header.
+
+    A task reads a file's lines in order, so the header is where the file changes. Telling that
+    takes a memory of the line before, for which Python sees one number per line and no text.
+    """
+
+    @F.arrow_udf("boolean")
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for files in batches:
+            known = np.append(last, files.drop_null())
+            changed, last = np.zeros(len(files), bool), known[-1]
+            changed[np.asarray(files.is_valid())] = known[1:] != known[:-1]
+            yield pa.array(changed)
+
+    path = F.col("_metadata.file_path")
+    may_be_header = (F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")
+    lines = texts.where(path.rlike(rf"/raw/{dataset.folder}/[^/]+\z")).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("name"),
+        F.col("value").alias("line_text"),
+        changes.asNondeterministic()(F.when(may_be_header, F.xxhash64(path))).alias("is_header"),
     )
+    return lines.where(~F.col("is_header") & ~is_blank_line()).drop("is_header")
+
+
+def _split(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    line, fields = F.col("line_text"), StructType.fromDDL(dataset.raw_schema).fields
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELL))
+    cells = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", len(fields) + 1))
+
+    def value(position: int) -> Column:
+        cell = F.get("cells", position)
+        is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)
+        if fields[position].dataType == IntegerType():
+            text = F.regexp_substr(text, F.lit(r"\A[+-]?[0-9]+\z")).try_cast("int")
+        return text.alias(fields[position].name)
+
+    # Behind a generator a line is split once, however many later filters use its cells.
+    path = F.concat(F.lit(f"raw/{dataset.folder}/"), "name").alias("file_path")
+    split = lines.select("name", F.explode(F.array(cells)).alias("cells"))
+    return split.select(path, *map(value, range(len(fields))))

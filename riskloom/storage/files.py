@@ -1,16 +1,18 @@
 """Listing, moving and small metadata files, on any file system that Spark can reach."""
 
 import json
+import logging
 import posixpath
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-PARALLEL_MOVES = 16
+log = logging.getLogger(__name__)
 
 
 class Files:
@@ -18,6 +20,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str) -> tuple[Any, Any]:
@@ -36,6 +39,17 @@ class Files:
         paths = (status.getPath().toString() for status in system.globStatus(location) or [])
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def modification_times(self, folder: str, pattern: str = "*") -> dict[str, float]:
+        """The entries of a folder whose names match, each with its last change in Unix seconds."""
+        system, location = self._locate(folder)
+        entries = system.listStatus(location, self._name_filter(pattern))
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they are there."""
         system, location = self._locate(path)
@@ -50,11 +64,6 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
-    def move_all(self, targets: Mapping[str, str]) -> None:
-        """``move`` many paths, several at a time, since each move is a call to remote storage."""
-        with ThreadPoolExecutor(max_workers=PARALLEL_MOVES) as pool:
-            list(pool.map(self.move, targets.keys(), targets.values()))
-
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, location = self._locate(path)
@@ -95,12 +104,27 @@ class Files:
             system.delete(location, True)
 
     @contextmanager
-    def marker(self, folder: str, label: str) -> Iterator[str]:
-        """Keep an empty file with a new random name for the length of a block; yield the name."""
-        name = f"{label}-{uuid4().hex}"
+    def marker(self, folder: str, renewal_seconds: float) -> Iterator[str]:
+        """Keep an empty file with a new random name for the length of a block; yield the name.
+
+        The file is written anew at intervals, so its age tells whether its owner is still alive.
+        """
+        name, ended = uuid4().hex, Event()
         system, location = self._locate(f"{folder}/{name}")
         system.create(location, False).close()
+
+        def renew() -> None:
+            while not ended.wait(renewal_seconds):
+                try:
+                    system.create(location, True).close()
+                except Py4JJavaError as error:
+                    log.warning("could not renew %s/%s: %s", folder, name, error)
+
+        renewal = Thread(target=renew, daemon=True)
+        renewal.start()
         try:
             yield name
         finally:
+            ended.set()
+            renewal.join()
             system.delete(location, False)

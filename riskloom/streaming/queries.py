@@ -9,11 +9,10 @@ from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.data_folder import DataFolder
 from riskloom.sources.raw_zone import RawZone
 from riskloom.sources.schemas import MONTH_COLUMNS, TRANSACTIONS
-from riskloom.storage.files import Files
-from riskloom.storage.scratch import materialize, output_folder
+from riskloom.storage.scratch import output_folder
 from riskloom.storage.table import StoredTable
 from riskloom.streaming import alerts, confirmations, ingest, totals
-from riskloom.streaming.replay import Replay, replay_files
+from riskloom.streaming.replay import DELIVERIES, Replay, replay_files
 
 
 def _replay_loads(*loads: DataFrame) -> Replay:
@@ -29,12 +28,13 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transaction files as they land in the raw zone, instead of rereading all each day."""
     root, lines = output_folder(spark, "zones"), DataFolder(spark, data_dir).raw_lines
     waiting, raw = RawZone(spark, f"{root}/waiting"), RawZone(spark, root)
-    waiting.restore(lines.where(F.col("file_path").startswith(f"raw/{TRANSACTIONS.folder}/")))
-    Files(spark).make_folder(raw.folder(TRANSACTIONS))
+    is_wanted = F.col("file_path").startswith(f"raw/{TRANSACTIONS.folder}/")
+    waiting.restore(lines.where(is_wanted), lots=DELIVERIES)
+    raw.make_folders()
 
     cells, cleaned = raw.stream(TRANSACTIONS), CleanedZone(spark, root)
     job = ingest.ingest_transactions(cells, cleaned)
-    replay_files(spark, waiting.folder(TRANSACTIONS), raw.folder(TRANSACTIONS), job)
+    replay_files(spark, *[zone.restored_folder(TRANSACTIONS) for zone in (waiting, raw)], job)
     schema = clean_transactions(cells, utc_now()).schema
     return spark.read.schema(schema).parquet(cleaned.folder(TRANSACTIONS))
 
@@ -42,9 +42,8 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_visit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly visit costs by gender and income bracket current as visits arrive."""
     data, table = DataFolder(spark, data_dir), _new_table(spark, "visit_costs")
-    members = materialize(data.members.select("member_id", "gender", "income_bracket"))
     replay = _replay_loads(data.visit_loads.select(*totals.COST_COLUMNS, "load_time"))
-    replay.run(totals.visit_costs(*replay.streams, members, table))
+    replay.run(totals.visit_costs(*replay.streams, data.members, table))
     return table.read().drop("billed_cents")
 
 

@@ -16,16 +16,14 @@ from riskloom.storage.files import Files
 DELIVERIES = 3
 
 STREAM_SETTINGS = {
-    # State grows with the members and with a month of payments, so it belongs on disk.
+    # State grows with the members, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows, which only feeds a metric, costs a lookup per written row.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join keeps one state store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No job waits for a watermark to emit, and the next batch with data drops the old state.
+    # No job waits for a watermark, so a batch without data would have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -47,12 +45,13 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
 def replay_files(
     spark: SparkSession, waiting: str, landing: str, *writers: DataStreamWriter
 ) -> None:
-    """Move a folder's entries to a landing folder in several parts, running the jobs on each."""
+    """Move a few lots of files to a landing folder one by one, and run the jobs after each."""
     files = Files(spark)
-    names = files.find(waiting, "*")
-    for number in range(DELIVERIES):
-        part = names[number::DELIVERIES]
-        files.move_all({f"{waiting}/{name}": f"{landing}/{name}" for name in part})
+    lots = files.find(waiting, "*")
+    for lot in lots:
+        files.move(f"{waiting}/{lot}", f"{landing}/{lot}")
+        run_available(spark, *writers)
+    if not lots:
         run_available(spark, *writers)
 
 

@@ -3,9 +3,32 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from riskloom.sources.raw_zone import RawZone
+from riskloom.quality.delivery import check_file_layouts
+from riskloom.session import session_settings
+from riskloom.sources.raw_zone import BYTE_ORDER_MARK, RawZone, UnreadableFiles
 from riskloom.sources.schemas import MEMBERS, VISITS
-from tests.tables import frame, rows_of, write_files
+from riskloom.streaming.replay import run_available
+from tests.tables import frame, in_order, rows_of, write_files
+
+# The lines of a file, and the first two cells that each gives.
+EDGE_LINES = {
+    " ": None,
+    "header": None,
+    f"{BYTE_ORDER_MARK}header": (f"{BYTE_ORDER_MARK}header", None),
+    "\t": ("\t", None),
+    "wide" + ",x" * 260_000: ("wide", "x"),
+    '"wide ""and"", quoted"' + ',""' * 260_000: ('wide "and", quoted', None),
+    '"comma last,"': ("comma last,", None),
+    '",open': ('"', "open"),
+}
+EDGE_ROWS = [cells for cells in EDGE_LINES.values() if cells]
+
+
+def streamed_batches(zone: RawZone) -> list[list[tuple]]:
+    batches, stream = [], zone.stream(MEMBERS, files_per_batch=1).select("member_id", "name")
+    job = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    run_available(zone.spark, job)
+    return batches
 
 
 def test_cells_are_taken_by_position_and_no_line_fails_the_read(spark, tmp_path):
@@ -48,14 +71,52 @@ def test_a_long_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path))
     zone.restore(frame(spark, "raw_lines", lines[::-1]), lines_per_piece=3)
 
-    assert len(list(tmp_path.glob("raw/Members/*.csv"))) > 3
+    assert len(list(tmp_path.rglob("part-*"))) > 3
     expected = sorted(("raw/Members/long.csv", str(number)) for number in range(11))
     assert rows_of(zone.read(MEMBERS), "file_path", "member_id") == expected
+    assert [len(batch) for batch in streamed_batches(zone)] == [11]
 
 
 def test_an_archive_cannot_write_outside_the_root(spark, tmp_path):
     paths = ["../out.csv", f"{tmp_path}/out.csv", "raw/../../out.csv", "raw/Members/in.csv"]
     lines = frame(spark, "raw_lines", [(path, 1, "x") for path in paths])
     RawZone(spark, f"{tmp_path}/root").restore(lines)
-    assert list(tmp_path.rglob("out.csv")) == []
-    assert (tmp_path / "root/raw/Members/in.csv").read_text() == "x\n"
+    written = list(tmp_path.rglob("part-*"))
+    assert [path.read_text() for path in written] == ["x\n"] * 4
+    assert all(path.is_relative_to(tmp_path / "root/raw/restored") for path in written)
+
+
+def test_edge_lines_of_delivered_files_are_read_in_any_split_and_as_a_stream(spark, tmp_path):
+    files = {f"raw/Members/{name}": "\r\n".join(EDGE_LINES) for name in ("a.csv", "piece-2~a.csv")}
+    zone = RawZone(spark, write_files(tmp_path, files))
+    expected = in_order((path, *cells) for path in files for cells in EDGE_ROWS)
+    one_task = {"spark.sql.files.minPartitionNum": "1"}
+    for settings in (one_task, {"spark.sql.files.maxPartitionBytes": "400k"}):
+        with session_settings(spark, settings):
+            assert rows_of(zone.read(MEMBERS), "file_path", "member_id", "name") == expected
+    assert streamed_batches(zone) == [in_order(EDGE_ROWS)] * 2
+
+
+@pytest.mark.parametrize("file", ["_late.csv", ".x.csv", ".csv", "m_06:00.csv"])
+def test_a_delivered_file_that_spark_cannot_read_is_an_error_by_name(spark, tmp_path, file):
+    zone = RawZone(spark, write_files(tmp_path, {f"raw/Members/{file}": "header\n1"}))
+    for read in (zone.read, zone.stream):
+        with pytest.raises(UnreadableFiles, match=file):
+            read(MEMBERS)
+
+
+def test_tasks_restore_files_of_any_name_with_every_line(spark, tmp_path, event_log):
+    names = ["_late.csv", ".x.csv", "m_06:00.csv", "piece-2~a.csv", "a.csv", "a=%41 [*].csv"]
+    paths = [f"raw/Members/{name}" for name in names]
+    archive = [(path, number, text) for path in paths for number, text in enumerate(EDGE_LINES, 1)]
+    frame(spark, "raw_lines", archive).write.parquet(f"{tmp_path}/archive")
+    zone, lines = RawZone(spark, str(tmp_path)), spark.read.parquet(f"{tmp_path}/archive")
+    with event_log.scans() as scans:
+        zone.restore(lines)
+    assert len(scans) == 2
+    assert all("/part-" in path for path in zone.read(MEMBERS).inputFiles())
+
+    expected = in_order((path, *cells) for path in paths for cells in EDGE_ROWS)
+    assert rows_of(zone.read(MEMBERS), "file_path", "member_id", "name") == expected
+    assert streamed_batches(zone) == [in_order(EDGE_ROWS * len(paths))]
+    assert rows_of(check_file_layouts(lines), "data_lines") == [(len(EDGE_ROWS),)] * len(paths)
