@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.basic import or_zero
-from riskloom.operators.merge import split_affected
+from riskloom.operators.merge import with_keys
+from riskloom.storage.table import StoredTable
 
 
 def extend_history(
-    history: DataFrame | None, loads: DataFrame, key: str, attributes: Sequence[str]
-) -> DataFrame:
-    """Apply loads to a type 2 history (None to start one), closing and opening versions.
+    history: StoredTable, loads: DataFrame, key: str, attributes: Sequence[str]
+) -> None:
+    """Apply loads to a stored type 2 history, or start one, closing and opening versions.
 
     A row opens a version if it differs from the one before it. Rows that aren't newer than their
-    key's current version are ignored, so applying a load twice changes nothing. Closed versions
-    pass through without a shuffle, and so do the keys that a small load doesn't mention.
+    key's current version are ignored, so applying a load twice changes nothing. Only the versions
+    that open or close are written.
     """
     per_key = Window.partitionBy(key)
     in_time = per_key.orderBy("valid_from")
@@ -29,10 +30,9 @@ def extend_history(
         *attributes,
         F.col("load_time").alias("valid_from"),
     )
-    if history is not None:
-        current, unmentioned = split_affected(history.where("is_current"), loads, key)
-        untouched = history.where("NOT is_current").unionByName(unmentioned)
-        is_stored = F.col("version").isNotNull()
+    is_stored = F.col("version").isNotNull()
+    if history.exists():
+        current = with_keys(history.read().where("is_current"), loads, key)
         current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(per_key)
         timeline = (
             timeline.unionByName(current.select(*timeline.columns))
@@ -42,20 +42,16 @@ def extend_history(
 
     values = F.struct(*attributes)
     closed_before = or_zero(F.max("version").over(per_key) - 1)
-    valid_to = F.lead("valid_from").over(in_time)
     versions = (
         timeline.withColumn("_opens", ~values.eqNullSafe(F.lag(values).over(in_time)))
         .where("_opens")
-        .select(
-            key,
-            (closed_before + F.row_number().over(in_time)).alias("version"),
-            *attributes,
-            "valid_from",
-            valid_to.alias("valid_to"),
-        )
+        .withColumn("_number", closed_before + F.row_number().over(in_time))
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
+        .where(~is_stored | F.col("valid_to").isNotNull())
+        .select(key, F.col("_number").alias("version"), *attributes, "valid_from", "valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())
     )
-    return versions if history is None else untouched.unionByName(versions)
+    history.upsert(versions, [key, "version"])
 
 
 def change_feed(loads: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -93,3 +93,14 @@ def lookup_join(
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), keys, how, null_safe)
     return salted_join(rows, lookup, keys, salts_per_key(rows, keys), how, null_safe)
+
+
+def single_pass_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """A ``lookup_join`` that reads the rows once, for rows that are costly to scan.
+
+    Adaptive execution splits the partition of a hot key here. It can only do so where both sides
+    come straight from files and no grouping by the same keys follows.
+    """
+    return equi_join(rows, F.broadcast(lookup) if fits_broadcast(lookup) else lookup, keys, how)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import time_literal
-from riskloom.operators.joins import equi_join, fits_broadcast, lookup_join
+from riskloom.operators.joins import fits_broadcast, single_pass_join
 from riskloom.storage.folders import balanced
 from riskloom.storage.scratch import materialized
 from riskloom.storage.table import Partition, StoredTable
@@ -20,11 +20,19 @@ def high_water_mark(rows: DataFrame, time: str) -> datetime:
     return rows.agg(F.max(time)).first()[0] or EMPTY_MARK
 
 
+def stored_mark(table: StoredTable, time: str) -> datetime:
+    """The ``high_water_mark`` of a stored table, as noted when it was written."""
+    marks = table.version().marks or {}
+    if time not in marks:
+        return high_water_mark(table.read(), time)
+    return datetime.fromisoformat(marks[time]) if marks[time] else EMPTY_MARK
+
+
 def above_mark(rows: DataFrame, table: StoredTable, time: str) -> DataFrame:
     """The rows strictly newer than all that the table holds; every row if there is no table."""
     if not table.exists():
         return rows
-    return rows.where(F.col(time) > time_literal(high_water_mark(table.read(), time)))
+    return rows.where(F.col(time) > time_literal(stored_mark(table, time)))
 
 
 def require_merge_keys(changes: DataFrame, key: str) -> None:
@@ -37,20 +45,12 @@ def require_merge_keys(changes: DataFrame, key: str) -> None:
 
 def without_keys(stored: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key doesn't occur in ``keyed``."""
-    return lookup_join(stored, keyed.select(key), [key], "left_anti")
-
+    return single_pass_join(stored, keyed.select(key), [key], "left_anti")
 
-def split_affected(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that a batch may affect, and the others, which then need no shuffle.
 
-    A batch whose keys fit a broadcast picks out its own rows. For a larger one, telling them apart
-    would take the very shuffle that it is meant to spare, so all rows count as affected.
-    """
-    keys = batch.select(key)
-    if not fits_broadcast(keys):
-        return stored, stored.limit(0)
-    keys = F.broadcast(keys)
-    return equi_join(stored, keys, [key], "left_semi"), equi_join(stored, keys, [key], "left_anti")
+def with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Of stored rows that are few per key, those whose key occurs in a batch, however often."""
+    return single_pass_join(stored, batch.select(key).distinct(), [key], "left_semi")
 
 
 def partitions_of(rows: DataFrame, table: StoredTable) -> set[Partition]:
@@ -64,45 +64,49 @@ def merge_into(
     key: str,
     *,
     check_keys: bool = True,
-    batch_id: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> set[Partition]:
     """Replace stored rows whole by the changes with their key, and insert the other changes.
 
     The first merge creates the table, and no merge deletes a key. Of a partitioned table only those
-    partitions are rewritten that a changed key leaves or enters, and they are returned.
-    ``check_keys=False`` saves a pass where the keys are unique by construction.
+    partitions are rewritten that hold a changed key; others just gain files. Both are returned.
+    ``check_keys=False`` saves a pass where the keys are unique by construction. ``keys_from`` has
+    the same keys as the changes but is cheap to read, which saves storing the changes on the way.
     """
     if check_keys:
         require_merge_keys(changes, key)
     if not table.exists():
-        table.replace(changes, batch_id)
-        return set()
-
-    with materialized(changes) as batch:
-        if table.partition_by:
-            return _merge_partitions(table, batch, key, batch_id)
-        if not batch.isEmpty():
-            table.replace(without_keys(table.read(), batch, key).unionByName(batch), batch_id)
-        return set()
-
-
-def _merge_partitions(
-    table: StoredTable, batch: DataFrame, key: str, batch_id: int | None
-) -> set[Partition]:
-    """Find the outdated rows by the key column alone, then rewrite the partitions concerned.
-
-    A batch is mostly new keys, so the outdated ones are few. They often fit a broadcast where the
-    batch doesn't, and then the stored rows go from their old files to their new ones unshuffled.
+        table.replace(changes)
+    elif keys_from is not None and not table.partition_by:
+        table.replace(without_keys(table.read(), keys_from, key).unionByName(changes))
+    else:
+        with materialized(changes) as batch:
+            if table.partition_by:
+                return _merge_partitions(table, batch, key)
+            if not batch.isEmpty():
+                table.replace(without_keys(table.read(), batch, key).unionByName(batch))
+    return set()
+
+
+def _merge_partitions(table: StoredTable, batch: DataFrame, key: str) -> set[Partition]:
+    """Find the outdated rows in one scan of the key column, then rewrite their partitions.
+
+    The scan skips the files outside the batch's range of keys. A batch is mostly new keys, so the
+    outdated ones often fit a broadcast where the batch doesn't, and then the stored rows go from
+    their old files to their new ones unshuffled.
     """
-    place = [key, *table.partition_by]
-    found = lookup_join(table.read().select(*place), batch.select(key), [key], "left_semi")
-    with materialized(found.distinct()) as outdated:
-        touched = partitions_of(outdated.unionByName(batch.select(*place)), table)
-        if touched:
-            kept = without_keys(table.read(touched), outdated, key)
-            if fits_broadcast(outdated.select(key)):
-                rows = kept.unionByName(balanced(batch, table.partition_by))
-            else:
-                rows = balanced(kept.unionByName(batch), table.partition_by)
-            table.replace_partitions(rows, touched, batch_id)
-    return touched
+    extents = batch.groupBy(*table.partition_by).agg(F.min(key), F.max(key)).collect()
+    if not extents:
+        return set()
+    in_range = F.col(key).between(min(row[-2] for row in extents), max(row[-1] for row in extents))
+    places = table.read().select(key, *table.partition_by).where(in_range)
+    found = single_pass_join(places, batch.select(key), [key], "left_semi")
+    with materialized(found) as outdated:
+        rewritten = partitions_of(outdated, table)
+        stored, layout = table.read(rewritten), table.partition_by
+        if fits_broadcast(outdated.select(key)):
+            rows = without_keys(stored, outdated, key).unionByName(balanced(batch, layout))
+        else:
+            rows = balanced(without_keys(stored, batch, key).unionByName(batch), layout)
+        table.replace_partitions(rows, rewritten)
+    return rewritten | {row[:-2] for row in extents}

@@ -20,8 +20,8 @@ def monthly_payments(transactions: DataFrame) -> DataFrame:
 def backfill(table: StoredTable, batch: DataFrame) -> DataFrame:
     """Merge a newer batch into a table of ``monthly_payments`` and report on each month.
 
-    Only the months that a payment of the batch leaves or enters are rewritten (``touched``), so a
-    payment whose date was corrected leaves no copy behind, and other months keep their files.
+    A month is ``touched`` if a payment of the batch leaves or enters it. A payment whose date was
+    corrected leaves no copy behind, and a month that loses no row keeps its files.
     """
     before = table.read()
     touched = merge_into(table, monthly_payments(batch), TRANSACTIONS.key, check_keys=False)

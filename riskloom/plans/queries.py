@@ -260,8 +260,7 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     loads, cut = DataFolder(spark, data_dir).member_loads, RUN_CUTS[0]
     table = _new_warehouse(spark).table(CORE, "member_history")
     for batch in (_loaded_before(loads, cut), loads.where(F.col("load_time") >= time_literal(cut))):
-        history = table.read() if table.exists() else None
-        table.replace(extend_history(history, batch, MEMBERS.key, MEMBER_ATTRIBUTES))
+        extend_history(table, batch, MEMBERS.key, MEMBER_ATTRIBUTES)
     return table.read()
 
 

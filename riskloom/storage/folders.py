@@ -5,7 +5,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.storage.files import Files
 
@@ -34,7 +35,11 @@ def replacement(spark: SparkSession, folder: str) -> Iterator[str]:
     files = Files(spark)
     if files.exists(folder):
         files.move(folder, aside)
-    files.move(f"{aside}-draft", folder)
+    try:
+        files.move(f"{aside}-draft", folder)
+    finally:
+        if files.exists(aside) and not files.exists(folder):
+            files.move(aside, folder)
 
 
 def superseded_in(spark: SparkSession, parent: str) -> list[str]:
@@ -43,10 +48,12 @@ def superseded_in(spark: SparkSession, parent: str) -> list[str]:
 
 
 def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace a Parquet folder whole and return its row count, taken from the files' footers."""
+    """Replace a Parquet folder whole and return its row count, taken while it is written."""
+    written = Observation()
+    counted = balanced(rows, partition_by).observe(written, F.count("*").alias("rows"))
     with replacement(rows.sparkSession, folder) as draft:
-        balanced(rows, partition_by).write.partitionBy(*partition_by).parquet(draft)
-        row_count = rows.sparkSession.read.schema(rows.schema).parquet(draft).count()
+        counted.write.partitionBy(*partition_by).parquet(draft)
+        row_count = written.get["rows"]
         if partition_by and row_count == 0:
             # An empty partitioned write leaves no file from which readers could learn the schema.
             rows.limit(0).write.mode("append").parquet(draft)

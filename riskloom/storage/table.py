@@ -5,29 +5,41 @@ table. So each write goes to a new subfolder, and afterwards a small JSON file n
 that make up the table. Nothing is deleted; ``superseded_folders`` tells what may be expired.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.operators.dedupe import top_per_key
 from riskloom.storage.files import Files
 from riskloom.storage.folders import balanced
 
 Partition = tuple[int, ...]
 
+# A partition with more folders than this has its newest ones merged before it gets another.
+MAX_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``batch_id`` is the last stream batch that it contains."""
+    """One state of a table. ``batch_id`` is the last stream batch that it contains.
+
+    Where there are ``keys``, a row hides those with its key in earlier folders. ``marks`` holds the
+    latest value of each time column; like ``row_count``, it is None if it takes a scan to know.
+    """
 
     schema: dict
     partition_by: list[str]
     folders: list[str]
     batch_id: int | None
+    keys: Sequence[str] = ()
+    marks: dict[str, str] | None = None
+    row_count: int | None = None
 
 
 def partition_of(folder: str) -> Partition:
@@ -74,17 +86,13 @@ class StoredTable:
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = [
-            f"{self.path}/{folder}"
-            for folder in version.folders
-            if partitions is None or partition_of(folder) in partitions
-        ]
-        if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*columns)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        wanted = [f for f in version.folders if partitions is None or partition_of(f) in partitions]
+        return self._read(version, wanted)
+
+    def count(self) -> int:
+        """The number of rows. After ``replace`` it is known without a job."""
+        known = self.version().row_count
+        return self.read().count() if known is None else known
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -92,22 +100,45 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, creating the table if need be."""
-        self._write(balanced(rows, self.partition_by), self._folders_matching(rows), batch_id)
+        self.replace_partitions(balanced(rows, self.partition_by), (), batch_id)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
+        """Add rows with unique, non-null keys, which hide the stored rows with those keys.
+
+        Only these rows are written. The table must be unpartitioned, and written in no other way.
+        """
+        self.compact(MAX_FOLDERS)
+        self._write(rows, self._folders_matching(rows), batch_id, keys)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None = None
     ) -> None:
-        """Swap some partitions for these rows; one left without rows disappears.
+        """Drop some partitions and add these rows, to those or to others.
 
         The rows aren't shuffled, since those that come from this table already lie by partition.
         """
+        self.compact(MAX_FOLDERS)
         folders = self._folders_matching(rows)
         kept = [folder for folder in folders if partition_of(folder) not in partitions]
         self._write(rows, kept, batch_id)
 
-    def compact(self) -> None:
-        """Rewrite the table into one folder per partition, after many appends."""
-        self.replace(self.read())
+    def compact(self, most: int = 1) -> None:
+        """Merge each partition's newest folders, so that it has ``most`` at most.
+
+        An older folder is rewritten only once the newer ones outweigh it, so that over many
+        appends each row is rewritten only a few times.
+        """
+        version, by_partition, merged = self.version(), defaultdict(list), []
+        for folder in version.folders if version else ():
+            by_partition[partition_of(folder)].append(folder)
+        for folders in by_partition.values():
+            if len(folders) > most:
+                sizes = [self._files.size(f"{self.path}/{folder}") for folder in folders]
+                outweighed = (n for n in range(most) if sizes[n] <= sum(sizes[n + 1 :]))
+                merged += folders[next(outweighed, most - 1) :]
+        if merged:
+            rows = self._read(version, merged).hint("rebalance", *self.partition_by)
+            self._write(rows, [f for f in version.folders if f not in merged], None, version.keys)
 
     def superseded_folders(self) -> list[str]:
         """The data folders of earlier versions and of stopped writes."""
@@ -158,16 +189,45 @@ class StoredTable:
         levels = [f"{column}=*" for column in self.partition_by]
         return self._files.find(self.path, "/".join([folder, *levels]))
 
-    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> None:
+    def _read(self, version: Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*columns)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        oldest, *later = [f"{self.path}/{folder}" for folder in folders]
+        if not (version.keys and later):
+            return reader.parquet(oldest, *later).select(*schema.names)
+        changes = reader.parquet(*later)
+        unchanged = reader.parquet(oldest).join(changes, list(version.keys), "left_anti")
+        if len(later) > 1:
+            age = F.array_position(F.lit(folders), F.concat(F.lit("write="), "write"))
+            changes = top_per_key(changes, version.keys, [age.desc()], 1, "_position")
+        return unchanged.select(*schema.names).union(changes.select(*schema.names))
+
+    def _write(
+        self, rows: DataFrame, kept: list[str], batch_id: int | None, keys: Sequence[str] = ()
+    ) -> None:
         if self.holds_batch(batch_id):
             return
-        folder = f"write=w{uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        folder, written = f"write=w{uuid4().hex}", Observation()
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        latest = [F.max(f"`{name}`").cast("string").alias(name) for name in times]
+        observed = rows.observe(written, F.count("*").alias("_rows"), *latest)
+        observed.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        seen = written.get
+
+        marks = self.version().marks if kept else {}
+        if marks is not None:
+            marks = {name: max(marks.get(name, ""), seen[name] or "") for name in times}
         version = Version(
             schema=rows.schema.jsonValue(),
             partition_by=self.partition_by,
-            folders=kept + self._written(folder),
+            folders=kept if kept and not seen["_rows"] else kept + self._written(folder),
             batch_id=self._last_batch() if batch_id is None else batch_id,
+            keys=keys,
+            marks=marks,
+            row_count=None if kept else seen["_rows"],
         )
         if self._holding:
             self._held = version

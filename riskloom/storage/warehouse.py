@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.storage.files import Files
-from riskloom.storage.table import StoredTable, partition_of
+from riskloom.storage.table import StoredTable
 
 # The layers: loaded sources with their views, conformed tables, marts, and findings about the data.
 STAGING, CORE, MART, AUDIT = "STG", "CORE", "MART", "AUDIT"
@@ -48,42 +48,82 @@ class Warehouse:
                 folders += self.table(layer, name, tuple(version.partition_by)).superseded_folders()
         return folders
 
+    def catalog_name(self, layer: str, name: str) -> str:
+        """The name of a table or view in the catalog, quoted for use in SQL."""
+        return f"{self._schema_name(layer)}.{_identifier(name.lower())}"
+
+    def create_schema(self, layer: str) -> None:
+        """Create a layer's schema in the catalog, unless it is there."""
+        name, location = self._schema_name(layer), _text(self.folder(layer))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
+
+    def create_view(self, layer: str, name: str, query: str) -> None:
+        """Keep a view in the catalog, where it outlives the session; redefine it in one step."""
+        self.create_schema(layer)
+        full_name = self.catalog_name(layer, name)
+        verb = "ALTER" if self._kind(full_name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {full_name} AS {query}")
+
     def register(self, layer: str, name: str) -> None:
-        """Point the external catalog table ``<layer>.<name>`` at the table's current files.
+        """Point ``<layer>.<name>`` in the catalog at the table's current files, in place.
 
-        An unpartitioned table that keeps its columns, like the marts, is switched in one step.
+        That is an external table. But the catalog knows one folder per partition, so a table that
+        has been appended to becomes, and then stays, a view of the table ``<name>_folders``.
         """
-        table = self.table(layer, name)
+        table, full_name = self.table(layer, name), self.catalog_name(layer, name)
         version = table.version()
-        schema_name = _identifier(f"{self.prefix}{layer}".lower())
-        full_name = f"{schema_name}.{_identifier(name.lower())}"
         schema = StructType.fromJson(version.schema).toNullable()
-        locations = [_text(f"{table.path}/{folder}") for folder in version.folders]
-        if not version.partition_by and len(locations) != 1:
-            raise ValueError(f"{table.path} must be compacted before it can be registered")
-        sql, catalog = self.spark.sql, self.spark.catalog
-
-        sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {_text(self.folder(layer))}")
-        if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
-                raise ValueError(f"{full_name} exists and is not an external table")
-            if not version.partition_by and self.spark.table(full_name).schema == schema:
-                sql(f"ALTER TABLE {full_name} SET LOCATION {locations[0]}")
-                return
-            sql(f"DROP TABLE {full_name}")
-
-        create = f"CREATE TABLE {full_name} ({schema.toDDL()}) USING parquet"
-        if not version.partition_by:
-            sql(f"{create} LOCATION {locations[0]}")
-            return
-        partition_by = ", ".join(version.partition_by)
-        sql(f"{create} PARTITIONED BY ({partition_by}) LOCATION {_text(table.path)}")
-        clauses = []
-        for folder, location in zip(version.folders, locations):
-            values = ", ".join(map("{}={}".format, version.partition_by, partition_of(folder)))
-            clauses.append(f"PARTITION ({values}) LOCATION {location}")
-        if clauses:
-            sql(f"ALTER TABLE {full_name} ADD {' '.join(clauses)}")
+        self.create_schema(layer)
+        places = {folder.partition("/")[2]: folder for folder in version.folders}
+        if len(places) == len(version.folders) and self._kind(full_name) != "VIEW":
+            stale = self._point(full_name, schema, version.partition_by, table.path, places)
+        else:
+            view, full_name = full_name, self.catalog_name(layer, f"{name}_folders")
+            levels, places = ["write", *version.partition_by], {f: f for f in version.folders}
+            schema = schema.add("write", "string")
+            stale = self._point(full_name, schema, levels, table.path, places)
+            folder = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+            current = ", ".join(map(_text, ["", *places]))
+            query = f"SELECT * EXCEPT (write) FROM {full_name} WHERE {folder} IN ({current})"
+            if self._kind(view) != "VIEW":
+                self._drop(view)
+            self.create_view(layer, name, query)
+        if stale:
+            self.spark.sql(f"ALTER TABLE {full_name} DROP {', '.join(map(_partition, stale))}")
+
+    def _schema_name(self, layer: str) -> str:
+        return _identifier(f"{self.prefix}{layer}".lower())
+
+    def _kind(self, full_name: str) -> str | None:
+        """EXTERNAL or VIEW, if it exists. A managed table is refused, since it owns its files."""
+        catalog = self.spark.catalog
+        kind = catalog.getTable(full_name).tableType if catalog.tableExists(full_name) else None
+        if kind == "MANAGED":
+            raise ValueError(f"{full_name} exists and is not an external table")
+        return kind
+
+    def _drop(self, full_name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+
+    def _point(
+        self, name: str, schema: StructType, levels: list[str], root: str, places: dict[str, str]
+    ) -> set[str]:
+        """Give each partition of an external table its folder; return the partitions left over."""
+        sql, locations = self.spark.sql, {p: _text(f"{root}/{f}") for p, f in places.items()}
+        known = set()
+        if self._kind(name) and set(self.spark.table(name).schema) == set(schema):
+            known = {row[0] for row in sql(f"SHOW PARTITIONS {name}").collect()} if levels else {""}
+        else:
+            self._drop(name)
+            layout = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
+            location = _text(root) if levels else locations.pop("")
+            create = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+            sql(f"{create} {layout} LOCATION {location}")
+        for place in known & locations.keys():
+            sql(f"ALTER TABLE {name} {_partition(place)} SET LOCATION {locations[place]}")
+        if added := [f"{_partition(p)} LOCATION {locations[p]}" for p in locations.keys() - known]:
+            sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        return known - locations.keys()
 
 
 def private_prefix() -> str:
@@ -91,6 +131,12 @@ def private_prefix() -> str:
     return f"trial_{uuid4().hex[:12]}_"
 
 
+def _partition(place: str) -> str:
+    """The clause for a path such as ``year=2025/month=3``; nothing for an unpartitioned table."""
+    steps = (step.partition("=") for step in place.split("/"))
+    return place and f"PARTITION ({', '.join(f'{key}={_text(value)}' for key, _, value in steps)})"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -8,7 +8,8 @@ from riskloom.functions.basic import or_zero
 from riskloom.functions.money import from_cents, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.dedupe import top_per_key
-from riskloom.operators.merge import split_affected
+from riskloom.operators.merge import with_keys
+from riskloom.storage.scratch import materialized
 from riskloom.storage.table import StoredTable
 from riskloom.streaming.sinks import update_table
 
@@ -24,19 +25,16 @@ def risk_alerts(
 
     Loads must arrive whole and in time order; a batch may hold any number of them. The state is a
     table with one row per member, updated by aggregations, so that no task sees a member's rows.
+    A batch writes only the rows of the members that it mentions.
     """
     state = StoredTable(alerts.spark, f"{alerts.path}_state")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if state.exists():
-            affected, others = split_affected(state.read().drop("alert"), batch, "member_id")
-            members = _advance(affected, batch, rules).unionByName(others, allowMissingColumns=True)
-        else:
-            members = _advance(None, batch, rules)
-        with state.held_back():
-            state.replace(members, batch_id)
-            raised = state.read().where(F.col("alert").isNotNull())
+        earlier = with_keys(state.read(), batch, "member_id") if state.exists() else None
+        with materialized(_advance(earlier, batch, rules)) as members:
+            raised = members.where(F.col("alert").isNotNull())
             alerts.append(raised.select("member_id", "alert.*"), batch_id)
+            state.upsert(members, ["member_id"], batch_id)
 
     visits, payments = visits.select(*VISIT_COLUMNS), payments.select(*PAYMENT_COLUMNS)
     return update_table(visits.unionByName(payments, allowMissingColumns=True), state, step)

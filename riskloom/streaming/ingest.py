@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.functions.dates import year_and_month
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.dedupe import latest_per_key
-from riskloom.operators.joins import equi_join
-from riskloom.operators.merge import partitions_of, split_affected
+from riskloom.operators.joins import equi_join, fits_broadcast
+from riskloom.operators.merge import partitions_of, with_keys
 from riskloom.plans.cleaning import clean_transactions
 from riskloom.plans.dimensions import SOURCE_TIME, conform_members, null_key_table
 from riskloom.sources.cleaned_zone import CleanedZone
@@ -31,10 +31,9 @@ def upsert_members(member_rows: DataFrame, dimension: StoredTable) -> DataStream
 
     def step(batch: DataFrame, batch_id: int) -> None:
         null_key_table(dimension).append(batch.where(F.col(MEMBERS.key).isNull()), batch_id)
-        stored = dimension.read() if dimension.exists() else batch.limit(0)
-        affected, others = split_affected(stored, batch, MEMBERS.key)
-        newest = latest_per_key(affected.unionByName(batch), MEMBERS.key, SOURCE_TIME)
-        dimension.replace(newest.unionByName(others), batch_id)
+        if dimension.exists():
+            batch = with_keys(dimension.read(), batch, MEMBERS.key).unionByName(batch)
+        dimension.upsert(latest_per_key(batch, MEMBERS.key, SOURCE_TIME), [MEMBERS.key], batch_id)
 
     return update_table(conform_members(member_rows), dimension, step)
 
@@ -52,8 +51,9 @@ def drop_resent_payments(transactions: DataFrame, passed: StoredTable) -> DataSt
     def step(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(has_key).distinct()
         if passed.exists():
-            months = passed.read(partitions_of(batch, passed)).where(has_key).select(*values)
-            seen, _ = split_affected(months, batch, TRANSACTIONS.key)
+            seen = passed.read(partitions_of(batch, passed)).where(has_key).select(*values)
+            if fits_broadcast(keys := batch.select(TRANSACTIONS.key)):
+                seen = equi_join(seen, F.broadcast(keys), [TRANSACTIONS.key], "left_semi")
             fresh = equi_join(fresh, seen, values, "left_anti", null_safe=True)
         passed.append(fresh.unionByName(batch.where(~has_key)), batch_id)
 

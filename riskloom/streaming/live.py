@@ -51,7 +51,9 @@ class LiveTables:
             case "risk_scores":
                 return [totals.risk_scores(self._visits, self._payments, table, self.rules)]
             case "risk_alerts":
-                return [alerts.risk_alerts(self._visits, self._payments, table, self.rules)]
+                # A limit on a batch's size would let one of the two streams run ahead in time.
+                whole = [self.data.stream(loads, None) for loads in ("visit_loads", "txn_loads")]
+                return [alerts.risk_alerts(*whole, table, self.rules)]
             case "confirmed_fraud":
                 reviews = self.data.stream("fraud_reviews")
                 return [confirmations.confirmed_fraud(self._payments, reviews, table)]

@@ -9,9 +9,9 @@ from riskloom.functions.dates import day_of, month_start, week_start
 from riskloom.functions.money import from_cents, rounded_total, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules, is_emergency
 from riskloom.operators.columns import stack
-from riskloom.operators.merge import merge_into
 from riskloom.sources.events import is_visit
 from riskloom.sources.schemas import TRANSACTIONS, VISITS
+from riskloom.storage.scratch import materialize
 from riskloom.storage.table import StoredTable
 from riskloom.streaming.sinks import append_to_folder, update_table
 
@@ -31,7 +31,9 @@ def visit_costs(
 
     A batch is reduced to one row per member and month before it meets the members, so a pooled
     account doesn't skew the join. ``billed_cents`` carries the unrounded sum between batches.
+    The members are read once, when the job is made.
     """
+    members = materialize(members.select("member_id", "gender", "income_bracket"))
     groups = ["month_start", "gender", "income_bracket"]
     measures = {
         "visits": F.count("*"),
@@ -58,7 +60,7 @@ def visit_costs(
 def risk_scores(
     visits: DataFrame, payments: DataFrame, scores: StoredTable, rules: RiskRules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Keep each member's running score; a batch merges only the members that it changes."""
+    """Keep each member's running score; a batch writes only the members that it changes."""
     scored = {
         VISITS.name: visits.withColumn("points", rules.visit_points()),
         TRANSACTIONS.name: payments.withColumn("points", rules.payment_points()),
@@ -72,7 +74,7 @@ def risk_scores(
     )
 
     def step(changed: DataFrame, batch_id: int) -> None:
-        merge_into(scores, changed, "member_id", check_keys=False, batch_id=batch_id)
+        scores.upsert(changed, ["member_id"], batch_id)
 
     return update_table(running, scores, step).outputMode("update")
 

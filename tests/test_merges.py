@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from riskloom.operators.merge import EMPTY_MARK, high_water_mark, merge_into, split_affected
+from riskloom.operators.merge import EMPTY_MARK, high_water_mark, merge_into, with_keys
 from riskloom.plans import dimensions
 from riskloom.plans.backfill import backfill, monthly_payments
 from riskloom.session import session_settings
@@ -36,11 +36,11 @@ def test_a_merge_with_repeated_or_null_keys_is_refused(spark, tmp_path, ids):
     assert not table.exists()
 
 
-def test_only_a_small_batch_picks_out_the_rows_that_it_affects(spark):
+def test_a_batch_of_any_size_picks_out_the_rows_that_it_affects(spark):
     stored, batch = spark.range(3), frame(spark, "id bigint", [(1,), (1,), (None,), (7,)])
-    assert list(map(rows_of, split_affected(stored, batch, "id"))) == [[(1,)], [(0,), (2,)]]
+    assert rows_of(with_keys(stored, batch, "id")) == [(1,)]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        assert list(map(rows_of, split_affected(stored, batch, "id"))) == [rows_of(stored), []]
+        assert rows_of(with_keys(stored, batch, "id")) == [(1,)]
 
 
 def test_an_empty_table_has_a_mark_before_all_loads(spark):
@@ -67,6 +67,22 @@ def test_only_rows_strictly_above_the_mark_are_merged(dimension):
     assert rows_of(dimensions.null_key_table(dimension).read(), "member_id") == [(10,), (30,)]
 
 
+def test_a_merge_scans_stored_keys_once_and_a_month_that_only_grows_keeps_its_files(
+    dimension, event_log, like_a_cluster
+):
+    february = date(2025, 2, 1)
+    merge(dimension, [payment(1, 10), payment(2, 10, txn_date=february)], FIRST_RUN)
+    (march,) = dimension.read({(2025, 3)}).inputFiles()
+    with event_log.scans() as scans:
+        merge(dimension, [payment(2, 20, LATER, txn_date=february), payment(3, 10, LATER)], LATER)
+
+    of_keys, of_rows = [scan for scan in scans if f"{dimension.path}/" in scan]
+    assert "struct<txn_id:bigint>" in of_keys and "GreaterThanOrEqual(txn_id,2)" in of_keys
+    assert "month=2" in of_rows and "month=3" not in of_rows
+    assert march in dimension.read().inputFiles()
+    assert rows_of(dimension.read(), "txn_id", "member_id") == [(1, 10), (2, 20), (3, 10)]
+
+
 def test_a_stopped_merge_leaves_the_table_and_can_be_repeated(dimension):
     merge(dimension, [payment(1, 10)], FIRST_RUN)
     later = [payment(1, 20, LATER), payment(None, 30, LATER)]

@@ -16,7 +16,9 @@ from riskloom.operators.columns import normalize_columns
 from riskloom.operators.dedupe import first_per_key, latest_per_key
 from riskloom.operators.graph import connected_components
 from riskloom.operators.history import change_feed, extend_history
-from riskloom.operators.joins import lookup_join, salts_per_key
+from riskloom.operators.joins import lookup_join, salts_per_key, single_pass_join
+from riskloom.session import session_settings
+from riskloom.storage.table import StoredTable
 from tests.brute_force import components
 from tests.tables import frame, in_order, plan_of, rows_of
 
@@ -72,6 +74,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, like_a_cluster, skewed):
     assert largest_share(lookup_join(skewed, lookup, ["key"])) < 1 / 5
 
 
+def test_a_single_pass_join_has_its_hot_key_split_while_it_runs(spark, like_a_cluster, skewed):
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, small_partitions):
+        joined = single_pass_join(skewed, spark.range(5000).toDF("key"), ["key"], "left")
+        tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "id").collect())
+    assert tasks.total() == 30_000 and max(tasks.values()) < 30_000 / 5
+
+
 def test_even_keys_are_not_salted_and_small_lookups_are_broadcast(spark, skewed):
     assert salts_per_key(spark.range(30_000), ["id"]) is None
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, spark.range(9).toDF("key"), ["key"]))
@@ -163,13 +177,12 @@ def loads(spark):
 
 
 @pytest.mark.parametrize("runs", [[(1, 4)], [(1, 2), (3, 3), (3, 4), (1, 4)]])
-def test_history_does_not_depend_on_how_loads_are_grouped_or_repeated(loads, runs):
-    history = None
+def test_history_does_not_depend_on_how_loads_are_grouped_or_repeated(loads, tmp_path, runs):
+    history = StoredTable(loads.sparkSession, str(tmp_path))
     for months in runs:
         batch = loads.where(F.month("load_time").between(*months))
-        extended = extend_history(history, batch, "id", ["city"])
-        history = loads.sparkSession.createDataFrame(extended.toArrow(), extended.schema)
-    assert rows_of(history) == [
+        extend_history(history, batch, "id", ["city"])
+    assert rows_of(history.read()) == [
         (1, 1, "Alden", JAN, MAR, False),
         (1, 2, None, MAR, APR, False),
         (1, 3, "Alden", APR, None, True),

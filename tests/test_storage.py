@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.storage.files import Files
 from riskloom.storage.folders import overwrite_folder, superseded_in
 from riskloom.storage.scratch import materialize, materialized, shared_folder
-from riskloom.storage.table import StoredTable
+from riskloom.storage.table import MAX_FOLDERS, StoredTable
 from riskloom.storage.warehouse import CORE, Warehouse, private_prefix
 from tests.tables import OUTAGE, failing, frame, rows_of
 
@@ -59,6 +59,25 @@ def test_a_replayed_batch_is_written_once_even_after_compaction(spark, table):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_many_small_upserts_leave_few_folders_and_never_rewrite_the_large_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.upsert(spark.range(50_000).withColumn("batch", F.lit(0)), ["id"], 0)
+    (large,) = table.version().folders
+    for batch in range(1, 20):
+        table.upsert(frame(spark, "id bigint, batch int", [(batch % 4, batch)]), ["id"], batch)
+        oldest, *others = table.version().folders
+        assert oldest == large and len(others) <= MAX_FOLDERS
+    assert rows_of(table.read().where("id < 5")) == [(0, 16), (1, 17), (2, 18), (3, 19), (4, 0)]
+    assert table.count() == 50_000
+
+
+def test_many_appends_leave_few_folders_in_each_partition(spark, table):
+    for batch in range(3, 14):
+        table.append(frame(spark, SCHEMA, [(batch, 2025)]), batch)
+    assert len(table.version().folders) <= MAX_FOLDERS
+    assert rows_of(table.read()) == [(1, 2024), *[(number, 2025) for number in range(2, 14)]]
+
+
 def test_rows_of_another_layout_are_not_appended(spark, table):
     with pytest.raises(ValueError, match="layout"):
         table.append(frame(spark, "id string, year int", [("3", 2025)]))
@@ -94,6 +113,21 @@ def test_a_stopped_overwrite_leaves_the_folder_and_a_finished_one_sets_it_aside(
     assert [spark.read.parquet(path).count() for path in (earlier, folder)] == [1, 2]
 
 
+def test_a_folder_comes_back_if_its_replacement_cannot_take_its_place(spark, tmp_path, monkeypatch):
+    folder, move = str(tmp_path / "folder"), Files.move
+
+    def move_no_draft(files: Files, source: str, target: str) -> None:
+        if source.endswith("-draft") and target == folder:
+            raise OSError(OUTAGE)
+        move(files, source, target)
+
+    overwrite_folder(spark.range(1), folder)
+    monkeypatch.setattr(Files, "move", move_no_draft)
+    with pytest.raises(OSError, match=OUTAGE):
+        overwrite_folder(spark.range(2), folder)
+    assert spark.read.parquet(folder).count() == 1
+
+
 def test_a_move_never_replaces_its_target(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "note.json")
     files.write_json(path, {"kept": True})
@@ -132,3 +166,8 @@ def test_a_registered_table_follows_its_rewritten_partitions(spark, tmp_path):
     table.replace_partitions(frame(spark, SCHEMA, [(3, 2025)]), {(2025,)})
     warehouse.register(CORE, "years")
     assert rows_of(spark.table(f"{warehouse.prefix}core.years")) == [(1, 2024), (3, 2025)]
+
+    for write in (table.replace, table.append, table.append, table.replace):
+        write(frame(spark, SCHEMA, [(4, 2026)]))
+        warehouse.register(CORE, "years")
+        assert rows_of(spark.table(f"{warehouse.prefix}core.years")) == rows_of(table.read())

@@ -60,6 +60,12 @@ def days_later(days: float) -> datetime:
     return LOADED + timedelta(days=days)
 
 
+def last_written(spark: SparkSession, path: str) -> list[tuple]:
+    """The members in the newest folder of a table."""
+    folder = StoredTable(spark, path).version().folders[-1]
+    return rows_of(spark.read.parquet(f"{path}/{folder}"), "member_id")
+
+
 def stop_and_resume(spark: SparkSession, job: DataStreamWriter, failing_table: str) -> None:
     """Let the next batch fail just before it counts in one table, then start the job again."""
     with failing_writes(failing_table), pytest.raises(StreamingQueryException, match=OUTAGE):
@@ -77,6 +83,7 @@ def test_a_delayed_member_row_replaces_nothing(spark, tmp_path, table):
 
     assert rows_of(table.read(), "member_id", "city") == [(1, "new"), (2, None), (3, "untouched")]
     assert null_key_table(table).read().count() == 1
+    assert last_written(spark, table.path) == [(1,), (2,)]
 
 
 def test_copies_of_a_payment_are_dropped_however_late_they_come(spark, tmp_path, payments):
@@ -107,7 +114,7 @@ def test_visit_costs_count_a_replayed_batch_once(spark, visits, table):
 def test_scores_go_on_after_a_stop_between_the_table_and_the_checkpoint(
     spark, visits, payments, table, monkeypatch
 ):
-    write = table.replace
+    write = table.upsert
 
     def write_then_stop(*arguments) -> None:
         write(*arguments)
@@ -116,13 +123,14 @@ def test_scores_go_on_after_a_stop_between_the_table_and_the_checkpoint(
     job = totals.risk_scores(visits.stream, payments.stream, table)
     visits.send(visit(1, 1, is_emergency=1), visit(2, 2))
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match=OUTAGE):
-        outage.setattr(table, "replace", write_then_stop)
+        outage.setattr(table, "upsert", write_then_stop)
         run_available(spark, job)
     run_available(spark, job)
     payments.send(payment(1, 1, days_later(-1), is_international=1))
     run_available(spark, job)
 
     assert rows_of(table.read()) == [(1, 1, 1, 6, LOADED), (2, 1, 0, 0, LOADED)]
+    assert last_written(spark, table.path) == [(1,)]
 
 
 def test_each_member_is_alerted_once_at_its_first_breach(spark, visits, payments, table):
@@ -147,6 +155,7 @@ def test_each_member_is_alerted_once_at_its_first_breach(spark, visits, payments
         (3, LOADED, "spending", 101.0, 0),
         (4, LOADED, "spending", 101.0, 0),
     ]
+    assert last_written(spark, f"{table.path}_state") == [(1,), (2,), (3,)]
 
 
 def test_a_week_closes_by_load_time_and_not_by_a_future_date(spark, tmp_path, payments, table):
