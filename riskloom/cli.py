@@ -18,11 +18,17 @@ from riskloom.plans.build import SourceTestsFailed
 from riskloom.plans.cleaning import clean_raw_zone
 from riskloom.plans.daily import DailyChain
 from riskloom.plans.loading import WAREHOUSE_FORMAT, LoadFailed, load_datasets
-from riskloom.plans.run_log import LOCK_LIFETIME, RunInProgress, RunSuperseded, run_lock
+from riskloom.plans.run_log import (
+    LOCK_LIFETIME,
+    RunInProgress,
+    RunOptionsChanged,
+    RunSuperseded,
+    run_lock,
+)
 from riskloom.session import build_session
 from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.data_folder import DataFolder
-from riskloom.sources.raw_zone import RawZone
+from riskloom.sources.raw_zone import RawZone, UnreadableFiles
 from riskloom.sources.schemas import TRANSACTIONS
 from riskloom.storage.folders import superseded_in
 from riskloom.storage.warehouse import Warehouse
@@ -31,7 +37,14 @@ from riskloom.streaming.live import LIVE_TABLES, LiveTables
 from riskloom.streaming.replay import run_available
 
 # Outcomes that an operator can act on without a stack trace.
-EXPECTED_FAILURES = (LoadFailed, RunInProgress, RunSuperseded, SourceTestsFailed)
+EXPECTED_FAILURES = (
+    LoadFailed,
+    RunInProgress,
+    RunOptionsChanged,
+    RunSuperseded,
+    SourceTestsFailed,
+    UnreadableFiles,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -63,6 +76,9 @@ def _clean(options: argparse.Namespace) -> int:
 
 def _load(options: argparse.Namespace) -> int:
     """Copy Parquet folders into tables, going on past those that fail."""
+    if options.format == WAREHOUSE_FORMAT and "path" not in options.options:
+        print("load failed: this format needs --options with a path", file=sys.stderr)
+        return 1
     results = load_datasets(
         _session(options), options.datasets, options.format, options.options, options.strict
     )
@@ -72,8 +88,8 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _build(options: argparse.Namespace) -> int:
-    """Test the source tables already loaded under ROOT, and build the models from them."""
-    print(f"risk_fact: {_chain(options).rebuild()} rows")
+    """Test the source tables, loaded under ROOT or elsewhere, and build the models from them."""
+    print(f"risk_fact: {_chain(options).rebuild(options.source_schema)} rows")
     return 0
 
 
@@ -197,17 +213,18 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
         job.add_argument("--schema-prefix", default="", help="goes before each schema's name")
         job.add_argument(
-            "--lock-hours", type=_hours, default=LOCK_LIFETIME, help="ignore locks older than this"
+            "--lock-hours", type=_hours, default=LOCK_LIFETIME, help="when an idle lock expires"
         )
     daily.add_argument("--run-id", default=utc_now().date().isoformat(), help="default: today")
+    build.add_argument("--source-schema", help="the catalog schema that holds the three sources")
     clean.add_argument("--environment", default="dev", help="the name to log this run under")
     ingest.add_argument("--to", required=True, help="the root of the stream's own cleaned zone")
     stream.add_argument("--tables", nargs="+", choices=LIVE_TABLES, default=LIVE_TABLES)
 
     load.add_argument("datasets", nargs="+", type=_folder_and_table, metavar="TABLE=FOLDER")
-    load.add_argument("--format", default=WAREHOUSE_FORMAT, help="or any Spark data source")
+    load.add_argument("--format", default=WAREHOUSE_FORMAT, help="or catalog, or a data source")
     load.add_argument(
-        "--options", type=_json_file, required=True, help="a JSON file of the target's options"
+        "--options", type=_json_file, default={}, help="a JSON file of the target's options"
     )
     load.add_argument("--strict", action="store_true", help="change no stored table if one fails")
 

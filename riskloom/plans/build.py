@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.dates import time_literal
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
-from riskloom.operators.columns import constant_rows
+from riskloom.operators.columns import constant_rows, lower_case_columns
 from riskloom.operators.merge import merge_into
 from riskloom.plans import dimensions, marts, staging
 from riskloom.quality.source_tests import run_source_tests
@@ -39,7 +39,9 @@ class Model:
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The rows of a built model."""
         if self.layer == STAGING:
-            return warehouse.spark.table(warehouse.prefix + self.name)
+            spark, lasting = warehouse.spark, warehouse.catalog_name(self.layer, self.name)
+            is_lasting = spark.catalog.tableExists(lasting)
+            return spark.table(lasting if is_lasting else warehouse.prefix + self.name)
         return self.table(warehouse).read()
 
 
@@ -93,31 +95,38 @@ class ModelBuild:
     A full build replaces every table and keeps all visit and transaction rows, repeats too. An
     incremental one merges members, transactions and the fact on their keys and deletes nothing.
     The visit dimension, the profile and the levels are rebuilt from the sources either way.
+
+    A source is the name of a catalog table, whose staging view then stays in the catalog for all
+    sessions, or a DataFrame, whose view can only be a temporary one.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        sources: Mapping[Dataset, DataFrame],
+        sources: Mapping[Dataset, str | DataFrame],
         run_time: datetime,
         incremental: bool = False,
         rules: RiskRules = DEFAULT_RULES,
     ) -> None:
         self.warehouse = warehouse
-        self.sources = sources
+        self._names = {dataset: name for dataset, name in sources.items() if isinstance(name, str)}
+        named = {d: lower_case_columns(warehouse.spark.table(n)) for d, n in self._names.items()}
+        self.sources = {**sources, **named}
         self.run_time = run_time
         self.incremental = incremental
         self.rules = rules
         self._tables = {model: model.table(warehouse) for model in STORED_MODELS}
 
-    def run(self, strict: bool = False) -> BuildReport:
+    def run(self, strict: bool = False, build_unaffected: bool = True) -> BuildReport:
         """Test the sources and build the models; no table changes unless all have been written.
 
-        Failed tests only warn, unless the build is strict. Then the models that depend on a failed
-        source are skipped, the others are built, and ``SourceTestsFailed`` is raised.
+        Failed tests only warn, unless the build is strict. Then ``SourceTestsFailed`` is raised:
+        at once, or with ``build_unaffected`` after building what depends on no failed source.
         """
         failed = self.test_sources()
         blocked = failed if strict else frozenset()
+        if blocked and not build_unaffected:
+            raise SourceTestsFailed(BuildReport(self.warehouse, failed, ()))
         models = tuple(m for m in MODELS if blocked.isdisjoint(s.name for s in m.sources))
         with ExitStack() as publication:
             for table in self._tables.values():
@@ -147,8 +156,12 @@ class ModelBuild:
     def build_levels(self, models: Collection[Model] = MODELS) -> None:
         """The chain from the staging views over the profile to the risk levels."""
         views = staging.staging_views(self.sources, self.rules)
-        for model in VIEWS:
-            if model in models:
+        for model in (model for model in VIEWS if model in models):
+            (dataset,) = model.sources
+            if dataset in self._names:
+                query = staging.view_query(dataset, self._names[dataset], self.rules)
+                self.warehouse.create_view(STAGING, model.name, query)
+            else:
                 views[model.name].createOrReplaceTempView(self.warehouse.prefix + model.name)
         profile = self._tables[MEMBER_PROFILE]
         if MEMBER_PROFILE in models:
@@ -164,10 +177,11 @@ class ModelBuild:
             return
         members, visits, transactions = (self._tables[model].read() for model in DIMENSIONS)
         scores = marts.risk_fact(members, visits, transactions, self.run_time, self.rules)
+        fact = self._tables[RISK_FACT]
         if self.incremental:
-            merge_into(self._tables[RISK_FACT], scores, MEMBERS.key, check_keys=False)
+            merge_into(fact, scores, MEMBERS.key, check_keys=False, keys_from=members)
         else:
-            self._tables[RISK_FACT].replace(scores)
+            fact.replace(scores)
 
     def _update_dimension(self, model: Model) -> None:
         (dataset,) = model.sources

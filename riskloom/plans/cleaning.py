@@ -13,7 +13,8 @@ from riskloom.functions.money import money_sum
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.columns import stack
 from riskloom.operators.dedupe import first_per_key
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import single_pass_join
+from riskloom.plans.run_log import run_lock
 from riskloom.session import in_parallel
 from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.delivery import (
@@ -57,7 +58,7 @@ def clean_visits(
         .select("*", *cost_columns(rules), time_literal(run_time).alias("load_time"))
     )
     attributes = members.select("member_id", *VISIT_ENRICHMENT)
-    enriched = lookup_join(visits, attributes, ["member_id"], "left")
+    enriched = single_pass_join(visits, attributes, ["member_id"], "left")
     return enriched.select("*", *year_and_month("visit_date"))
 
 
@@ -114,9 +115,14 @@ class CleaningJob:
 def clean_raw_zone(
     spark: SparkSession, root: str, environment: str, rules: RiskRules = DEFAULT_RULES
 ) -> dict[str, int]:
-    """Clean the CSV files under ``<root>/raw`` into ``<root>/cleaned``; return the row counts."""
+    """Clean the CSV files under ``<root>/raw`` into ``<root>/cleaned``; return the row counts.
+
+    This takes the root's lock, since a daily run replaces the same folders.
+    """
     log.info("cleaning the raw zone under %s for environment %s", root, environment)
-    return CleaningJob(RawZone(spark, root).read, CleanedZone(spark, root), utc_now(), rules).run()
+    job = CleaningJob(RawZone(spark, root).read, CleanedZone(spark, root), utc_now(), rules)
+    with run_lock(spark, root):
+        return job.run()
 
 
 def describe_cleaned_zone(zone: CleanedZone) -> DataFrame:

@@ -1,15 +1,15 @@
 """The daily chain: clean a delivery, load it, test it and build the models."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from riskloom.functions.dates import utc_now
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
-from riskloom.operators.columns import lower_case_columns
-from riskloom.operators.merge import high_water_mark
+from riskloom.operators.merge import stored_mark
 from riskloom.plans.build import DIMENSIONS, RISK_FACT, ModelBuild
 from riskloom.plans.cleaning import CleaningJob
 from riskloom.plans.dimensions import SOURCE_TIME
@@ -18,7 +18,7 @@ from riskloom.plans.run_log import LOCK_LIFETIME, RunLog, StageRecord, run_lock
 from riskloom.sources.cleaned_zone import CleanedZone
 from riskloom.sources.delivery import Delivery
 from riskloom.sources.raw_zone import RawZone
-from riskloom.sources.schemas import DATASETS, Dataset
+from riskloom.sources.schemas import DATASETS
 from riskloom.storage.warehouse import STAGING, Warehouse
 
 
@@ -27,7 +27,8 @@ class DailyChain:
     """The chain over one storage root, which holds ``raw``, ``cleaned`` and ``warehouse``.
 
     On an empty warehouse, or with ``full_refresh``, the models are built in full; otherwise the
-    delivery is merged into them. With ``strict``, a failed source test fails the build stage.
+    delivery is merged into them. With ``strict``, a failed source test fails the build stage
+    before any model has changed.
     """
 
     spark: SparkSession
@@ -48,7 +49,8 @@ class DailyChain:
 
         A failed stage ends the attempt with its error. Calling this again with the same ``run_id``
         resumes at that stage and leaves the output of the finished ones as it is. That is refused
-        once a later run has started, because that run replaces this one's cleaned datasets.
+        once a later run has started, because that run replaces this one's cleaned datasets, and
+        if an option differs that a finished stage depended on.
         """
         with run_lock(self.spark, self.root, self.lock_lifetime):
             run_log = RunLog(self.spark, self.root, run_id)
@@ -56,20 +58,29 @@ class DailyChain:
             zone = CleanedZone(self.spark, self.root)
             delivery = delivery or RawZone(self.spark, self.root).read
             cleaning = CleaningJob(delivery, zone, run_time, self.rules)
-            return run_log.attempt(
-                {
-                    "clean_members": cleaning.members,
-                    "clean_visits": cleaning.visits,
-                    "clean_transactions": cleaning.transactions,
-                    "load": partial(self._load, zone),
-                    "build": partial(self._build, run_time),
-                }
-            )
-
-    def rebuild(self) -> int:
-        """Only test and build, from the source tables as loaded; return the fact's row count."""
+            stages = {
+                "clean_members": cleaning.members,
+                "clean_visits": cleaning.visits,
+                "clean_transactions": cleaning.transactions,
+                "load": partial(self._load, zone),
+                "build": partial(self._build, run_time),
+            }
+            return run_log.attempt(stages, self._stage_options())
+
+    def rebuild(self, source_schema: str | None = None) -> int:
+        """Only test and build; return the fact's row count.
+
+        The sources are those last loaded under the root, or else the tables ``members``, ``visits``
+        and ``transactions`` of a schema in the catalog, whoever loaded them.
+        """
         with run_lock(self.spark, self.root, self.lock_lifetime):
-            return self._build(utc_now())
+            return self._build(utc_now(), source_schema)
+
+    def _stage_options(self) -> dict[str, str]:
+        rules = asdict(self.rules)
+        modes = {name: getattr(self, name) for name in ("strict", "full_refresh", "schema_prefix")}
+        options = {"clean_visits": rules, "clean_transactions": rules, "build": modes | rules}
+        return {stage: json.dumps(values) for stage, values in options.items()}
 
     def _next_load_time(self) -> datetime:
         """Now, or just after the newest stored row if the clock is behind it.
@@ -77,24 +88,29 @@ class DailyChain:
         A delivery stamped at or below a high-water mark would be skipped without notice.
         """
         tables = [model.table(self.warehouse) for model in DIMENSIONS]
-        marks = [high_water_mark(table.read(), SOURCE_TIME) for table in tables if table.exists()]
+        marks = [stored_mark(table, SOURCE_TIME) for table in tables if table.exists()]
         return max([utc_now(), *(mark + timedelta(microseconds=1) for mark in marks)])
 
-    def _sources(self) -> dict[Dataset, DataFrame]:
-        tables = {dataset: self.warehouse.table(STAGING, dataset.table) for dataset in DATASETS}
-        return {dataset: lower_case_columns(table.read()) for dataset, table in tables.items()}
+    def _register_sources(self) -> None:
+        for dataset in DATASETS:
+            self.warehouse.register(STAGING, dataset.table)
 
     def _load(self, zone: CleanedZone) -> int:
         datasets = [(zone.folder(dataset), dataset.table) for dataset in DATASETS]
         target = {"path": self.warehouse.folder(STAGING)}
         load_datasets(self.spark, datasets, WAREHOUSE_FORMAT, target, strict=True)
-        for dataset in DATASETS:
-            self.warehouse.register(STAGING, dataset.table)
-        return sum(rows.count() for rows in self._sources().values())
-
-    def _build(self, run_time: datetime) -> int:
+        self._register_sources()
+        return sum(self.warehouse.table(STAGING, dataset.table).count() for dataset in DATASETS)
+
+    def _build(self, run_time: datetime, source_schema: str | None = None) -> int:
+        if source_schema:
+            names = {dataset: f"{source_schema}.{dataset.name}" for dataset in DATASETS}
+        else:
+            # This session's catalog may not be the one that the load registered them in.
+            self._register_sources()
+            names = {d: self.warehouse.catalog_name(STAGING, d.table) for d in DATASETS}
         fact = RISK_FACT.table(self.warehouse)
         incremental = fact.exists() and not self.full_refresh
-        build = ModelBuild(self.warehouse, self._sources(), run_time, incremental, self.rules)
-        build.run(self.strict)
-        return fact.read().count()
+        build = ModelBuild(self.warehouse, names, run_time, incremental, self.rules)
+        build.run(self.strict, build_unaffected=False)
+        return fact.count()

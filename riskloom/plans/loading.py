@@ -5,6 +5,7 @@ import re
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from riskloom.storage.table import StoredTable
 log = logging.getLogger(__name__)
 
 WAREHOUSE_FORMAT = "warehouse"
+CATALOG_FORMAT = "catalog"
 FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json", "xml")
 
 REPORT_SCHEMA = (
@@ -56,7 +58,8 @@ def load_datasets(
     """Overwrite a table from each ``(folder, table)`` pair in turn, going on past those that fail.
 
     With the format ``warehouse`` the targets are stored tables under the option ``path``, and with
-    a file format they are plain folders there. A failed write leaves the old table in both cases.
+    a file format they are plain folders there. With ``catalog`` they are tables of the session's
+    catalog, such as ``stg.members``. A failed write leaves the old table in all three cases.
     Any other format names a Spark data source, which does its own overwriting. It gets the options,
     and the table's name as a subfolder of ``path`` or, without a path, as ``dbtable``.
 
@@ -75,6 +78,8 @@ def load_datasets(
             rows = normalize_columns(spark.read.parquet(folder))
             if stored:
                 stored[table].replace(rows)
+            elif target_format == CATALOG_FORMAT:
+                _replace_catalog_table(rows, table, target_options)
             else:
                 _export(rows, table, target_format, target_options)
         except Exception as error:
@@ -93,6 +98,15 @@ def load_datasets(
     return results
 
 
+def _replace_catalog_table(rows: DataFrame, table: str, options: Mapping[str, str]) -> None:
+    """Write under another name and then swap; the old table stays as ``<table>_superseded_*``."""
+    spark, suffix = rows.sparkSession, uuid4().hex[:12]
+    rows.write.options(**options).saveAsTable(f"{table}_draft_{suffix}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_superseded_{suffix}")
+    spark.sql(f"ALTER TABLE {table}_draft_{suffix} RENAME TO {table}")
+
+
 def _export(rows: DataFrame, table: str, target_format: str, options: Mapping[str, str]) -> None:
     writer = rows.write.format(target_format).options(**options)
     if "path" not in options:

@@ -3,7 +3,6 @@
 import logging
 import posixpath
 import re
-import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -19,8 +18,10 @@ DONE, REUSED, FAILED, NOT_RUN = "done", "reused", "failed", "not_run"
 
 START_FILE = "started-%Y%m%dT%H%M%S.%f.json"
 
-# A lock older than this is taken for the leftover of a killed process.
-LOCK_LIFETIME = timedelta(hours=24)
+# A live run renews its lock this often. One that has not been renewed for the lifetime is taken
+# for the leftover of a killed process.
+LOCK_RENEWAL = timedelta(minutes=1)
+LOCK_LIFETIME = timedelta(hours=1)
 
 
 class RunInProgress(RuntimeError):
@@ -31,17 +32,27 @@ class RunSuperseded(RuntimeError):
     """An unfinished run can't be resumed, because a later run has started."""
 
 
+class RunOptionsChanged(RuntimeError):
+    """A run can't be resumed, because a finished stage of it had other options."""
+
+
 @contextmanager
-def run_lock(spark: SparkSession, root: str, lifetime: timedelta = LOCK_LIFETIME) -> Iterator[None]:
-    """Allow one run at a time under a storage root.
+def run_lock(
+    spark: SparkSession,
+    root: str,
+    lifetime: timedelta = LOCK_LIFETIME,
+    renewal: timedelta = LOCK_RENEWAL,
+) -> Iterator[None]:
+    """Allow one run at a time under a storage root, however long it takes.
 
     Each run announces itself with a file before it looks for others. Two runs that start together
     may both back off, but they never both go on, and no atomic file creation is needed.
     """
-    files, folder, now = Files(spark), f"{root}/locks", time.time()
-    with files.marker(folder, label=str(int(now))) as own:
-        for name in files.find(folder, "[0-9]*"):
-            if name != own and now - int(name.partition("-")[0]) < lifetime.total_seconds():
+    files, folder = Files(spark), f"{root}/locks"
+    with files.marker(folder, renewal.total_seconds()) as own:
+        renewed = files.modification_times(folder)
+        for name, moment in renewed.items():
+            if name != own and max(renewed[own] - moment, 0) < lifetime.total_seconds():
                 raise RunInProgress(f"another run holds {folder}/{name}")
         yield
 
@@ -55,6 +66,7 @@ class StageRecord:
     status: str
     row_count: int | None = None
     error: str | None = None
+    options: str | None = None
 
 
 class RunLog:
@@ -93,12 +105,20 @@ class RunLog:
         schema = "attempt int, stage string, status string, row_count bigint, error string"
         return self._spark.read.schema(schema).json(f"{self._folder}/stages")
 
-    def attempt(self, stages: Mapping[str, Callable[[], int]]) -> list[StageRecord]:
+    def attempt(
+        self, stages: Mapping[str, Callable[[], int]], options: Mapping[str, str] | None = None
+    ) -> list[StageRecord]:
         """Run, in order, the stages that no earlier attempt finished.
 
         The first failure is logged and raised, without retry, and no later stage starts.
+        ``options`` describes what each stage's output depends on, and must not have changed for a
+        finished one.
         """
-        earlier = self.records()
+        earlier, options = self.records(), options or {}
+        for record in earlier:
+            if record.status == DONE and record.options not in (None, options.get(record.stage)):
+                done = f"{record.stage} of {self._folder} was done with {record.options}"
+                raise RunOptionsChanged(f"{done}; use another run id for other options")
         number = 1 + max((record.attempt for record in earlier), default=0)
         finished = {record.stage: record.row_count for record in earlier if record.status == DONE}
         is_latest = self.run_time() == self._latest_start(self._all_runs, "*/started-*")
@@ -113,7 +133,7 @@ class RunLog:
                 record = StageRecord(number, stage, REUSED, finished[stage])
             else:
                 try:
-                    record = StageRecord(number, stage, DONE, run())
+                    record = StageRecord(number, stage, DONE, run(), options=options.get(stage))
                 except Exception as error:
                     record, failure = StageRecord(number, stage, FAILED, error=str(error)), error
             path = f"{self._folder}/stages/{number:04d}-{position:02d}-{stage}.json"

@@ -59,3 +59,29 @@ def staging_views(
         "stg_visits": stg_visits(sources[VISITS], rules),
         "stg_transactions": stg_transactions(sources[TRANSACTIONS], rules),
     }
+
+
+def view_query(dataset: Dataset, source: str, rules: RiskRules = DEFAULT_RULES) -> str:
+    """A dataset's view of a named table as SQL, the only form in which a catalog can keep it."""
+    if dataset == MEMBERS:
+        attributes = ", ".join(MEMBER_ATTRIBUTES)
+        order = ", ".join(["load_time DESC", *(f"{name} NULLS LAST" for name in MEMBER_ATTRIBUTES)])
+        return f"""
+            SELECT member_id, {attributes}, load_time
+            FROM (
+                SELECT member_id, {attributes}, load_time,
+                    row_number() OVER (PARTITION BY member_id ORDER BY {order}) AS position
+                FROM {source}
+                WHERE member_id IS NOT NULL
+            )
+            WHERE position = 1"""
+    if dataset == VISITS:
+        return f"""
+            SELECT visit_id, member_id, string(visit_date) AS visit_date, diagnosis, billed_amt,
+                paid_amt, provider, is_emergency, claim_status, billed_amt - paid_amt AS bill_gap,
+                if(billed_amt >= {float(rules.high_cost_bill)}D, 1, 0) AS is_high_cost, load_time
+            FROM {source}"""
+    return f"""
+        SELECT {", ".join(TRANSACTIONS.raw_columns)},
+            if(amount >= {float(rules.large_payment)}D, 1, 0) AS is_large_txn, load_time
+        FROM {source}"""

@@ -30,10 +30,11 @@ def test_daily_scores_a_delivery_under_other_rules(spark, tmp_path, capsys):
     assert rows_of(fact, "name", "risk_score") == [("Ann Lee", 14), ("Bo Ray", 30)]
 
 
-def test_a_locked_root_fails_with_a_message(spark, tmp_path, capsys):
+@pytest.mark.parametrize("command", ["daily", "clean", "build"])
+def test_a_locked_root_fails_with_a_message(spark, tmp_path, capsys, command):
     with run_lock(spark, str(tmp_path)):
-        assert main(["daily", str(tmp_path)]) == 1
-    assert "daily failed: another run holds" in capsys.readouterr().err
+        assert main([command, str(tmp_path)]) == 1
+    assert f"{command} failed: another run holds" in capsys.readouterr().err
 
 
 def test_clean_and_load_report_each_dataset(tmp_path, capsys):

@@ -1,5 +1,6 @@
 """The daily chain from CSV files to scores: next days, failures, restarts and the lock."""
 
+import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -7,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from riskloom.plans import build
+from riskloom import DataFolder, RiskRules
+from riskloom.plans import build, staging
 from riskloom.plans.daily import DailyChain
-from riskloom.plans.run_log import RunInProgress, RunLog, RunSuperseded, run_lock
-from riskloom.storage.warehouse import AUDIT, private_prefix
+from riskloom.plans.run_log import RunInProgress, RunLog, RunOptionsChanged, RunSuperseded, run_lock
+from riskloom.storage.warehouse import AUDIT, STAGING, Warehouse, private_prefix
 from tests.deliveries import FLAWED, MONDAY, MONDAY_SCORES, TUESDAY, TUESDAY_SCORES
 from tests.tables import LOADED, OUTAGE, failing_writes, rows_of, write_files
 
@@ -46,6 +48,9 @@ def test_the_next_day_is_merged_and_a_stopped_build_publishes_nothing(chain, tmp
     assert scores(chain) == TUESDAY_SCORES
     payments = build.DIM_TRANSACTIONS.read(chain.warehouse)
     assert rows_of(payments, "txn_id", "member_id", "month") == [(100, 3, 3), (101, 2, 3)]
+    named, prefix = chain.spark.newSession().table, chain.schema_prefix
+    assert rows_of(named(f"{prefix}core.dim_transactions"), *payments.columns) == rows_of(payments)
+    assert rows_of(named(f"{prefix}stg.stg_members"), "member_id") == [(1,), (3,)]
 
     replace(chain, full_refresh=True).rebuild()
     assert scores(chain) == [(1, 4), (3, 3)]
@@ -69,21 +74,53 @@ def test_a_restart_resumes_at_the_failed_stage_and_rewrites_nothing(chain, tmp_p
     assert statuses(chain, "monday", 3) == ["reused"] * 5
     assert finished < cleaned_files()
     assert scores(chain) == MONDAY_SCORES
+    for option in ({"full_refresh": True}, {"rules": RiskRules(emergency_points=9)}):
+        with pytest.raises(RunOptionsChanged):
+            replace(chain, **option).run("monday")
 
 
-def test_a_strict_run_skips_what_depends_on_a_failed_source(chain, tmp_path):
+def test_a_strict_run_that_fails_a_source_test_changes_no_model(chain, tmp_path):
+    def model_files() -> set[Path]:
+        return {*tmp_path.glob("warehouse/CORE/**/*"), *tmp_path.glob("warehouse/MART/**/*")}
+
+    write_files(tmp_path, MONDAY)
+    chain.run("monday")
+    on_monday = model_files()
     write_files(tmp_path, FLAWED)
-    with pytest.raises(build.SourceTestsFailed, match="visits") as failure:
-        replace(chain, strict=True).run("monday")
+    with pytest.raises(build.SourceTestsFailed, match="visits"):
+        replace(chain, strict=True).run("tuesday")
 
-    built = {model.name for model in failure.value.report.built}
-    assert built == {"stg_members", "stg_transactions", "dim_members", "dim_transactions"}
-    assert not (tmp_path / "warehouse/MART").exists()
+    assert model_files() == on_monday
+    assert scores(chain) == MONDAY_SCORES
     failed = chain.warehouse.table(AUDIT, "source_tests").read().where("status = 'fail'")
     assert rows_of(failed, "dataset", "column_name", "failures") == [("visits", "visit_id", 1)]
 
-    chain.run("monday")
-    assert scores(chain) == [(1, 4)]
+    chain.run("tuesday")
+    assert scores(chain) == [(1, 9), (2, 3)]
+
+
+def test_models_and_lasting_views_are_built_from_tables_loaded_elsewhere(chain, awkward_tables):
+    spark, rules = chain.spark, RiskRules(high_cost_bill=100, large_payment=2500)
+    elsewhere = Warehouse(spark, f"{chain.root}/elsewhere", private_prefix())
+    elsewhere.create_schema(STAGING)
+    sources = DataFolder(spark, awkward_tables).loads
+    for dataset, rows in sources.items():
+        rows.write.saveAsTable(elsewhere.catalog_name(STAGING, dataset.name))
+
+    assert replace(chain, rules=rules).rebuild(f"{elsewhere.prefix}stg") == 49
+    for name, expected in staging.staging_views(sources, rules).items():
+        view = spark.newSession().table(f"{chain.schema_prefix}stg.{name}")
+        assert (view.dtypes, rows_of(view)) == (expected.dtypes, rows_of(expected))
+
+
+def test_a_live_run_keeps_its_lock_past_the_lifetime_and_a_dead_one_does_not(spark, tmp_path):
+    root, lifetime = write_files(tmp_path, {"locks/killed": ""}), timedelta(seconds=4)
+    with run_lock(spark, root, timedelta(0), renewal=lifetime / 40):
+        time.sleep(4.5)
+        with pytest.raises(RunInProgress), run_lock(spark, root, lifetime):
+            pass
+    with run_lock(spark, root, lifetime):
+        pass
 
 
 def test_one_run_at_a_time_unless_the_lock_is_stale(spark, chain, tmp_path):

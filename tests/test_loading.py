@@ -1,10 +1,15 @@
 """The load job: what happens to each table when some datasets can't be loaded."""
 
+import json
+from pathlib import Path
+
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from riskloom.plans.loading import WAREHOUSE_FORMAT, LoadFailed, load_datasets
+from riskloom.plans.loading import CATALOG_FORMAT, WAREHOUSE_FORMAT, LoadFailed, load_datasets
 from riskloom.storage.table import StoredTable
-from tests.tables import frame, rows_of
+from riskloom.storage.warehouse import private_prefix
+from tests.tables import OUTAGE, frame, rows_of
 
 OLD, NEW = [(0,)], [(1, 2025)]
 
@@ -51,3 +56,46 @@ def test_any_spark_format_can_be_the_target_and_is_overwritten(spark, tmp_path,
         load_datasets(spark, datasets, "csv", {"path": f"{tmp_path}/export", "header": "true"})
     (exported,) = tmp_path.glob("export/PRESENT/*.csv")
     assert exported.read_text() == "VISIT_ID,YEAR\n1,2025\n"
+
+
+def test_a_catalog_table_is_replaced_by_name_unless_the_write_fails(spark, datasets):
+    (_, (folder, _)), table = datasets, f"default.{private_prefix()}visits"
+    spark.range(1).write.saveAsTable(table)
+    fails_in_tasks = {"parquet.block.size": "not a number"}
+    with pytest.raises(LoadFailed):
+        load_datasets(spark, [(folder, table)], CATALOG_FORMAT, fails_in_tasks, strict=True)
+    assert rows_of(spark.newSession().table(table)) == OLD
+
+    load_datasets(spark, [(folder, table)], CATALOG_FORMAT, {}, strict=True)
+    assert rows_of(spark.newSession().table(table), "VISIT_ID", "YEAR") == NEW
+
+
+def test_a_connector_gets_each_table_by_name_or_path_and_may_fail_on_one(spark, tmp_path, datasets):
+    class Writer(DataSourceWriter):
+        def __init__(self, target: Path, overwrite: bool) -> None:
+            self.target, self.overwrite = target, overwrite
+
+        def write(self, rows) -> WriterCommitMessage:
+            if self.target.name == "LOCKED":
+                raise OSError(OUTAGE)
+            message = WriterCommitMessage()
+            message.rows = list(map(tuple, rows))
+            return message
+
+        def commit(self, messages) -> None:
+            rows = [row for message in messages for row in message.rows]
+            self.target.write_text(json.dumps([self.overwrite, rows]))
+
+    class Connector(DataSource):
+        def writer(self, schema, overwrite: bool) -> Writer:
+            target = self.options.get("path") or f"{self.options['home']}/{self.options['dbtable']}"
+            return Writer(Path(target), overwrite)
+
+    spark.dataSource.register(Connector)
+    _, (folder, _) = datasets
+    for option, tables in (("home", ["LOCKED", "BY_NAME"]), ("path", ["BY_PATH"])):
+        targets = [(folder, table) for table in tables]
+        *failed, loaded = load_datasets(spark, targets, "Connector", {option: str(tmp_path)})
+        assert all(OUTAGE in str(result.error) for result in failed)
+        assert json.loads((tmp_path / loaded.table).read_text()) == [True, [[1, 2025]]]
+    assert not (tmp_path / "LOCKED").exists()

@@ -7,7 +7,7 @@ import pytest
 from riskloom import DataFolder
 from riskloom.analytics import queries as analytics
 from riskloom.plans import cleaning, marts
-from riskloom.sources.schemas import TRANSACTIONS
+from riskloom.sources.schemas import TRANSACTIONS, VISITS
 from tests.tables import LOADED, plan_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -33,6 +33,12 @@ def test_cleaning_transactions_is_one_pass_without_a_shuffle(data):
     assert (len(columns_read(plan)), shuffles(plan)) == (1, 0)
 
 
+def test_cleaning_visits_reads_the_raw_rows_once(data, event_log):
+    with event_log.scans() as scans:
+        cleaning.clean_visits(data.raw(VISITS), data.member_loads, LOADED).toArrow()
+    assert sum("raw_visits" in scan for scan in scans) == 1
+
+
 def test_the_fact_shuffles_each_source_once_and_reads_only_what_it_scores(data):
     plan = plan_of(marts.risk_fact(data.members, data.visit_loads, data.txn_loads, LOADED))
     assert shuffles(plan) == 3
