@@ -124,32 +124,6 @@ def split_payments(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Dat
     )
 
 
-def uncovered_refunds(payments: DataFrame) -> DataFrame:
-    """The days on which a merchant refunds more than the member's earlier payments to it cover.
-
-    ``balance`` is all that the member has paid the merchant through that day, less all refunds.
-    The window holds one row per day, however many payments a pooled account makes.
-    """
-    cents = to_cents("amount")
-    daily = (
-        payments.where(F.col("merchant").isNotNull() & (F.col("amount") != 0))
-        .groupBy("member_id", "merchant", "txn_date")
-        .agg(F.sum(cents).alias("net"), F.sum(F.when(cents < 0, -cents)).alias("refunded"))
-    )
-    so_far = Window.partitionBy("member_id", "merchant").orderBy("txn_date")
-    return (
-        daily.withColumn("balance", F.sum("net").over(so_far))
-        .where((F.col("refunded") > 0) & (F.col("balance") < 0))
-        .withColumn("uncovered", F.least("refunded", -F.col("balance")))
-        .select(
-            "member_id",
-            "merchant",
-            "txn_date",
-            *[from_cents(name).alias(name) for name in ("refunded", "balance", "uncovered")],
-        )
-    )
-
-
 def fraud_labels(reviews: DataFrame) -> DataFrame:
     """Each reviewed ``txn_id`` with its latest verdict as ``label``; fraud wins a tie."""
     verdicts = reviews.where(F.col("is_fraud").isNotNull())

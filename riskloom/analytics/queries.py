@@ -10,6 +10,7 @@ from riskloom.analytics import (
     fraud,
     identity,
     membership,
+    refunds,
     reserves,
     risk,
     sketches,
@@ -30,6 +31,12 @@ def risk_score_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.exact_scores(data.member_ids, data.visit_loads, data.txn_loads)
 
 
+def risk_score_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every rise and fall of a member's score by new, corrected and reassigned events."""
+    data = DataFolder(spark, data_dir)
+    return risk.score_ledger(data.visit_loads, data.txn_loads)
+
+
 def risk_score_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each member's risk score month by month over a trailing year, to see risk rising."""
     return risk.trailing_scores(DataFolder(spark, data_dir).events)
@@ -214,8 +221,14 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find refunds that exceed all that the member has paid to the same merchant."""
-    return fraud.uncovered_refunds(DataFolder(spark, data_dir).payments(through="merchant"))
+    """Rank the refunds that exceed all that the member has paid to the same merchant."""
+    return refunds.uncovered_refunds(DataFolder(spark, data_dir).payments(through="merchant"))
+
+
+def refund_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find registered refunds that the payment they name can't account for, and say why."""
+    data = DataFolder(spark, data_dir)
+    return refunds.refund_exceptions(data.refund_loads, data.payments(through="amount"))
 
 
 def flag_precision(spark: SparkSession, data_dir: str) -> DataFrame:

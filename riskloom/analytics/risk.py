@@ -2,14 +2,14 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.basic import or_zero
 from riskloom.functions.dates import month_number, month_start
 from riskloom.functions.money import rounded_total
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
-from riskloom.operators.dedupe import latest_per_key, top_per_key
+from riskloom.operators.dedupe import first_per_key, latest_per_key, top_per_key
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ranking import cumulate_counts, median, value_distribution
 from riskloom.sources.events import is_visit, member_events
@@ -60,6 +60,52 @@ def exact_scores(
     )
 
 
+def score_ledger(
+    visits: DataFrame, transactions: DataFrame, rules: RiskRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each load that moves a member's points, by cause, with the ``risk_score`` after it.
+
+    Every visit row counts. A payment has one version per load that carries it: the first is new,
+    a later one corrects the points, and one that names another member moves them there. The number
+    of loads bounds both windows.
+    """
+    causes = ["visit_points", "new_txn_points", "corrected_points", "moved_points"]
+    keyed = transactions.where(F.col("txn_id").isNotNull())
+    before = F.lag(F.struct("member_id", "points")).over(
+        Window.partitionBy("txn_id").orderBy("load_time")
+    )
+    versions = (
+        first_per_key(keyed, ["txn_id", "load_time"])
+        .withColumn("points", rules.payment_points())
+        .select("member_id", "load_time", "points", before.alias("before"))
+    )
+
+    member, points, before = F.col("member_id"), F.col("points"), F.col("before")
+
+    def entry(cause: str, holder: Column, change: Column) -> Column:
+        fields = "struct<member_id: bigint, cause: string, points: bigint>"
+        return F.struct(holder, F.lit(cause), change).cast(fields)
+
+    sides = (member, points), (before.member_id, -before.points)
+    moves = [entry("moved_points", *side) for side in sides]
+    entries = (
+        F.when(before.isNull(), F.array(entry("new_txn_points", member, points)))
+        .when(before.member_id != member, F.array(*moves))
+        .otherwise(F.array(entry("corrected_points", member, points - before.points)))
+    )
+    visited = F.array(entry("visit_points", member, rules.visit_points()))
+    so_far = Window.partitionBy("member_id").orderBy("load_time")
+    return (
+        versions.select("load_time", F.inline(entries))
+        .union(visits.select("load_time", F.inline(visited)))
+        .where(points != 0)
+        .groupBy("member_id", "load_time")
+        .agg(*[or_zero(F.sum(F.when(F.col("cause") == c, points))).alias(c) for c in causes])
+        .where(" OR ".join(f"{cause} != 0" for cause in causes))
+        .withColumn("risk_score", F.sum(sum(map(F.col, causes))).over(so_far))
+    )
+
+
 def trailing_scores(events: DataFrame, months: int = 12) -> DataFrame:
     """Each member's points per active month, over the trailing calendar months, and in all."""
     monthly = events.groupBy("member_id", month_start("day").alias("month_start")).agg(

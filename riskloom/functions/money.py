@@ -2,7 +2,8 @@
 
 Amounts are doubles, and adding them directly gives different last digits from run to run, which
 is enough to move a total across a threshold. Whole numbers of cents add up exactly as doubles (up
-to 2**53 cents) at the speed of a plain sum, and unlike integers or decimals they never overflow.
+to 2**53 cents) at the speed of a plain sum, and unlike integers or decimals they raise no
+error on extreme amounts. Only beyond about 1e306 do they become infinite.
 """
 
 from pyspark.sql import Column
@@ -13,7 +14,8 @@ from riskloom.functions.basic import ColumnOrName, as_column, or_zero
 
 def to_cents(amount: ColumnOrName) -> Column:
     """The amount in cents: exactly whole for whole cents, else kept to four more digits."""
-    return F.rint(as_column(amount) * 1e6) / 1e4
+    amount = as_column(amount)
+    return F.when(F.abs(amount) < 1e300, F.rint(amount * 1e6) / 1e4).otherwise(amount * 100.0)
 
 
 def from_cents(cents: ColumnOrName) -> Column:

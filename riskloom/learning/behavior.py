@@ -23,6 +23,8 @@ from riskloom.storage.scratch import materialize
 RECENT_DAYS = 7
 # A change of pace must be this many times the usual pace, however significant it is.
 MIN_PACE_RATIO = 2
+# After a longer silence a member's pace is learned anew, so a stray date can't dilute it.
+MAX_IDLE_DAYS = 365
 # The number of own steps that weigh as much as the peers' habits.
 PEER_WEIGHT = 5
 # Keeps a kind of event with nearly constant amounts from alerting on a few cents.
@@ -109,7 +111,10 @@ def _judge(steps: DataFrame) -> DataFrame:
     def count(*alike: str) -> Column:
         return F.count("*").over(earlier(*alike))
 
-    by_day = Window.partitionBy("member_id").orderBy("day")
+    idle_days = F.col("day") - F.lag("day").over(in_order())
+    spell = F.count_if(F.col("idle_days") > MAX_IDLE_DAYS).over(in_order())
+    steps = steps.withColumn("idle_days", idle_days).withColumn("spell", spell)
+    by_day = Window.partitionBy("member_id", "spell").orderBy("day")
     before_recent = by_day.rangeBetween(Window.unboundedPreceding, -RECENT_DAYS)
     past_events = or_zero(F.sum("events").over(before_recent))
     timeline = steps.withColumns(

@@ -42,6 +42,8 @@ HIGH_COST_FEATURES = Features(
     ),
     categories=("gender", "income_bracket"),
 )
+# Counts over a period of fixed length mean the same when the model learns and when it scores.
+HIGH_COST_LOOKBACK = timedelta(days=365)
 
 
 def _size(amount: str) -> Column:
@@ -111,11 +113,12 @@ def high_cost_features(
     transactions: DataFrame,
     moment: datetime,
     rules: RiskRules = DEFAULT_RULES,
+    lookback: timedelta = HIGH_COST_LOOKBACK,
 ) -> DataFrame:
-    """The members known at a moment, with ``HIGH_COST_FEATURES`` from the year before it."""
+    """The members known at a moment, with ``HIGH_COST_FEATURES`` from the loads in ``lookback``."""
     loaded = F.col("load_time")
     known = loaded < time_literal(moment)
-    recent = known & (loaded >= time_literal(moment - timedelta(days=365)))
+    recent = known & (loaded >= time_literal(moment - lookback))
     bill = F.greatest("billed_amt", F.lit(0.0)) / 1000
     care = (
         visits.where(recent)

@@ -8,7 +8,9 @@ WITH loaded AS (
     GROUP BY 1, 2
 ), calendar AS (
     SELECT dataset,
-        unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+        unnest(
+            generate_series(min(load_date), (SELECT max(load_date) FROM loaded), INTERVAL 1 DAY)
+        )::DATE AS load_date
     FROM loaded
     GROUP BY dataset
 ), compared AS (

@@ -1,6 +1,7 @@
 """Audits of a load history: keys, references, merges, delays and shifting amounts."""
 
 from collections.abc import Mapping
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -103,20 +104,30 @@ def audit_merges(loads: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
-def load_volumes(loads: Mapping[Dataset, DataFrame], days: int = 28, ratio: int = 3) -> DataFrame:
-    """Each dataset's rows on every day from its first load to its last, against the usual number.
+def load_volumes(
+    loads: Mapping[Dataset, DataFrame],
+    reporting_day: date | None = None,
+    days: int = 28,
+    ratio: int = 3,
+) -> DataFrame:
+    """Each dataset's rows on every day from its first load on, against the usual number.
 
-    ``usual_rows`` is the median of the loads in the days before. A day is ``missing``, ``low`` or
-    ``high`` by more than the ratio, or ``ok``. The windows see one row per calendar day.
+    Every calendar runs through ``reporting_day``, by default that of the latest load of any
+    dataset, so a feed that has stopped shows. ``usual_rows`` is the median of the loads in the days
+    before. A day is ``missing``, ``low`` or ``high`` by more than the ratio, or ``ok``. The windows
+    see one row per calendar day.
     """
     times = {dataset.name: rows.select("load_time") for dataset, rows in loads.items()}
     in_time = Window.partitionBy("dataset").orderBy("day")
     day, rows, usual = F.col("day"), F.col("row_count"), F.col("usual_rows")
+    latest_load = F.max("day").over(Window.partitionBy())
     loaded = (
         stack(times, "dataset")
         .groupBy("dataset", F.unix_date(day_of("load_time")).alias("day"))
         .count()
-        .withColumn("until", F.coalesce(F.lead("day").over(in_time) - 1, day))
+        .withColumn("last_day", F.unix_date(F.lit(reporting_day)) if reporting_day else latest_load)
+        .where(day <= F.col("last_day"))
+        .withColumn("until", F.coalesce(F.lead("day").over(in_time) - 1, "last_day"))
     )
     calendar = loaded.withColumn("each_day", F.explode(F.sequence(day, "until"))).select(
         "dataset",

@@ -9,6 +9,9 @@ from riskloom.sources.events import member_events
 from riskloom.sources.raw_zone import MAX_FILE_AGE
 from riskloom.sources.schemas import MEMBERS, TABLE_SCHEMAS, TRANSACTIONS, VISITS, Dataset
 
+# A stream works off a backlog in batches of about this size.
+BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -21,9 +24,11 @@ class DataFolder:
         """A table under its fixed schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
 
-    def stream(self, table: str) -> DataFrame:
-        """The files that arrive in a table's directory, as a stream."""
+    def stream(self, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """The files that arrive in a table's directory, as a stream; None lets a batch take all."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.option("maxFileAge", MAX_FILE_AGE).parquet(f"{self.path}/{table}.parquet")
 
     def raw(self, dataset: Dataset) -> DataFrame:
@@ -55,6 +60,11 @@ class DataFolder:
         """Fraud verdicts on some of the payments."""
         return self.read("fraud_reviews")
 
+    @property
+    def refund_loads(self) -> DataFrame:
+        """Every row of the merchants' refund register, repeats and corrections included."""
+        return self.read("refund_loads")
+
     @property
     def loads(self) -> dict[Dataset, DataFrame]:
         """The three load histories, as the sources of a model build."""

@@ -79,4 +79,6 @@ TABLE_SCHEMAS = {
     "amount double, payment_method string, merchant string, is_international int, "
     "load_time timestamp_ntz",
     "fraud_reviews": "txn_id bigint, reviewed_at timestamp_ntz, is_fraud int",
+    "refund_loads": "refund_id bigint, original_txn_id bigint, member_id bigint, "
+    "refund_date date, amount double, merchant string, load_time timestamp_ntz",
 }

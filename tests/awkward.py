@@ -50,6 +50,7 @@ def write_awkward_tables(folder: Path) -> None:
     tables["raw_lines"] = [line for dataset in DATASETS for line in _lines(random, dataset)]
     billed_again = random.choices(tables["visit_loads"][:40], k=30)
     tables["visit_loads"] += [(5000 + n, *row[1:]) for n, row in enumerate(billed_again)]
+    tables["refund_loads"] = _refunds(random, tables["txn_loads"])
     write_data_folder(folder, tables)
 
 
@@ -134,6 +135,23 @@ def _reviews(random: Random, payments: list[tuple]) -> list[tuple]:
     return _with_repeats(random, reviews)
 
 
+def _refunds(random: Random, payments: list[tuple]) -> list[tuple]:
+    """Refunds in full, in part and beyond, some early or for another member or unknown payment."""
+    refunds = [
+        (
+            random.randrange(400),
+            random.choice([txn_id] * 5 + [9999]),
+            random.choice([member_id] * 5 + [2]),
+            day + timedelta(days=random.choice([-1, 0, 0, 3])),
+            amount and round(amount * random.choice([0.5, 1, 1, 2]), 2),
+            random.choice(MERCHANTS),
+            loaded,
+        )
+        for txn_id, member_id, day, _, amount, *_, loaded in random.choices(payments, k=300)
+    ]
+    return _with_repeats(random, refunds)
+
+
 def _cells(random: Random, dataset: Dataset, count: int) -> list[tuple]:
     def cell(column: str) -> str | int | None:
         is_dirty = random.random() < 0.2
@@ -170,6 +188,7 @@ def _lines(random: Random, dataset: Dataset) -> list[tuple]:
         "50% of a+b.csv": ["", "\N{ZERO WIDTH NO-BREAK SPACE}" + header.upper(), *body(30)],
         "reordered.csv": [",".join(reversed(dataset.raw_columns)), *body(10)],
         "headless.csv": body(10),
+        "_hidden at 06:00.csv": [header, "\t", "1,1,2025-12-01"],
         "header_only.csv": [header],
         "blank.csv": [""],
         "unfinished.csv.tmp": [header, *body(5)],

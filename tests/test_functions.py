@@ -123,6 +123,11 @@ def test_money_adds_up_exactly_where_plain_doubles_miss_a_threshold(spark):
     assert exact == 10000.0
 
 
+def test_an_extreme_amount_stays_finite(spark):
+    total = frame(spark, "amount double", [(1e303,)]).agg(money.money_sum("amount")).first()[0]
+    assert total == pytest.approx(1e303)
+
+
 def test_sums_of_nothing_and_of_half_cents(spark):
     amounts = frame(spark, "key int, amount double", [(1, None), (2, 1.005), (3, -1.005)])
     sums = amounts.groupBy("key").agg(money.rounded_sum("amount"), money.rounded_total("amount"))

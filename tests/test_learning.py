@@ -160,6 +160,7 @@ def test_planted_changes_of_behavior_are_alerted_and_steady_members_are_not(spar
     steady = [food(one, week, 40.0 + week % 5) for one in range(1, 6) for week in range(last_week)]
     pooled_account = [food(6, week) for week in range(last_week) for _ in range(20)]
     harmless = [food(4, last_week, None), food(5, last_week, -40.0), food(99, last_week, 1e6)]
+    harmless += [{**food(one, 0), "txn_date": date(1970, 1, 1)} for one in (2, 5, 6)]
     planted = [food(1, last_week, 4000.0), *[food(2, last_week)] * 15]
     found = behavior_alerts(
         frame(spark, "member_loads", map(member, range(1, 8))),
