@@ -1,4 +1,4 @@
-"""The three learned text models on held-out rows. The insults and junk are made up for the tests."""
+"""The learned text models on held-out rows. The insults and junk are made up for the tests."""
 
 import re
 from collections import Counter

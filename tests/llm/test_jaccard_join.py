@@ -19,7 +19,7 @@ from tests.tables import in_order, rows_of
 
 
 @many_examples
-@given(st.lists(st.sets(st.integers(0, 11)), min_size=2, max_size=25), st.integers(1, 14), st.data())
+@given(st.lists(st.sets(st.integers(0, 11)), min_size=2), st.integers(1, 14), st.data())
 def test_the_search_finds_every_wanted_set_with_enough_overlap(sets, overlap, data):
     tokens = np.array([token for held in sets for token in held], np.int64)
     lists = InvertedLists(tokens, tokens % 3 + 1, bounds_of([len(held) for held in sets]))

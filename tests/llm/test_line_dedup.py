@@ -26,12 +26,12 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("batches", [1, 4])
 def test_each_line_stays_only_in_its_first_document(spark, like_a_cluster, batches):
     random = Random(batches)
-    pool = ["", "nine char", "ten chars!", " TEN Chars!\r", "ééééééééé", "École normale", "école normale"]
-    pool += [f"line number {number}" for number in range(150)]
+    pool = ["nine char", "ten chars!", " TEN Chars!\r", "ééééééééé", "École libre", "école libre"]
+    pool += ["", *(f"line number {number}" for number in range(150))]
     rows = [(n, "\n".join(random.choices(pool, k=random.randrange(12)))) for n in range(-40, 80)]
     rows += [*odd_rows(), (90, LONG_TEXT[5000:]), (None, "ten chars!\nonly without an id")] * 2
     rows += [(-(2**63), "line number 1\nline number 1"), (2**63 - 2, "line number 1")]
-    rows += [(n, "\n".join(f"own line {n} {m % 9000}" for m in range(20_000))) for n in (-9, 40, 60)]
+    rows += [(n, "\n".join(f"my line {n} {m % 9000}" for m in range(20_000))) for n in (-9, 40, 60)]
     found = dedup_lines(with_clashes(documents(spark, rows)), batches)
     expected = [(*row, "mine") for row in brute_force(rows)]
     assert rows_of(found, "doc_id", "text", "n_lines", "n_dropped", "doc_order") == expected

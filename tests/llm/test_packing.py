@@ -64,4 +64,5 @@ def test_the_sequences_hold_every_id_of_every_row(spark):
     for piece in pieces:
         sequence = sequences[piece.sequence_id]
         assert sequence.ids[4 * piece.offset :][: 4 * piece.length] == piece.ids
-        assert sequence.ids[4 * sum(sequence.lengths) :] == b"\t\0\0\0" * (256 - sum(sequence.lengths))
+        filled = sum(sequence.lengths)
+        assert np.frombuffer(sequence.ids, "<u4")[filled:].tolist() == [9] * (256 - filled)

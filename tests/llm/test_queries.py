@@ -89,7 +89,10 @@ def test_deduplication_matches_its_sql(result_of, sample_tables, query):
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "folds", "least_area"),
-    [(queries.quality_scores, "quality", 0, 5, 0.98), (queries.toxicity_scores, "toxic", 2, 4, 0.8)],
+    [
+        (queries.quality_scores, "quality", 0, 5, 0.98),
+        (queries.toxicity_scores, "toxic", 2, 4, 0.8),
+    ],
 )
 def test_models_rank_held_out_rows(result_of, sample_tables, query, label, fold, folds, least_area):
     labels = pd.read_parquet(f"{sample_tables}/labels.parquet").set_index("doc_id")[label]
@@ -141,10 +144,9 @@ def test_pieces_carry_the_checksums_of_their_ids_and_fill_their_sequences(result
 def test_neighbors_reach_their_recall(result_of, sample_tables):
     vectors = pd.read_parquet(f"{sample_tables}/embeddings.parquet").set_index("vec_id").embedding
     matrix, found = np.stack(vectors).astype(float), result_of(queries.similar_embeddings)
-    exact = {
-        (query, neighbor)
-        for query in vectors.index[vectors.index % 20 == 0]
-        for neighbor in pd.Series(matrix @ vectors[query], vectors.index).drop(query).nlargest(20).index
-    }
+    exact = set()
+    for query in vectors.index[vectors.index % 20 == 0]:
+        scores = pd.Series(matrix @ vectors[query], vectors.index).drop(query)
+        exact |= {(query, neighbor) for neighbor in scores.nlargest(20).index}
     pairs = set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist()))
     assert len(pairs) == len(exact) and len(pairs & exact) >= 0.9 * len(exact)

@@ -21,6 +21,7 @@ from tests.llm.corpora import (
 from tests.tables import in_order, rows_of
 
 CARD = "4111 1111-1111 1111"
+FRAGMENTS = [*"a_.@+- é٣", "b.c", "@d.e", "1.2", "256", "007", "+15550", CARD]
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+){3}",
@@ -41,7 +42,7 @@ def is_valid(kind: str, written: str) -> bool:
 
 
 @many_examples
-@given(st.lists(st.sampled_from([*"a_.@+- é٣", "b.c", "@d.e", "1.2", "256", "007", "+15550", CARD])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_linear_patterns_find_what_the_plain_ones_do(parts):
     text = "".join(parts * 2)
     expected = [
@@ -94,7 +95,7 @@ def test_terms_that_disclose_an_entity_are_generalized_or_removed(spark, like_a_
 
 
 def test_odd_rows_keep_their_columns_and_spans_count_code_points(spark):
-    private = [(None, "😀 a@b.cc"), (3, "a@10.0.0.1"), (3, "a@10.0.0.1"), (8, f"{LONG_TEXT}: {CARD}")]
+    private = [(None, "😀 a@b.cc"), *[(3, "a@10.0.0.1")] * 2, (8, f"{LONG_TEXT}: {CARD}")]
     docs = with_clashes(documents(spark, odd_rows() + private))
     found = find_sensitive_spans(docs)
     spans = [(row.doc_id, [span[:3] for span in row.spans], row.finding) for row in found.collect()]
