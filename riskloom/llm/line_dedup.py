@@ -26,10 +26,11 @@ from riskloom.storage.scratch import materialize, scratch_folder
 
 MIN_KEY_LENGTH = 10
 HASH = ("high", "low")
-# Spark must be told to always read runs bucket by bucket, and to trust the order within them.
 SORTED_SCANS = {
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Spark trusts the order within a bucket only when it is told to, and the bucket is one file.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Otherwise a union of runs skips its repartition, and each leaves its own file in a bucket.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
