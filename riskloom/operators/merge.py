@@ -70,21 +70,22 @@ def merge_into(
 
     The first merge creates the table, and no merge deletes a key. Of a partitioned table only those
     partitions are rewritten that hold a changed key; others just gain files. Both are returned.
-    ``check_keys=False`` saves a pass where the keys are unique by construction. ``keys_from`` has
-    the same keys as the changes but is cheap to read, which saves storing the changes on the way.
+    ``check_keys=False`` saves a pass where the keys are unique by construction.
+
+    An unpartitioned table gains only the changes, which hide the rows they replace. Where they are
+    most of it, pass ``keys_from``, a cheap table with the same keys, to have it written anew.
     """
     if check_keys:
         require_merge_keys(changes, key)
     if not table.exists():
         table.replace(changes)
-    elif keys_from is not None and not table.partition_by:
-        table.replace(without_keys(table.read(), keys_from, key).unionByName(changes))
-    else:
+    elif table.partition_by:
         with materialized(changes) as batch:
-            if table.partition_by:
-                return _merge_partitions(table, batch, key)
-            if not batch.isEmpty():
-                table.replace(without_keys(table.read(), batch, key).unionByName(batch))
+            return _merge_partitions(table, batch, key)
+    elif keys_from is None:
+        table.upsert(changes, [key])
+    else:
+        table.replace(without_keys(table.read(), keys_from, key).unionByName(changes))
     return set()
 
 

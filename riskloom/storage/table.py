@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.dedupe import top_per_key
 from riskloom.storage.files import Files
 from riskloom.storage.folders import balanced
 
@@ -105,7 +104,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Add rows with unique, non-null keys, which hide the stored rows with those keys.
 
-        Only these rows are written. The table must be unpartitioned, and written in no other way.
+        Only these rows are written. The table must be unpartitioned.
         """
         self.compact(MAX_FOLDERS)
         self._write(rows, self._folders_matching(rows), batch_id, keys)
@@ -138,7 +137,7 @@ class StoredTable:
                 merged += folders[next(outweighed, most - 1) :]
         if merged:
             rows = self._read(version, merged).hint("rebalance", *self.partition_by)
-            self._write(rows, [f for f in version.folders if f not in merged], None, version.keys)
+            self._write(rows, [f for f in version.folders if f not in merged], None)
 
     def superseded_folders(self) -> list[str]:
         """The data folders of earlier versions and of stopped writes."""
@@ -195,15 +194,15 @@ class StoredTable:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*columns)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        oldest, *later = [f"{self.path}/{folder}" for folder in folders]
-        if not (version.keys and later):
-            return reader.parquet(oldest, *later).select(*schema.names)
-        changes = reader.parquet(*later)
-        unchanged = reader.parquet(oldest).join(changes, list(version.keys), "left_anti")
-        if len(later) > 1:
-            age = F.array_position(F.lit(folders), F.concat(F.lit("write="), "write"))
-            changes = top_per_key(changes, version.keys, [age.desc()], 1, "_position")
-        return unchanged.select(*schema.names).union(changes.select(*schema.names))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = reader.parquet(*paths)
+        if version.keys and len(folders) > 1:
+            place = F.array_position(F.lit(folders), F.concat(F.lit("write="), "write"))
+            rows = rows.withColumn("_place", place)
+            later = reader.parquet(*paths[1:]).withColumn("_place", place)
+            same_key = [rows[key] == later[key] for key in version.keys]
+            rows = rows.join(later, [*same_key, rows["_place"] < later["_place"]], "left_anti")
+        return rows.select(*schema.names)
 
     def _write(
         self, rows: DataFrame, kept: list[str], batch_id: int | None, keys: Sequence[str] = ()
@@ -225,7 +224,7 @@ class StoredTable:
             partition_by=self.partition_by,
             folders=kept if kept and not seen["_rows"] else kept + self._written(folder),
             batch_id=self._last_batch() if batch_id is None else batch_id,
-            keys=keys,
+            keys=keys or (self.version().keys if kept else ()),
             marks=marks,
             row_count=None if kept else seen["_rows"],
         )

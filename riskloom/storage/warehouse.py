@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.storage.files import Files
-from riskloom.storage.table import StoredTable
+from riskloom.storage.table import StoredTable, Version
 
 # The layers: loaded sources with their views, conformed tables, marts, and findings about the data.
 STAGING, CORE, MART, AUDIT = "STG", "CORE", "MART", "AUDIT"
@@ -82,12 +82,9 @@ class Warehouse:
             levels, places = ["write", *version.partition_by], {f: f for f in version.folders}
             schema = schema.add("write", "string")
             stale = self._point(full_name, schema, levels, table.path, places)
-            folder = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
-            current = ", ".join(map(_text, ["", *places]))
-            query = f"SELECT * EXCEPT (write) FROM {full_name} WHERE {folder} IN ({current})"
             if self._kind(view) != "VIEW":
                 self._drop(view)
-            self.create_view(layer, name, query)
+            self.create_view(layer, name, _current_rows(full_name, version))
         if stale:
             self.spark.sql(f"ALTER TABLE {full_name} DROP {', '.join(map(_partition, stale))}")
 
@@ -131,6 +128,20 @@ def private_prefix() -> str:
     return f"trial_{uuid4().hex[:12]}_"
 
 
+def _current_rows(folders_table: str, version: Version) -> str:
+    """A query for a version's rows, over a table that has a partition for each of its folders."""
+    levels = ["write", *version.partition_by]
+    path = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+    place = f"array_position(array({', '.join(map(_text, version.folders or ['']))}), {path})"
+    placed = f"(SELECT *, {place} AS _place FROM {folders_table})"
+    hidden = ""
+    if version.keys:
+        same_key = " AND ".join(f"own.{key} = later.{key}" for key in version.keys)
+        newer = "later._place > 1 AND later._place > own._place"
+        hidden = f"ANTI JOIN {placed} AS later ON {same_key} AND {newer}"
+    return f"SELECT * EXCEPT (write, _place) FROM {placed} AS own {hidden} WHERE _place > 0"
+
+
 def _partition(place: str) -> str:
     """The clause for a path such as ``year=2025/month=3``; nothing for an unpartitioned table."""
     steps = (step.partition("=") for step in place.split("/"))

@@ -171,3 +171,13 @@ def test_a_registered_table_follows_its_rewritten_partitions(spark, tmp_path):
         write(frame(spark, SCHEMA, [(4, 2026)]))
         warehouse.register(CORE, "years")
         assert rows_of(spark.table(f"{warehouse.prefix}core.years")) == rows_of(table.read())
+
+
+def test_a_registered_table_shows_only_the_latest_of_upserted_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), private_prefix())
+    batches = [(1, 2020), (2, 2020), (3, 2020)], [(2, 2021), (3, 2021)], [(3, None), (4, 2022)]
+    for rows in batches:
+        warehouse.table(CORE, "keyed").upsert(frame(spark, SCHEMA, rows), ["id"])
+        warehouse.register(CORE, "keyed")
+    shown = spark.newSession().table(f"{warehouse.prefix}core.keyed")
+    assert rows_of(shown) == [(1, 2020), (2, 2021), (3, None), (4, 2022)]
