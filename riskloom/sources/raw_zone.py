@@ -135,8 +135,8 @@ class RawZone:
         texts = delivered.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
         if unreadable := files.modification_times(folder, UNREADABLE_NAMES):
             raise UnreadableFiles(f"rename {', '.join(sorted(unreadable))} in {folder}")
-        lines = _data_lines(texts, dataset)
-        if files.exists(archive := self.restored_folder(dataset)):
+        lines, archive = _data_lines(texts, dataset), self.restored_folder(dataset)
+        if files.exists(archive) and (lines.isStreaming or files.find(archive, "lot=*")):
             pieces = restored.schema(RESTORED_LINES).text(archive, lineSep="\n")
             pieces = pieces.where((F.col("piece") > 0) & F.col("name").rlike(r"\A[^/]*\.csv\z"))
             pieces = pieces.select("name", F.col("value").alias("line_text"))

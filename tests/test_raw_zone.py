@@ -75,6 +75,7 @@ def test_a_long_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path):
     expected = sorted(("raw/Members/long.csv", str(number)) for number in range(11))
     assert rows_of(zone.read(MEMBERS), "file_path", "member_id") == expected
     assert [len(batch) for batch in streamed_batches(zone)] == [11]
+    assert zone.read(VISITS).count() == 0
 
 
 def test_an_archive_cannot_write_outside_the_root(spark, tmp_path):
