@@ -3,13 +3,15 @@
     spark-submit corpus_pipeline.py DATA OUTPUT
 
 ``DATA`` holds ``documents.parquet`` and ``labels.parquet``. Each stage takes the session, all that
-the stage before it kept, and that folder. All but the last return the columns of their input, with
-any but ``text`` unchanged. A null text counts as an empty one, and an empty table passes through.
+the stage before it kept, and that folder. All but the last return the columns of their input, of
+which only ``text`` and its length ``n_chars`` may change. A null text counts as an empty one, and
+an empty table passes through.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.llm.documents import read_table
 from riskloom.llm.jaccard_join import drop_near_duplicates
@@ -32,7 +34,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a document with a smaller id has. All rows stay, if only left empty."""
-    return dedup_lines(docs, with_counts=False)
+    return _remeasured(dedup_lines(docs, with_counts=False))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that give them away. All rows stay."""
-    return sanitize(docs)
+    return _remeasured(sanitize(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +52,13 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
+def _remeasured(docs: DataFrame) -> DataFrame:
+    if ("n_chars", "bigint") not in docs.dtypes:
+        return docs
+    length = F.when(F.col("n_chars").isNotNull(), F.length("text"))
+    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("line_dedup", remove_repeated_lines),
