@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from riskloom.storage.scratch import materialize
@@ -25,11 +26,13 @@ def test_each_stage_takes_out_its_case_and_leaves_the_rest(spark, tmp_path, corp
     labels = [(number, int(number % 10 == 0)) for number in range(100, 350)]
     frame(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
     docs = with_clashes(documents(spark, [*corpus.items(), *odd_rows()]))
+    docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
     columns, outputs = docs.columns, []
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert docs.columns == columns
-        assert {value for row in docs.collect() for value in row[2:]} == {"mine"}
+        for _, text, *extras, n_chars in docs.collect():
+            assert set(extras) == {"mine"} and (n_chars or 0) == len(text or "")
         outputs.append(rows_of(docs, "doc_id", "text"))
 
     kept, odd = {number: text for number, text in corpus.items() if number % 10}, odd_rows()
