@@ -21,7 +21,7 @@ CACHED_IDS = 1 << 23
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # A tokenizer must give this text the same ids whole and in pre-tokens.
-PROBE = "It's  1,234.50 at\tNaN,\n\n  ΟΔΟΣ é  (ok).\r\n中文　 x.y, end. "
+PROBE = "It's  1,234.50 at\tNaN,\n\n  ΟΔΟΣ e\u0301\u00a0 (ok).\r\n中文\u3000 x.y, end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "",
     " \t\n\r\x0b\x0c",
     "one",
-    "Ünï cödé 中文　😀 é ΟΔΟΣ İ  x \x85 y",
+    "Ünï cödé 中文\u3000😀 é ΟΔΟΣ İ  x \x85 y",
     "nul\x00byte and <|endoftext|> or <|ENDOFTEXT|>  twice  ",
     "x" * 3000,
     LONG_TEXT,
@@ -31,7 +31,7 @@ CLASHING = (
     "a.b c",
 )
 
-FRAGMENTS = [*"abAB01.,'-@+( \n\t\r", "  ", "'s", "the", "é", "́", " ", "　", "中", "😀"]
+FRAGMENTS = [*"abAB01.,'-@+( \n\t\r", "  ", "'s", "the", "é", "\u0301", " ", "\u3000", "中", "😀"]
 TEXTS = st.lists(
     st.one_of(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), st.text(max_size=2)), max_size=30
 ).map("".join)
