@@ -28,6 +28,7 @@ def event_log_settings(folder: Path) -> dict[str, str]:
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": ",".join(f"SparkListener{e}" for e in UNNEEDED_EVENTS),
+        "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "500",
     }
