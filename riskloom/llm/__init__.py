@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models: filters, deduplication, tokens, packing.
 
-The text operators take documents: a DataFrame with a bigint ``doc_id`` and a string ``text``.
+The text operators take documents: a DataFrame with a bigint ``doc_id`` and a string ``text``. They
+read no other column, so those may hold nulls and have any name, and they never shorten a text.
 """
 
 import sys

@@ -46,7 +46,7 @@ def dedup_lines(
     All rows stay. ``text`` is rewritten, and ``with_counts`` adds or replaces ``n_lines`` (before)
     and ``n_dropped``. A null or empty text is one empty line and stays as it is; a text that loses
     all its lines becomes empty. Rows with the same id are one document, and so are, after all
-    others, those without an id.
+    others, those without an id. Texts may have any length, and an empty table stays empty.
     """
     spark = docs.sparkSession
     index = LineIndex(spark, scratch_folder(spark))

@@ -107,7 +107,7 @@ def apply_quality_rules(
     - ``probability`` by the model, and ``kept``: not failed, and probable enough
 
     All rows stay, and repeated ones get the same verdict. A null or empty text counts 0 throughout
-    and fails. A value exactly on a threshold passes.
+    and fails. A value exactly on a threshold passes. An empty table stays empty.
     """
     score = model.scorer(docs.sparkSession)
 

@@ -73,7 +73,8 @@ def find_sensitive_spans(
     and a ``replacement``. Spans are ordered by start and then kind. A telling term is marked
     wherever it stands in a document that has it near the entity. A document without identifiers,
     such as one with a null or empty text, has no spans. All rows stay; repeated ones count in the
-    statistics like any other and get the same spans.
+    statistics like any other and get the same spans. Texts of any length are searched whole, and
+    an empty table stays empty.
     """
     return with_findings(
         docs,

@@ -28,7 +28,8 @@ def count_tokens(
     is encoded once per worker and cached there. So the sample decides the speed, never a count.
 
     No begin or end token is added, and a special token's string in a text counts as the tokenizer's
-    library has it. All rows stay, and a null or empty text has 0 tokens.
+    library has it. All rows stay, repeated ones too, so an empty table stays empty. A null or
+    empty text has 0 tokens.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)

@@ -94,7 +94,10 @@ def train_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The rows, unchanged, whose text scores below the threshold. A null text is an empty one."""
+    """The rows, unchanged, whose whole text scores below the threshold; one exactly on it goes.
+
+    A null text is an empty one, repeated rows share their fate, and an empty table stays empty.
+    """
     return docs.where(map_chunks(model.scorer(docs.sparkSession), "double") < threshold)
 
 

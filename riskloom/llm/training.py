@@ -99,7 +99,8 @@ class TextModel:
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add or replace a column with the probability for each whole text, without a shuffle.
 
-        All rows and other columns stay. A null text is scored as an empty one.
+        All rows and other columns stay, so an empty table stays empty. Equal texts get equal
+        scores however long they are, and a null text is scored as an empty one.
         """
         return docs.withColumn(column, map_chunks(self.scorer(docs.sparkSession), "double"))
 
