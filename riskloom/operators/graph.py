@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup_join, salted_join, salts_per_key
+from riskloom.operators.sizes import partitions_to_hold
 from riskloom.storage.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
 # A task flattens its edges in chunks of this many Arrow batches: a million edges by default.
 BATCHES_PER_CHUNK = 100
+# Tasks with few edges would flatten little, so each gets at least this much of a stored graph.
+TASK_BYTES = 8 << 20
 
 
 def link_within_groups(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -44,10 +47,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplify(edges)
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        stars = materialize(_flatten_locally(edges, seed=len(passes)))
-        leaders = _choose_leaders(stars, seed=len(passes))
+        tasks = partitions_to_hold(edges, TASK_BYTES)
+        stars = materialize(_flatten_locally(edges.coalesce(tasks), seed=len(passes)))
+        leaders = materialize(_choose_leaders(stars, seed=len(passes)).coalesce(tasks))
         passes.append(leaders)
-        edges = materialize(_simplify(_follow(_follow(stars, "node", leaders), "other", leaders)))
+        contracted = _follow(_follow(stars, "node", leaders), "other", leaders)
+        edges = materialize(_simplify(contracted).coalesce(tasks))
 
     labels = passes.pop()
     for leaders in reversed(passes):
@@ -89,7 +94,7 @@ def _flatten_locally(edges: DataFrame, seed: int) -> DataFrame:
 
 def _choose_leaders(stars: DataFrame, seed: int) -> DataFrame:
     first = F.min_by("other", _priority("other", seed))
-    return materialize(stars.groupBy("node").agg(first.alias("leader")))
+    return stars.groupBy("node").agg(first.alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.sizes import estimated_bytes
+
 # The rows are judged in this many even shares at most; a key that exceeds one share is hot.
 MAX_SHARES = 4096
 # Keys are counted in hash buckets, so many per share. All keys of a hot bucket are salted, which
@@ -14,11 +16,6 @@ MAX_SHARES = 4096
 BUCKETS_PER_SHARE = 16
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the rows' size, which takes no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
