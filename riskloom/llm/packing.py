@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.documents import text_of
 from riskloom.llm.spans import as_binaries, bounds_of, chunks
 from riskloom.llm.vocabularies import CachingEncoder, SharedTokenizer
-from riskloom.operators.joins import estimated_bytes
+from riskloom.operators.sizes import partitions_to_hold
 
 PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint,
     sequence_id bigint, offset bigint, ids binary"""
@@ -89,8 +89,9 @@ def pack_documents(
     at ``offset`` in its sequence. A ``sequence_id`` is unique but not consecutive.
 
     Each row is packed, also one that is repeated or has no id; a null or empty text is ``end_id``
-    alone. Other columns are ignored. Which documents meet follows from the input's layout, so pack
-    a stored table if a repeated task or run must make the same sequences.
+    alone. A long one spans sequences, other columns are ignored, and no rows give no pieces. Which
+    documents meet follows from the input's layout, so pack a stored table if a repeated task or run
+    must make the same sequences.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
@@ -115,8 +116,7 @@ def pack_documents(
             next_sequence += sequence[-1] + 1
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    partitions = min(max(estimated_bytes(docs) // MIN_PARTITION_BYTES, 1), 2**31 - 1)
-    return texts.coalesce(partitions).mapInArrow(pack, PIECES)
+    return texts.coalesce(partitions_to_hold(docs, MIN_PARTITION_BYTES)).mapInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
