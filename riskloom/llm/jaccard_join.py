@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.divide_skip import InvertedLists, spanning_links
 from riskloom.llm.documents import ROW_KEY, private_names, row_key
-from riskloom.llm.shingles import describe_sets, shared_tokens
+from riskloom.llm.shingles import describe_sets, token_profiles
 from riskloom.llm.spans import bounds_of, from_lists, owners_of
 from riskloom.operators.graph import connected_components
 from riskloom.operators.joins import lookup_join
@@ -31,8 +31,13 @@ from riskloom.storage.scratch import materialize
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(3, 4)
 BLOCK_SETS = 256
-# The shuffled postings are larger than the corpus, so they go as soon as their result is written.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+POSTING_SETTINGS = {
+    # The shuffled postings are larger than the corpus, so they go once their result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A repeated task that gets its rows in another order numbers them anew, so its readers rerun.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def near_duplicate_groups(
@@ -54,16 +59,16 @@ def near_duplicate_groups(
     threshold = Fraction(threshold).limit_denominator(10_000)
     rows = describe_sets(docs, shingle_words)
     own = F.struct(*ROW_KEY, "doc_id")
-    sets = materialize(
-        rows.where(F.col("n_shingles") > 0)
-        .groupBy("set_id", "n_shingles")
-        .agg(F.min(own).alias("first"), F.any_value("sample").alias("sample"))
-    )
-    with session_settings(docs.sparkSession, FREE_SHUFFLES):
-        profiles = _profiles(shared_tokens(docs, sets, shingle_words), sets, threshold)
+    sets = rows.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min(own).alias("first"))
+    with session_settings(docs.sparkSession, POSTING_SETTINGS):
+        profiles = materialize(
+            token_profiles(docs, rows, shingle_words)
+            .where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
+            .dropDuplicates(["set_id"])
+        )
     linked = _linked_sets(profiles, threshold, block_sets)
 
-    members = materialize(sets.select("set_id", "first").join(linked, "set_id", "left"))
+    members = materialize(sets.join(linked, "set_id", "left"))
     leaders = members.dropna(subset="group").groupBy("group").agg(F.min("first").alias("leader"))
     firsts = lookup_join(members, leaders, ["group"], "left").select(
         "set_id", F.coalesce("leader", "first").alias("first")
@@ -99,17 +104,6 @@ def drop_near_duplicates(
     )
 
 
-def _profiles(tokens: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``size``, ``tokens`` and ``weights``, rarest first, of each set that may have a link."""
-    ordered = F.sort_array(F.collect_list(F.struct("holders", "token", "weight")))
-    shared = tokens.groupBy("set_id").agg(F.sum("weight").alias("shared"), ordered.alias("held"))
-    return materialize(
-        shared.join(sets.select("set_id", F.col("n_shingles").alias("size")), "set_id")
-        .where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .selectExpr("set_id", "size", "held.token AS tokens", "held.weight AS weights")
-    )
-
-
 def _linked_sets(profiles: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     """Each ``set_id`` that has a link, with a label of its connected ``group``."""
     prefixes = _prefixes(profiles, threshold)

@@ -4,7 +4,8 @@ Most shingles are in a single set, and near copies share theirs with exactly the
 inverted lists of length one are left out, and shingles with equal lists become one *token*,
 weighted by their number. The overlap of two sets is then exactly the weight of their common tokens.
 
-Words, shingles, sets and tokens are known by 64-bit hashes.
+Words, shingles, sets and tokens are known by 64-bit hashes. A posting travels in about 7 bytes: its
+bucket stands for the shingle's high bits, and its set is a *member* numbered by the task.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,15 @@ from riskloom.llm.spans import (
     is_first,
     mix,
     ngrams,
+    owners_of,
+    ranges,
 )
 from riskloom.storage.scratch import materialize
 
 # The postings of so much text are dealt out together, into buckets of about so many postings.
 DEAL_BYTES = 8 << 20
 BUCKET_POSTINGS = 1 << 20
+LOW_48_BITS = np.uint64((1 << 48) - 1)
 
 # One posting in SAMPLE_RATE is counted to find the shingles whose lists are too long to gather.
 # The sample steers the work and changes no result.
@@ -61,7 +66,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
     def describe(texts: pa.Array) -> pa.Array:
         shingles, bounds, set_ids = shingle_sets(texts, size)
-        drawn = (shingles + np.repeat(set_ids, np.diff(bounds))) & (SAMPLE_RATE - 1) == 0
+        drawn = (shingles.view(np.int64) + np.arange(len(shingles))) & (SAMPLE_RATE - 1) == 0
         sample = as_lists(shingles[drawn].view(np.int64), bounds_of(group_sums(drawn, bounds)))
         fields = [pa.array(set_ids.view(np.int64)), pa.array(np.diff(bounds)), sample]
         return pa.StructArray.from_arrays(fields, ["set_id", "n_shingles", "sample"])
@@ -71,108 +76,148 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
     return materialize(described.select("*", "found.*").drop("found"))
 
 
-def shared_tokens(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
-    """Each ``set_id`` with each ``token``, its ``weight``, and how many ``holders`` it has.
+def token_profiles(docs: DataFrame, described: DataFrame, size: int) -> DataFrame:
+    """Each ``set_id``, once or more, with its ``size`` and how many of its shingles are ``shared``.
 
-    ``sets`` describes each distinct set once. Postings travel packed, in one shuffle. Those of a
-    frequent shingle are spread by their set, and never meet: it is a token by itself, with an
-    estimate for its holders, which serve only to order the tokens.
+    Its ``tokens`` and their ``weights`` are listed rarest first. Postings travel packed, in one
+    shuffle. Those of a frequent shingle are spread by their member, and never meet: it is a token
+    by itself, with an estimate for the number of its holders, which only orders the tokens.
     """
     spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(vars(_frequent_shingles(sets)))
-    postings = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    frequent = spark.sparkContext.broadcast(vars(_frequent_shingles(described)))
+    postings = described.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(ceil(postings / BUCKET_POSTINGS), spark.sparkContext.defaultParallelism)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_member = TaskContext.get().partitionId() << 32
         for batch in batches:
             for texts in chunks(batch["text"], DEAL_BYTES):
-                yield _deal(texts, size, HashTable(**frequent.value), buckets)
+                yield from _deal(texts, first_member, size, HashTable(**frequent.value), buckets)
+                first_member += len(texts)
 
     def gather(blocks: pa.Table) -> pa.Table:
-        shingles, set_ids = (
-            np.frombuffer(b"".join(blocks[name].to_pylist()), np.uint64)
-            for name in ("shingles", "set_ids")
-        )
-        return _tokens(shingles, set_ids, HashTable(**frequent.value))
-
+        if blocks["bucket"][0].as_py() < 0:
+            columns = _members(blocks)
+        else:
+            columns = _tokens(*_postings(blocks), HashTable(**frequent.value))
+        names = ["member", "token", "holders", "weight"]
+        return pa.table([column.astype(np.int64) for column in columns], names)
+
+    is_token = F.col("holders") > 0
+    held = F.sort_array(F.collect_list(F.when(is_token, F.struct("holders", "token", "weight"))))
     return (
         docs.select(text_of().alias("text"))
-        .mapInArrow(deal, "bucket bigint, shingles binary, set_ids binary")
+        .mapInArrow(deal, "bucket bigint, first_member bigint, keys binary, values binary")
         .groupBy("bucket")
-        .applyInArrow(gather, "set_id bigint, token bigint, holders bigint, weight bigint")
-        .repartition("set_id")
-        .groupBy("set_id", "token", "holders")
+        .applyInArrow(gather, "member bigint, token bigint, holders bigint, weight bigint")
+        .repartition("member")
+        .groupBy("member", "token", "holders")
         .agg(F.sum("weight").alias("weight"))
+        .groupBy("member")
+        .agg(
+            F.max(F.when(~is_token, F.col("token"))).alias("set_id"),
+            F.max(F.when(~is_token, F.col("weight"))).alias("size"),
+            F.sum(F.when(is_token, F.col("weight"))).alias("shared"),
+            held.alias("held"),
+        )
+        .selectExpr("set_id", "size", "shared", "held.token AS tokens", "held.weight AS weights")
     )
 
 
-def _frequent_shingles(sets: DataFrame) -> HashTable:
+def _frequent_shingles(described: DataFrame) -> HashTable:
     counts = (
-        sets.select(F.explode("sample").alias("shingle"))
-        .groupBy("shingle")
+        described.select(F.explode("sample").alias("shingle"))
+        .groupBy(F.col("shingle").bitwiseAND(int(LOW_48_BITS)).alias("key"))
         .count()
         .where(F.col("count") * SAMPLE_RATE >= FREQUENT_FROM)
         .orderBy(F.desc("count"))
         .limit(MAX_FREQUENT)
         .toArrow()
     )
-    return HashTable.of(counts["shingle"].to_numpy().view(np.uint64), counts["count"].to_numpy())
+    return HashTable.of(counts["key"].to_numpy().view(np.uint64), counts["count"].to_numpy())
 
 
-def _deal(texts: pa.Array, size: int, frequent: HashTable, buckets: int) -> pa.RecordBatch:
-    """The postings of some texts, one block per bucket. Copies among them are posted once."""
-    parts, posted = [], np.zeros(0, np.uint64)
+def _distinct_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Chunk by chunk, the shingles, sizes and ids of the sets that no earlier text had."""
+    seen = np.zeros(0, np.uint64)
     for chunk in chunks(texts):
         shingles, bounds, set_ids = shingle_sets(chunk, size)
-        new = np.zeros(len(set_ids), bool)
+        sizes, new = np.diff(bounds), np.zeros(len(set_ids), bool)
         new[np.unique(set_ids, return_index=True)[1]] = True
-        new &= ~np.isin(set_ids, posted)
-        posted = np.append(posted, set_ids[new])
-        shingles = shingles[np.repeat(new, np.diff(bounds))]
-        set_ids = np.repeat(set_ids, np.diff(bounds) * new)
-        spread_by = np.where(frequent.get(shingles) == MISSING, shingles, set_ids)
-        bucket = ((spread_by >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-        parts.append((bucket, shingles, set_ids))
-
-    bucket, shingles, set_ids = map(np.concatenate, zip(*parts))
+        new &= ~np.isin(set_ids, seen)
+        seen = np.append(seen, set_ids[new])
+        yield shingles[np.repeat(new, sizes)], sizes[new], set_ids[new]
+
+
+def _deal(
+    texts: pa.Array, first_member: int, size: int, frequent: HashTable, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The blocks of some texts.
+
+    One, in a negative bucket, has the members' set ids and sizes. Each other has the postings of
+    one bucket: the shingles' low bits, and the steps from one posting's member to the next.
+    """
+    shingles, sizes, set_ids = map(np.concatenate, zip(*_distinct_sets(texts, size)))
+
+    def blocks(numbers: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        bounds = _run_bounds(numbers)
+        return pa.record_batch(
+            {
+                "bucket": numbers[bounds[:-1]].astype(np.int64),
+                "first_member": np.full(len(bounds) - 1, first_member),
+                "keys": as_binaries(keys, bounds),
+                "values": as_binaries(values, bounds),
+            }
+        )
+
+    yield blocks(np.full(len(sizes), -1 - (first_member >> 32) % buckets), set_ids, sizes)
+
+    keys, members = shingles & LOW_48_BITS, owners_of(bounds_of(sizes)).astype(np.uint16)
+    spread_by = np.where(frequent.get(keys) == MISSING, shingles, set_ids[members])
+    bucket = ((spread_by >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(is_first(bucket[order]))
-    bounds = np.append(starts, len(order))
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[starts]].astype(np.int64),
-            "shingles": as_binaries(shingles[order], bounds),
-            "set_ids": as_binaries(set_ids[order], bounds),
-        }
-    )
+    bucket, members = bucket[order], members[order]
+    steps = np.where(is_first(bucket), members, members - np.roll(members, 1))
+    yield blocks(bucket, keys[order].view("V8").astype("V6"), steps)
+
+
+def _members(blocks: pa.Table) -> list[np.ndarray]:
+    """Each member with its set id and size, in the form of a token without holders."""
+    set_ids, counts = _unpacked(blocks["keys"], "i8")
+    members = ranges(blocks["first_member"].to_numpy(), counts)
+    return [members, set_ids, np.zeros_like(members), _unpacked(blocks["values"], "i8")[0]]
+
 
+def _postings(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = _unpacked(blocks["values"], "u2")
+    walked = bounds_of(steps)
+    origins = blocks["first_member"].to_numpy() - walked[bounds_of(counts)[:-1]]
+    members = np.repeat(origins, counts) + walked[1:]
+    return _unpacked(blocks["keys"], "V6")[0].astype("V8").view(np.uint64), members.view(np.uint64)
 
-def _tokens(shingles: np.ndarray, set_ids: np.ndarray, frequent: HashTable) -> pa.Table:
-    """Turn the postings of one bucket into weighted tokens."""
+
+def _unpacked(blocks: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(b"".join(blocks.to_pylist()), kind)
+    return values, pc.binary_length(blocks).to_numpy() // values.itemsize
+
+
+def _tokens(shingles: np.ndarray, members: np.ndarray, frequent: HashTable) -> list[np.ndarray]:
+    """Turn the postings of one bucket into each member's tokens, their holders and weights."""
     order = np.argsort(shingles)
     first = is_first(shingles[order])
     alone = first & np.append(first[1:], True)
     order = order[~alone | (frequent.get(shingles) != MISSING)[order]]
-    shingles, set_ids = shingles[order], set_ids[order]
-    set_ids, bounds = distinct_per_group(set_ids, _list_bounds(shingles))
-    shingles = shingles[is_first(shingles)]
+    members, bounds = members[order], _run_bounds(shingles[order])
+    shingles = shingles[order[bounds[:-1]]]
 
     lengths, sampled = np.diff(bounds), frequent.get(shingles).astype(np.int64)
-    tokens = np.where(sampled == MISSING, group_sums(set_ids, bounds), shingles)
+    tokens = np.where(sampled == MISSING, group_sums(mix(~members), bounds), shingles)
     holders = np.where(sampled == MISSING, lengths, sampled * SAMPLE_RATE)
     _, one_list, equal_lists = np.unique(tokens, return_index=True, return_counts=True)
-    weights = np.zeros(len(tokens), np.int64)
-    weights[one_list] = equal_lists
-    kept = (weights > 0) & (holders > 1)
-    return pa.table(
-        {
-            "set_id": set_ids[np.repeat(kept, lengths)].view(np.int64),
-            "token": np.repeat(tokens, lengths * kept).view(np.int64),
-            "holders": np.repeat(holders, lengths * kept),
-            "weight": np.repeat(weights, lengths * kept),
-        }
-    )
+    per_list = (tokens[one_list], holders[one_list], equal_lists)
+    listed = members[ranges(bounds[one_list], lengths[one_list])]
+    return [listed, *(np.repeat(column, lengths[one_list]) for column in per_list)]
 
 
-def _list_bounds(shingles: np.ndarray) -> np.ndarray:
-    return np.append(np.flatnonzero(is_first(shingles)), len(shingles))
+def _run_bounds(ordered: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(is_first(ordered)), len(ordered))

@@ -72,8 +72,10 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, threshold, size, fr
     exactly_on_the_threshold = ["a b c d e f g", "A  b c d e f\tG h", "a b c d e f g h i j"]
     texts += [*exactly_on_the_threshold, "É b", "é b", "ONE", "no id", LONG_TEXT[9000:]]
     rows = odd_rows() + list(zip(random.sample(range(-5000, -10), len(texts)), texts))
-    found = near_duplicate_groups(with_clashes(documents(spark, rows)), threshold, size, 16)
-    expected = brute_force(rows, threshold, size)
+    copies = [(number, texts[number]) for number in range(100, 600, 7)]
+    docs = documents(spark, rows).union(documents(spark, copies)).union(documents(spark, copies))
+    found = near_duplicate_groups(with_clashes(docs), threshold, size, 16)
+    expected = brute_force(rows + copies * 2, threshold, size)
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == expected
 
 
