@@ -12,7 +12,7 @@ from riskloom.llm.personal_data import KINDS
 from riskloom.llm.quality_classifier import train_quality_classifier
 from riskloom.llm.quality_rules import STATISTICS, apply_quality_rules, train_calibrated_quality
 from riskloom.llm.sanitization import find_sensitive_spans
-from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.sentence_pieces import encode_and_verify
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.toxicity import TOXIC_FROM, train_toxicity
 from riskloom.llm.training import in_fold
@@ -67,13 +67,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == text_of()).alias("round_trip"),
+    docs = read_table(spark, data_dir, "documents")
+    return encode_and_verify(docs, tokenizer_file(PIECE_MODEL)).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip"
     )
 
 

@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding, without a shuffle."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -24,14 +26,24 @@ def encode_pieces(docs: DataFrame, model_path: str, column: str = "ids") -> Data
     user-defined symbols. All rows stay. A null or empty text has no ids, and a character outside
     the vocabulary becomes its bytes, or the unknown id if the model has none for bytes.
     """
-    if not model_path.endswith(".model"):
-        raise ValueError(f"{model_path} is not a SentencePiece model")
-    tokenizer = SharedTokenizer(docs.sparkSession, model_path)
+    encode = _encoder(docs.sparkSession, model_path)
+    return docs.withColumn(column, map_chunks(encode, "array<int>", size=TRIE_BYTES))
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return as_lists(*tokenizer.encoder().encode(texts))
 
-    return docs.withColumn(column, map_chunks(encode, "array<int>", size=TRIE_BYTES))
+def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode_pieces``, and in ``round_trip`` whether decoding the ``ids`` gives the text back.
+
+    The worker that encodes also decodes, so the ids pass between Python and Spark only once.
+    """
+    encode, decode = _encoder(docs.sparkSession, model_path), _decoder(model_path)
+
+    def verify(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        is_same = pc.equal(decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
+    found = map_chunks(verify, "struct<ids: array<int>, round_trip: boolean>", size=TRIE_BYTES)
+    return docs.withColumns({"ids": found.ids, "round_trip": found.round_trip})
 
 
 def decode_pieces(
@@ -44,6 +56,18 @@ def decode_pieces(
     become U+FFFD. With a model that normalizes nothing this undoes ``encode_pieces``, except that
     the mark U+2581 comes back as a blank.
     """
+    decoded = map_chunks(_decoder(model_path), "binary", F.col(ids))
+    return rows.withColumn(column, F.make_valid_utf8(decoded.cast("string")))
+
+
+def _encoder(spark: SparkSession, model_path: str) -> Callable[[pa.Array], pa.Array]:
+    if not model_path.endswith(".model"):
+        raise ValueError(f"{model_path} is not a SentencePiece model")
+    tokenizer = SharedTokenizer(spark, model_path)
+    return lambda texts: as_lists(*tokenizer.encoder().encode(texts))
+
+
+def _decoder(model_path: str) -> Callable[[pa.Array], pa.Array]:
     model = SentencePieceProcessor(model_file=model_path)
     size, unknown = len(model), model.unk_id()
     is_control = np.array(model.is_control(list(range(size))))
@@ -60,8 +84,7 @@ def decode_pieces(
         numbers[firsts[firsts < bounds[1:]]] += size
         return pc.binary_join(as_lists(spellings.take(numbers), bounds), b"")
 
-    decoded = map_chunks(decode, "binary", F.col(ids))
-    return rows.withColumn(column, F.make_valid_utf8(decoded.cast("string")))
+    return decode
 
 
 def _spelling(model: SentencePieceProcessor, number: int, first: bool) -> bytes:

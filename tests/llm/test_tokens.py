@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm import vocabularies
 from riskloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, PIECE_MODEL
-from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.sentence_pieces import decode_pieces, encode_and_verify, encode_pieces
 from riskloom.llm.spans import as_lists
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.vocabularies import CachingEncoder, MergeVocabulary, PieceVocabulary
@@ -100,6 +100,13 @@ def test_pieces_equal_those_of_the_library_and_decode_to_the_text(spark):
     assert "Exchange" not in plan_of(decoded)
 
 
+def test_only_a_text_with_the_word_mark_fails_the_round_trip(spark):
+    docs = with_clashes(documents(spark, [*odd_rows(), (20, "a▁b")]))
+    verified = encode_and_verify(docs, vocabularies.tokenizer_file(PIECE_MODEL))
+    assert [row for row in rows_of(verified, "doc_id", "round_trip") if not row[1]] == [(20, False)]
+    assert plan_of(verified).count("by_chunk(") == 1
+
+
 def test_any_list_of_ids_can_be_decoded(spark):
     path = vocabularies.tokenizer_file(PIECE_MODEL)
     model = SentencePieceProcessor(model_file=path)
@@ -107,4 +114,4 @@ def test_any_list_of_ids_can_be_decoded(spark):
     lists = [None, [], [1, 2], [1, word, word, 2], [word, None, -1, 10**6], [stray_byte, word]]
     rows = spark.createDataFrame(enumerate(lists), "number int, ids array<int>")
     decoded = [text for _, text in rows_of(decode_pieces(rows, path), "number", "decoded")]
-    assert decoded == ["", "", "", "a a", "a" + " ⁇ " * 3, "� a"]
+    assert decoded == ["", "", "", "a a", "a" + " ⁇ " * 3, "\ufffd a"]
