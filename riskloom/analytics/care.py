@@ -8,7 +8,7 @@ from riskloom.functions.dates import day_of, month_number, month_start
 from riskloom.functions.money import from_cents, rounded_total, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules, is_emergency
 from riskloom.operators.graph import alternate
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import KEY_ROWS, lookup_join, summary_join
 from riskloom.operators.ranking import with_running_totals
 from riskloom.storage.scratch import materialize
 
@@ -77,19 +77,19 @@ def cost_concentration(visits: DataFrame) -> DataFrame:
 def emergency_revisits(visits: DataFrame, days: int = 30) -> DataFrame:
     """Per provider, how often and how soon its patients need emergency care after an encounter."""
     member_days = visits.groupBy("member_id", "visit_date").agg(
-        F.bool_or(is_emergency()).alias("had_emergency")
+        F.count("*").alias(KEY_ROWS), F.bool_or(is_emergency()).alias("had_emergency")
     )
     later_days = Window.partitionBy("member_id").orderBy(F.desc("visit_date"))
     next_emergency = F.min(F.when(F.col("had_emergency"), F.col("visit_date"))).over(
         later_days.rowsBetween(Window.unboundedPreceding, -1)
     )
     waits = member_days.select(
-        "member_id", "visit_date", F.datediff(next_emergency, "visit_date").alias("wait")
-    ).where(F.col("wait") <= days)
+        "member_id", "visit_date", KEY_ROWS, F.datediff(next_emergency, "visit_date").alias("wait")
+    )
 
     encounters = visits.select("member_id", "visit_date", "provider")
     return (
-        lookup_join(encounters, waits, ["member_id", "visit_date"], "left")
+        summary_join(encounters, waits, ["member_id", "visit_date"], "left", F.col("wait") <= days)
         .distinct()
         .groupBy("provider")
         .agg(

@@ -7,7 +7,7 @@ from riskloom.functions.basic import flag, or_zero
 from riskloom.functions.money import from_cents, rounded_sum, to_cents
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules, is_international
 from riskloom.operators.graph import alternate, connected_components, link_within_groups
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import KEY_ROWS, lookup_join, summary_join
 from riskloom.storage.scratch import materialize
 
 
@@ -78,12 +78,15 @@ def spend_outliers(
         "member_id",
         "txn_date",
         "highest",
+        F.col("rows").alias(KEY_ROWS),
         rows.alias("baseline_rows"),
         mean.alias("baseline_mean"),
         F.when(varies, F.sqrt(variance)).alias("baseline_sd"),
-    ).where((F.col("baseline_rows") >= min_rows) & (z_score("highest") > max_z))
+    )
+    has_outlier = (F.col("baseline_rows") >= min_rows) & (z_score("highest") > max_z)
     return (
-        lookup_join(spending, baselines.drop("highest"), ["member_id", "txn_date"])
+        summary_join(spending, baselines, ["member_id", "txn_date"], wanted=has_outlier)
+        .drop("highest")
         .withColumn("z_score", z_score("amount"))
         .where(F.col("z_score") > max_z)
     )

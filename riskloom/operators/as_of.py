@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import KEY_ROWS, summary_join
 
 
 def carry_forward(daily: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
@@ -27,5 +27,5 @@ def carry_forward(daily: DataFrame, versions: DataFrame, key: str, day: str) ->
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """``carry_forward`` for any number of rows: resolve each distinct key and day, join back."""
-    resolved = carry_forward(rows.select(key, day).distinct(), versions, key, day)
-    return lookup_join(rows, resolved, [key, day], "left")
+    daily = rows.groupBy(key, day).agg(F.count("*").alias(KEY_ROWS))
+    return summary_join(rows, carry_forward(daily, versions, key, day), [key, day], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.sizes import estimated_bytes
+from riskloom.storage.scratch import materialize
 
 # The rows are judged in this many even shares at most; a key that exceeds one share is hot.
 MAX_SHARES = 4096
@@ -15,6 +16,10 @@ MAX_SHARES = 4096
 # adds at most 4 / BUCKETS_PER_SHARE to the size of the lookup table.
 BUCKETS_PER_SHARE = 16
 
+# The column of a summary that counts each key's rows, and the count from which a key may be hot.
+KEY_ROWS = "key_rows"
+CROWDED_FROM = 1000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
@@ -22,16 +27,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def salts_per_key(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
     """An expression for the number of parts to cut each key's rows into; None if no key is hot.
 
     This takes one pass over the key columns. Tasks exchange only a fixed number of counters, and
-    these are exact, so no hot key is missed.
+    these are exact, so no hot key is missed. With a ``weight`` column, a row stands for so many.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(4 * partitions, MAX_SHARES)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SHARE * shares))
-    counts = dict(rows.groupBy(bucket).count().collect())
+    counts = dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect())
     share = sum(counts.values()) / shares
     hot_buckets = defaultdict(list)
     for number, count in sorted(counts.items()):
@@ -92,6 +97,28 @@ def lookup_join(
     return salted_join(rows, lookup, keys, salts_per_key(rows, keys), how, null_safe)
 
 
+def summary_join(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    wanted: Column | None = None,
+) -> DataFrame:
+    """A ``lookup_join`` of rows with the ``wanted`` part of their own summary, by default all.
+
+    The summary has one row for every key, and the key's row count in ``KEY_ROWS``. That tells the
+    hot keys without another scan of the rows. Crowded keys are stored even if they aren't wanted,
+    since their rows would still meet in one task.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    if not fits_broadcast(summary.where(wanted).drop(KEY_ROWS)):
+        summary = materialize(summary.where(wanted | (F.col(KEY_ROWS) >= CROWDED_FROM)))
+    lookup = summary.where(wanted).drop(KEY_ROWS)
+    if fits_broadcast(lookup):
+        return equi_join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, salts_per_key(summary, keys, KEY_ROWS), how)
+
+
 def single_pass_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:

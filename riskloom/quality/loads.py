@@ -12,7 +12,7 @@ from riskloom.functions.dates import day_of, month_start, time_literal
 from riskloom.functions.money import rounded_total
 from riskloom.functions.rules import DEFAULT_RULES, RiskRules
 from riskloom.operators.columns import stack
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import KEY_ROWS, lookup_join, summary_join
 from riskloom.operators.merge import EMPTY_MARK
 from riskloom.operators.ranking import cumulate_counts, quantile
 from riskloom.sources.schemas import Dataset
@@ -27,10 +27,10 @@ def duplicate_keys(loads: DataFrame, key: str) -> DataFrame:
     Only the key column is aggregated for all rows; whole rows are compared for repeated keys alone.
     """
     keyed = loads.where(F.col(key).isNotNull())
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    per_key = keyed.groupBy(key).agg(F.count("*").alias(KEY_ROWS))
     values = F.struct(*[name for name in loads.columns if name not in (key, "load_time")])
     sightings = (
-        lookup_join(keyed, repeated, [key], "left_semi")
+        summary_join(keyed, per_key, [key], "left_semi", F.col(KEY_ROWS) > 1)
         .groupBy(F.col(key).alias("key_id"), "load_time", values.alias("version"))
         .count()
     )

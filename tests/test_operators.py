@@ -16,7 +16,13 @@ from riskloom.operators.columns import normalize_columns
 from riskloom.operators.dedupe import first_per_key, latest_per_key
 from riskloom.operators.graph import connected_components
 from riskloom.operators.history import change_feed, extend_history
-from riskloom.operators.joins import lookup_join, salts_per_key, single_pass_join
+from riskloom.operators.joins import (
+    KEY_ROWS,
+    lookup_join,
+    salts_per_key,
+    single_pass_join,
+    summary_join,
+)
 from riskloom.session import session_settings
 from riskloom.storage.table import StoredTable
 from tests.brute_force import components
@@ -64,16 +70,26 @@ def test_a_salted_join_returns_what_a_plain_one_does(spark, like_a_cluster, skew
     assert Counter(salted.collect()) == Counter(skewed.join(lookup, "key", how).collect())
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, like_a_cluster, skewed):
-    def largest_share(joined) -> float:
-        counts = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
-        return max(counts) / sum(counts)
+def largest_share(joined) -> float:
+    counts = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    return max(counts) / sum(counts)
+
 
+def test_a_hot_key_is_spread_over_the_tasks(spark, like_a_cluster, skewed):
     lookup = spark.range(5000).toDF("key")
     assert largest_share(skewed.join(lookup, "key")) > 1 / 3
     assert largest_share(lookup_join(skewed, lookup, ["key"])) < 1 / 5
 
 
+@pytest.mark.parametrize("condition", ["true", "key != 7", "key < 0"])
+def test_a_summary_spreads_its_hot_key_wanted_or_not(like_a_cluster, skewed, condition):
+    summary = skewed.groupBy("key").agg(F.count("*").alias(KEY_ROWS), F.max("id").alias("last"))
+    joined = summary_join(skewed, summary, ["key"], "left", F.expr(condition))
+    plain = skewed.join(summary.where(condition).drop(KEY_ROWS), "key", "left")
+    assert Counter(joined.collect()) == Counter(plain.collect())
+    assert "_salt" in plan_of(joined) and largest_share(joined) < 0.3
+
+
 def test_a_single_pass_join_has_its_hot_key_split_while_it_runs(spark, like_a_cluster, skewed):
     small_partitions = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom import DataFolder
 from riskloom.analytics import queries as analytics
+from riskloom.jobs import named_queries
 from riskloom.plans import cleaning, marts
 from riskloom.sources.schemas import TRANSACTIONS, VISITS
 from tests.tables import LOADED, plan_of
@@ -39,6 +40,21 @@ def test_cleaning_visits_reads_the_raw_rows_once(data, event_log):
     assert sum("raw_visits" in scan for scan in scans) == 1
 
 
+@pytest.mark.parametrize(
+    ("report", "table"),
+    [
+        ("duplicate_keys", "txn_loads"),
+        ("emergency_revisits", "visit_loads"),
+        ("spend_outliers", "txn_loads"),
+        ("visits_as_of_member", "visit_loads"),
+    ],
+)
+def test_events_are_read_once_for_their_summary_and_once_to_join_it(data, event_log, report, table):
+    with event_log.scans() as scans:
+        named_queries()[report](data.spark, data.path).toArrow()
+    assert sum(table in scan for scan in scans) == 2
+
+
 def test_the_fact_shuffles_each_source_once_and_reads_only_what_it_scores(data):
     plan = plan_of(marts.risk_fact(data.members, data.visit_loads, data.txn_loads, LOADED))
     assert shuffles(plan) == 3
