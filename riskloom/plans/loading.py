@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.columns import constant_rows, normalize_columns, stack
 from riskloom.quality.profiles import describe_columns
-from riskloom.storage.folders import replacement
+from riskloom.storage.folders import current_content, replacement
 from riskloom.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def load_datasets(
 
     def load(folder: str, table: str) -> LoadResult:
         try:
-            rows = normalize_columns(spark.read.parquet(folder))
+            rows = normalize_columns(spark.read.parquet(current_content(spark, folder)))
             if stored:
                 stored[table].replace(rows)
             elif target_format == CATALOG_FORMAT:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.schemas import Dataset
-from riskloom.storage.folders import overwrite_folder
+from riskloom.storage.folders import current_content, overwrite_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ class CleanedZone:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """A cleaned dataset, with year and month recovered from the folder layout."""
-        return self.spark.read.parquet(self.folder(dataset))
+        return self.spark.read.parquet(current_content(self.spark, self.folder(dataset)))
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> int:
         """Replace a cleaned dataset, leaving no stale month, and report its row count."""

@@ -1,6 +1,7 @@
 """Writing plain folders of files, which any tool can read."""
 
 import posixpath
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -42,9 +43,27 @@ def replacement(spark: SparkSession, folder: str) -> Iterator[str]:
             files.move(aside, folder)
 
 
+def current_content(spark: SparkSession, folder: str) -> str:
+    """Where to read a folder: in its place, unless a ``replacement`` died between its two moves.
+
+    The earlier content then still counts. It is known by the draft that lies beside it.
+    """
+    files, (parent, name) = Files(spark), posixpath.split(folder)
+    store = f"{parent}/{SUPERSEDED}"
+    if files.exists(folder) or not files.exists(store):
+        return folder
+    times, aside = files.modification_times(store), re.compile(rf"{re.escape(name)}-[0-9a-f]+")
+    stopped = [entry for entry in times if aside.fullmatch(entry) and f"{entry}-draft" in times]
+    latest = max(stopped, key=lambda entry: times[f"{entry}-draft"], default=None)
+    return f"{store}/{latest}" if latest else folder
+
+
 def superseded_in(spark: SparkSession, parent: str) -> list[str]:
-    """The earlier contents and stopped writes of a parent's folders."""
-    return [f"{parent}/{path}" for path in Files(spark).find(parent, f"{SUPERSEDED}/*")]
+    """The earlier contents and stopped writes of a parent's folders that are no longer read."""
+    paths = [f"{parent}/{path}" for path in Files(spark).find(parent, f"{SUPERSEDED}/*")]
+    names = {posixpath.basename(path).removesuffix("-draft").rpartition("-")[0] for path in paths}
+    in_use = {current_content(spark, f"{parent}/{name}") for name in names}
+    return [path for path in paths if path not in in_use]
 
 
 def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.storage.files import Files
-from riskloom.storage.folders import overwrite_folder, superseded_in
+from riskloom.storage.folders import current_content, overwrite_folder, superseded_in
 from riskloom.storage.scratch import materialize, materialized, shared_folder
 from riskloom.storage.table import MAX_FOLDERS, StoredTable
 from riskloom.storage.warehouse import CORE, Warehouse, private_prefix
@@ -128,6 +128,27 @@ def test_a_folder_comes_back_if_its_replacement_cannot_take_its_place(spark, tmp
     assert spark.read.parquet(folder).count() == 1
 
 
+def test_the_earlier_content_counts_after_a_crash_between_the_moves(spark, tmp_path, monkeypatch):
+    folder, move = str(tmp_path / "a-folder"), Files.move
+
+    def move_only_away(files: Files, source: str, target: str) -> None:
+        if target == folder:
+            raise OSError(OUTAGE)
+        move(files, source, target)
+
+    assert current_content(spark, folder) == folder
+    for number in (1, 2):
+        overwrite_folder(frame(spark, SCHEMA, [(number, 2024)]), folder, ["year"])
+        assert current_content(spark, folder) == folder
+        with monkeypatch.context() as patched, pytest.raises(OSError, match=OUTAGE):
+            patched.setattr(Files, "move", move_only_away)
+            overwrite_folder(spark.range(9), folder)
+        earlier = current_content(spark, folder)
+        assert rows_of(spark.read.parquet(earlier)) == [(number, 2024)]
+        others = set(map(str, Path(earlier).parent.iterdir())) - {earlier}
+        assert set(superseded_in(spark, str(tmp_path))) == others
+
+
 def test_a_move_never_replaces_its_target(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "note.json")
     files.write_json(path, {"kept": True})
