@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
@@ -30,6 +30,16 @@ LOADED = datetime(2025, 3, 11, 6)
 OUTAGE = "an outage made up for the test"
 
 
+def day(number: int) -> date:
+    """So many days after the usual day of events."""
+    return DAY + timedelta(days=number)
+
+
+def load(number: int) -> datetime:
+    """So many days after the usual load."""
+    return LOADED + timedelta(days=number)
+
+
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows as tuples in schema order, or as dictionaries in which missing columns are null."""
     fields = [field.split() for field in schema.split(",")]

@@ -3,22 +3,14 @@
 The people, merchants and malformed cells are made up for the tests.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from riskloom.analytics import care, fraud, refunds, reserves, risk, spending, tuning
 from riskloom.quality import delivery
 from riskloom.quality.loads import load_volumes
 from riskloom.sources.events import member_events
 from riskloom.sources.schemas import TRANSACTIONS, VISITS
-from tests.tables import DAY, LOADED, frame, member, payment, rows_of, visit
-
-
-def day(number: int) -> date:
-    return DAY + timedelta(days=number)
-
-
-def load(number: int) -> datetime:
-    return LOADED + timedelta(days=number)
+from tests.tables import day, frame, load, member, payment, rows_of, visit
 
 
 def test_a_stopped_feed_is_missing_up_to_the_reporting_day(spark):
