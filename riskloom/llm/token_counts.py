@@ -1,31 +1,41 @@
-"""Exact token counts by a two-tier lookup, without shuffling a text or a pre-token."""
+"""Exact token counts by a two-tier lookup, without shuffling a text or a pre-token.
+
+The frequent pre-tokens are found with the summaries of Misra and Gries, which keep their error
+bound when they are merged (Agarwal and others, "Mergeable summaries", 2012). Each task reduces all
+its texts to one summary of fixed size, and these are merged in a tree.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import map_chunks, text_of
 from riskloom.llm.hash_table import MISSING, HashTable
-from riskloom.llm.spans import group_sums
+from riskloom.llm.spans import Spans, as_binaries, as_lists, chunks, group_sums
 from riskloom.llm.vocabularies import SharedTokenizer
+from riskloom.storage.scratch import materialized
 
-# Longer texts are counted like any other, but are not used to find the frequent pre-tokens.
-SAMPLE_TEXT_BYTES = 1 << 13
+SUMMARY = "part bigint, entries array<struct<hash: bigint, length: bigint, count: bigint>>"
+# So much text is counted before it is added to a summary, and so many summaries meet in a task.
+COUNTED_BYTES = 1 << 21
+FAN_IN = 8
+# Longer pre-tokens are left to the second tier, which bounds a summary's size.
+FREQUENT_BYTES = 64
 
 
 def count_tokens(
-    docs: DataFrame,
-    tokenizer_path: str,
-    column: str = "n_tokens",
-    sample_texts: int = 2000,
-    table_entries: int = 1 << 16,
+    docs: DataFrame, tokenizer_path: str, column: str = "n_tokens", table_entries: int = 1 << 16
 ) -> DataFrame:
     """Add or replace a column with the number of tokens that a tokenizer gives each whole text.
 
-    The first tier is a broadcast hash table with the lengths of the ``table_entries`` pre-tokens
-    that are most frequent in ``sample_texts`` texts; it takes 1.5 MB by default. What it misses
-    is encoded once per worker and cached there. So the sample decides the speed, never a count.
+    The first tier is a broadcast table of the corpus's ``frequent_lengths``; it takes at most
+    1.5 MB by default. What it misses is encoded once per worker and cached there. So
+    ``table_entries`` decides the speed, never a count.
 
     No begin or end token is added, and a special token's string in a text counts as the tokenizer's
     library has it. All rows stay, repeated ones too, so an empty table stays empty. A null or
@@ -33,8 +43,7 @@ def count_tokens(
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
-    table = _frequent_lengths(docs, tokenizer, sample_texts, table_entries)
-    frequent = spark.sparkContext.broadcast(vars(table))
+    frequent = spark.sparkContext.broadcast(vars(frequent_lengths(docs, tokenizer, table_entries)))
 
     def count(texts: pa.Array) -> pa.Array:
         encoder = tokenizer.encoder()
@@ -48,16 +57,62 @@ def count_tokens(
     return docs.withColumn(column, map_chunks(count, "bigint"))
 
 
-def _frequent_lengths(
-    docs: DataFrame, tokenizer: SharedTokenizer, sample_texts: int, entries: int
-) -> HashTable:
-    short = docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select(text_of())
-    sample = pa.array([text for (text,) in short.take(sample_texts)], pa.string())
-    vocabulary = tokenizer.vocabulary()
-    pre_tokens = vocabulary.split(sample)
-    hashes = pre_tokens.hashes()
-    _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-    recurring = min(entries, np.count_nonzero(counts > 1))
-    places = np.sort(firsts[np.argsort(-counts)[:recurring]])
-    lengths = [len(ids) for ids in vocabulary.encode(pre_tokens.take(places).strings())]
-    return HashTable.of(hashes[places], np.array(lengths, np.int32))
+def frequent_lengths(docs: DataFrame, tokenizer: SharedTokenizer, entries: int) -> HashTable:
+    """By their hashes, the lengths in tokens of at most ``entries`` frequent pre-tokens.
+
+    All texts are counted. The table has every pre-token of up to ``FREQUENT_BYTES`` that makes up
+    more than one in ``entries`` of them, wherever in the corpus it lies.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, held = tokenizer.encoder(), _counted(Spans.of(pa.array([], pa.string())))
+        for batch in batches:
+            for texts in chunks(batch["text"], COUNTED_BYTES):
+                counted = _counted(encoder.vocabulary.split(texts))
+                held = _heaviest(pa.concat_tables([held, counted]), entries)
+        pre_tokens = Spans.of(held["pre_token"].combine_chunks())
+        hashes = pre_tokens.hashes()
+        _, lengths = encoder.look_up(pre_tokens, hashes)
+        found = pa.table({"hash": hashes.view(np.int64), "length": lengths, "count": held["count"]})
+        yield from _as_summary(TaskContext.get().partitionId(), found).to_batches()
+
+    def merge(group: pa.Table) -> pa.Table:
+        return _as_summary(group["part"][0].as_py(), _heaviest(_entries_of(group), entries))
+
+    texts = docs.select(text_of().alias("text"))
+    with materialized(texts.mapInArrow(summarize, SUMMARY)) as summaries:
+        last_part = summaries.agg(F.max("part")).first()[0]
+        while last_part:
+            parents = summaries.withColumn("part", F.floor(F.col("part") / FAN_IN))
+            summaries = parents.groupBy("part").applyInArrow(merge, SUMMARY)
+            last_part //= FAN_IN
+        found = _entries_of(summaries.toArrow())
+    return HashTable.of(found["hash"].to_numpy().view(np.uint64), found["length"].to_numpy())
+
+
+def _counted(pre_tokens: Spans) -> pa.Table:
+    """Each short ``pre_token`` with its ``count``, of spans that leave no gaps."""
+    edges = np.append(pre_tokens.starts, len(pre_tokens.data))
+    values, counts = pc.value_counts(as_binaries(pre_tokens.data, edges)).flatten()
+    is_short = pc.less_equal(pc.binary_length(values), FREQUENT_BYTES)
+    return pa.table({"pre_token": values, "count": counts}).filter(is_short)
+
+
+def _heaviest(counted: pa.Table, entries: int) -> pa.Table:
+    """Add up the ``count`` of equal rows, and lower all alike until at most so many are left."""
+    keys = [name for name in counted.column_names if name != "count"]
+    summed = counted.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    counts = summed["count_sum"].to_numpy()
+    if len(counts) > entries:
+        counts = counts - np.partition(counts, -entries - 1)[-entries - 1]
+    return summed.select(keys).append_column("count", [counts]).filter(pa.array(counts > 0))
+
+
+def _as_summary(part: int, entries: pa.Table) -> pa.Table:
+    columns = [column.combine_chunks() for column in entries.columns]
+    listed = pa.StructArray.from_arrays(columns, entries.column_names)
+    return pa.table({"part": [part], "entries": as_lists(listed, [0, len(listed)])})
+
+
+def _entries_of(summaries: pa.Table) -> pa.Table:
+    return pa.Table.from_struct_array(summaries["entries"].combine_chunks().flatten())

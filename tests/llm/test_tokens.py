@@ -14,9 +14,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 from riskloom.llm import vocabularies
 from riskloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, PIECE_MODEL
 from riskloom.llm.sentence_pieces import decode_pieces, encode_and_verify, encode_pieces
-from riskloom.llm.spans import as_lists
-from riskloom.llm.token_counts import count_tokens
-from riskloom.llm.vocabularies import CachingEncoder, MergeVocabulary, PieceVocabulary
+from riskloom.llm.spans import Spans, as_lists
+from riskloom.llm.token_counts import FAN_IN, count_tokens, frequent_lengths
+from riskloom.llm.vocabularies import (
+    CachingEncoder,
+    MergeVocabulary,
+    PieceVocabulary,
+    SharedTokenizer,
+)
 from tests.llm.corpora import TEXTS, arrow_texts, documents, many_examples, odd_rows, with_clashes
 from tests.tables import in_order, plan_of, rows_of
 
@@ -80,17 +85,28 @@ def test_a_tokenizer_that_needs_the_whole_text_is_refused(spark, tmp_path):
         count_tokens(documents(spark, []), str(tmp_path / "prefixed.json"))
 
 
-@pytest.mark.parametrize(("file", "sample"), [*zip(FILES, (2000, 0, 3))])
-def test_counts_are_exact_whatever_the_first_tier_holds(spark, file, sample):
+@pytest.mark.parametrize(("file", "entries"), [*zip(FILES, (2000, 0, 3))])
+def test_counts_are_exact_whatever_the_first_tier_holds(spark, file, entries):
     rows = [*odd_rows(), (20, "the cat, the dog and the bird, too")]
     docs, path = with_clashes(documents(spark, rows)), vocabularies.tokenizer_file(file)
-    counted = count_tokens(docs, path, sample_texts=sample)
+    counted = count_tokens(docs, path, table_entries=entries)
     encode = encoder_of(file).vocabulary.encode_whole
     expected = [(number, len(encode(text or "")), "mine") for number, text in rows]
     assert rows_of(counted, "doc_id", "n_tokens", "ids") == in_order(expected)
     assert "Exchange" not in plan_of(counted)
 
 
+def test_the_first_tier_has_the_frequent_pre_tokens_of_any_partition(spark):
+    rare = "concat(' a', id, ' b', id)"
+    text = f"concat({rare}, ' everywhere', if(id >= 2900, repeat(' lastly', 30), '')) AS text"
+    docs = spark.range(3000, numPartitions=2 * FAN_IN + 1).selectExpr(text)
+    tokenizer = SharedTokenizer(spark, vocabularies.tokenizer_file(COUNTING_TOKENIZER))
+    table, frequent = frequent_lengths(docs, tokenizer, entries=5), [" everywhere", " lastly"]
+    expected = [len(ids) for ids in tokenizer.vocabulary().encode(frequent)]
+    assert table.get(Spans.of(arrow_texts(frequent)).hashes()).tolist() == expected
+    assert (table.keys != 0).sum() <= 5
+
+
 def test_pieces_equal_those_of_the_library_and_decode_to_the_text(spark):
     path, docs = vocabularies.tokenizer_file(PIECE_MODEL), documents(spark, odd_rows())
     decoded = decode_pieces(encode_pieces(with_clashes(docs), path), path)
