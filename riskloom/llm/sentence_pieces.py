@@ -22,9 +22,10 @@ def encode_pieces(docs: DataFrame, model_path: str, column: str = "ids") -> Data
     """Add or replace a column with the ids of each whole text, without begin or end ids.
 
     Each task sorts the distinct marked words that its worker has not met into a trie, and
-    segments them by ``SharedPrefixViterbi``. The model is a unigram or BPE one without
-    user-defined symbols. All rows stay. A null or empty text has no ids, and a character outside
-    the vocabulary becomes its bytes, or the unknown id if the model has none for bytes.
+    segments them by ``SharedPrefixViterbi``. The model is a unigram or BPE one; it is refused if
+    it has a user-defined symbol that this would split. All rows stay, repeated ones too, and texts
+    of any length are encoded whole. A null or empty text has no ids, and a character outside the
+    vocabulary becomes its bytes, or the unknown id if the model has none for bytes.
     """
     encode = _encoder(docs.sparkSession, model_path)
     return docs.withColumn(column, map_chunks(encode, "array<int>", size=TRIE_BYTES))

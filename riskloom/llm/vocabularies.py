@@ -22,6 +22,8 @@ CACHED_IDS = 1 << 23
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # A tokenizer must give this text the same ids whole and in pre-tokens.
 PROBE = "It's  1,234.50 at\tNaN,\n\n  ΟΔΟΣ e\u0301\u00a0 (ok).\r\n中文\u3000 x.y, end. "
+# So must this one, filled with each symbol that was added to its vocabulary by hand.
+SYMBOL_PROBE = "a{0}b {0} {0}{0}."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,6 +64,10 @@ class MergeVocabulary:
         """The ids that the tokenizer's own library gives a text."""
         return self.encode([text])[0]
 
+    def symbols(self) -> list[str]:
+        """The tokens that were added by hand, which the library finds before it splits a text."""
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
 
 class PieceVocabulary:
     """A SentencePiece model, whose pre-tokens are the marked words of the normalized text."""
@@ -89,6 +95,12 @@ class PieceVocabulary:
         """The ids that the model's own library gives a text."""
         return self._model.encode(text)
 
+    def symbols(self) -> list[str]:
+        """The pieces without a learned score, among which are all that were added by hand."""
+        model, numbers = self._model, list(range(len(self._model)))
+        unscored = [n for n, score in zip(numbers, model.get_score(numbers)) if score == 0]
+        return [model.id_to_piece(number) for number in unscored if not model.is_byte(number)]
+
 
 class CachingEncoder:
     """A vocabulary, with the ids of the pre-tokens that it has lately encoded."""
@@ -139,9 +151,10 @@ class SharedTokenizer:
         self._kind = PieceVocabulary if path.endswith(".model") else MergeVocabulary
         self._shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
         vocabulary = self.vocabulary()
-        in_parts = vocabulary.encode(vocabulary.split(pa.array([PROBE])).strings())
-        if list(chain.from_iterable(in_parts)) != vocabulary.encode_whole(PROBE):
-            raise ValueError(f"{path} cannot encode a text word by word")
+        for probe in (PROBE, *map(SYMBOL_PROBE.format, vocabulary.symbols())):
+            in_parts = vocabulary.encode(vocabulary.split(pa.array([probe])).strings())
+            if list(chain.from_iterable(in_parts)) != vocabulary.encode_whole(probe):
+                raise ValueError(f"{path} cannot encode {probe!r} word by word")
 
     def vocabulary(self) -> MergeVocabulary | PieceVocabulary:
         """The file, parsed anew."""

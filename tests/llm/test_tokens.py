@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm import vocabularies
@@ -26,6 +26,9 @@ from tests.llm.corpora import TEXTS, arrow_texts, documents, many_examples, odd_
 from tests.tables import in_order, plan_of, rows_of
 
 FILES = [COUNTING_TOKENIZER, PACKING_TOKENIZER, PIECE_MODEL]
+# The numbers by which a SentencePiece file names its algorithm, and the kinds of its pieces.
+UNIGRAM, BPE = 1, 2
+LEARNED, UNKNOWN, USER_DEFINED = 1, 2, 4
 
 
 @cache
@@ -51,16 +54,21 @@ def test_merges_of_equal_score_go_from_left_to_right():
     assert_same_ids(encoder_of(PIECE_MODEL), runs)
 
 
-@cache
-def unigram_encoder() -> CachingEncoder:
+def piece_model(scores: dict[str, float], algorithm: int) -> bytes:
     """A model written by hand in its protocol buffer form: each piece's text, score and kind."""
-    scores = {"<unk>": 0, "▁": -3, "a": -4, "b": -4.5, "ab": -5, "▁a": -4.25, "bab": -6, "aba": -11}
     content = b""
     for piece, score in scores.items():
-        text, kind = piece.encode(), 2 if piece == "<unk>" else 1
+        text = piece.encode()
+        kind = UNKNOWN if piece == "<unk>" else LEARNED if score else USER_DEFINED
         fields = b"\x0a%c%s\x15%s\x18%c" % (len(text), text, struct.pack("<f", score), kind)
         content += b"\x0a%c%s" % (len(fields), fields)
-    return CachingEncoder(PieceVocabulary(content))
+    return content + b"\x12\x02\x18%c" % algorithm
+
+
+@cache
+def unigram_encoder() -> CachingEncoder:
+    scores = {"<unk>": 0, "▁": -3, "a": -4, "b": -4.5, "ab": -5, "▁a": -4.25, "bab": -6, "aba": -11}
+    return CachingEncoder(PieceVocabulary(piece_model(scores, UNIGRAM)))
 
 
 @many_examples
@@ -85,6 +93,24 @@ def test_a_tokenizer_that_needs_the_whole_text_is_refused(spark, tmp_path):
         count_tokens(documents(spark, []), str(tmp_path / "prefixed.json"))
 
 
+@pytest.mark.parametrize("token", [AddedToken("<new page>"), AddedToken("<page>", rstrip=True)])
+def test_an_added_token_that_reaches_over_a_word_end_is_refused(spark, tmp_path, token):
+    tokenizer = Tokenizer.from_file(vocabularies.tokenizer_file(COUNTING_TOKENIZER))
+    tokenizer.add_tokens([token])
+    tokenizer.save(str(tmp_path / "added.json"))
+    with pytest.raises(ValueError, match=token.content):
+        SharedTokenizer(spark, str(tmp_path / "added.json"))
+
+
+def test_a_user_defined_symbol_is_refused_only_where_it_would_be_split(spark, tmp_path):
+    scores = {"<unk>": 0, "<ab>": 0, "ab": -1, "▁": -2, "a": -3, "b": -4, "<": -5, ">": -6}
+    (tmp_path / "unigram.model").write_bytes(piece_model(scores, UNIGRAM))
+    (tmp_path / "bpe.model").write_bytes(piece_model(scores, BPE))
+    assert_same_ids(SharedTokenizer(spark, str(tmp_path / "unigram.model")).encoder(), ["b<ab>ab"])
+    with pytest.raises(ValueError, match="<ab>"):
+        SharedTokenizer(spark, str(tmp_path / "bpe.model"))
+
+
 @pytest.mark.parametrize(("file", "entries"), [*zip(FILES, (2000, 0, 3))])
 def test_counts_are_exact_whatever_the_first_tier_holds(spark, file, entries):
     rows = [*odd_rows(), (20, "the cat, the dog and the bird, too")]
@@ -96,6 +122,11 @@ def test_counts_are_exact_whatever_the_first_tier_holds(spark, file, entries):
     assert "Exchange" not in plan_of(counted)
 
 
+def test_a_table_without_partitions_has_no_counts(spark):
+    docs = documents(spark, [(1, "a")]).limit(0)
+    assert count_tokens(docs, vocabularies.tokenizer_file(COUNTING_TOKENIZER)).isEmpty()
+
+
 def test_the_first_tier_has_the_frequent_pre_tokens_of_any_partition(spark):
     rare = "concat(' a', id, ' b', id)"
     text = f"concat({rare}, ' everywhere', if(id >= 2900, repeat(' lastly', 30), '')) AS text"
