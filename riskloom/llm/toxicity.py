@@ -20,8 +20,9 @@ from riskloom.llm.training import SampleBound, TextModel, labeled_sample, shuffl
 TOXIC_FROM = 0.3
 # The share of toxic texts that is assumed before any label is seen.
 PRIOR_SHARE = 0.05
-# A word's first bytes are a term too, so that its inflections share what is learned.
-STEM_BYTES = 5
+# A word's first bytes are terms too, so that its inflections share what is learned. The longer stem
+# tells apart the compounds that begin with the same harmless word.
+STEM_BYTES = (5, 7)
 # A term's share of toxic texts is smoothed with so many average texts.
 SALIENCE_PRIOR = 16
 
@@ -103,8 +104,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
 
 def _features(texts: pa.Array) -> SparseRows:
     words = Spans.of(pc.utf8_lower(texts)).terms()
-    stems = words.longer_than(STEM_BYTES).stems(STEM_BYTES)
-    families = [(words.hashes(), words.bounds), (mix(stems.hashes()), stems.bounds)]
+    families = [(words.hashes(), words.bounds)]
+    for length in STEM_BYTES:
+        stems = words.longer_than(length).stems(length)
+        families.append((mix(stems.hashes()), stems.bounds))
     return hashed_shares(families, np.diff(words.bounds))
 
 

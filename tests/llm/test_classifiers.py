@@ -157,3 +157,17 @@ def test_statistics_match_brute_force_and_a_failed_text_is_never_kept(spark):
     assert [row[-1] for row in found[-3:-1]] == [True, False]
     assert plan_of(judged).count("by_chunk(") == 1
     assert apply_quality_rules(documents(spark, []), model).count() == 0
+
+
+def test_a_new_form_of_a_compound_insult_is_told_from_harmless_compounds(spark):
+    """The insult is made up for the test. All these words share their first five letters."""
+    random, beginnings = Random(3), ["blockhead", "blockade", "blockwork", "blockbuster"]
+
+    def text(number: int) -> str:
+        forms = [f"{beginnings[number % 4]}{number}{ending}" for ending in "abc"]
+        return " ".join([*prose(random, 40), *forms])
+
+    docs = documents(spark, [(number, text(number)) for number in range(400)])
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    scored = train_toxicity(docs, labels).score(docs.where("doc_id >= 300"))
+    assert rows_of(scored.where("score >= 0.3"), "doc_id") == [(n,) for n in range(300, 400, 4)]
