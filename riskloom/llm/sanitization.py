@@ -54,13 +54,15 @@ FILTER_SLOTS = 1 << 22
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    They occur together if at most ``window`` terms apart. That must be seen in ``min_texts``
-    different texts, since after a single one every rare word would seem to tell. The term may then
-    disclose at most the share ``max_disclosure`` of the entity's information.
+    They occur together if at most ``window`` terms apart, in ``min_texts`` different texts. The
+    term may then disclose at most the share ``max_disclosure`` of the entity's information.
+
+    Most people appear in a single text, where a word that the corpus has nowhere else, such as a
+    surname, singles them out. Asking for more texts spares harmless rare words, and such names too.
     """
 
     window: int = 8
-    min_texts: int = 2
+    min_texts: int = 1
     max_disclosure: float = 0.9
 
 

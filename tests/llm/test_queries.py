@@ -116,6 +116,7 @@ def test_spans_hold_every_identifier_and_none_stands_in_a_clean_text(result_of,
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in KINDS] == [row.spans.count(kind) for kind in KINDS]
         assert set(spans) <= set(row.spans.split(",")) and bool(spans) == bool(row.spans)
+    assert found.spans.str.contains("generalized").any()
 
 
 def test_ids_and_counts_are_those_of_the_libraries(result_of, texts):

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.llm.personal_data import find_identifiers, may_hold_identifiers, redact
-from riskloom.llm.sanitization import find_sensitive_spans, sanitize
+from riskloom.llm.sanitization import DisclosurePolicy, find_sensitive_spans, sanitize
 from tests.llm.corpora import (
     LONG_TEXT,
     arrow_texts,
@@ -69,7 +69,10 @@ def test_identifiers_are_replaced_and_look_alikes_are_not(text, redacted):
     assert redact(text, find_identifiers(text)) == (redacted or text)
 
 
-def test_terms_that_disclose_an_entity_are_generalized_or_removed(spark, like_a_cluster):
+@pytest.mark.parametrize(
+    ("policy", "seen_once"), [(DisclosurePolicy(), ""), (DisclosurePolicy(min_texts=2), "Quorp")]
+)
+def test_disclosing_terms_are_generalized_or_removed(spark, like_a_cluster, policy, seen_once):
     """Zyxt and Harborview occur only with Ann's address, but other words begin with har too."""
     random = Random(1)
     clean = [f"the harvest near {' '.join(prose(random, 20))}" for _ in range(200)]
@@ -83,11 +86,11 @@ def test_terms_that_disclose_an_entity_are_generalized_or_removed(spark, like_a_
         f"Wibble{far} the 10.0.0.1",
     ]
     docs = documents(spark, enumerate(private + clean))
-    assert [text for _, text in rows_of(sanitize(docs))] == [
+    assert [text for _, text in rows_of(sanitize(docs, policy))] == [
         "the  near Har* [EMAIL]",
         f"é {far} [EMAIL] near har* ",
-        "Quorp near [CARD]",
-        "Quorp near [CARD]",
+        f"{seen_once} near [CARD]",
+        f"{seen_once} near [CARD]",
         f"Wibble{far} [IP]",
         f"Wibble{far} the [IP]",
         *clean,
@@ -102,7 +105,7 @@ def test_odd_rows_keep_their_columns_and_spans_count_code_points(spark):
     assert found.columns == docs.columns
     assert in_order(spans) == in_order(
         [(number, [], "mine") for number, _ in odd_rows()]
-        + [(None, [("email", 2, 8)], "mine")]
+        + [(None, [("removed", 0, 1), ("email", 2, 8)], "mine")]
         + [(3, [("email", 0, 10), ("ip", 2, 10)], "mine")] * 2
         + [(8, [("card", len(LONG_TEXT) + 2, len(LONG_TEXT) + 21)], "mine")]
     )
