@@ -11,6 +11,8 @@ kinds of surprise are measured, all as negative log-likelihoods, so that they ca
 Days and kinds bound a member's steps, so a pooled account's windows stay small.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ MAX_IDLE_DAYS = 365
 PEER_WEIGHT = 5
 # Keeps a kind of event with nearly constant amounts from alerting on a few cents.
 MIN_LOG_VARIANCE = 0.05
+# A step takes about a kilobyte of its task's memory while it is judged.
+STEPS_PER_TASK = 250_000
 
 SIGNALS = ("pace", "sequence", "amount")
 
@@ -46,7 +50,8 @@ def behavior_alerts(
     what happened against what was expected.
     """
     steps = materialize(_steps(members, claims, payments))
-    judged = _judge(lookup_join(steps, _peer_habits(steps), ["income_bracket", "kind"]))
+    with_habits = lookup_join(steps, _peer_habits(steps), ["income_bracket", "kind"])
+    judged = _judge(with_habits.repartition(_judging_tasks(steps), "member_id"))
     parts = [f"{signal}_surprise" for signal in SIGNALS]
     alarming = judged.withColumn("surprise", sum(map(F.col, parts))).where(
         (F.col("earlier_steps") >= min_history) & (F.col("surprise") >= min_surprise)
@@ -96,6 +101,16 @@ def _peer_habits(steps: DataFrame) -> DataFrame:
     )
 
 
+def _judging_tasks(steps: DataFrame) -> int:
+    """Enough tasks for each to judge about ``STEPS_PER_TASK`` steps at most, and to use all cores.
+
+    Spark would size these tasks by their compressed shuffle bytes. But a task holds its steps
+    uncompressed, and once for each order that the windows need, which is some forty times as much.
+    """
+    cores = steps.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(steps.count() / STEPS_PER_TASK), cores)
+
+
 def _judge(steps: DataFrame) -> DataFrame:
     """Add to each step what its member's earlier steps let one expect, and the three surprises."""
 

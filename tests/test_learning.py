@@ -1,6 +1,7 @@
 """The learned jobs against NumPy, on held-out rows, and with the future taken away."""
 
 import json
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom import DataFolder
 from riskloom.functions.dates import time_literal
-from riskloom.learning import predictions, queries, scoring
+from riskloom.learning import behavior, predictions, queries, scoring
 from riskloom.learning.anomalies import anomaly_scores
 from riskloom.learning.behavior import behavior_alerts
 from riskloom.learning.classifier import Classifier, Features
@@ -174,6 +175,29 @@ def test_planted_changes_of_behavior_are_alerted_and_steady_members_are_not(spar
     ]
 
 
+@pytest.mark.parametrize("members", [100, 400])
+def test_more_members_are_judged_in_more_tasks_with_the_same_alerts(spark, monkeypatch, members):
+    payments = [
+        payment(None, one, txn_date=date(2025, 3, 4 * n), category=f"Shop {n % 3}", amount=n + one)
+        for one in range(members)
+        for n in range(1, 6)
+    ]
+    tables = (
+        frame(spark, "member_loads", map(member, range(members))),
+        frame(spark, "visit_loads", []),
+        frame(spark, "txn_loads", payments),
+    )
+    expected = rows_of(behavior_alerts(*tables, min_surprise=0, min_history=0))
+    assert len(expected) == len(payments)
+
+    steps_per_task = 50
+    monkeypatch.setattr(behavior, "STEPS_PER_TASK", steps_per_task, raising=False)
+    every_step = behavior_alerts(*tables, min_surprise=0, min_history=0)
+    found = rows_of(every_step.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row[-1] for row in found).values()) <= 3 * steps_per_task
+    assert [row[:-1] for row in found] == [pytest.approx(row) for row in expected]
+
+
 def test_behavior_alerts_are_rare_and_always_explained(spark, sample_tables):
     found = queries.behavior_change_alerts(spark, sample_tables).collect()
     assert 0 < len(found) < DataFolder(spark, sample_tables).events.count() / 50
